@@ -1,0 +1,41 @@
+"""NumPy steps on one bounded block of vectors, shared by the district clusters and the peer search."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix with one row for each."""
+    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A points-by-centres matrix, measured from amid the centres so that close ones can be told apart."""
+    points, centres = points - centres.mean(axis=0), centres - centres.mean(axis=0)
+    return np.square(points).sum(axis=1, keepdims=True) - 2 * points @ centres.T + np.square(centres).sum(axis=1)
+
+
+def spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++: `count` of the distinct points, each drawn by its squared distance from the earlier ones."""
+    nearest, seeds = np.full(len(points), np.inf), []
+    for _ in range(count):
+        odds = weights * nearest if seeds else weights
+        seeds.append(points[random.choice(len(points), p=odds / odds.sum())])
+        nearest = np.minimum(nearest, np.square(points - seeds[-1]).sum(axis=1))
+    return np.array(seeds)
+
+
+def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
+    """Move each centre to the mean of its points until none moves, or one would be left without points."""
+    owners = squared_distances(points, centres).argmin(axis=1)
+    for _ in range(max_steps):
+        shares = (owners == np.unique(owners)[:, np.newaxis]) * weights
+        moved = shares @ points / shares.sum(axis=1, keepdims=True)
+        next_owners = squared_distances(points, moved).argmin(axis=1)
+        if len(np.unique(next_owners)) < len(moved):
+            break
+        centres, owners, has_settled = moved, next_owners, np.array_equal(owners, next_owners)
+        if has_settled:
+            break
+    return centres

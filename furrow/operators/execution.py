@@ -1,0 +1,27 @@
+"""Two ways to keep parsing, the dearest step of most jobs, from being repeated or left to one core."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however later steps use them.
+
+    Spark pushes a filter below the projection that it reads by copying the expressions, which parses a
+    payload again for every mention. Nothing is pushed through a generator, even one that yields one row.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(computed)))
+
+
+def spread_if_narrow(scan: DataFrame, unique_key: Sequence[str], judged_by: DataFrame | None = None) -> DataFrame:
+    """Spread a scan over all cores if its splits would leave most of them idle.
+
+    Compressed text is far more work than its file size suggests. Input with enough splits is not shuffled.
+    A stream has no splits yet, so it is `judged_by` a batch scan of the same files.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if judged_by is None else judged_by).rdd.getNumPartitions()
+    return scan.repartition(cores, *unique_key) if 2 * splits < cores else scan

@@ -1,0 +1,98 @@
+"""Summaries of the reading feed. The aggregations work on a stream and on a stored log alike."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.clock import MINUTE, micros_between, period_number, utc_day, utc_hour, whole_milliseconds
+from furrow.models.linear import FeatureEncoder
+from furrow.operators.readings import is_valid
+from furrow.operators.small_tables import broadcast_if_small
+from furrow.schemas import READING_NUMBERS
+
+SESSION_GAP = 10 * MINUTE
+
+
+def hourly_predictions(scored: DataFrame) -> DataFrame:
+    """Predicted yields per crop and UTC hour of sending."""
+    return scored.groupBy(utc_hour("sent_at").alias("hour_start"), "crop").agg(
+        F.count("*").alias("reading_count"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.min("prediction").alias("min_prediction"),
+        F.max("prediction").alias("max_prediction"),
+        F.count_if(F.col("prediction") < 0).alias("negative_count"),
+    )
+
+
+def hourly_health(decoded: DataFrame, model: FeatureEncoder) -> DataFrame:
+    """Messages per UTC hour of sending that are readings, are rejected, or name a crop the model lacks."""
+    hours = model.index_crops(decoded).groupBy(utc_hour("sent_at").alias("hour_start"))
+    return hours.agg(
+        F.count("*").alias("message_count"),
+        F.count_if(is_valid()).alias("reading_count"),
+        F.count_if(~is_valid()).alias("rejected_count"),
+        F.count_if(is_valid() & ~F.col("seen_crop")).alias("unseen_crop_count"),
+    )
+
+
+def daily_drift(readings: DataFrame, model: FeatureEncoder, deviations: float = 3.0) -> DataFrame:
+    """Per UTC day and feature: the mean's `shift` in training deviations, and the readings far outside."""
+    features = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("reading_count"),
+            F.avg(name).alias("mean_value"),
+            F.try_divide(F.avg(name) - mean, F.lit(std)).alias("shift"),
+            F.count_if(F.abs(F.col(name) - mean) > deviations * std).alias("outside_count"),
+        )
+        for name, mean, std in zip(model.feature_names, model.means, model.stds)
+        if name in READING_NUMBERS
+    ]
+    days = readings.groupBy(utc_day("sent_at").alias("day")).agg(F.array(*features).alias("features"))
+    return days.select("day", F.inline("features"))
+
+
+def low_yield_alerts(scored: DataFrame, records: DataFrame, alert_share: float = 0.5) -> DataFrame:
+    """The readings predicted to yield less than `alert_share` of their crop's mean in the long table."""
+    value = F.col("yield")
+    usual = records.where((value > 0) & (value < math.inf)).groupBy("crop").agg(F.avg(value).alias("usual_yield"))
+    return (
+        scored.join(broadcast_if_small(usual), "crop")
+        .where(F.col("prediction") < alert_share * F.col("usual_yield"))
+        .select("log_offset", "sent_at", "crop", "prediction", "usual_yield")
+    )
+
+
+def activity_slots(messages: DataFrame) -> DataFrame:
+    """The first and last sending time and the message count of every `slot` as long as the session gap.
+
+    No gap within a slot can end a session, so these rows determine the sessions exactly, and a late message
+    changes only its own slot. A session window instead would bring the whole feed to one task.
+    """
+    return messages.groupBy(period_number("sent_at", SESSION_GAP).alias("slot")).agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count("*").alias("message_count"),
+    )
+
+
+def sessions(slots: DataFrame) -> DataFrame:
+    """Join activity slots into sessions, each with the `silence_ms` that followed it.
+
+    The window is global, over at most 144 slots per day of feed however heavy the traffic is.
+    """
+    in_time = Window.orderBy("first_sent_at")
+    opens = micros_between(F.lag("last_sent_at").over(in_time), "first_sent_at") > SESSION_GAP
+    joined = (
+        slots.withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("session")
+        .agg(
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+            F.sum("message_count").alias("message_count"),
+        )
+    )
+    silence = micros_between("last_sent_at", F.lead("first_sent_at").over(in_time))
+    return joined.drop("session").withColumn("silence_ms", whole_milliseconds(silence))

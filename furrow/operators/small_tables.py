@@ -1,0 +1,54 @@
+"""Tables that are expected to be small. Their size is checked before it is relied upon."""
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from furrow.workspace import materialize
+
+MAX_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def collect_bounded(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[Row]:
+    """All rows of a summary that a model or a file header must hold. Too many is an error, never a cut."""
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"Found more than {max_rows:,} {what}; check the input for garbled values.")
+    return rows
+
+
+def distinct_values(rows: DataFrame, column: str, max_values: int) -> list[Any]:
+    """The sorted values of a non-null column with few of them, such as crops or years."""
+    values = collect_bounded(rows.select(column).distinct(), f"values of {column}", max_values)
+    return sorted(row[0] for row in values)
+
+
+def first_of_latest_years(rows: DataFrame, count: int) -> int:
+    """The year with which the `count` greatest distinct years of the rows begin; 0 if they have none."""
+    latest = rows.select("year").dropna().distinct().orderBy(F.desc("year")).take(count)
+    return latest[-1]["year"] if latest else 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute one side of a join and mark it for broadcast if it proves small.
+
+    A larger table is stored in the shared folder instead and joins by shuffle, where adaptive execution
+    splits skewed partitions.
+    """
+    head = table.limit(MAX_ROWS + 1).toArrow()
+    if head.num_rows > MAX_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return materialize(table, "join-side")
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few Python rows that Spark can use without starting Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
