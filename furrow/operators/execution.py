@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COMPUTED = "_computed"
+
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once per row, however later steps use them.
@@ -12,8 +14,8 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark pushes a filter below the projection that it reads by copying the expressions, which parses a
     payload again for every mention. Nothing is pushed through a generator, even one that yields one row.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    computed = rows.withColumn(_COMPUTED, F.struct(*(column.alias(name) for name, column in columns.items())))
+    return computed.select("*", F.inline(F.array(_COMPUTED))).drop(_COMPUTED)
 
 
 def spread_if_narrow(scan: DataFrame, unique_key: Sequence[str], judged_by: DataFrame | None = None) -> DataFrame:

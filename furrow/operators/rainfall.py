@@ -14,7 +14,7 @@ from furrow.schemas import LONG_COLUMNS, RAINFALL_TOTALS
 KHARIF_MONTHS = ["jun_mm", "jul_mm", "aug_mm", "sep_mm"]
 STATE_YEAR = ["state", "year"]
 
-_NAMES_PER_BLOCK = 1000
+NAMES_PER_BLOCK = 1000
 
 
 def season_totals(sheet: DataFrame, months: Sequence[str] = KHARIF_MONTHS) -> DataFrame:
@@ -73,7 +73,7 @@ def suggest_states(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
     Each unknown spelling is compared once with the known names, which are packed into arrays of bounded size.
     """
     known = _states(rainfall)
-    block_count = known.count() // _NAMES_PER_BLOCK + 1
+    block_count = known.count() // NAMES_PER_BLOCK + 1
     block = F.pmod(F.hash("state"), F.lit(block_count)).alias("block")
     blocks = known.groupBy(block).agg(F.collect_list("state").alias("candidates"))
     unknown = _rows_per_state(crops).join(known, "state", "left_anti")

@@ -29,8 +29,9 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(parsed, {"typed": parse_values(text, _TYPED)}).withColumn("typed", sole_value(typed))
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
     is_plain = all_of(F.isnotnull(f"typed.{name}") for name in READING_COLUMNS) & (colons == len(READING_COLUMNS))
-    is_other_object = ~is_plain & sole_value(parse_values(text, TEXT_FIELDS)).isNotNull()
-    parsed = evaluate_once(parsed, {"untyped": F.when(is_other_object, F.get(parse_values(text, _UNTYPED), 0))})
+    # A parse into a struct forgives broken syntax inside a field's value, while a parse into a map does not.
+    is_json = F.size(parse_values(text, TEXT_FIELDS)) == 2
+    parsed = evaluate_once(parsed, {"untyped": F.when(~is_plain & is_json, F.get(parse_values(text, _UNTYPED), 0))})
     parsed = evaluate_once(parsed, {"reading": F.when(is_plain, typed).otherwise(_check_types(F.col("untyped")))})
 
     measures = [F.when(is_finite(reading[name]), reading[name]).alias(name) for name in READING_MEASURES]

@@ -4,11 +4,15 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.operators.small_tables import collect_bounded, local_table
 from furrow.sources.files import Journal, Location
 
+# An optional boolean column. Merges see the rows that it marks, and readers do not.
+TOMBSTONE = "is_tombstone"
+
 _PART = "part"
 
 
@@ -36,7 +40,8 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
         schema, folders = self._contents(version or self.version())
-        return self._scan(schema, folders.values())
+        rows = self._scan(schema, folders.values())
+        return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in schema.names else rows
 
     def replace(self, rows: DataFrame, partition: Column) -> None:
         """Make `rows` the whole table."""

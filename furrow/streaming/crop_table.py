@@ -13,7 +13,7 @@ from furrow.plans.records import year_span
 from furrow.schemas import CROP_KEY, LONG_TABLE, MEASURES, RECORD_KEY
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import write_table
-from furrow.sources.versioned import VersionedTable
+from furrow.sources.versioned import TOMBSTONE, VersionedTable
 from furrow.streaming.runner import StreamRun
 
 
@@ -24,7 +24,7 @@ def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: st
     decide, so neither the order of batches nor a repeated batch changes the table.
     """
     target = VersionedTable(spark, table)
-    target.create_if_absent(StructType.fromDDL(f"{LONG_TABLE}, log_offset bigint"))
+    target.create_if_absent(StructType.fromDDL(f"{LONG_TABLE}, log_offset bigint, {TOMBSTONE} boolean"))
     names_record = all_of(map(F.isnotnull, RECORD_KEY))
     messages = with_records(open_log(spark, log).stream(run.batch_limit)).withColumns(record_identifiers())
     messages = messages.withColumns({"state": state_key("state"), "payload": F.when(~names_record, F.col("payload"))})
@@ -38,17 +38,18 @@ def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: st
             batch.unpersist()
 
     run.execute(table=messages.writeStream.foreachBatch(merge))
-    return target.read().where(F.col("crop").isNotNull())
+    return target.read()
 
 
 def _newest_rows(messages: DataFrame) -> DataFrame:
-    """The crop rows of each record's newest message, and one row without a crop that holds its offset.
+    """The crop rows of each record's newest message, and a tombstone for everything before its offset.
 
-    That row keeps an older message from reviving a record whose newest message has no readable crop.
+    The tombstone keeps an older message from reviving a record whose newest message has no readable crop.
     """
     newest = greatest_row(messages, RECORD_KEY, ["log_offset"])
     crops = to_long(newest, "log_offset").withColumn("state", state_key("state"))
-    return crops.unionByName(newest.select(*RECORD_KEY, "log_offset"), allowMissingColumns=True)
+    rows = crops.unionByName(newest.select(*RECORD_KEY, "log_offset"), allowMissingColumns=True)
+    return rows.withColumn(TOMBSTONE, F.col("crop").isNull())
 
 
 def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
