@@ -31,7 +31,7 @@ _ROWS_PER_SHARD = 20_000
 _VISITORS_PER_BLOCK = 2048
 
 
-def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.4) -> DataFrame:
+def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
     """Each district's `count` peers by `rank`, with the true cosine `similarity` of their mixes.
 
     A `reach` of 1 makes the search exact. Less than that enters far fewer cells and misses a few peers.

@@ -43,11 +43,13 @@ def load_model(spark: SparkSession, location: str) -> Model:
     Without a name, a table gives its enriched model.
     """
     path, _, name = location.partition("#")
-    if entry := Journal(spark, path).latest():
-        return _KINDS[entry["kind"]](**entry["parameters"])
-    if Location(spark, f"{path}/stages").exists():
-        return from_mllib(PipelineModel.load(path), name or path.rstrip("/").rpartition("/")[2])
-    if Location(spark, path).exists():
+    place = Location(spark, path)
+    if not place.is_file():
+        if entry := Journal(spark, path).latest():
+            return _KINDS[entry["kind"]](**entry["parameters"])
+        if (place / "stages").exists():
+            return from_mllib(PipelineModel.load(path), name or path.rstrip("/").rpartition("/")[2])
+    if place.exists():
         table = spark.read.schema(MODEL_TABLE).parquet(path)
         if row := table.where(F.col("model_name") == (name or ENRICHED.name)).first():
             return YieldModel(**row.asDict())

@@ -1,6 +1,6 @@
 """Two ways to keep parsing, the dearest step of most jobs, from being repeated or left to one core."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,20 @@ _COMPUTED = "_computed"
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once per row, however later steps use them.
 
-    Spark pushes a filter below the projection that it reads by copying the expressions, which parses a
+    Spark pushes a filter below the projections that it reads by copying their expressions, which parses a
     payload again for every mention. Nothing is pushed through a generator, even one that yields one row.
     """
     computed = rows.withColumn(_COMPUTED, F.struct(*(column.alias(name) for name, column in columns.items())))
     return computed.select("*", F.inline(F.array(_COMPUTED))).drop(_COMPUTED)
 
 
-def spread_if_narrow(scan: DataFrame, unique_key: Sequence[str], judged_by: DataFrame | None = None) -> DataFrame:
-    """Spread a scan over all cores if its splits would leave most of them idle.
+def spread_if_narrow(rows: DataFrame, unique_key: list[str], file_count: int) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores. Other input is not shuffled.
 
-    Compressed text is far more work than its file size suggests. Input with enough splits is not shuffled.
-    A stream has no splits yet, so it is `judged_by` a batch scan of the same files.
+    Spark sizes its splits by compressed bytes and cannot split a row group, so a few files of text that
+    compresses well would keep one core parsing while the others idle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if judged_by is None else judged_by).rdd.getNumPartitions()
-    return scan.repartition(cores, *unique_key) if 2 * splits < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if file_count >= cores or (not rows.isStreaming and rows.rdd.getNumPartitions() > 2 * cores):
+        return rows
+    return rows.repartition(cores, *unique_key)

@@ -14,7 +14,7 @@ def with_records(messages: DataFrame) -> DataFrame:
 
     A map needs no pass to infer a schema and takes new crops as they come, in a stream as well.
     """
-    parsed = evaluate_once(messages, {"parsed": parse_values(utf8_text(F.col("payload")), TEXT_FIELDS)})
+    parsed = messages.withColumn("parsed", parse_values(utf8_text(F.col("payload")), TEXT_FIELDS))
     return evaluate_once(parsed, {"record": keep_last_values(sole_value(F.col("parsed")))}).drop("parsed")
 
 

@@ -11,7 +11,7 @@ from furrow.operators.small_tables import broadcast_if_small
 Place = Callable[[Column], Column]
 
 MAX_SORTED_ROWS = 1_000_000
-_BANDS_PER_DOUBLING = 16
+_BANDS_PER_DOUBLING = 64
 _BINS_PER_PASS = 4096
 # Of a 64-bit position, 16 bits number the rows of a block, 24 the blocks of a region and the rest the regions.
 _BLOCK_BITS = 16

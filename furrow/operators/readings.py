@@ -15,36 +15,21 @@ _UNTYPED = "struct<year:variant,crop:string," + ",".join(f"{name}:variant" for n
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the reading's eight fields and a `status` to every message, in batch or on a stream.
+    """Add a `status` and the reading's eight fields to every message, in batch or on a stream.
 
     The year must be an unquoted 32-bit integer and a measure an unquoted finite number; anything else is
     null. The status is 'valid' if none of them is null, whatever the crop, 'incomplete' for other JSON
     objects, 'empty' without a payload and 'malformed' for the rest.
-
-    Nearly all messages hold just the eight fields, and one typed parse settles them. The others take a
-    slower parse that sees the type of each value and lets the last of repeated keys count.
     """
-    text, typed, reading = F.col("text"), F.col("typed"), F.col("reading")
-    parsed = evaluate_once(messages, {"text": utf8_text(F.col("payload"))})
-    parsed = evaluate_once(parsed, {"typed": parse_values(text, _TYPED)}).withColumn("typed", sole_value(typed))
-    colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
-    is_plain = all_of(F.isnotnull(f"typed.{name}") for name in READING_COLUMNS) & (colons == len(READING_COLUMNS))
-    # A parse into a struct forgives broken syntax inside a field's value, while a parse into a map does not.
-    is_json = F.size(parse_values(text, TEXT_FIELDS)) == 2
-    parsed = evaluate_once(parsed, {"untyped": F.when(~is_plain & is_json, F.get(parse_values(text, _UNTYPED), 0))})
-    parsed = evaluate_once(parsed, {"reading": F.when(is_plain, typed).otherwise(_check_types(F.col("untyped")))})
-
-    measures = [F.when(is_finite(reading[name]), reading[name]).alias(name) for name in READING_MEASURES]
-    fields = parsed.select(
-        *messages.columns, reading.isNotNull().alias("is_object"), "reading.year", "reading.crop", *measures
-    )
+    fields = {name: F.col(f"reading.{name}") for name in READING_COLUMNS}
+    fields |= {name: F.when(is_finite(fields[name]), fields[name]) for name in READING_MEASURES}
     status = (
-        F.when(all_of(map(F.isnotnull, READING_NUMBERS)), VALID)
-        .when(F.col("is_object"), "incomplete")
+        F.when(all_of(F.isnotnull(fields[name]) for name in READING_NUMBERS), VALID)
+        .when(F.isnotnull("reading"), "incomplete")
         .when(F.length("payload") > 0, "malformed")
         .otherwise("empty")
     )
-    return fields.select(*messages.columns, status.alias("status"), *READING_COLUMNS)
+    return evaluate_once(_with_reading(messages), {"status": status, **fields}).drop("reading")
 
 
 def is_valid() -> Column:
@@ -57,7 +42,31 @@ def valid_readings(messages: DataFrame) -> DataFrame:
     return decode(messages).where(is_valid()).drop("status", "payload")
 
 
-def _check_types(fields: Column) -> Column:
+def _with_reading(messages: DataFrame) -> DataFrame:
+    """Add `reading`, a struct of the well-typed fields, or null if the payload is no JSON object.
+
+    Nearly all messages hold just the eight fields, and one typed parse settles them. The others take a
+    slower parse that sees the type of each value and lets the last of repeated keys count.
+    """
+    text, typed = utf8_text(F.col("payload")), F.col("typed")
+    # Every key brings a colon, so eight fields from eight colons leave no room for a repeated key.
+    colons = F.octet_length("payload") - F.octet_length(F.replace(text, F.lit(":")))
+    is_plain = all_of(F.isnotnull(f"typed.{name}") for name in READING_COLUMNS) & (colons == len(READING_COLUMNS))
+    # A parse into a struct forgives broken syntax inside a field's value, while a parse into a map does not.
+    is_json = F.size(parse_values(text, TEXT_FIELDS)) == 2
+    reading = F.when(F.col("is_plain"), typed).otherwise(_checked(F.col("untyped")))
+    return (
+        messages.withColumn("typed", parse_values(text, _TYPED))
+        .withColumn("typed", sole_value(typed))
+        .withColumn("is_plain", is_plain)
+        .withColumn("untyped", F.when(~F.col("is_plain") & is_json, F.get(parse_values(text, _UNTYPED), 0)))
+        .select(*messages.columns, reading.alias("reading"))
+    )
+
+
+def _checked(fields: Column) -> Column:
+    """A typed reading from variant fields, keeping only the values that were written as numbers."""
+
     def number(name: str, json_types: str, data_type: str) -> Column:
         value = fields[name]
         is_number = F.schema_of_variant(value).rlike(f"^({json_types})")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.ranking import greatest_row
+from furrow.operators.small_tables import broadcast_if_small
 from furrow.schemas import CROP_KEY, LONG_COLUMNS, MEASURES, RECORD_KEY
 from furrow.workspace import materialize
 
@@ -48,7 +49,7 @@ def resolve(records: DataFrame) -> DataFrame:
 
 def disputed_versions(records: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every version of the keys whose copies disagree."""
-    disputed = resolved.where(F.col("versions") > 1).select(CROP_KEY)
+    disputed = broadcast_if_small(resolved.where(F.col("versions") > 1).select(CROP_KEY))
     return count_versions(_normalised(records).join(disputed, CROP_KEY, "left_semi"))
 
 
@@ -84,7 +85,7 @@ def revision_history(updates: DataFrame) -> DataFrame:
     One key can fill much of the log, so versions are found within blocks of offsets. A window over one row
     per block then settles what each block inherits from the one before.
     """
-    starts = _version_starts_in_blocks(updates)
+    starts = materialize(_version_starts_in_blocks(updates), "version-starts")
     versions = starts.join(_block_links(starts), [*_SORTED_KEY, "block"])
     number = F.col("local_number") - F.col("continued")
     return versions.where(number > 0).select(

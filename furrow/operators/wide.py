@@ -73,7 +73,7 @@ def long_to_wide(records: DataFrame) -> DataFrame:
 
 
 def filled_cells(wide: DataFrame) -> DataFrame:
-    """Each record of a wide table of text with the `column_names` and `cell_values` of its numeric cells."""
+    """Each record of a wide table of text with the `column_names` and `cell_values` of its filled cells."""
     table, cell = _addressable(wide)
     state, district, year = (cell.pop(name) for name in IDENTIFIER_COLUMNS)
     texts = F.array(*cell.values()).cast("array<string>").alias("text")
@@ -83,7 +83,7 @@ def filled_cells(wide: DataFrame) -> DataFrame:
     return filled.select(
         *RECORD_KEY,
         F.col("cells.name").alias("column_names"),
-        F.transform("cells.text", lambda text: to_number(text)).alias("cell_values"),
+        F.col("cells.text").try_cast("array<double>").alias("cell_values"),
     )
 
 

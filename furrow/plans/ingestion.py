@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from furrow.operators import deliveries, messages, readings, reshape, wide
 from furrow.schemas import LONG_TABLE
-from furrow.sources.csv_files import read_delivery, write_wide_csv
+from furrow.sources.csv_files import read_delivery, read_wide_csv, write_wide_csv
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import preview, read_table, write_table
 
 _log = logging.getLogger(__name__)
 
 
-def publish_delivery(spark: SparkSession, *, delivery: str, log: str) -> None:
-    """Append every record of a CSV delivery to the message log as one JSON object."""
-    open_log(spark, log).append(deliveries.to_messages(read_delivery(spark, delivery)))
+def publish_delivery(spark: SparkSession, *, delivery: str, log: str, multiline: bool = False) -> None:
+    """Append every record of a CSV delivery to the message log as one JSON object.
+
+    A record is one line, each file has its own header, and large files are read in parallel. With `multiline`,
+    quoted cells may hold line breaks instead; the files must then share a header and cannot be split.
+    """
+    if multiline:
+        payloads = wide.wide_to_payloads(read_wide_csv(spark, delivery))
+        published = payloads.withColumn("position", F.monotonically_increasing_id())
+    else:
+        published = deliveries.to_messages(read_delivery(spark, delivery))
+    open_log(spark, log).append(published)
 
 
 def ingest_log(spark: SparkSession, *, log: str, output: str, drop_replays: bool = False) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from furrow.plans.scoring import compact_predictions
 from furrow.queries import sql_fragments as sql
 from furrow.queries.folder import DataFolder
-from furrow.schemas import PREDICTION_COLUMNS, READING_COLUMNS, TRAINING_TABLE
+from furrow.schemas import MESSAGES, PREDICTION_COLUMNS, READING_COLUMNS, TRAINING_TABLE
 from furrow.sources.message_log import FolderLog
-from furrow.sources.tables import read_table
 from furrow.streaming import monitoring, replay
 from furrow.streaming.crop_table import follow_crop_log
 from furrow.streaming.learning import update_model
@@ -85,11 +84,10 @@ FROM scored"""
 
 def compact_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream in several batches, compact its files by day, and summarise the compacted table."""
-    folder, model = new_folder(spark, "compaction"), DataFolder(spark, data_dir).model_location()
-    log, predictions = f"{folder}/log", f"{folder}/predictions"
-    batch_limit = replay.release_in_batches(_stored_readings(spark, data_dir), log, REPLAY_BATCHES)
-    run = StreamRun(f"{folder}/checkpoint", batch_limit=batch_limit)
-    score_stream(spark, log=log, model=model, output=predictions, run=run)
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "compaction")
+    log, batch_limit = replay.in_batches(spark, data.reading_messages, MESSAGES, REPLAY_BATCHES)
+    predictions, run = f"{folder}/predictions", StreamRun(f"{folder}/checkpoint", batch_limit=batch_limit)
+    score_stream(spark, log=log, model=data.model_location(), output=predictions, run=run)
     compacted = compact_predictions(spark, predictions=predictions, output=f"{folder}/by-day")
     return compacted.groupBy("day", "crop").agg(
         F.count("*").alias("row_count"),
@@ -199,11 +197,10 @@ FROM ({sql.greatest_rows("long_rows SEMI JOIN winners USING (record_id)")})"""
 
 def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched model's coefficients after learning from the training table batch by batch."""
-    folder = new_folder(spark, "learning")
-    rows = read_table(spark, DataFolder(spark, data_dir).crop_features, TRAINING_TABLE)
-    batch_limit = replay.release_in_batches(rows, f"{folder}/arrivals", REPLAY_BATCHES)
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "learning")
+    features, batch_limit = replay.in_batches(spark, data.crop_features, TRAINING_TABLE, REPLAY_BATCHES)
     run = StreamRun(f"{folder}/checkpoint", batch_limit=batch_limit)
-    return update_model(spark, features=f"{folder}/arrivals", model=f"{folder}/model", run=run)
+    return update_model(spark, features=features, model=f"{folder}/model", run=run)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> dict:

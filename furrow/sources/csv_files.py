@@ -36,16 +36,17 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         lines = spark.read.schema(CSV_LINES).parquet(path)
     else:
         lines = materialize(_numbered_lines(spark, path), "delivery-lines")
-    return spread_if_narrow(lines, ["file_id", "line_no"])
+    return spread_if_narrow(lines, ["file_id", "line_no"], len(lines.inputFiles()))
 
 
 def read_wide_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
     """CSV files that share one header, as a table of strings in which an empty cell is the empty string.
 
-    Passing the `header` keeps names that differ only in case, which Spark would number.
+    Quoted cells may span lines. Files whose headers differ are an error, unless the `header` is passed, which
+    also keeps names that differ only in case from being numbered.
     """
     schema = ", ".join(f"cell_{place} string" for place in range(len(header))) if header else None
-    cells = spark.read.csv(path, schema, multiLine=True, **_RFC_4180)
+    cells = spark.read.csv(path, schema, multiLine=True, enforceSchema=bool(header), **_RFC_4180)
     names = header or cells.columns
     return cells.toDF(*(f"cell_{place}" for place in range(len(names)))).fillna("").toDF(*names)
 

@@ -30,12 +30,13 @@ class FolderLog:
 
     def read(self) -> DataFrame:
         """All messages from the first offset to the current end."""
-        return spread_if_narrow(self.stored(), ["log_offset"])
+        messages = self.stored()
+        return spread_if_narrow(messages, ["log_offset"], len(messages.inputFiles()))
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` files at a time."""
         messages = stream_table(self.spark, self.path, MESSAGES, batch_limit)
-        return spread_if_narrow(messages, ["log_offset"], judged_by=self.stored())
+        return spread_if_narrow(messages, ["log_offset"], batch_limit or len(self.stored().inputFiles()))
 
     def append(self, messages: DataFrame) -> None:
         """Add `payload`s in the order of their distinct, non-negative `position`. Other columns are kept."""

@@ -14,7 +14,7 @@ PREVIEW_ROWS = 10
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder, or the current version of a table that a merge job keeps."""
     versioned = VersionedTable(spark, path)
-    if versioned.version():
+    if not Location(spark, path).is_file() and versioned.version():
         return versioned.read().to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(path)
 

@@ -91,8 +91,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, partition: Column) -> dict[str, str]:
         change = f"data-{uuid.uuid4().hex}"
-        balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(f"{self._path}/{change}")
+        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet(f"{self._path}/{change}")
         return {name: f"{change}/{name}" for name in self._partitions_in(change)}
 
     def _partitions_in(self, change: str) -> list[str]:

@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.workspace import new_folder
+
 
 def halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A stored log up to and including the midpoint of its offsets, and the rest."""
@@ -18,8 +20,14 @@ def release(messages: DataFrame, log: str) -> None:
     messages.write.mode("append").parquet(log)
 
 
-def release_in_batches(rows: DataFrame, folder: str, batches: int) -> int:
-    """Copy a table into enough files for `batches` batches, and return the number of files for each."""
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles()
-    return math.ceil(len(files) / batches)
+def in_batches(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, int]:
+    """Where to stream a stored table from, and how many files to take at a time, to get about `batches`.
+
+    A batch is made of whole files, so a table with too few of them is first copied into more.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < batches:
+        path = new_folder(spark, "instalments")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    return path, math.ceil(len(rows.inputFiles()) / batches)

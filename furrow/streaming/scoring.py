@@ -1,5 +1,7 @@
 """Scoring live readings, and the jobs that follow from their predictions."""
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def score_stream(
     if echo:
         shown = scored.where(is_valid()).select(PREDICTION_COLUMNS)
         writers["console"] = shown.writeStream.format("console").option("truncate", False)
-    with state_on_disk(spark):
+    with state_on_disk(spark) if distinct else contextlib.nullcontext():
         run.execute(**writers)
     return read_predictions(spark, output)
 
