@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.draws import SEED, is_held_out
-from furrow.operators.small_tables import broadcast_if_small, collect_bounded, local_table
 from furrow.schemas import DISTRICT_KEY, SERIES_KEY
+from furrow.small_tables import broadcast_if_small, collect_bounded, local_table
 from furrow.workspace import materialize
 
 MAX_YEARS = 2000

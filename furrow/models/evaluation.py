@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
 from furrow.functions.numbers import ceil_div, total
 from furrow.functions.statistics import error_metrics
 from furrow.models.linear import YieldModel
 from furrow.operators.enrich import SOIL_PROXIES
-from furrow.operators.execution import evaluate_once
-from furrow.operators.quality import KG_PER_TON
 from furrow.operators.ranking import order_statistics, values_at_places
-from furrow.operators.small_tables import broadcast_if_small, local_table
-from furrow.schemas import RAINFALL_TOTALS
+from furrow.schemas import KG_PER_TON, RAINFALL_TOTALS
+from furrow.small_tables import broadcast_if_small, local_table
 from furrow.workspace import materialize
 
 RAIN_PERCENTS = (70, 85, 100, 115)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from furrow.functions.numbers import all_finite, total
 from furrow.models.moments import CROP_INDEX, CropMoments, moments_by_crop, pool_crops, rank_crops
 from furrow.models.regression import LABEL, least_squares
-from furrow.operators.small_tables import local_table
 from furrow.schemas import READING_MEASURES
+from furrow.small_tables import broadcast_if_small, local_table
 
 KEEP_UNSEEN = "keep"
 REFUSE_UNSEEN = "error"
@@ -45,7 +45,6 @@ class ModelSpec:
 
 BASE = ModelSpec("base", ("year", CROP_INDEX, "area", "production"), REFUSE_UNSEEN, positive_yields_only=False)
 ENRICHED = ModelSpec("enriched", ("year", CROP_INDEX, *READING_MEASURES))
-PRESETS = {spec.name: spec for spec in (BASE, ENRICHED)}
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,8 @@ class FeatureEncoder:
             placed = rows.withColumn(CROP_INDEX, place)
         else:
             codes = local_table(rows.sparkSession, enumerate(self.crop_labels), f"{CROP_INDEX} int, label string")
-            placed = rows.drop(CROP_INDEX).join(codes, F.col("crop") == F.col("label"), "left").drop("label")
+            is_label = F.col("crop") == F.col("label")
+            placed = rows.drop(CROP_INDEX).join(broadcast_if_small(codes), is_label, "left").drop("label")
         indexed = placed.withColumn(CROP_INDEX, F.coalesce(F.col(CROP_INDEX).cast("double"), F.lit(unseen)))
         return indexed.withColumn("seen_crop", F.col(CROP_INDEX) < unseen)
 
@@ -122,9 +122,9 @@ def fit_encoder(rows: DataFrame, features: Sequence[str]) -> FeatureEncoder:
     return FeatureEncoder(labels, list(features), moments.mean.tolist(), moments.std.tolist())
 
 
-def fit_model(rows: DataFrame, spec: ModelSpec) -> YieldModel | None:
+def fit_model(rows: DataFrame, spec: ModelSpec, require_unique: bool = False) -> YieldModel | None:
     """Fit codes, scaling and least squares to usable rows in one scan. There is no model without rows."""
-    return model_from_moments(moments_by_crop(rows, spec.variables), spec)
+    return model_from_moments(moments_by_crop(rows, spec.variables), spec, require_unique)
 
 
 def model_from_moments(by_crop: CropMoments, spec: ModelSpec, require_unique: bool = False) -> YieldModel | None:

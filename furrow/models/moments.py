@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.small_tables import collect_bounded
+from furrow.small_tables import collect_bounded
 
 CROP_INDEX = "crop_index"
 

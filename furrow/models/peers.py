@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.draws import SEED, keyed_uniform
+from furrow.execution import evaluate_once
+from furrow.functions.draws import keyed_uniform
 from furrow.models.centres import as_matrix, settle, squared_distances
-from furrow.operators.execution import evaluate_once
 from furrow.operators.ranking import top_rows
 from furrow.schemas import DISTRICT_KEY
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 CELL_SIZE = 1024
@@ -63,7 +64,8 @@ def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.5) -> D
     )
 
     closest_first = [F.desc("similarity"), "peer_state", "peer_district"]
-    pairs = mixes.select(*DISTRICT_KEY, "profile").join(top_rows(matches, ["profile"], closest_first, wanted), "profile")
+    closest = top_rows(matches, ["profile"], closest_first, wanted)
+    pairs = mixes.select(*DISTRICT_KEY, "profile").join(closest, "profile")
     others = pairs.where((F.col("state") != F.col("peer_state")) | (F.col("district") != F.col("peer_district")))
     peers = top_rows(others, DISTRICT_KEY, closest_first, count)
     return peers.select(*DISTRICT_KEY, "rank", "peer_state", "peer_district", "similarity")
@@ -78,15 +80,21 @@ def _divide(points: DataFrame, min_size: int) -> tuple[DataFrame, list[DataFrame
     levels: list[DataFrame] = []
     while True:
         points = materialize(points, "peer-cells")
-        crowded = points.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > CELL_SIZE)
-        draw = keyed_uniform(DISTRICT_KEY, f"centres-{len(levels)}", SEED)
-        sample = points.where("searches").join(crowded, "cell").withColumn("draw", draw)
+        sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = broadcast_if_small(sizes.where(F.col("size") > CELL_SIZE))
+        if crowded.isEmpty():
+            return points, levels
+        draw = keyed_uniform(DISTRICT_KEY, f"centres-{len(levels)}")
         splits = (
-            sample.where(F.col("draw") * F.col("size") < _SAMPLE_SIZE)
+            points.where("searches")
+            .join(crowded, "cell")
+            .withColumn("draw", draw)
+            .where(F.col("draw") * F.col("size") < _SAMPLE_SIZE)
             .groupBy("cell")
-            .applyInArrow(lambda cell: _split(cell, min_size), "cell bigint, shards int, centres array<double>")
+            .applyInArrow(lambda sample: _split(sample, min_size), "cell bigint, shards int, centres array<double>")
         )
-        if crowded.isEmpty() or (splits := materialize(splits, "peer-splits")).isEmpty():
+        splits = materialize(splits, "peer-splits")
+        if splits.isEmpty():
             return points, levels
         levels.append(splits)
         points = _descend(points, splits)
@@ -95,7 +103,8 @@ def _divide(points: DataFrame, min_size: int) -> tuple[DataFrame, list[DataFrame
 def _descend(points: DataFrame, splits: DataFrame) -> DataFrame:
     """Move points one level down. A large cell is routed in shards that each get a copy of its centres."""
     shard = F.pmod(F.hash("profile"), F.coalesce("shards", F.lit(1)))
-    sharded = points.join(splits.select("cell", "shards"), "cell", "left").select(*points.columns, shard.alias("shard"))
+    shard_counts = broadcast_if_small(splits.select("cell", "shards"))
+    sharded = points.join(shard_counts, "cell", "left").select(*points.columns, shard.alias("shard"))
     copies = splits.select(
         F.col("cell").alias("split_cell"),
         F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("split_shard"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from furrow.functions.numbers import total
 from furrow.models.moments import CropMoments, Moments, moments_by_crop
 from furrow.models.regression import LABEL, LinearFit, least_squares
-from furrow.operators.small_tables import local_table
 from furrow.schemas import RAINFALL_TOTALS, SOIL_INDICES
+from furrow.small_tables import broadcast_if_small, local_table
 
 PREHARVEST_FEATURES = ["year", "area", *RAINFALL_TOTALS, *SOIL_INDICES]
 
@@ -35,7 +35,7 @@ class CropInterceptModel:
 
     def _with_intercepts(self, rows: DataFrame) -> DataFrame:
         intercepts = local_table(rows.sparkSession, self.intercepts.items(), "crop string, crop_intercept double")
-        return rows.join(intercepts, "crop", "left")
+        return rows.join(broadcast_if_small(intercepts), "crop", "left")
 
     def _linear(self, intercept: Column, features: dict[str, Column]) -> Column:
         return total([intercept, *(slope * features[name] for name, slope in self.slopes.items())])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from furrow.models.linear import ENRICHED, YieldModel
 from furrow.models.mllib import from_mllib
 from furrow.models.preharvest import CropInterceptModel, LogYieldModel
-from furrow.operators.small_tables import collect_bounded
 from furrow.schemas import MODEL_TABLE
+from furrow.small_tables import collect_bounded
 from furrow.sources.files import Journal, Location
 
 Model = YieldModel | CropInterceptModel | LogYieldModel

@@ -22,7 +22,7 @@ from furrow.models.moments import (
     rank_crops,
 )
 from furrow.models.regression import least_squares
-from furrow.operators.small_tables import local_table
+from furrow.small_tables import broadcast_if_small, local_table
 
 RIDGE_PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
 
@@ -50,7 +50,8 @@ def coefficient_table(rows: DataFrame, spec: ModelSpec = ENRICHED) -> DataFrame:
     scaling = dict(zip(spec.features, zip(moments.mean, moments.std))) if moments else {}
     estimates = _estimates(moments, spec.features) if moments else {}
     unknown = (None, None)
-    table = [(term, *scaling.get(term, unknown), *estimates.get(term, unknown)) for term in ["intercept", *spec.features]]
+    terms = ["intercept", *spec.features]
+    table = [(term, *scaling.get(term, unknown), *estimates.get(term, unknown)) for term in terms]
     schema = "term string, feature_mean double, feature_std double, coefficient double, std_error double"
     return local_table(rows.sparkSession, table, schema)
 
@@ -111,7 +112,7 @@ def backtest(rows: DataFrame, spec: ModelSpec = ENRICHED, min_train_rows: int =
     schema = "year int, train_rows bigint, crop string, constant double, slopes array<double>"
     terms = [F.col("slopes")[place] * F.col(name) for place, name in enumerate(measures)]
     return (
-        rows.join(local_table(rows.sparkSession, formulas, schema), ["year", "crop"])
+        rows.join(broadcast_if_small(local_table(rows.sparkSession, formulas, schema)), ["year", "crop"])
         .withColumn("prediction", total([F.col("constant"), *terms]))
         .groupBy("year", "train_rows")
         .agg(F.count("*").alias("test_rows"), *error_metrics())

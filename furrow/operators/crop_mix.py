@@ -4,8 +4,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.small_tables import distinct_values
 from furrow.schemas import DISTRICT_KEY, RECORD_KEY, SERIES_KEY
+from furrow.small_tables import distinct_values
 from furrow.workspace import materialize
 
 MAX_MIX_CROPS = 5000

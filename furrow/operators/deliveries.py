@@ -1,19 +1,22 @@
 """Deliveries of wide CSV files, given as numbered lines. Line 0 of each file is its own header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
 from furrow.functions.csv_text import split_cells
 from furrow.functions.json_text import last_places, values_at
 from furrow.functions.names import IDENTIFIER_COLUMNS, crop_of, is_area_column, measure_column
 from furrow.functions.numbers import all_of
-from furrow.operators.execution import evaluate_once
 from furrow.operators.ranking import with_running_sum
-from furrow.workspace import materialize
+from furrow.small_tables import broadcast_if_small
 
 # The key under which a message carries the cells that its line has beyond the header.
 SURPLUS_KEY = "null"
 
+LINES_PER_BLOCK = 20_000
+MAX_BROADCAST_LAYOUTS = 10_000
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a header: `file_id` and the column `names`."""
@@ -26,18 +29,12 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     Cells that a short line lacks are null, and the last of equal header names counts.
     """
-    layouts = file_headers(lines).select(
-        "file_id", last_places(F.col("names")).alias("places"), F.size("names").alias("width")
-    )
-    body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
-    split = evaluate_once(body.join(layouts, "file_id"), {"cells": split_cells(F.col("line_text"))})
+    body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != "")).withColumn("block", _block())
+    split = body.join(_layouts(lines), ["file_id", "block"]).withColumn("cells", split_cells(F.col("line_text")))
     cells, width = F.col("cells"), F.col("width")
-    return split.select(
-        "file_id",
-        "line_no",
-        values_at(F.col("places"), cells).alias("record"),
-        F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width)).alias("surplus"),
-    )
+    surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width))
+    records = evaluate_once(split, {"record": values_at(F.col("places"), cells), "surplus": surplus})
+    return records.select("file_id", "line_no", "record", "surplus")
 
 
 def to_messages(lines: DataFrame) -> DataFrame:
@@ -84,10 +81,25 @@ def unusable_files(lines: DataFrame) -> DataFrame:
     return checked.select("file_id", "line_count", problem.alias("problem")).dropna(subset="problem")
 
 
+def _block() -> Column:
+    return F.floor(F.col("line_no") / LINES_PER_BLOCK)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each header's `width` and the `places` of its names, once for every block of lines in its file.
+
+    If there are too many to broadcast, the join on blocks still spreads a huge file over many tasks.
+    """
+    layouts = file_headers(lines).select(
+        "file_id", last_places(F.col("names")).alias("places"), F.size("names").alias("width")
+    )
+    blocks = lines.select("file_id", _block().alias("block")).distinct()
+    return broadcast_if_small(blocks.join(layouts, "file_id"), MAX_BROADCAST_LAYOUTS)
+
+
 def _file_origins(lines: DataFrame) -> DataFrame:
     """What to add to a file's line numbers so that the files follow each other without overlap."""
     first, last = F.min("line_no").cast("bigint"), F.max("line_no").cast("bigint")
     files = lines.groupBy("file_id").agg(last.alias("last_line"), (last - first + 1).alias("span"))
     files = with_running_sum(files, "file_id", "span", "end")
-    origins = files.select("file_id", (F.col("end") - F.col("last_line") - 1).alias("origin"))
-    return materialize(origins, "file-origins")
+    return broadcast_if_small(files.select("file_id", (F.col("end") - F.col("last_line") - 1).alias("origin")))

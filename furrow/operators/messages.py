@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
 from furrow.functions.json_text import TEXT_FIELDS, keep_last_values, parse_values, sole_value, utf8_text
 from furrow.functions.names import crop_of, is_area_column, measure_column
-from furrow.operators.execution import evaluate_once
 from furrow.workspace import materialize
 
 

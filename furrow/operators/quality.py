@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from furrow.functions.clock import HOUR, MINUTE, micros_between, utc_hour, whole_milliseconds
 from furrow.functions.numbers import all_finite, is_finite, snap_to_zero
 from furrow.operators.ranking import order_statistics, quantile_place, with_running_max
-from furrow.operators.small_tables import broadcast_if_small
-from furrow.schemas import CROP_KEY, LONG_COLUMNS, MEASURES
+from furrow.schemas import CROP_KEY, KG_PER_TON, LONG_COLUMNS, MEASURES
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
-KG_PER_TON = 1000
-
 
 def profile_measures(records: DataFrame) -> DataFrame:
     """Per crop and measure: counts by sign and finiteness, and statistics of the finite positive values."""

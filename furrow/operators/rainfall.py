@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of, is_finite, to_number, to_year, total
-from furrow.operators.small_tables import broadcast_if_small
 from furrow.schemas import LONG_COLUMNS, RAINFALL_TOTALS
+from furrow.small_tables import broadcast_if_small
 
 # The kharif, or monsoon, season.
 KHARIF_MONTHS = ["jun_mm", "jul_mm", "aug_mm", "sep_mm"]

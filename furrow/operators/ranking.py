@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import all_of, ceil_div
-from furrow.operators.small_tables import broadcast_if_small
+from furrow.small_tables import broadcast_if_small
 
 Place = Callable[[Column], Column]
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
 from furrow.functions.json_text import TEXT_FIELDS, parse_values, sole_value, utf8_text
 from furrow.functions.numbers import all_of, is_finite
-from furrow.operators.execution import evaluate_once
 from furrow.schemas import READING_COLUMNS, READING_MEASURES, READING_NUMBERS
 
 VALID = "valid"

@@ -6,19 +6,25 @@ with one key the greatest by area, production and yield counts.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.ranking import greatest_row
-from furrow.operators.small_tables import broadcast_if_small
 from furrow.schemas import CROP_KEY, LONG_COLUMNS, MEASURES, RECORD_KEY
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 # Spark sorts on a prefix of the first column, so the most selective part of the key leads.
 _SORTED_KEY = ["district", "state", "crop", "year"]
 OFFSET_BLOCK_BITS = 22
+YEARS_PER_PARTITION = 5
+
+
+def year_span() -> Column:
+    """How keyed tables are partitioned. Corrections mostly concern recent years and leave the rest alone."""
+    return F.floor(F.col("year") / YEARS_PER_PARTITION)
 
 
 def one_per_key(rows: DataFrame, by: list[str] = MEASURES) -> DataFrame:

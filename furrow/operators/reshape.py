@@ -7,16 +7,9 @@ message or a CSV line. Crops are found in each record's own names, in one scan a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.names import (
-    DISTRICT_COLUMN,
-    STATE_COLUMN,
-    YEAR_COLUMN,
-    crop_of,
-    is_area_column,
-    measure_column,
-)
+from furrow.execution import evaluate_once
+from furrow.functions.names import DISTRICT_COLUMN, STATE_COLUMN, YEAR_COLUMN, crop_of, is_area_column, measure_column
 from furrow.functions.numbers import to_number, to_year
-from furrow.operators.execution import evaluate_once
 from furrow.schemas import LONG_COLUMNS, MEASURES
 
 NOT_AN_OBJECT = "not_an_object"

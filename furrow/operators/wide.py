@@ -5,13 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
 from furrow.functions.names import AREA_UNIT, AREA_WORD, IDENTIFIER_COLUMNS, MEASURE_SUFFIXES
 from furrow.functions.numbers import to_number, to_year
-from furrow.operators.execution import evaluate_once
 from furrow.operators.messages import with_records
 from furrow.operators.records import one_per_key
-from furrow.operators.small_tables import distinct_values, local_table
 from furrow.schemas import LONG_COLUMNS, LONG_TABLE, MEASURES, RECORD_KEY
+from furrow.small_tables import distinct_values, local_table
 
 MAX_COLUMNS = 20_000
 
@@ -50,7 +50,10 @@ def wide_to_long(wide: DataFrame, require_crops: bool = True) -> DataFrame:
     table, cell = _addressable(wide)
     state, district, year = (cell[name] for name in IDENTIFIER_COLUMNS)
     slices = [
-        F.struct(F.lit(crop).alias("crop"), *(cell[name].alias(f"{measure}_text") for measure, name in zip(MEASURES, names)))
+        F.struct(
+            F.lit(crop).alias("crop"),
+            *(cell[name].alias(f"{measure}_text") for measure, name in zip(MEASURES, names)),
+        )
         for crop, names in crops
     ]
     identified = evaluate_once(table, {"state": state, "district": district, "year": to_year(year)})

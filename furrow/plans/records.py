@@ -1,6 +1,6 @@
 """Maintaining the long table: resolving repeats, merging corrections and keeping their history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import records as keyed
@@ -11,13 +11,6 @@ from furrow.sources.message_log import open_log
 from furrow.sources.tables import read_table, write_table
 from furrow.sources.versioned import VersionedTable
 
-YEARS_PER_PARTITION = 5
-
-
-def year_span() -> Column:
-    """How keyed crop tables are partitioned. Corrections mostly concern recent years and leave the rest alone."""
-    return F.floor(F.col("year") / YEARS_PER_PARTITION)
-
 
 def resolve_records(spark: SparkSession, *, records: str, output: str, disputed: str) -> DataFrame:
     """Write the long table with one row per key, and set aside all versions of the keys that disagree."""
@@ -31,7 +24,7 @@ def load_keyed_table(spark: SparkSession, *, records: str, table: str) -> None:
     """Load the long table into a versioned table with one row per key, ready to be merged into."""
     rows = keyed.one_per_key(read_table(spark, records, LONG_TABLE))
     unmerged = rows.withColumns({"action": F.lit("kept"), "merged_into": F.lit(0)})
-    VersionedTable(spark, table).replace(unmerged, year_span())
+    VersionedTable(spark, table).replace(unmerged, keyed.year_span())
 
 
 def merge_log(spark: SparkSession, *, log: str, table: str) -> DataFrame:
@@ -45,7 +38,7 @@ def merge_log(spark: SparkSession, *, log: str, table: str) -> DataFrame:
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return keyed.apply_updates(stored, updates).withColumn("merged_into", F.lit(version))
 
-    target.merge(keyed.latest_updates(_published_rows(spark, log)), year_span(), combine)
+    target.merge(keyed.latest_updates(_published_rows(spark, log)), keyed.year_span(), combine)
     action = F.when(F.col("merged_into") == version, F.col("action")).otherwise("kept")
     return target.read().select(*LONG_COLUMNS, action.alias("action"))
 

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from furrow.functions.draws import SEED, is_held_out
 from furrow.functions.statistics import error_metrics
-from furrow.models.linear import BASE, ENRICHED, ModelSpec, fit_model, model_from_moments
+from furrow.models.linear import BASE, ENRICHED, ModelSpec, fit_model
 from furrow.models.mllib import mllib_estimator
-from furrow.models.moments import moments_by_crop
 from furrow.models.per_crop import fit_per_crop
 from furrow.models.preharvest import fit_crop_intercepts, fit_log_yield
 from furrow.models.robust import fit_huber
 from furrow.models.store import Model, load_model, save_model
-from furrow.operators.small_tables import first_of_latest_years, local_table
 from furrow.schemas import LONG_TABLE, TRAINING_TABLE
+from furrow.small_tables import first_of_latest_years, local_table
 from furrow.sources.tables import preview, read_table, write_table
 
 _log = logging.getLogger(__name__)
@@ -106,13 +105,15 @@ def copy_model(spark: SparkSession, *, source: str, model: str) -> None:
     save_model(spark, load_model(spark, source), model, copied_from=source)
 
 
-def challenge_model(spark: SparkSession, *, features: str, serving: str, candidate: str, test_years: int = 3) -> DataFrame:
+def challenge_model(
+    spark: SparkSession, *, features: str, serving: str, candidate: str, test_years: int = 3
+) -> DataFrame:
     """Retrain without the most recent years, and replace the serving model if it predicts them worse.
 
     Returns both models' errors and which of them is now `serving`.
     """
     split = _hold_out_years(labelled_rows(spark, features), test_years)
-    challenger = model_from_moments(moments_by_crop(_training_side(split), ENRICHED.variables), ENRICHED, require_unique=True)
+    challenger = fit_model(_training_side(split), ENRICHED, require_unique=True)
     old = _held_out_metrics(with_predictions(split, load_model(spark, serving)))
     new = _held_out_metrics(with_predictions(split, challenger))
     wins = None not in (new["rmse"], old["rmse"]) and new["rmse"] < old["rmse"]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import rainfall
-from furrow.operators.small_tables import first_of_latest_years
 from furrow.plans.enrichment import backfill_years, enrich_records
 from furrow.queries import sql_fragments as sql
 from furrow.queries.folder import DataFolder
+from furrow.small_tables import first_of_latest_years
 from furrow.workspace import new_folder
 
 LATE_YEARS = 5

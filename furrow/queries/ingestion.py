@@ -100,7 +100,8 @@ FROM crop_messages WHERE payload IS NOT NULL GROUP BY payload"""
 def crop_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what ingestion drops, and count it by crop, field and reason."""
     log = DataFolder(spark, data_dir).crop_messages
-    return reshape.count_dropped_cells(ingestion.quarantine_cells(spark, log=log, quarantine=new_folder(spark, "cells")))
+    dropped = ingestion.quarantine_cells(spark, log=log, quarantine=new_folder(spark, "cells"))
+    return reshape.count_dropped_cells(dropped)
 
 
 _FAULTS = ", ".join(

@@ -3,6 +3,8 @@
 Area is in 1000 ha, production in 1000 tons, yield in kg per ha and rainfall in mm.
 """
 
+KG_PER_TON = 1000
+
 DISTRICT_KEY = ["state", "district"]
 RECORD_KEY = ["state", "district", "year"]
 SERIES_KEY = ["state", "district", "crop"]

@@ -35,14 +35,14 @@ def first_of_latest_years(rows: DataFrame, count: int) -> int:
     return latest[-1]["year"] if latest else 0
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute one side of a join and mark it for broadcast if it proves small.
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Compute one side of a join and mark it for broadcast if it proves small in both rows and bytes.
 
     A larger table is stored in the shared folder instead and joins by shuffle, where adaptive execution
     splits skewed partitions.
     """
-    head = table.limit(MAX_ROWS + 1).toArrow()
-    if head.num_rows > MAX_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(table, "join-side")
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 

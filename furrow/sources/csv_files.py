@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furrow.execution import spread_if_narrow
 from furrow.functions.names import quoted
-from furrow.operators.execution import spread_if_narrow
 from furrow.schemas import CSV_LINES, MONTHS, RAINFALL_SHEET
 from furrow.workspace import materialize
 

@@ -9,7 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.execution import spread_if_narrow
+from furrow.execution import spread_if_narrow
 from furrow.schemas import MESSAGES
 from furrow.sources.files import Location
 from furrow.sources.tables import stream_table

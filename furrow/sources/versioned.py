@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.small_tables import collect_bounded, local_table
+from furrow.small_tables import collect_bounded, local_table
 from furrow.sources.files import Journal, Location
 
 # An optional boolean column. Merges see the rows that it marks, and readers do not.

@@ -8,8 +8,8 @@ from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.messages import with_records
 from furrow.operators.ranking import greatest_row
+from furrow.operators.records import year_span
 from furrow.operators.reshape import record_identifiers, to_long
-from furrow.plans.records import year_span
 from furrow.schemas import CROP_KEY, LONG_TABLE, MEASURES, RECORD_KEY
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import write_table

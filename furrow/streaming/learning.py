@@ -6,8 +6,8 @@ from furrow.models.linear import ENRICHED, model_from_moments
 from furrow.models.moments import CropMoments, Moments, merge_crops, moments_by_crop, pool_crops, rank_crops
 from furrow.models.regression import least_squares
 from furrow.models.store import load_notes, save_model
-from furrow.operators.small_tables import local_table
 from furrow.schemas import TRAINING_TABLE
+from furrow.small_tables import local_table
 from furrow.sources.tables import stream_table
 from furrow.streaming.runner import StreamRun
 

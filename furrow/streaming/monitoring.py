@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import DAY, period_number
 from furrow.models.store import load_linear_model, load_model
-from furrow.operators import feed
 from furrow.operators.readings import decode, valid_readings
 from furrow.sources.message_log import open_log
+from furrow.streaming import summaries
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.upserts import keep_up_to_date
 
@@ -23,23 +23,25 @@ def watch_predictions(spark: SparkSession, *, log: str, model: str, table: str,
     """Keep hourly summaries of predicted yield per crop."""
     scored = load_model(spark, model).score(valid_readings(open_log(spark, log).stream(run.batch_limit)))
     week = period_number("hour_start", _PARTITION_SPAN)
-    return keep_up_to_date(feed.hourly_predictions(scored), ["hour_start", "crop"], week, table, run)
+    return keep_up_to_date(summaries.hourly_predictions(scored), ["hour_start", "crop"], week, table, run)
 
 
 def watch_health(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep hourly counts of readings, rejected messages and crops that the model does not know."""
-    counts = feed.hourly_health(decode(open_log(spark, log).stream(run.batch_limit)), load_linear_model(spark, model))
+    decoded = decode(open_log(spark, log).stream(run.batch_limit))
+    counts = summaries.hourly_health(decoded, load_linear_model(spark, model))
     return keep_up_to_date(counts, ["hour_start"], period_number("hour_start", _PARTITION_SPAN), table, run)
 
 
 def watch_drift(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep a daily record of how far each feature lies from the model's training data."""
     readings = valid_readings(open_log(spark, log).stream(run.batch_limit))
-    drift = feed.daily_drift(readings, load_linear_model(spark, model))
+    drift = summaries.daily_drift(readings, load_linear_model(spark, model))
     return keep_up_to_date(drift, ["day", "feature"], F.floor(F.unix_date("day") / _DAYS_PER_PARTITION), table, run)
 
 
 def watch_sessions(spark: SparkSession, *, log: str, table: str, run: StreamRun) -> DataFrame:
     """Keep a record of when the feed was active, and return its sessions and the outages between them."""
-    slots = feed.activity_slots(open_log(spark, log).stream(run.batch_limit))
-    return feed.sessions(keep_up_to_date(slots, ["slot"], period_number("first_sent_at", _PARTITION_SPAN), table, run))
+    slots = summaries.activity_slots(open_log(spark, log).stream(run.batch_limit))
+    week = period_number("first_sent_at", _PARTITION_SPAN)
+    return summaries.sessions(keep_up_to_date(slots, ["slot"], week, table, run))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import utc_day
 from furrow.models.store import load_model
-from furrow.operators.feed import low_yield_alerts
 from furrow.operators.readings import decode, is_valid, valid_readings
 from furrow.schemas import LONG_TABLE, PREDICTION_COLUMNS
 from furrow.sources.message_log import open_log
@@ -15,6 +14,7 @@ from furrow.sources.predictions import prediction_sink, read_predictions, stream
 from furrow.sources.tables import read_table
 from furrow.streaming.repeats import drop_repeats, state_on_disk
 from furrow.streaming.runner import StreamRun
+from furrow.streaming.summaries import low_yield_alerts
 from furrow.streaming.upserts import keep_up_to_date
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from furrow.functions.clock import MINUTE, micros_between, period_number, utc_day, utc_hour, whole_milliseconds
 from furrow.models.linear import FeatureEncoder
 from furrow.operators.readings import is_valid
-from furrow.operators.small_tables import broadcast_if_small
 from furrow.schemas import READING_NUMBERS
+from furrow.small_tables import broadcast_if_small
 
 SESSION_GAP = 10 * MINUTE
 

@@ -1,5 +1,6 @@
 """A data folder of awkward rows. The corrupt lines and payloads are made up on purpose."""
 
+import json
 import math
 
 import numpy as np
@@ -45,7 +46,12 @@ def _csv_lines() -> list[tuple]:
             "Beta,back\\slash\tand tab,2004,0x10,1,1,2,1",
             header,
         ],
-        2: [f'Year,null,"State Name",Dist Name,{_RICE},Year', "1,x,ÉSTE,Île,1,2,3,2005", "2006,x,ÉSTE,Île,1,2,3", "1,x,a,b,1,2,3,7,8"],
+        2: [
+            f'Year,null,"State Name",Dist Name,{_RICE},Year',
+            "1,x,ÉSTE,Île,1,2,3,2005",
+            "2006,x,ÉSTE,Île,1,2,3",
+            "1,x,a,b,1,2,3,7,8",
+        ],
         3: ["State Name,Dist Name,Year,Hops Area (1000 ha)", "Alpha,North,2000,1"],
         4: [header],
         5: [_RICE, "1,2,3"],
@@ -57,8 +63,13 @@ def _csv_lines() -> list[tuple]:
 
 
 def _crop_messages() -> list[tuple]:
-    first, second = crop_record(RICE=("1", "2", "3"), WHEAT=("4", "5", "6")), crop_record(" ALPHA ", RICE=("1", "2", "4"))
-    repeated_keys = '{"Year": "1", "RICE AREA (1000 ha)": "7", ' + str(crop_record(year="2009", RICE=("8", "9", "9")))[1:]
+    first = crop_record(RICE=("1", "2", "3"), WHEAT=("4", "5", "6"))
+    second = crop_record(" ALPHA ", RICE=("1", "2", "4"))
+    last_values = json.dumps(crop_record(year="2009", RICE=("8", "9", "9")))
+    plain = [
+        crop_record(district=f"Plain {n % 7}", year=2000 + n % 11, RICE=(n + 5, n * n % 37, 53 * n % 400))
+        for n in range(60)
+    ]
     payloads = [
         first,
         first,
@@ -72,8 +83,8 @@ def _crop_messages() -> list[tuple]:
         crop_record(year="", RICE=("1", "2", "3")),
         crop_record(year="2002", RICE=("1", " ", "3"), WHEAT=("1", "2", "NaN"), OATS=("1", None, "3"), RYE=("1",)),
         crop_record(year=2003, RICE=("Infinity", "1e3", "3")) | {"null": ["a", "b"], "AREA SOWN (1000 ha)": "1"},
-        repeated_keys.replace("'", '"'),
-        *(crop_record(district=f"Plain {n % 7}", year=2000 + n % 11, RICE=(n + 5, n * n % 37, 53 * n % 400)) for n in range(60)),
+        '{"Year": "1", "RICE AREA (1000 ha)": "7", ' + last_values[1:],
+        *plain,
         "{}",
         "",
         None,
@@ -97,8 +108,9 @@ def _records() -> list[tuple]:
         (pick(STATES), pick(DISTRICTS), pick(range(1999, 2004)), pick(CROPS), *(pick(figures) for _ in range(3)))
         for _ in range(900)
     ]
+    yields = [300.0, 400.0, 1500.0, 1500.0, 1600.0, 1700.0, 9e4]
     series = [
-        (state, district, year, crop, pick([10.0, 20.0]), 30.0, pick([300.0, 400.0, 1500.0, 1500.0, 1600.0, 1700.0, 9e4]))
+        (state, district, year, crop, pick([10.0, 20.0]), 30.0, pick(yields))
         for state in ("Alpha", "ALPHA", "Beta")
         for district in DISTRICTS[:3]
         for crop in CROPS[:3]
@@ -107,7 +119,8 @@ def _records() -> list[tuple]:
     ]
     constant = [("Gamma", "Flat", year, "RICE", 1.0, 0.1, 100.1) for year in range(2000, 2012)]
     far_apart = [("Beta", "Gap", year, "RICE", 1.0, 1.0, 1000.0 + year) for year in (-3, 20_500)]
-    return scattered + series + series[:50] + constant + far_apart + [("Alpha", "Plain 1", 2001, "RICE", 6.0, 1.0, 53.0)]
+    delivered_again = [("Alpha", "Plain 1", 2001, "RICE", 6.0, 1.0, 53.0)]
+    return scattered + series + series[:50] + constant + far_apart + delivered_again
 
 
 def _features() -> list[tuple]:
@@ -117,7 +130,8 @@ def _features() -> list[tuple]:
     rows.loc[7:9, "soil_moisture_index"] = [-math.inf, -0.1, 0.25]
     listed = as_rows(rows)
     same_features = [(*listed[20][:-1], 1000.0 + place % 40) for place in range(150)]
-    return listed + listed[10:40] + same_features + [("beta", "Only", 2011, "RARE", 1.0, 1.0, 900.0, 500.0, 0.5, 0.5, 700.0)]
+    rare_crop = [("beta", "Only", 2011, "RARE", 1.0, 1.0, 900.0, 500.0, 0.5, 0.5, 700.0)]
+    return listed + listed[10:40] + same_features + rare_crop
 
 
 def _rainfall() -> list[tuple]:

@@ -50,7 +50,8 @@ def _comparable(table: pa.Table) -> pa.Table:
 
     table = table.cast(pa.schema((field.name, plain(field.type)) for field in table.schema))
     scalars = sorted((field for field in table.schema if not pa.types.is_list(field.type)), key=_is_double)
-    keys = {field.name: table[field.name].cast("float", safe=False) if _is_double(field) else table[field.name] for field in scalars}
+    keys = {field.name: table[field.name] for field in scalars}
+    keys |= {field.name: table[field.name].cast("float", safe=False) for field in scalars if _is_double(field)}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 

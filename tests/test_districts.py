@@ -26,7 +26,7 @@ def test_combinations_are_all_frequent_sets(spark, any_dir):
         grown = [[*known, crop] for known in frontier for crop in crops if not known or crop > known[-1]]
         counted = [(chosen, sum(n for season, n in seasons.items() if season.issuperset(chosen))) for chosen in grown]
         frequent = [(chosen, count) for chosen, count in counted if 20 * count >= seasons.total()]
-        expected += [(chosen, len(chosen), count, count / seasons.total()) for chosen, count in frequent if len(chosen) > 1]
+        expected += [(chosen, len(chosen), n, n / seasons.total()) for chosen, n in frequent if len(chosen) > 1]
         frontier = [chosen for chosen, _ in frequent]
     assert tuples(districts.crop_combinations(spark, any_dir)) == sorted(expected)
 
@@ -34,7 +34,8 @@ def test_combinations_are_all_frequent_sets(spark, any_dir):
 def test_a_set_in_exactly_five_percent_of_seasons_qualifies(spark, tmp_path):
     rows = [harvest("North", year) for year in range(60)] + [harvest("North", year, "OATS") for year in range(3)]
     rows += [harvest("North", year, "RYE") for year in range(2)]
-    assert tuples(districts.crop_combinations(spark, write_folder(tmp_path, crop_records=rows))) == [(["OATS", "RICE"], 2, 3, 0.05)]
+    found = districts.crop_combinations(spark, write_folder(tmp_path, crop_records=rows))
+    assert tuples(found) == [(["OATS", "RICE"], 2, 3, 0.05)]
 
 
 def test_every_district_gets_an_estimate_for_every_crop(spark, any_dir):
@@ -51,7 +52,8 @@ def test_estimates_beat_the_crop_mean_without_seeing_held_out_pairs(spark, data_
     found = frame(districts.untried_crop_yields(spark, data_dir)).dropna().sort_values(SERIES_KEY)
     train, test = found[~found["is_test"]], found[found["is_test"]]
     actual, crop_means = np.log(test["observed_yield"]), np.log(train["observed_yield"]).groupby(train["crop"]).mean()
-    rmse, baseline = (by_hand.metrics(actual, guess)[0] for guess in (np.log(test["estimated_yield"]), test["crop"].map(crop_means)))
+    rmse = by_hand.metrics(actual, np.log(test["estimated_yield"]))[0]
+    baseline = by_hand.metrics(actual, test["crop"].map(crop_means))[0]
     assert rmse < 0.8 * baseline
 
     rows = by_hand.harvests(data_dir)
@@ -70,9 +72,15 @@ def test_the_yield_index_is_the_two_way_least_squares_solution(spark, tiny_dir):
 
 
 def test_the_yield_index_follows_chains_and_skips_unlinked_years(spark, tmp_path):
-    series = {"A": {2000: 100.0, 2001: 200.0}, "B": {2001: 10.0, 2002: 30.0}, "C": {2002: 4.0, 2003: 2.0}, "D": {1990: 5.0, 1991: 6.0}}
-    rows = [harvest(name, year, crop_yield=value) for name, history in series.items() for year, value in history.items()]
-    found = frame(yields.like_for_like_yield_index(spark, write_folder(tmp_path, crop_records=rows))).sort_values("year")
+    series = {
+        "A": {2000: 100.0, 2001: 200.0},
+        "B": {2001: 10.0, 2002: 30.0},
+        "C": {2002: 4.0, 2003: 2.0},
+        "D": {1990: 5.0, 1991: 6.0},
+    }
+    rows = [harvest(name, year, crop_yield=value) for name in series for year, value in series[name].items()]
+    folder = write_folder(tmp_path, crop_records=rows)
+    found = frame(yields.like_for_like_yield_index(spark, folder)).sort_values("year")
     assert_allclose(found["yield_index"], [np.nan, np.nan, 50, 100, 300, 150])
 
 
@@ -94,22 +102,25 @@ def test_zones_are_settled_and_near_the_best_of_many_starts(spark, data_dir, mon
 
     assert set(found["cluster"]) == set(range(8))
     assert found["crop_count"].tolist() == (mixes > 0).sum(axis=1).tolist()
-    assert_allclose(found["squared_distance"], distances(found["cluster"])[np.arange(len(found)), found["cluster"]], atol=1e-12)
+    own_distances = distances(found["cluster"])[np.arange(len(found)), found["cluster"]]
+    assert_allclose(found["squared_distance"], own_distances, atol=1e-12)
     assert (distances(found["cluster"]).argmin(axis=1) == found["cluster"]).mean() >= 0.98
     assert found["squared_distance"].sum() <= 1.15 * min(map(cost_from_random_start, range(20)))
 
 
 def test_zones_do_not_depend_on_row_order(spark, awkward_dir, tmp_path):
-    shuffled = write_folder(tmp_path, crop_records=as_rows(read_frame(awkward_dir, "crop_records").sample(frac=1, random_state=0)))
-    first, second = (tuples(districts.district_clusters(spark, folder).drop("squared_distance")) for folder in (awkward_dir, shuffled))
-    assert first == second
+    rows = read_frame(awkward_dir, "crop_records").sample(frac=1, random_state=0)
+    folders = awkward_dir, write_folder(tmp_path, crop_records=as_rows(rows))
+    first, second = (districts.district_clusters(spark, folder).drop("squared_distance") for folder in folders)
+    assert tuples(first) == tuples(second)
 
 
 def test_few_distinct_mixes_get_a_zone_each_and_all_other_districts_as_peers(spark, tmp_path):
     folder = write_folder(tmp_path, crop_records=[harvest("A"), harvest("B", area=7.0), harvest("C", crop="OATS")])
     a, b, c = tuples(districts.district_clusters(spark, folder).select("district", "cluster", "squared_distance"))
     assert a[1] == b[1] != c[1] and a[2] == b[2] == c[2] == 0
-    assert tuples(districts.similar_districts(spark, folder).select("district", "rank", "peer_district", "similarity")) == [
+    found = districts.similar_districts(spark, folder)
+    assert tuples(found.select("district", "rank", "peer_district", "similarity")) == [
         ("A", 1, "B", 1.0),
         ("A", 2, "C", 0.0),
         ("B", 1, "A", 1.0),
@@ -120,7 +131,9 @@ def test_few_distinct_mixes_get_a_zone_each_and_all_other_districts_as_peers(spa
 
 
 @pytest.mark.parametrize(("options", "least_recall"), [({}, 0.95), ({"reach": 1.0}, 1.0)])
-def test_peers_are_found_across_cells_and_among_many_equal_mixes(spark, data_dir, tmp_path, monkeypatch, options, least_recall):
+def test_peers_are_found_across_cells_and_among_many_equal_mixes(
+    spark, data_dir, tmp_path, monkeypatch, options, least_recall
+):
     monkeypatch.setattr(peers, "CELL_SIZE", 40)
     rows = as_rows(read_frame(data_dir, "crop_records")) + [harvest(f"Copy {number}") for number in range(200)]
     folder = write_folder(tmp_path, crop_records=rows)
@@ -130,7 +143,8 @@ def test_peers_are_found_across_cells_and_among_many_equal_mixes(spark, data_dir
     mixes = by_hand.mixes(folder)
     vectors = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
-    own, peer = (mixes.index.get_indexer(as_rows(found[names])) for names in (DISTRICT_KEY, ["peer_state", "peer_district"]))
+    own = mixes.index.get_indexer(as_rows(found[DISTRICT_KEY]))
+    peer = mixes.index.get_indexer(as_rows(found[["peer_state", "peer_district"]]))
     assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(mixes)
     assert len(set(zip(own, peer))) == len(found)
     assert_allclose(found["similarity"], cosines[own, peer], atol=1e-12)

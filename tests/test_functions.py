@@ -12,7 +12,7 @@ from furrow.functions.draws import keyed_uniform
 from furrow.functions.names import state_key
 from furrow.functions.numbers import to_number, to_year
 from furrow.functions.statistics import error_metrics
-from furrow.operators.small_tables import local_table
+from furrow.small_tables import local_table
 from tests.building import frame
 
 
@@ -22,7 +22,7 @@ def apply(spark, function, texts):
 
 
 def test_numbers_are_decimal_text_only(spark):
-    readable = {"1": 1.0, " -2.50\t": -2.5, "+.5": 0.5, "7.": 7.0, "1.2E+3": 1200.0, "1e999": math.inf, "-inf": -math.inf}
+    readable = {"1": 1, " -2.50\t": -2.5, "+.5": 0.5, "7.": 7, "1.2E+3": 1200, "1e999": math.inf, "-inf": -math.inf}
     unreadable = dict.fromkeys([None, "", " ", "NA", "NaN", "1,204.5", "1.2.3", "5d", "0x10", "1e", "-", "1 2", "१"])
     assert apply(spark, to_number, readable | unreadable) == readable | unreadable
 

@@ -4,16 +4,15 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from furrow import schemas
-from furrow.operators import wide
+from furrow.operators import deliveries, wide
 from furrow.operators.messages import with_records
 from furrow.operators.readings import decode
 from furrow.operators.reshape import to_long
-from furrow.operators.small_tables import local_table
 from furrow.plans import ingestion
 from furrow.queries.ingestion import publish_crop_csv
+from furrow.small_tables import local_table
 from furrow.sources.csv_files import read_wide_csv
 from furrow.sources.message_log import open_log
 from tests import by_hand
@@ -62,6 +61,13 @@ def test_published_messages_equal_those_of_a_csv_reader(spark, any_dir):
         assert row[2:6] == (record.get("State Name"), record.get("Dist Name"), record.get("Year"), len(record))
 
 
+def test_headers_too_many_to_broadcast_give_the_same_messages(spark, awkward_dir, monkeypatch):
+    expected = tuples(publish_crop_csv(spark, awkward_dir))
+    monkeypatch.setattr(deliveries, "LINES_PER_BLOCK", 4)
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_LAYOUTS", 2)
+    assert tuples(publish_crop_csv(spark, awkward_dir)) == expected
+
+
 def test_offsets_follow_file_and_line_order_and_continue_after_the_last_delivery(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingestion.publish_delivery(spark, delivery=f"{awkward_dir}/crop_csv_lines.parquet", log=f"{tmp_path}/log")
@@ -79,6 +85,13 @@ def test_replays_repeat_rows_unless_they_are_dropped(spark, delivery, tmp_path,
     assert tuples(ingestion.ingest_log(spark, **places, drop_replays=True)) == LONG_ROWS
 
 
+def test_cells_with_line_breaks_are_published_whole_in_multiline_mode(spark, tmp_path):
+    (tmp_path / "crops.csv").write_text('Year,Remarks\n2000,"dry,\nthen ""wet"""\n2001,\n')
+    ingestion.publish_delivery(spark, delivery=f"{tmp_path}/crops.csv", log=f"{tmp_path}/log", multiline=True)
+    published = [json.loads(payload) for _, _, payload in tuples(open_log(spark, f"{tmp_path}/log").read())]
+    assert published == [{"Year": "2000", "Remarks": 'dry,\nthen "wet"'}, {"Year": "2001", "Remarks": ""}]
+
+
 def test_a_wide_table_gives_the_same_rows_directly_and_through_messages(spark, delivery):
     table = read_wide_csv(spark, delivery)
     messages = wide.wide_to_payloads(table)
@@ -111,7 +124,8 @@ def test_files_that_give_no_rows_are_reported(spark, awkward_dir, tmp_path, capl
 
 def test_only_whole_json_objects_are_reshaped(spark):
     text = json.dumps(crop_record(RICE=("1", "2", "3")))
-    payloads = [f" {text}\n", text.replace('"3"', "1e999"), f"{text} x", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
+    payloads = [f" {text}\n", text.replace('"3"', "1e999")]
+    payloads += [f"{text} x", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
     assert tuples(to_long(with_records(log_of(spark, payloads)), "log_offset").select("log_offset", "yield")) == [
         (0, 3.0),
         (1, math.inf),
@@ -135,18 +149,21 @@ def test_a_compacted_log_is_a_log_of_first_copies(spark, awkward_dir, tmp_path):
 
 def test_readings_decode_as_a_strict_json_parser_would_have_it(spark):
     text = json.dumps(reading())
-    values = ['"7"', "7", "7.0", "7e0", "-0", "null", "true", '""', "[7]", '{"a":7}', '"NaN"', "3000000000", "1" + "0" * 45]
+    values = ["7", "7.0", "7e0", "-0", "3000000000", "1" + "0" * 45]
+    values += ['"7"', '""', '"NaN"', "null", "true", "[7]", '{"a":7}']
     repeated = [f'{text[:-1]}, "{key}": {value}}}' for key in ("year", "crop", "area") for value in values]
     overridden = [f'{{"{key}": {value}, {text[1:]}' for key in ("year", "area") for value in values]
     infinite = [text.replace("100.0", value) for value in ("NaN", "Infinity", "-Infinity", "1e999")]
-    broken = [f"{text} x", f"{text}{text}", f"{text},{text}", f"[{text}]", f"{text[:-1]},}}", f"\ufeff{text}", " ", "null"]
-    broken += [text.replace('"', "'"), text.replace("100.0", "[tru]"), text.replace("100.0", "0100"), text.encode("utf-16")]
+    broken = [f"{text} x", f"{text}{text}", f"{text},{text}", f"[{text}]", f"{text[:-1]},}}", " ", "null"]
+    broken += [text.replace('"', "'"), text.replace("100.0", "[tru]"), text.replace("100.0", "0100")]
+    broken += [text.encode("utf-16"), text.encode("utf-8-sig")]
     cut_off = [text[:length] for length in range(len(text))]
     other = [None, f"\t{text}\n", reading(crop="A: B"), reading(crop="CAÑIHUA"), text.replace("area", "\\u0061rea")]
     payloads = repeated + overridden + infinite + broken + cut_off + other
 
     decoded = decode(log_of(spark, payloads)).select("log_offset", "status", *schemas.READING_COLUMNS)
-    assert tuples(decoded) == [(offset, *by_hand.decode_reading(encode(payload))) for offset, payload in enumerate(payloads)]
+    expected = [(offset, *by_hand.decode_reading(encode(payload))) for offset, payload in enumerate(payloads)]
+    assert tuples(decoded) == expected
 
 
 def test_invalid_readings_are_quarantined_with_their_payload(spark, awkward_dir, tmp_path):
@@ -154,4 +171,4 @@ def test_invalid_readings_are_quarantined_with_their_payload(spark, awkward_dir,
     ingestion.decode_log(spark, log=log, output=f"{tmp_path}/decoded", quarantine=f"{tmp_path}/q")
     sent = tuples(spark.read.parquet(log).select("log_offset", "payload"))
     invalid = [pair for pair in sent if by_hand.decode_reading(pair[1])[0] != "valid"]
-    assert tuples(spark.read.parquet(f"{tmp_path}/q").select("log_offset", F.col("payload"))) == invalid
+    assert tuples(spark.read.parquet(f"{tmp_path}/q").select("log_offset", "payload")) == invalid

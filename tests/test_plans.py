@@ -49,6 +49,8 @@ def test_the_label_filter_reaches_the_scan(data):
     assert "GreaterThan(yield,0.0)" in plan_of(data.labelled())
 
 
-@pytest.mark.parametrize("query", [yields.yield_year_over_year, yields.low_yield_spells, yields.smoothed_yield_forecast])
+@pytest.mark.parametrize(
+    "query", [yields.yield_year_over_year, yields.low_yield_spells, yields.smoothed_yield_forecast]
+)
 def test_series_reports_shuffle_once_by_key_and_once_by_series(spark, tiny_dir, query):
     assert plan_of(query(spark, tiny_dir)).count("Exchange") == 2

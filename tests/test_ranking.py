@@ -2,8 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from furrow.operators import ranking, small_tables
-from furrow.operators.small_tables import broadcast_if_small, collect_bounded, local_table
+from furrow.operators import ranking
+from furrow.small_tables import broadcast_if_small, collect_bounded, local_table
 from tests.building import as_rows, frame, tuples
 
 
@@ -18,7 +18,8 @@ def test_order_statistics_are_exact_for_any_distribution(spark, monkeypatch, sor
         "extremes": np.array([5e-324, 1e-300, 1.0, 1e300, np.inf, -np.inf, -1e308]),
         "single": np.array([4.0]),
     }
-    rows = local_table(spark, [(name, value) for name, values in groups.items() for value in values], "name string, value double")
+    listed = [(name, value) for name, values in groups.items() for value in values]
+    rows = local_table(spark, listed, "name string, value double")
     places = {"least": lambda size: size * 0 + 1, "median": ranking.quantile_place(1, 2), "greatest": lambda size: size}
     assert tuples(ranking.order_statistics(rows, ["name"], "value", places)) == sorted(
         (name, len(values), values.min(), np.sort(values)[(len(values) - 1) // 2], values.max())
@@ -45,12 +46,11 @@ def test_running_totals_carry_over_blocks_and_regions(spark):
         assert found["so_far"].tolist() == wanted.accumulate(expected["value"]).tolist()
 
 
-def test_a_side_too_large_to_broadcast_is_joined_whole(spark, monkeypatch):
+def test_a_side_too_large_to_broadcast_is_joined_whole(spark):
     def is_hinted(side):
         return "broadcast" in side._jdf.queryExecution().analyzed().toString()
 
-    monkeypatch.setattr(small_tables, "MAX_ROWS", 10)
-    small, large = broadcast_if_small(spark.range(10)), broadcast_if_small(spark.range(50))
+    small, large = (broadcast_if_small(spark.range(size), max_rows=10) for size in (10, 50))
     assert is_hinted(small) and not is_hinted(large)
     assert spark.range(100).join(large, "id").count() == 50
 

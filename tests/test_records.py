@@ -4,8 +4,8 @@ import numpy as np
 
 from furrow import schemas
 from furrow.operators import records
-from furrow.operators.small_tables import local_table
 from furrow.plans.records import load_keyed_table, merge_log, resolve_records
+from furrow.small_tables import local_table
 from tests.building import crop_record, in_order, message, tuples, write_rows
 
 KEY = ("alpha", "North", 2000)
@@ -36,13 +36,19 @@ def test_merging_a_log_twice_changes_no_measure_and_actions_belong_to_the_last_m
     load_keyed_table(spark, records=write_rows(tmp_path / "records.parquet", stored, schemas.LONG_TABLE), table=table)
 
     def merge(name, *payloads):
-        log = write_rows(tmp_path / f"{name}.parquet", list(itertools.starmap(message, enumerate(payloads))), schemas.MESSAGES)
+        messages = [message(offset, payload) for offset, payload in enumerate(payloads)]
+        log = write_rows(tmp_path / f"{name}.parquet", messages, schemas.MESSAGES)
         return tuples(merge_log(spark, log=log, table=table).select("year", "crop", "area", "action"))
 
     corrections = [crop_record(RICE=("2", "2", "2"), OATS=("3", "3", "3")), crop_record(RICE=("NA", "9", "9"))]
-    assert merge("first", *corrections) == [(1980, "RICE", 7.0, "kept"), (2000, "OATS", 3.0, "inserted"), (2000, "RICE", 2.0, "updated")]
+    assert merge("first", *corrections) == [
+        (1980, "RICE", 7.0, "kept"),
+        (2000, "OATS", 3.0, "inserted"),
+        (2000, "RICE", 2.0, "updated"),
+    ]
     assert merge("again", *corrections)[1:] == [(2000, "OATS", 3.0, "unchanged"), (2000, "RICE", 2.0, "unchanged")]
-    assert [row[-1] for row in merge("older", crop_record(year="1980", RICE=("8", "8", "8")))] == ["updated", "kept", "kept"]
+    older = merge("older", crop_record(year="1980", RICE=("8", "8", "8")))
+    assert [row[-1] for row in older] == ["updated", "kept", "kept"]
 
 
 def test_versions_are_numbered_across_offset_blocks(spark, monkeypatch):
@@ -55,6 +61,7 @@ def test_versions_are_numbered_across_offset_blocks(spark, monkeypatch):
         published += [(offset, *KEY, crop, area, 1.0, 1.0) for offset, area in zip(offsets, areas)]
         starts = [next(run) for _, run in itertools.groupby(zip(offsets, areas), key=lambda pair: pair[1])]
         ends = [offset for offset, _ in starts[1:]] + [None]
-        expected += [(*KEY, crop, n, area, 1.0, 1.0, start, end) for n, ((start, area), end) in enumerate(zip(starts, ends), 1)]
+        for version, ((start, area), end) in enumerate(zip(starts, ends), 1):
+            expected.append((*KEY, crop, version, area, 1.0, 1.0, start, end))
     updates = local_table(spark, published, f"log_offset bigint, {schemas.LONG_TABLE}")
     assert tuples(records.revision_history(updates)) == in_order(expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import workspace
 from furrow.operators.rainfall import season_totals
-from furrow.operators.small_tables import local_table
+from furrow.small_tables import local_table
 from furrow.sources.csv_files import read_delivery, read_rainfall
 from furrow.sources.files import Journal
 from furrow.sources.message_log import FolderLog, open_log
@@ -36,7 +36,9 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path, tiny_splits)
 
 def test_the_rainfall_sheet_is_read_by_header_name(spark, tmp_path):
     (tmp_path / "rain.csv").write_text(
-        "YEAR,States/UTs,JUN,JUL,AUG,SEP,ANNUAL,Jan-Feb\n2000,Alpha ,100,200,300,150,1200,9\n2001,Alpha,100,NA,300,150,,9\n"
+        "YEAR,States/UTs,JUN,JUL,AUG,SEP,ANNUAL,Jan-Feb\n"
+        "2000,Alpha ,100,200,300,150,1200,9\n"
+        "2001,Alpha,100,NA,300,150,,9\n"
     )
     assert tuples(season_totals(read_rainfall(spark, f"{tmp_path}/rain.csv"))) == [
         ("alpha", 2000, 100.0, 200.0, 300.0, 150.0, 1200.0, 750.0),
@@ -84,14 +86,16 @@ def test_a_journal_finds_its_last_entry_and_never_overwrites_one(spark, tmp_path
 def test_a_kafka_location_configures_the_connector_and_maps_its_records(spark):
     records = [(0, 5, START, b"a"), (1, 5, START, b"b"), (0, 6, START, None)]
     connector = MagicMock()
-    connector.read.load.return_value = local_table(spark, records, "partition int, offset bigint, timestamp timestamp, value binary")
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    connector.read.load.return_value = local_table(spark, records, schema)
     log = open_log(connector, "kafka://one.invalid:9092,two.invalid:9092/crops?minPartitions=64")
     options = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "minPartitions": "64"}
 
     assert [row[2] for row in tuples(log.read().dropDuplicates(["log_offset"]))] == [b"a", b"b", None]
-    connector.read.load.assert_called_once_with(format="kafka", subscribe="crops", startingOffsets="earliest", **options)
+    reading = {"format": "kafka", "subscribe": "crops", **options}
+    connector.read.load.assert_called_once_with(startingOffsets="earliest", **reading)
     log.stream(batch_limit=500)
-    connector.readStream.load.assert_called_once_with(format="kafka", subscribe="crops", maxOffsetsPerTrigger="500", **options)
+    connector.readStream.load.assert_called_once_with(maxOffsetsPerTrigger="500", **reading)
     log.append(connector)
     connector.select().write.save.assert_called_once_with(format="kafka", topic="crops", **options)
 

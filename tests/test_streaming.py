@@ -21,7 +21,18 @@ from furrow.streaming.learning import update_model
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.scoring import archive_predictions, raise_alerts, score_stream
 from tests import by_hand
-from tests.building import as_rows, crop_record, frame, message, read_frame, reading, training_frame, tuples, write_rows
+from tests.building import (
+    as_rows,
+    crop_record,
+    encode,
+    frame,
+    message,
+    read_frame,
+    reading,
+    training_frame,
+    tuples,
+    write_rows,
+)
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -51,7 +62,8 @@ def feed(tmp_path):
 
 @pytest.fixture
 def scoring(feed, awkward_dir, tmp_path):
-    return {"log": feed.log, "model": f"{awkward_dir}/yield_models.parquet", "output": f"{tmp_path}/out", "run": feed.run}
+    model = f"{awkward_dir}/yield_models.parquet"
+    return {"log": feed.log, "model": model, "output": f"{tmp_path}/out", "run": feed.run}
 
 
 def test_a_repeated_batch_and_an_idle_restart_store_nothing_twice(spark, feed, scoring):
@@ -62,7 +74,7 @@ def test_a_repeated_batch_and_an_idle_restart_store_nothing_twice(spark, feed, s
     for _ in range(2):
         assert tuples(score_stream(spark, **scoring).select("log_offset")) == [(1,), (4,)]
     rejects = tuples(read_rejects(spark, scoring["output"]).select("log_offset", "status", "payload"))
-    assert rejects == [(2, "malformed", b"{oops"), (3, "incomplete", message(3, reading(area="5"))[2]), (5, "empty", None)]
+    assert rejects == [(2, "malformed", b"{oops"), (3, "incomplete", encode(reading(area="5"))), (5, "empty", None)]
     assert not spark.streams.active
 
 
@@ -119,7 +131,9 @@ def test_every_distinct_reading_is_scored_once(spark, any_dir):
     ],
     ids=["predictions", "health", "drift", "sessions", "alerts"],
 )
-def test_a_restart_with_a_repeated_batch_and_late_messages_counts_all_once(spark, feed, awkward_dir, job, arguments, statement):
+def test_a_restart_with_a_repeated_batch_and_late_messages_counts_all_once(
+    spark, feed, awkward_dir, job, arguments, statement
+):
     data, messages = DataFolder(spark, awkward_dir), as_rows(read_frame(awkward_dir, "reading_messages"))
     target = str(feed.folder / "target")
     places = {"model": data.model_location(), "records": data.crop_records, "table": target, "output": target}
@@ -135,7 +149,8 @@ def test_the_newest_message_replaces_a_record_whatever_the_order_of_arrival(spar
     places = {"log": feed.log, "table": f"{tmp_path}/table", "quarantine": f"{tmp_path}/quarantine", "run": feed.run}
     one, two = ("1", "1", "1"), ("2", "2", "2")
     feed.add([message(1, crop_record(RICE=one, OATS=one)), message(9, crop_record(year="1980", RICE=("NA", "", "")))])
-    feed.add([message(5, crop_record(" ALPHA", RICE=two, TEFF=two)), message(6, crop_record(year="n/a")), message(7, "{")])
+    unnamed = [message(6, crop_record(year="n/a")), message(7, "{")]
+    feed.add([message(5, crop_record(" ALPHA", RICE=two, TEFF=two)), *unnamed])
     follow_crop_log(spark, **places)
     feed.lose_last_commit()
     feed.add([message(3, crop_record(RYE=one)), message(4, crop_record(year="1980", RICE=one))])
@@ -182,4 +197,5 @@ def test_compaction_and_archiving_take_only_committed_rows_and_can_be_repeated(s
     for _ in range(2):
         compacted = compact_predictions(spark, predictions=scoring["output"], output=f"{tmp_path}/compact")
         assert tuples(compacted.drop("day")) == committed
-    assert sorted(path.parent.name for path in tmp_path.glob("compact/*/*.parquet")) == ["day=2025-03-02", "day=2025-03-03"]
+    files = tmp_path.glob("compact/*/*.parquet")
+    assert sorted(path.parent.name for path in files) == ["day=2025-03-02", "day=2025-03-03"]

@@ -10,11 +10,11 @@ from furrow.models.linear import BASE, ENRICHED, ModelSpec, fit_encoder, fit_mod
 from furrow.models.per_crop import fit_per_crop, score_per_crop
 from furrow.models.preharvest import PREHARVEST_FEATURES, fit_crop_intercepts
 from furrow.models.store import load_model, load_notes
-from furrow.operators.small_tables import local_table
 from furrow.plans import training
 from furrow.plans.refresh import refresh
 from furrow.queries import training as queries
 from furrow.queries.folder import DataFolder
+from furrow.small_tables import local_table
 from tests import by_hand
 from tests.building import MODELS, as_rows, frame, read_frame, training_frame, tuples, write_folder
 
@@ -25,7 +25,8 @@ def table_of(spark, rows):
 
 def test_the_base_model_is_the_exact_fit_of_its_training_rows(spark, any_dir):
     rows = frame(queries.train_base_model(spark, any_dir))
-    assert sorted(as_rows(rows[schemas.LONG_COLUMNS])) == sorted(as_rows(by_hand.finite(read_frame(any_dir, "crop_records"))))
+    usable = by_hand.finite(read_frame(any_dir, "crop_records"))
+    assert sorted(as_rows(rows[schemas.LONG_COLUMNS])) == sorted(as_rows(usable))
     by_hand.assert_fair_split(rows)
     assert_allclose(rows["prediction"], by_hand.predict(rows, rows[~rows["is_test"]], list(BASE.features)), atol=1e-5)
 
@@ -106,7 +107,8 @@ def test_mllib_learns_the_same_model_and_its_saved_form_can_be_loaded(spark, tin
     rows = frame(scored)
     assert_allclose(rows["prediction"], by_hand.predict(rows, rows[~rows["is_test"]]), atol=1e-5)
     loaded, own = load_model(spark, f"{tmp_path}/model"), fit_model(scored.where("NOT is_test"), ENRICHED)
-    assert (loaded.crop_labels, loaded.feature_names, loaded.unseen_crops) == (own.crop_labels, own.feature_names, "keep")
+    for parameter in ("crop_labels", "feature_names", "unseen_crops"):
+        assert getattr(loaded, parameter) == getattr(own, parameter)
     for parameter in ("means", "stds", "coefficients", "intercept"):
         assert_allclose(getattr(loaded, parameter), getattr(own, parameter))
 
@@ -154,9 +156,11 @@ def test_the_preharvest_model_equals_a_fit_with_one_indicator_per_crop(spark, an
         return np.column_stack([table[PREHARVEST_FEATURES], *(table["crop"] == crop for crop in set(train["crop"]))])
 
     predicted = design(test) @ np.linalg.lstsq(design(train), train["yield"])[0]
-    expected = test[[*schemas.CROP_KEY, "yield"]].assign(prediction=np.where(test["crop"].isin(train["crop"]), predicted, np.nan))
+    predicted[~test["crop"].isin(train["crop"])] = np.nan
+    expected = test[[*schemas.CROP_KEY, "yield"]].assign(prediction=predicted)
     found = frame(queries.preharvest_model(spark, any_dir))
-    pd.testing.assert_frame_equal(*(table.sort_values(list(table), ignore_index=True) for table in (found, expected)), rtol=1e-7)
+    found, expected = (table.sort_values(list(table), ignore_index=True) for table in (found, expected))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-7)
 
 
 def test_a_feature_that_only_tells_crops_apart_leaves_the_preharvest_fit_open(spark):
@@ -240,7 +244,8 @@ def test_a_candidate_serves_only_if_it_is_strictly_better(spark, tmp_path):
     assert outcome.loc["candidate"].tolist() == [len(test), pytest.approx(rmse), pytest.approx(mae), True]
     assert load_model(spark, places["serving"]) == load_model(spark, places["candidate"])
     assert load_notes(spark, places["candidate"])["metrics"]["rmse"] == pytest.approx(rmse)
-    assert tuples(training.challenge_model(spark, **places).select("model", "serving")) == [("candidate", False), ("current", True)]
+    rematch = training.challenge_model(spark, **places)
+    assert tuples(rematch.select("model", "serving")) == [("candidate", False), ("current", True)]
 
 
 def test_a_candidate_without_a_unique_fit_is_not_promoted(spark, tmp_path):
