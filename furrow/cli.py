@@ -9,7 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import enrichment, ingestion, records, refresh, scoring, training
 from furrow.queries import named_queries
@@ -57,6 +57,33 @@ JOBS: list[Callable[..., Any]] = [
     learning.update_model,
 ]
 
+# What an option means wherever it occurs. Switches are explained in their job's description.
+_MEANINGS = {
+    "aliases": "a Parquet table of state and suggestion, such as the checked result of state_name_suggestions",
+    "batch_limit": "the most files, or Kafka messages, in one batch",
+    "candidate": "where to save the retrained model",
+    "checkpoint": "where the stream keeps its progress; reuse it to resume",
+    "data": "the folder that holds the tables",
+    "delivery": "wide CSV files, or a Parquet table of their lines",
+    "disputed": "where to set aside the versions of keys that disagree",
+    "features": "the training table",
+    "log": "the message log: a folder, or kafka://servers/topic",
+    "model": "the location of the model",
+    "output": "where to store the result",
+    "predictions": "the output of score-stream",
+    "quarantine": "where to set aside what cannot be used",
+    "rainfall": "the rainfall sheet, as CSV or Parquet",
+    "readings": "the log of live readings: a folder, or kafka://servers/topic",
+    "records": "the long table",
+    "report": "where to list the files that give no rows",
+    "run_seconds": "how long to keep running, or inf; without it the job stops when its source is drained",
+    "serving": "the model in service",
+    "source": "the model to copy",
+    "table": "the versioned table that the job keeps",
+    "threshold": "the error, in kg per ha, beyond which the loss grows linearly",
+    "trigger_seconds": "the time between batches of a timed run",
+}
+
 
 def run_query(spark: SparkSession, name: str, *, data: str, output: str | None = None) -> None:
     """Run a named query on a folder of tables, and preview its result or store it at `output`."""
@@ -67,6 +94,8 @@ def run_query(spark: SparkSession, name: str, *, data: str, output: str | None =
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description="Crop-yield analytics on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--show", action="store_true", help="preview the table that the job returns")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add_command(name: str, job: Callable[..., Any]) -> argparse.ArgumentParser:
@@ -85,10 +114,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, master = options.pop("job"), options.pop("master")
+    job, master, settings, show = (options.pop(name) for name in ("job", "master", "conf", "show"))
     if "run" in inspect.signature(job).parameters:
         options["run"] = StreamRun(**{name: options.pop(name) for name in inspect.signature(StreamRun).parameters})
-    job(build_session(master), **options)
+    result = job(build_session(master, dict(setting.split("=", 1) for setting in settings)), **options)
+    if show and isinstance(result, DataFrame):
+        preview(result)
 
 
 def _options(job: Callable[..., Any]) -> list[inspect.Parameter]:
@@ -105,8 +136,8 @@ def _options(job: Callable[..., Any]) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     parsing = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
-    if parameter.default is parameter.empty:
-        presence = {"required": True}
-    else:
-        presence = {"default": parameter.default, "help": f"default: {parameter.default}"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **parsing, **presence)
+    required = parameter.default is parameter.empty
+    default = None if required else parameter.default
+    meaning = _MEANINGS.get(parameter.name, "") + ("" if default is None else f" (default: {default})")
+    flag = f"--{parameter.name.replace('_', '-')}"
+    command.add_argument(flag, required=required, default=default, help=meaning, **parsing)

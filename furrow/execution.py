@@ -18,13 +18,22 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.select("*", F.inline(F.array(_COMPUTED))).drop(_COMPUTED)
 
 
-def spread_if_narrow(rows: DataFrame, unique_key: list[str], file_count: int) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores. Other input is not shuffled.
+def is_narrow(scan: DataFrame, max_files: int | None = None) -> bool:
+    """Whether parsing a scan, or `max_files` of its files at a time, would leave cores idle.
 
     Spark sizes its splits by compressed bytes and cannot split a row group, so a few files of text that
-    compresses well would keep one core parsing while the others idle.
+    compresses well can be a great deal of work for very few tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_count >= cores or (not rows.isStreaming and rows.rdd.getNumPartitions() > 2 * cores):
-        return rows
-    return rows.repartition(cores, *unique_key)
+    cores = _cores(scan)
+    if max_files and max_files < cores:
+        return True
+    return scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Share rows evenly among all cores. This shuffles them, so it is for narrow input only."""
+    return rows.repartition(_cores(rows), *unique_key)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from furrow.functions.numbers import total
 from furrow.models.moments import Moments, choose_origin, moment_sums
 from furrow.models.regression import LABEL, least_squares
 from furrow.schemas import READING_NUMBERS
+from furrow.small_tables import broadcast_if_small
 
 CROP_MODELS = "crop string, row_count bigint, intercept double, coefficients array<double>, rmse double, r2 double"
 
@@ -41,5 +42,5 @@ def fit_per_crop(rows: DataFrame, features: Sequence[str] = READING_NUMBERS, min
 def score_per_crop(rows: DataFrame, models: DataFrame, features: Sequence[str] = READING_NUMBERS) -> DataFrame:
     """Add each row's `prediction` from the model of its crop, or null if the crop has none."""
     terms = [F.col("coefficients")[place] * F.col(name) for place, name in enumerate(features)]
-    matched = rows.join(models.select("crop", "intercept", "coefficients"), "crop", "left")
+    matched = rows.join(broadcast_if_small(models.select("crop", "intercept", "coefficients")), "crop", "left")
     return matched.select(*rows.columns, total([F.col("intercept"), *terms]).alias("prediction"))

@@ -4,6 +4,7 @@ A saved model is a journal of JSON entries. Saving adds an entry in one atomic s
 model meanwhile, or after the saver was stopped, gets the previous model or the new one and never half of one.
 """
 
+import re
 from dataclasses import asdict
 from typing import Any
 
@@ -22,6 +23,7 @@ Model = YieldModel | CropInterceptModel | LogYieldModel
 
 MAX_MODELS = 1000
 
+_LOCATION = re.compile(r"(.*?)(?:#([^/#]*))?")
 _KINDS = {"linear": YieldModel, "crop_intercepts": CropInterceptModel, "log_yield": LogYieldModel}
 
 
@@ -42,7 +44,7 @@ def load_model(spark: SparkSession, location: str) -> Model:
 
     Without a name, a table gives its enriched model.
     """
-    path, _, name = location.partition("#")
+    path, name = _LOCATION.fullmatch(location).groups()
     place = Location(spark, path)
     if not place.is_file():
         if entry := Journal(spark, path).latest():

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.execution import evaluate_once
+from furrow.execution import evaluate_once, is_narrow, spread
 from furrow.functions.csv_text import split_cells
 from furrow.functions.json_text import last_places, values_at
 from furrow.functions.names import IDENTIFIER_COLUMNS, crop_of, is_area_column, measure_column
@@ -30,6 +30,8 @@ def csv_records(lines: DataFrame) -> DataFrame:
     Cells that a short line lacks are null, and the last of equal header names counts.
     """
     body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != "")).withColumn("block", _block())
+    if is_narrow(lines):
+        body = spread(body, "file_id", "line_no")
     split = body.join(_layouts(lines), ["file_id", "block"]).withColumn("cells", split_cells(F.col("line_text")))
     cells, width = F.col("cells"), F.col("width")
     surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width))

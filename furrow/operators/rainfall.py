@@ -90,6 +90,13 @@ def suggest_states(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
     )
 
 
+def respell_states(crops: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Normalise states and replace each `state` of the aliases by its `suggestion`, the first if it has several."""
+    spellings = aliases.groupBy(state_key("state").alias("state")).agg(F.min("suggestion").alias("suggestion"))
+    matched = crops.withColumn("state", state_key("state")).join(broadcast_if_small(spellings), "state", "left")
+    return matched.withColumn("state", F.coalesce("suggestion", "state")).select(*crops.columns)
+
+
 def _states(rainfall: DataFrame) -> DataFrame:
     return rainfall.select("state").dropna().distinct()
 

@@ -31,6 +31,34 @@ def year_over_year(harvests: DataFrame, prior_years: int = 5) -> DataFrame:
     )
 
 
+def growth_sources(harvests: DataFrame) -> DataFrame:
+    """Per state, crop and year: how much of the change in production came from area and how much from yield.
+
+    Only districts harvested in both years count, so gaps in the records do not pass for growth. Each change
+    is valued at the other factor's mean over the two years, which makes the two effects add up exactly.
+    """
+    figures = {"area": F.col("area"), "rate": F.col("production") / F.col("area")}
+    changes = {name: value - F.lag(value).over(_by_year()) for name, value in figures.items()}
+    means = {name: value - changes[name] / 2 for name, value in figures.items()}
+    steps = harvests.select(
+        *CROP_KEY,
+        (F.lag(_year()).over(_by_year()) == _year() - 1).alias("follows"),
+        (changes["area"] * means["rate"]).alias("area_effect"),
+        (changes["rate"] * means["area"]).alias("yield_effect"),
+    )
+    return (
+        steps.where("follows")
+        .groupBy("state", "crop", "year")
+        .agg(
+            F.count("*").alias("district_count"),
+            F.sum("area_effect").alias("area_effect"),
+            F.sum("yield_effect").alias("yield_effect"),
+        )
+        .withColumn("production_change", F.col("area_effect") + F.col("yield_effect"))
+        .withColumns({name: snap_to_zero(F.col(name)) for name in ("area_effect", "yield_effect", "production_change")})
+    )
+
+
 def trends(harvests: DataFrame, min_harvests: int = 5) -> DataFrame:
     """The least-squares line of yield on year for every series with enough harvests."""
     lines = harvests.groupBy(SERIES_KEY).agg(

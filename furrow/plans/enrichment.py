@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from furrow.functions.draws import SEED
 from furrow.operators.enrich import enrich
-from furrow.operators.rainfall import season_totals
-from furrow.schemas import LONG_TABLE
+from furrow.operators.rainfall import respell_states, season_totals
+from furrow.schemas import LONG_TABLE, STATE_ALIASES
 from furrow.sources.csv_files import read_rainfall
 from furrow.sources.tables import read_table, write_partitions, write_table
 
 
 def enrich_records(
-    spark: SparkSession, *, records: str, rainfall: str, output: str, by_year: bool = False, seed: int = SEED
+    spark: SparkSession,
+    *,
+    records: str,
+    rainfall: str,
+    output: str,
+    aliases: str | None = None,
+    by_year: bool = False,
+    seed: int = SEED,
 ) -> DataFrame:
     """Rebuild the training table from the long table and the rainfall sheet.
 
-    Stored `by_year`, single years can later be backfilled, and readers of some years skip the others.
+    `aliases` recovers the rows of states that the rainfall spells otherwise. Stored `by_year`, single years
+    can later be backfilled, and readers of some years skip the others.
     """
-    rows = enrich(read_table(spark, records, LONG_TABLE), season_totals(read_rainfall(spark, rainfall)), seed)
-    return write_table(rows, output, ["year"] if by_year else [])
+    return write_table(_training_rows(spark, records, rainfall, aliases, seed), output, ["year"] if by_year else [])
 
 
 def backfill_years(
@@ -30,15 +37,23 @@ def backfill_years(
     output: str,
     first_year: int | None = None,
     last_year: int | None = None,
+    aliases: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Enrich a span of years into a training table that is stored by year, leaving other years untouched.
 
     The span is pushed down to the scan of the long table. Running the job again replaces the same years.
     """
-    crops = read_table(spark, records, LONG_TABLE)
+    rows = _training_rows(spark, records, rainfall, aliases, seed)
     if first_year is not None:
-        crops = crops.where(F.col("year") >= first_year)
+        rows = rows.where(F.col("year") >= first_year)
     if last_year is not None:
-        crops = crops.where(F.col("year") <= last_year)
-    return write_partitions(enrich(crops, season_totals(read_rainfall(spark, rainfall)), seed), output, ["year"])
+        rows = rows.where(F.col("year") <= last_year)
+    return write_partitions(rows, output, ["year"])
+
+
+def _training_rows(spark: SparkSession, records: str, rainfall: str, aliases: str | None, seed: int) -> DataFrame:
+    crops = read_table(spark, records, LONG_TABLE)
+    if aliases:
+        crops = respell_states(crops, read_table(spark, aliases, STATE_ALIASES))
+    return enrich(crops, season_totals(read_rainfall(spark, rainfall)), seed)

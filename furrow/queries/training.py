@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.draws import is_held_out
-from furrow.models import validation
+from furrow.models import selection, validation
 from furrow.models.linear import ENRICHED, crop_codes, fit_encoder
 from furrow.plans import training
 from furrow.plans.refresh import deliver_and_serve, refresh
@@ -180,6 +180,12 @@ def robust_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_robust(spark, **_features_and_model(spark, data_dir))
 
 
+def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out errors of the base, enriched, per-crop, pre-harvest and non-linear models on one split."""
+    rows = DataFolder(spark, data_dir).labelled()
+    return selection.compare_families(rows.where(~is_held_out()), rows.where(is_held_out()))
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenge a copy of the serving model with a retrained one, and say which of them serves."""
     data, folder = DataFolder(spark, data_dir), new_folder(spark, "models")

@@ -52,6 +52,25 @@ LEFT JOIN harvests p ON p.state = h.state AND p.district = h.district AND p.crop
 GROUP BY h.state, h.district, h.year, h.crop, h.yield"""
 
 
+def production_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly change in a crop's production, split into the effects of area and of yield."""
+    return series.growth_sources(DataFolder(spark, data_dir).harvests())
+
+
+PRODUCTION_GROWTH_SOURCES_SQL = f"""
+WITH {sql.HARVESTS},
+totals AS (
+    SELECT h.state, h.crop, h.year, count(*) AS district_count, sum(h.production - p.production) AS growth,
+           sum((h.area - p.area) * (h.production / h.area + p.production / p.area) / 2) AS from_area
+    FROM harvests h
+    JOIN harvests p ON p.state = h.state AND p.district = h.district AND p.crop = h.crop AND p.year = h.year - 1
+    GROUP BY ALL
+)
+SELECT state, crop, year, district_count, {sql.snapped("from_area")} AS area_effect,
+       {sql.snapped("growth - from_area")} AS yield_effect, {sql.snapped("growth")} AS production_change
+FROM totals"""
+
+
 def yield_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run yield trend of each crop in each district."""
     return series.trends(DataFolder(spark, data_dir).harvests())

@@ -36,6 +36,7 @@ LONG_TABLE = f"{_CROP_KEY_FIELDS}, {_typed(MEASURES, 'double')}"
 TRAINING_TABLE = f"{_CROP_KEY_FIELDS}, {_typed([*READING_MEASURES, 'yield'], 'double')}"
 READINGS = f"year int, crop string, {_typed(READING_MEASURES, 'double')}"
 RAINFALL_SHEET = _typed(["state_name", "year_text", *(f"{month}_mm" for month in MONTHS), "annual_mm"], "string")
+STATE_ALIASES = "state string, suggestion string"
 MODEL_TABLE = (
     "model_name string, unseen_crops string, crop_labels array<string>, feature_names array<string>, "
     "means array<double>, stds array<double>, coefficients array<double>, intercept double"

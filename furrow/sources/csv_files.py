@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.execution import spread_if_narrow
 from furrow.functions.names import quoted
 from furrow.schemas import CSV_LINES, MONTHS, RAINFALL_SHEET
 from furrow.workspace import materialize
@@ -33,10 +32,8 @@ def read_rainfall(spark: SparkSession, path: str) -> DataFrame:
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivery as `file_id`, `line_no` and `line_text`, from CSV files or from a Parquet table of lines."""
     if _holds_parquet(spark, path):
-        lines = spark.read.schema(CSV_LINES).parquet(path)
-    else:
-        lines = materialize(_numbered_lines(spark, path), "delivery-lines")
-    return spread_if_narrow(lines, ["file_id", "line_no"], len(lines.inputFiles()))
+        return spark.read.schema(CSV_LINES).parquet(path)
+    return materialize(_numbered_lines(spark, path), "delivery-lines")
 
 
 def read_wide_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:

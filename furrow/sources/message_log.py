@@ -9,7 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.execution import spread_if_narrow
+from furrow.execution import is_narrow, spread
 from furrow.schemas import MESSAGES
 from furrow.sources.files import Location
 from furrow.sources.tables import stream_table
@@ -31,12 +31,12 @@ class FolderLog:
     def read(self) -> DataFrame:
         """All messages from the first offset to the current end."""
         messages = self.stored()
-        return spread_if_narrow(messages, ["log_offset"], len(messages.inputFiles()))
+        return spread(messages, "log_offset") if is_narrow(messages) else messages
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` files at a time."""
         messages = stream_table(self.spark, self.path, MESSAGES, batch_limit)
-        return spread_if_narrow(messages, ["log_offset"], batch_limit or len(self.stored().inputFiles()))
+        return spread(messages, "log_offset") if is_narrow(self.stored(), batch_limit) else messages
 
     def append(self, messages: DataFrame) -> None:
         """Add `payload`s in the order of their distinct, non-negative `position`. Other columns are kept."""
@@ -65,7 +65,7 @@ class KafkaLog:
         return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """New messages as a stream, at most `batch_limit` of them at a time."""
+        """Messages as a stream, at most `batch_limit` at a time. A new stream starts at the topic's end."""
         limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self._reader_options() | limit))
 

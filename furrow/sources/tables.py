@@ -36,6 +36,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that `rows` falls into, and return the whole table."""
+    stored = Location(rows.sparkSession, path).names()
+    if any(not name.startswith(("_", ".", f"{partition_by[0]}=")) for name in stored):
+        raise ValueError(f"The table at {path} is not partitioned by {partition_by[0]}.")
     return _overwrite(rows, path, partition_by, "dynamic")
 
 

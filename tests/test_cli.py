@@ -9,7 +9,7 @@ from tests.building import message, reading, write_folder
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -41,6 +41,11 @@ def test_the_whole_system_runs_from_csv_files(spark, tmp_path, capsys):
     assert read_predictions(spark, f"{tmp_path}/out/predictions").first().prediction == pytest.approx(1500 + 7 * 90)
 
 
+def test_the_result_of_a_job_is_shown_on_request(tiny_dir, tmp_path, capsys):
+    cli.main(["--show", "compact-log", "--log", f"{tiny_dir}/crop_messages.parquet", "--output", f"{tmp_path}/log"])
+    assert "last_offset" in capsys.readouterr().out
+
+
 def test_a_named_query_is_shown_and_stored(spark, tiny_dir, tmp_path, capsys):
     cli.main(["query", "crop_index_labels", "--data", tiny_dir, "--output", f"{tmp_path}/codes"])
     assert "crop_index" in capsys.readouterr().out

@@ -6,10 +6,15 @@ from furrow import schemas
 from furrow.operators import rainfall
 from furrow.operators.enrich import enrich
 from furrow.plans.enrichment import backfill_years, enrich_records
-from furrow.queries.enrichment import CROP_RAINFALL_JOIN_SQL, enrich_crop_records, state_name_suggestions
+from furrow.queries.enrichment import (
+    CROP_RAINFALL_JOIN_SQL,
+    enrich_crop_records,
+    enrich_with_state_aliases,
+    state_name_suggestions,
+)
 from furrow.queries.folder import DataFolder
 from tests import by_hand
-from tests.building import read_frame, tuples, write_folder
+from tests.building import rainfall_row, read_frame, tuples, write_folder
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -68,3 +73,20 @@ def test_suggestions_are_the_nearest_known_states(spark, any_dir, monkeypatch):
 def test_there_is_no_suggestion_without_rainfall(spark, tmp_path):
     folder = write_folder(tmp_path, crop_records=[("Alpha", "North", 2000, "RICE", 1.0, 1.0, 1000.0)])
     assert tuples(state_name_suggestions(spark, folder)) == [("alpha", 1, None, None)]
+
+
+def test_slightly_misspelled_states_are_recovered_and_different_ones_are_not(spark, tmp_path):
+    states = ["Kirowan", "KIRROWAN ", "Kirowan\t", "North Avrane", "South Avrane"]
+    records = [(state, state, 2000, "RICE", 1.0, 1.0, 1000.0) for state in states]
+    sheet = [rainfall_row("Kirowan", "2000"), rainfall_row("North Avrane", "2000")]
+    table = enrich_with_state_aliases(spark, write_folder(tmp_path, crop_records=records, rainfall_monthly=sheet))
+    expected = [*(("kirowan", spelling) for spelling in states[:3]), ("north avrane", "North Avrane")]
+    assert tuples(table.select("state", "district")) == sorted(expected)
+
+
+def test_a_backfill_refuses_a_table_that_is_not_stored_by_year(spark, tiny_dir, tmp_path):
+    data = DataFolder(spark, tiny_dir)
+    places = {"records": data.crop_records, "rainfall": data.rainfall_monthly, "output": f"{tmp_path}/features"}
+    enrich_records(spark, **places)
+    with pytest.raises(ValueError, match="not partitioned by year"):
+        backfill_years(spark, **places, first_year=2010)

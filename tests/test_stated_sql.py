@@ -1,4 +1,6 @@
-"""Every query that has an SQL statement returns what DuckDB returns for it."""
+"""Every query that has an SQL statement returns what DuckDB returns for it, and none fails on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,21 +8,38 @@ from furrow.queries import named_queries
 from tests.comparing import assert_same_rows, run_sql, stated_sql
 
 QUERIES = named_queries()
+NEED_A_TRAINED_MODEL = ("refresh_and_serve", "train_mllib_model")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected tests, computed a few at a time: small jobs leave most cores idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (test["name"], test["folder"]): pool.submit(run, test["name"], request.getfixturevalue(test["folder"]))
+        for test in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if stated_sql(query)])
-def test_query_matches_its_sql(spark, any_dir, name):
-    query = QUERIES[name]
-    expected = run_sql(stated_sql(query), any_dir)
+def test_query_matches_its_sql(results, request, name, folder):
+    expected = run_sql(stated_sql(QUERIES[name]), request.getfixturevalue(folder))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, any_dir).toArrow(), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ("refresh_and_serve", "train_mllib_model")])
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    query = QUERIES[name]
-    result = query(spark, empty_dir).toArrow()
-    if stated_sql(query):
-        assert_same_rows(result, run_sql(stated_sql(query), empty_dir))
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_TRAINED_MODEL])
+def test_query_copes_with_empty_tables(results, request, name, folder):
+    result = results[name, folder].result()
+    if statement := stated_sql(QUERIES[name]):
+        assert_same_rows(result, run_sql(statement, request.getfixturevalue(folder)))
     else:
         assert all(column.null_count == len(column) for column in result.columns if column.type == "double")
