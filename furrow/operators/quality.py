@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import HOUR, MINUTE, micros_between, utc_hour, whole_milliseconds
 from furrow.functions.numbers import all_finite, is_finite, snap_to_zero
-from furrow.operators.ranking import order_statistics, quantile_place, with_running_max
+from furrow.operators.ranking import quantile_place, with_order_statistics, with_running_max
 from furrow.schemas import CROP_KEY, KG_PER_TON, LONG_COLUMNS, MEASURES
-from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 
@@ -47,14 +46,16 @@ def inconsistent_rows(records: DataFrame, slack: float = 1.0, relative_slack: fl
 
 def outliers(harvests: DataFrame, fence: float = 3.0, min_harvests: int = 8) -> DataFrame:
     """Harvests more than `fence` interquartile ranges outside the exact quartiles of their state and crop."""
-    peers = ["state", "crop"]
     yields = materialize(harvests.select(*CROP_KEY, "yield"), "harvests")
-    quartiles = order_statistics(yields, peers, "yield", {"q1": quantile_place(1, 4), "q3": quantile_place(3, 4)})
-    quartiles = broadcast_if_small(quartiles.where(F.col("group_size") >= min_harvests))
+    quartiles = {"q1": quantile_place(1, 4), "q3": quantile_place(3, 4)}
     value, q1, q3 = F.col("yield"), F.col("q1"), F.col("q3")
     reach = fence * (q3 - q1)
     side = F.when(value < q1 - reach, "low").when(value > q3 + reach, "high")
-    return yields.join(quartiles, peers).select(*CROP_KEY, value, q1, q3, side.alias("side")).dropna(subset="side")
+    return (
+        with_order_statistics(yields, ["state", "crop"], "yield", quartiles)
+        .where((F.col("group_size") >= min_harvests) & side.isNotNull())
+        .select(*CROP_KEY, value, q1, q3, side.alias("side"))
+    )
 
 
 def lateness_by_hour(messages: DataFrame) -> DataFrame:

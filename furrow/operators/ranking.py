@@ -1,4 +1,4 @@
-"""Exact ranks, quantiles and running totals in which no task sorts a whole group."""
+"""Exact ranks, quantiles and running totals in which no task sorts a large group."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -10,7 +10,9 @@ from furrow.small_tables import broadcast_if_small
 
 Place = Callable[[Column], Column]
 
-MAX_SORTED_ROWS = 1_000_000
+# The most rows of one group that a single task is given to sort.
+MAX_SORTED_ROWS = 50_000
+
 _BANDS_PER_DOUBLING = 64
 _BINS_PER_PASS = 4096
 # Of a 64-bit position, 16 bits number the rows of a block, 24 the blocks of a region and the rest the regions.
@@ -37,6 +39,32 @@ def quantile_place(numerator: int, denominator: int) -> Place:
     return lambda size: ceil_div(size * numerator, denominator)
 
 
+def with_order_statistics(rows: DataFrame, keys: list[str], value: str, places: Mapping[str, Place]) -> DataFrame:
+    """Add to every row its `group_size` and, under each name in `places`, its group's value at that place.
+
+    Groups are counted first. Small ones are simply sorted, and large ones are searched by histogram. The rows
+    are read several times, so they should be stored.
+    """
+    size = F.col("group_size")
+    in_order = Window.partitionBy(keys).orderBy(value)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        placed = small.withColumns(
+            {"group_size": F.count("*").over(whole_group), "place": F.row_number().over(in_order)}
+        )
+        found = {name: F.when(F.col("place") == place(size), F.col(value)) for name, place in places.items()}
+        return placed.withColumns({name: F.max(hit).over(whole_group) for name, hit in found.items()}).drop("place")
+
+    sizes = rows.groupBy(keys).agg(F.count("*").alias("group_size"))
+    large_keys = broadcast_if_small(sizes.where(size > MAX_SORTED_ROWS).select(keys))
+    if large_keys.isEmpty():
+        return by_sorting(rows)
+    large = rows.join(large_keys, keys, "left_semi")
+    by_histogram = rows.join(broadcast_if_small(order_statistics(large, keys, value, places)), keys)
+    return by_sorting(rows.join(large_keys, keys, "left_anti")).unionByName(by_histogram)
+
+
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]) -> DataFrame:
     """One row per group: `group_size` and, under each name in `places`, the exact value at that place."""
     found = values_at_places(rows, keys, [value], places)

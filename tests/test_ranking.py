@@ -21,10 +21,14 @@ def test_order_statistics_are_exact_for_any_distribution(spark, monkeypatch, sor
     listed = [(name, value) for name, values in groups.items() for value in values]
     rows = local_table(spark, listed, "name string, value double")
     places = {"least": lambda size: size * 0 + 1, "median": ranking.quantile_place(1, 2), "greatest": lambda size: size}
-    assert tuples(ranking.order_statistics(rows, ["name"], "value", places)) == sorted(
-        (name, len(values), values.min(), np.sort(values)[(len(values) - 1) // 2], values.max())
+    expected = {
+        name: (len(values), values.min(), np.sort(values)[(len(values) - 1) // 2], values.max())
         for name, values in groups.items()
-    )
+    }
+    by_group = ranking.order_statistics(rows, ["name"], "value", places)
+    by_row = ranking.with_order_statistics(rows, ["name"], "value", places)
+    assert tuples(by_group) == sorted((name, *found) for name, found in expected.items())
+    assert tuples(by_row) == sorted((name, value, *expected[name]) for name, value in listed)
 
 
 def test_places_within_a_heavy_tie_are_settled_by_the_next_column(spark, monkeypatch):
