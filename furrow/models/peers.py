@@ -37,23 +37,15 @@ def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.5) -> D
 
     A `reach` of 1 makes the search exact. Less than that enters far fewer cells and misses a few peers.
     """
-    # Every search also finds the district itself. Equal mixes search once, and more of them than this
-    # are interchangeable as peers, so a very common mix adds no work.
+    # Every search also finds the district itself.
     wanted = count + 1
-    length = F.sqrt(F.aggregate("mix", F.lit(0.0), lambda sum_, share: sum_ + share * share))
-    candidates = evaluate_once(top_rows(mixes, ["profile"], DISTRICT_KEY, wanted), {"length": length}).select(
-        *DISTRICT_KEY,
-        "profile",
-        F.transform("mix", lambda share: share / F.col("length")).alias("vector"),
-        (F.col("rank") == 1).alias("searches"),
-    )
-    residents, levels = _divide(_at_root(candidates).withColumn("margin", F.lit(0.0)), wanted)
+    residents, levels = _divide(_candidates(mixes, wanted), wanted)
 
     searchers = residents.groupBy("cell").applyInArrow(
-        lambda cell: _least_similarities(cell, wanted), "profile string, vector array<double>, floor double"
+        lambda cell: _search_own_cell(cell, wanted), "profile string, vector array<double>, floor double, cell bigint"
     )
     radius = F.sqrt(F.greatest(2 - 2 * F.col("floor"), F.lit(0.0)))
-    visitors = functools.reduce(_descend, levels, _at_root(searchers).withColumn("margin", reach * radius))
+    visitors = functools.reduce(_descend, levels, searchers.withColumn("margin", reach * radius))
     matches = (
         visitors.groupBy("cell")
         .cogroup(residents.groupBy("cell"))
@@ -71,8 +63,21 @@ def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.5) -> D
     return peers.select(*DISTRICT_KEY, "rank", "peer_state", "peer_district", "similarity")
 
 
-def _at_root(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.lit(_ROOT).cast("bigint"))
+def _candidates(mixes: DataFrame, wanted: int) -> DataFrame:
+    """Districts as unit vectors in the root cell.
+
+    Of districts with equal mixes one `searches` for all, and `wanted` of them can fill any list of peers as
+    well as the others could. A very common mix therefore adds no work.
+    """
+    length = F.sqrt(F.aggregate("mix", F.lit(0.0), lambda squares, share: squares + share * share))
+    return evaluate_once(top_rows(mixes, ["profile"], DISTRICT_KEY, wanted), {"length": length}).select(
+        *DISTRICT_KEY,
+        "profile",
+        F.transform("mix", lambda share: share / F.col("length")).alias("vector"),
+        (F.col("rank") == 1).alias("searches"),
+        F.lit(_ROOT).cast("bigint").alias("cell"),
+        F.lit(0.0).alias("margin"),
+    )
 
 
 def _divide(points: DataFrame, min_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -145,13 +150,15 @@ def _branches(points: pa.Table, split: pa.Table) -> pa.Table:
     return points.take(rows).append_column("branch", pa.array(branches))
 
 
-def _least_similarities(cell: pa.Table, wanted: int) -> pa.Table:
-    """For each searching mix, the similarity of the last of its `wanted` best matches within its own cell."""
+def _search_own_cell(cell: pa.Table, wanted: int) -> pa.Table:
+    """Send each searching mix back to the root with a `floor`: the least of its `wanted` best similarities here."""
     vectors, searches = as_matrix(cell["vector"]), cell["searches"].to_numpy()
     floor = np.full(searches.sum(), -1.0)
     if len(vectors) >= wanted:
         floor = np.partition(vectors[searches] @ vectors.T, -wanted, axis=1)[:, -wanted]
-    return cell.filter(searches).select(["profile", "vector"]).append_column("floor", pa.array(floor))
+    searchers = cell.filter(searches)
+    root = np.full(len(floor), _ROOT)
+    return pa.table({"profile": searchers["profile"], "vector": searchers["vector"], "floor": floor, "cell": root})
 
 
 def _best_matches(visitors: pa.Table, residents: pa.Table, wanted: int) -> pa.Table:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from furrow.functions.draws import SEED, keyed_uniform
 from furrow.models.centres import as_matrix, settle, spread_seeds, squared_distances
 from furrow.schemas import DISTRICT_KEY
+from furrow.small_tables import local_table
 
 SEEDING_MIXES = 4096
 
+_ZONES = "state string, district string, crop_count int, cluster int, squared_distance double"
 _STARTS = 8
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
@@ -25,18 +27,18 @@ def growing_zones(mixes: DataFrame, count: int = 8, seed: int = SEED) -> DataFra
 
     Clusters are never empty, so there are fewer than `count` if there are fewer distinct mixes.
     """
-    cluster, distance = F.lit(None).cast("int"), F.lit(None).cast("double")
-    centres = _starting_centres(mixes, count, seed)
-    if centres is not None:
-        centres, means = _refine(mixes, centres)
-        offsets = F.zip_with("mix", F.lit(means.tolist())[F.col("cluster")], lambda share, mean: share - mean)
-        cluster, distance = _nearest(centres), F.aggregate(offsets, F.lit(0.0), lambda sum_, gap: sum_ + gap * gap)
-    return mixes.withColumn("cluster", cluster).select(
-        *DISTRICT_KEY, "crop_count", "cluster", distance.alias("squared_distance")
-    )
+    start = _starting_centres(mixes, count, seed)
+    if start is None:
+        return local_table(mixes.sparkSession, [], _ZONES)
+    centres, means = _refine(mixes, start)
+    squares = F.zip_with("mix", F.lit(means.tolist())[F.col("cluster")], lambda share, mean: (share - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    assigned = mixes.withColumn("cluster", _nearest(centres))
+    return assigned.select(*DISTRICT_KEY, "crop_count", "cluster", distance.alias("squared_distance"))
 
 
 def _starting_centres(mixes: DataFrame, count: int, seed: int) -> np.ndarray | None:
+    """The best of several k-means runs on a bounded, weighted sample of the distinct mixes."""
     distinct = mixes.groupBy("profile").agg(
         F.min("mix").alias("mix"),
         F.count("*").alias("districts"),

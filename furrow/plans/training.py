@@ -17,6 +17,7 @@ from furrow.models.robust import fit_huber
 from furrow.models.store import Model, load_model, save_model
 from furrow.schemas import LONG_TABLE, TRAINING_TABLE
 from furrow.small_tables import first_of_latest_years, local_table
+from furrow.sources.files import ensure_replaceable
 from furrow.sources.tables import preview, read_table, write_table
 
 _log = logging.getLogger(__name__)
@@ -66,6 +67,7 @@ def train_mllib(spark: SparkSession, *, features: str, model: str, seed: int = S
     Returns the rows used, with `is_test` and the `prediction` of the model as loaded again.
     """
     split = labelled_rows(spark, features).withColumn("is_test", is_held_out(seed=seed))
+    ensure_replaceable(spark, model, "metadata", "stages")
     mllib_estimator(ENRICHED).fit(_training_side(split)).write().overwrite().save(model)
     scored = PipelineModel.load(model).transform(split).select(*split.columns, "prediction")
     _report(scored)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.names import quoted
 from furrow.schemas import CSV_LINES, MONTHS, RAINFALL_SHEET
+from furrow.small_tables import broadcast_if_small
+from furrow.sources.files import ensure_replaceable
 from furrow.workspace import materialize
 
 # Header names of the rainfall sheet, by the column that each becomes.
@@ -33,7 +35,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivery as `file_id`, `line_no` and `line_text`, from CSV files or from a Parquet table of lines."""
     if _holds_parquet(spark, path):
         return spark.read.schema(CSV_LINES).parquet(path)
-    return materialize(_numbered_lines(spark, path), "delivery-lines")
+    return _numbered_lines(spark, path)
 
 
 def read_wide_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
@@ -50,6 +52,7 @@ def read_wide_csv(spark: SparkSession, path: str, header: list[str] | None = Non
 
 def write_wide_csv(wide: DataFrame, path: str) -> DataFrame:
     """Replace the export at `path` with CSV files that each have a header, and return it as read back."""
+    ensure_replaceable(wide.sparkSession, path, "part-")
     wide.write.csv(path, mode="overwrite", **_RFC_4180)
     return read_wide_csv(wide.sparkSession, path, wide.columns)
 
@@ -68,6 +71,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    # Splits and serial numbers depend on the cores available at the time, so they are fixed before any use.
+    lines = materialize(lines, "delivery-lines")
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("size").over(Window.partitionBy("file").orderBy("split")) - 1
     splits = splits.select(
@@ -77,4 +82,5 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         (last_line_no - F.col("last_serial")).alias("shift"),
     )
     line_no = (F.col("serial") + F.col("shift")).cast("int")
-    return lines.join(splits, ["file", "split"]).select("file_id", line_no.alias("line_no"), "line_text")
+    placed = lines.join(broadcast_if_small(splits), ["file", "split"])
+    return placed.select("file_id", line_no.alias("line_no"), "line_text")

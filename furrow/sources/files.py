@@ -49,6 +49,16 @@ class Location:
             raise FileExistsError(f"Another writer has created {self._path.toString()}.")
 
 
+def ensure_replaceable(spark: SparkSession, path: str, *prefixes: str) -> None:
+    """Fail unless all that lies at `path` is named like earlier output, which starts with one of `prefixes`.
+
+    Spark's overwrite mode empties its target, so a mistyped location could otherwise cost unrelated files.
+    """
+    for name in Location(spark, path).names():
+        if not name.lstrip(".").startswith((*prefixes, "_SUCCESS", "_temporary", "spark-staging-")):
+            raise FileExistsError(f"Not replacing {path}: it holds {name}, which this job would not have written.")
+
+
 class Journal:
     """A folder of JSON entries numbered from 1 without gaps, of which the last is the current one.
 

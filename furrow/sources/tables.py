@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from furrow.sources.files import Location
+from furrow.sources.files import Location, ensure_replaceable
 from furrow.sources.versioned import VersionedTable
 
 PREVIEW_ROWS = 10
@@ -31,14 +31,13 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
+    ensure_replaceable(rows.sparkSession, path, "part-", *(f"{name}=" for name in rows.columns))
     return _overwrite(rows, path, partition_by, "static")
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that `rows` falls into, and return the whole table."""
-    stored = Location(rows.sparkSession, path).names()
-    if any(not name.startswith(("_", ".", f"{partition_by[0]}=")) for name in stored):
-        raise ValueError(f"The table at {path} is not partitioned by {partition_by[0]}.")
+    ensure_replaceable(rows.sparkSession, path, f"{partition_by[0]}=")
     return _overwrite(rows, path, partition_by, "dynamic")
 
 

@@ -1,5 +1,7 @@
 """The enriched model kept current as labelled rows arrive."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models.linear import ENRICHED, model_from_moments
@@ -11,6 +13,8 @@ from furrow.small_tables import local_table
 from furrow.sources.tables import stream_table
 from furrow.streaming.runner import StreamRun
 
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def update_model(spark: SparkSession, *, features: str, model: str, run: StreamRun) -> DataFrame:
     """After each batch of arriving training files, save the exact least-squares model of all rows so far.
@@ -19,22 +23,26 @@ def update_model(spark: SparkSession, *, features: str, model: str, run: StreamR
     number of the last batch, so a repeated batch is skipped. Returns the coefficients in the features' units.
     """
 
-    def progress() -> tuple[int, CropMoments]:
-        notes = load_notes(spark, model)
-        if notes.get("checkpoint") != run.checkpoint:
-            return -1, {}
-        return notes["batch_id"], {crop: Moments.from_json(stored) for crop, stored in notes["moments"].items()}
-
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        last_batch, earlier = progress()
-        if batch_id > last_batch and (by_crop := merge_crops([earlier, moments_by_crop(batch, ENRICHED.variables)])):
+        # A stream keeps its id across restarts. What another stream saved here is replaced, not continued.
+        stream_id = spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+        notes = load_notes(spark, model)
+        if notes.get("stream_id") != stream_id:
+            notes = {}
+        if batch_id <= notes.get("batch_id", -1):
+            return
+        if by_crop := merge_crops([_saved_moments(notes), moments_by_crop(batch, ENRICHED.variables)]):
             moments = {crop: own.to_json() for crop, own in by_crop.items()}
             fitted = model_from_moments(by_crop, ENRICHED)
-            save_model(spark, fitted, model, checkpoint=run.checkpoint, batch_id=batch_id, moments=moments)
+            save_model(spark, fitted, model, stream_id=stream_id, batch_id=batch_id, moments=moments)
 
     rows = stream_table(spark, features, TRAINING_TABLE, run.batch_limit).where(ENRICHED.is_usable())
     run.execute(model=rows.writeStream.foreachBatch(absorb))
-    return _coefficients(spark, progress()[1])
+    return _coefficients(spark, _saved_moments(load_notes(spark, model)))
+
+
+def _saved_moments(notes: dict[str, Any]) -> CropMoments:
+    return {crop: Moments.from_json(stored) for crop, stored in notes.get("moments", {}).items()}
 
 
 def _coefficients(spark: SparkSession, by_crop: CropMoments) -> DataFrame:

@@ -19,7 +19,8 @@ def keep_up_to_date(stream: DataFrame, keys: Sequence[str], partition: Column, p
 
     def replace_matches(stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-        rows = changes.unionByName(stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti"))
+        # Starting from the stored rows runs this outside the stream's own session, which cannot rebalance.
+        rows = stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti").unionByName(changes)
         return rows.withColumn("partition", partition).hint("rebalance", "partition").drop("partition")
 
     def merge(changes: DataFrame, _batch_id: int) -> None:

@@ -88,5 +88,5 @@ def test_a_backfill_refuses_a_table_that_is_not_stored_by_year(spark, tiny_dir,
     data = DataFolder(spark, tiny_dir)
     places = {"records": data.crop_records, "rainfall": data.rainfall_monthly, "output": f"{tmp_path}/features"}
     enrich_records(spark, **places)
-    with pytest.raises(ValueError, match="not partitioned by year"):
+    with pytest.raises(FileExistsError, match="holds part-"):
         backfill_years(spark, **places, first_year=2010)

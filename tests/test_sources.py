@@ -54,6 +54,14 @@ def test_writing_a_table_replaces_all_of_the_previous_one(spark, tmp_path):
     assert tuples(write_table(rows(9, 10), str(tmp_path), ["part"])) == [(0, 9)]
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_a_merge_rewrites_only_touched_partitions_and_survives_failure(spark, tmp_path):
     table, tens = VersionedTable(spark, str(tmp_path)), F.floor(F.col("id") / 10)
     table.replace(spark.range(30), tens)

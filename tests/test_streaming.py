@@ -181,6 +181,14 @@ def test_the_streamed_model_reranks_crops_and_skips_a_repeated_batch(spark, feed
     assert_allclose(scored["prediction"], by_hand.predict(scored, rows))
 
 
+def test_a_new_stream_replaces_the_model_of_another(spark, tmp_path):
+    for name, count in (("first", 50), ("second", 30)):
+        feed = Feed(tmp_path / name)
+        feed.add(as_rows(training_frame(count)), schemas.TRAINING_TABLE)
+        terms = update_model(spark, features=feed.log, model=f"{tmp_path}/model", run=feed.run)
+        assert terms.first().row_count == count
+
+
 def test_compaction_and_archiving_take_only_committed_rows_and_can_be_repeated(spark, feed, scoring, tmp_path):
     archive = Feed(tmp_path / "archive")
     archiving = {"predictions": scoring["output"], "table": f"{tmp_path}/archive/table", "run": archive.run}
