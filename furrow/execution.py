@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MIN_SPREAD_BYTES = 256 << 10
+
 _COMPUTED = "_computed"
 
 
@@ -19,15 +21,18 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def is_narrow(scan: DataFrame, max_files: int | None = None) -> bool:
-    """Whether parsing a scan, or `max_files` of its files at a time, would leave cores idle.
+    """Whether a scan, or `max_files` of its files at a time, is much to parse for too few cores.
 
     Spark sizes its splits by compressed bytes and cannot split a row group, so a few files of text that
     compresses well can be a great deal of work for very few tasks.
     """
     cores = _cores(scan)
-    if max_files and max_files < cores:
-        return True
-    return scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+    if not max_files and scan.rdd.getNumPartitions() > 2 * cores:
+        return False
+    files = len(scan.inputFiles())
+    at_once = min(files, max_files or files)
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 0 < at_once < cores and size * at_once / files >= MIN_SPREAD_BYTES
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:

@@ -77,7 +77,8 @@ def rainfall_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 RAINFALL_JOIN_AUDIT_SQL = f"""
 WITH {sql.RAINFALL},
 matches AS (
-    SELECT c.id, c.state, count(r.year) AS found, count(r.kharif_rainfall + r.annual_rainfall) AS complete
+    SELECT c.id, c.state, count(r.year) AS found,
+           count(*) FILTER (list_count([jun_mm, jul_mm, aug_mm, sep_mm, annual_rainfall]) = 5) AS complete
     FROM (SELECT row_number() OVER () AS id, {sql.STATE_KEY} AS state, year FROM crop_records) c
     LEFT JOIN rainfall r ON r.state = c.state AND r.year = c.year
     GROUP BY ALL

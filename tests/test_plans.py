@@ -2,6 +2,7 @@
 
 import pytest
 
+from furrow.execution import is_narrow
 from furrow.operators.enrich import enrich
 from furrow.operators.messages import with_records
 from furrow.operators.readings import valid_readings
@@ -35,6 +36,18 @@ def test_scoring_readings_runs_each_parse_once_without_a_shuffle_or_python(spark
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_a_large_backlog_in_few_files_is_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def stored(name, rows, files):
+        spark.range(rows, numPartitions=files).selectExpr("sha(string(id))").write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    many_files = stored("many", 20_000 * cores, cores)
+    assert is_narrow(stored("large", 20_000, 1)) == is_narrow(many_files, max_files=1) == (cores > 1)
+    assert not is_narrow(many_files) and not is_narrow(stored("trickle", 10, 1))
+
+
 def test_enrichment_is_an_inner_broadcast_join_that_never_shuffles_crop_rows(data):
     plan = plan_of(enrich(data.records(), data.rainfall()))
     assert "BroadcastHashJoin" in plan and "Inner" in plan and "hashpartitioning" not in plan
