@@ -7,6 +7,7 @@ from furrow.functions.names import quoted
 from furrow.schemas import CSV_LINES, MONTHS, RAINFALL_SHEET
 from furrow.small_tables import broadcast_if_small
 from furrow.sources.files import ensure_replaceable
+from furrow.sources.tables import read_table
 from furrow.workspace import materialize
 
 # Header names of the rainfall sheet, by the column that each becomes.
@@ -23,7 +24,7 @@ _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "i
 def read_rainfall(spark: SparkSession, path: str) -> DataFrame:
     """The rainfall sheet's cells as text, from its CSV file or a Parquet copy. Absent months are null."""
     if _holds_parquet(spark, path):
-        return spark.read.schema(RAINFALL_SHEET).parquet(path)
+        return read_table(spark, path, RAINFALL_SHEET)
     sheet = spark.read.csv(path, **_RFC_4180)
     present = {name.upper() for name in sheet.columns}
     absent = {month.upper(): F.lit(None).cast("string") for month in MONTHS if month.upper() not in present}
@@ -34,7 +35,7 @@ def read_rainfall(spark: SparkSession, path: str) -> DataFrame:
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivery as `file_id`, `line_no` and `line_text`, from CSV files or from a Parquet table of lines."""
     if _holds_parquet(spark, path):
-        return spark.read.schema(CSV_LINES).parquet(path)
+        return read_table(spark, path, CSV_LINES)
     return _numbered_lines(spark, path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from furrow.execution import is_narrow, spread
 from furrow.schemas import MESSAGES
 from furrow.sources.files import Location
-from furrow.sources.tables import stream_table
+from furrow.sources.tables import read_table, stream_table
 
 MAX_TOPIC_PARTITIONS = 1 << 16
 
@@ -26,7 +26,7 @@ class FolderLog:
 
     def stored(self) -> DataFrame:
         """The messages as they lie in the files, for work that does not parse them."""
-        return self.spark.read.schema(MESSAGES).parquet(self.path)
+        return read_table(self.spark, self.path, MESSAGES)
 
     def read(self) -> DataFrame:
         """All messages from the first offset to the current end."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,11 +13,15 @@ PREVIEW_ROWS = 10
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder, or the current version of a table that a merge job keeps."""
-    versioned = VersionedTable(spark, path)
-    if not Location(spark, path).is_file() and versioned.version():
-        return versioned.read().to(StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(path)
+    """The columns of `schema` from a Parquet file or folder, or from the current version of a merged table.
+
+    A table that lacks one of them is an error, so a mixed-up location cannot pass for a table of nulls.
+    """
+    wanted = StructType.fromDDL(schema)
+    stored = _open(spark, path, wanted)
+    if missing := [name for name in wanted.names if name not in stored.columns]:
+        raise ValueError(f"The table at {path} lacks the columns {missing}.")
+    return stored.to(wanted)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,6 +51,18 @@ def preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)
 
 
+def _open(spark: SparkSession, path: str, schema_if_empty: StructType) -> DataFrame:
+    versioned = VersionedTable(spark, path)
+    if not Location(spark, path).is_file() and versioned.version():
+        return versioned.read()
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(schema_if_empty).parquet(path)
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     # Rebalancing gives each partition few, large files and still splits a heavy one over many tasks.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows

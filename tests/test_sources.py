@@ -46,6 +46,18 @@ def test_the_rainfall_sheet_is_read_by_header_name(spark, tmp_path):
     ]
 
 
+def test_a_table_is_read_in_the_expected_shape_or_refused(spark, tmp_path):
+    spark.range(1).selectExpr("'extra' AS note", "id AS year").write.parquet(f"{tmp_path}/table")
+    assert read_table(spark, f"{tmp_path}/table", "year int").dtypes == [("year", "int")]
+    with pytest.raises(ValueError, match="lacks the columns .*crop"):
+        read_table(spark, f"{tmp_path}/table", "year int, crop string")
+
+
+def test_a_log_folder_without_files_is_an_empty_log(spark, tmp_path):
+    log = open_log(spark, str(tmp_path))
+    assert log.read().isEmpty() and log.stream().isStreaming
+
+
 def test_writing_a_table_replaces_all_of_the_previous_one(spark, tmp_path):
     def rows(start, end):
         return spark.range(start, end).select((F.col("id") % 3).alias("part"), "id")
