@@ -61,6 +61,7 @@ JOBS: list[Callable[..., Any]] = [
 _MEANINGS = {
     "aliases": "a Parquet table of state and suggestion, such as the checked result of state_name_suggestions",
     "batch_limit": "the most files, or Kafka messages, in one batch",
+    "buckets": "into how many parts a new table divides each span of years",
     "candidate": "where to save the retrained model",
     "checkpoint": "where the stream keeps its progress; reuse it to resume",
     "data": "the folder that holds the tables",

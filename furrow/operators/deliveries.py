@@ -1,6 +1,6 @@
 """Deliveries of wide CSV files, given as numbered lines. Line 0 of each file is its own header."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once, is_narrow, spread
@@ -29,14 +29,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     Cells that a short line lacks are null, and the last of equal header names counts.
     """
-    body = lines.where((F.col("line_no") != 0) & (F.col("line_text") != "")).withColumn("block", _block())
-    if is_narrow(lines):
-        body = spread(body, "file_id", "line_no")
-    split = body.join(_layouts(lines), ["file_id", "block"]).withColumn("cells", split_cells(F.col("line_text")))
-    cells, width = F.col("cells"), F.col("width")
-    surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width))
-    records = evaluate_once(split, {"record": values_at(F.col("places"), cells), "surplus": surplus})
-    return records.select("file_id", "line_no", "record", "surplus")
+    return _records(lines, file_headers(lines))
 
 
 def to_messages(lines: DataFrame) -> DataFrame:
@@ -51,16 +44,9 @@ def to_messages(lines: DataFrame) -> DataFrame:
         F.substr(F.to_json(named), F.lit(2)),
     )
     payload = F.when(surplus.isNull(), F.to_json(record)).otherwise(spliced)
-    return (
-        csv_records(lines)
-        .join(_file_origins(lines), "file_id")
-        .select(
-            "file_id",
-            "line_no",
-            (F.col("origin") + F.col("line_no")).alias("position"),
-            payload.cast("binary").alias("payload"),
-        )
-    )
+    records = _records(lines, file_headers(lines).join(_file_origins(lines), "file_id"), "origin")
+    position = F.col("origin") + F.col("line_no")
+    return records.select("file_id", "line_no", position.alias("position"), payload.cast("binary").alias("payload"))
 
 
 def unusable_files(lines: DataFrame) -> DataFrame:
@@ -83,20 +69,27 @@ def unusable_files(lines: DataFrame) -> DataFrame:
     return checked.select("file_id", "line_count", problem.alias("problem")).dropna(subset="problem")
 
 
-def _block() -> Column:
-    return F.floor(F.col("line_no") / LINES_PER_BLOCK)
-
+def _records(lines: DataFrame, headers: DataFrame, *carried: str) -> DataFrame:
+    """Split each line and name its cells by its file's header, keeping the headers' `carried` columns.
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Each header's `width` and the `places` of its names, once for every block of lines in its file.
-
-    If there are too many to broadcast, the join on blocks still spreads a huge file over many tasks.
+    A header is offered once per block of lines. If that is too much to broadcast, the join on blocks still
+    spreads a huge file over many tasks.
     """
-    layouts = file_headers(lines).select(
-        "file_id", last_places(F.col("names")).alias("places"), F.size("names").alias("width")
+    line_no, cells, width = F.col("line_no"), F.col("cells"), F.col("width")
+    blocked = lines.withColumn("block", F.floor(line_no / LINES_PER_BLOCK))
+    layouts = headers.select(
+        "file_id", *carried, last_places(F.col("names")).alias("places"), F.size("names").alias("width")
     )
-    blocks = lines.select("file_id", _block().alias("block")).distinct()
-    return broadcast_if_small(blocks.join(layouts, "file_id"), MAX_BROADCAST_LAYOUTS)
+    layouts = blocked.select("file_id", "block").distinct().join(layouts, "file_id")
+
+    body = blocked.where((line_no != 0) & (F.col("line_text") != ""))
+    if is_narrow(lines):
+        body = spread(body, "file_id", "line_no")
+    matched = body.join(broadcast_if_small(layouts, MAX_BROADCAST_LAYOUTS), ["file_id", "block"])
+    split = matched.withColumn("cells", split_cells(F.col("line_text")))
+    surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width))
+    records = evaluate_once(split, {"record": values_at(F.col("places"), cells), "surplus": surplus})
+    return records.select("file_id", "line_no", *carried, "record", "surplus")
 
 
 def _file_origins(lines: DataFrame) -> DataFrame:
@@ -104,4 +97,4 @@ def _file_origins(lines: DataFrame) -> DataFrame:
     first, last = F.min("line_no").cast("bigint"), F.max("line_no").cast("bigint")
     files = lines.groupBy("file_id").agg(last.alias("last_line"), (last - first + 1).alias("span"))
     files = with_running_sum(files, "file_id", "span", "end")
-    return broadcast_if_small(files.select("file_id", (F.col("end") - F.col("last_line") - 1).alias("origin")))
+    return files.select("file_id", (F.col("end") - F.col("last_line") - 1).alias("origin"))

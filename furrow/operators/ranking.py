@@ -81,7 +81,7 @@ def values_at_places(
     `group_size`, that name as `target`, and the `order` columns. Keys and values must not be null.
 
     A coarse histogram shows which band of values holds each place. While such a range has too many rows to
-    sort, a finer histogram narrows it. Only counts are shuffled, so groups of any size cost the same scans.
+    sort, a finer histogram narrows it. Only counts are shuffled, and a few scans serve any size.
     """
     banded = rows.select(*keys, *order, _band(F.col(order[0])).alias("band"))
     bands = _histogram(banded, keys, "band", order)
@@ -126,7 +126,7 @@ def _with_running(
 ) -> DataFrame:
     """Run within blocks of positions, then add what earlier blocks carry in, level by level.
 
-    Positions are unique, so no window holds more rows than one field of the position has values.
+    Positions are unique, so a window holds at most 2^16 rows, or 2^24 totals of blocks or regions.
     """
     blocked = rows.withColumn("block", F.shiftright(F.col(position).cast("bigint"), _BLOCK_BITS))
     blocks = blocked.groupBy("block").agg(aggregate(value).alias(value))

@@ -6,7 +6,7 @@ with one key the greatest by area, production and yield counts.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.names import state_key
@@ -22,9 +22,12 @@ OFFSET_BLOCK_BITS = 22
 YEARS_PER_PARTITION = 5
 
 
-def year_span() -> Column:
-    """How keyed tables are partitioned. Corrections mostly concern recent years and leave the rest alone."""
-    return F.floor(F.col("year") / YEARS_PER_PARTITION)
+def keyed_partition(buckets: int) -> str:
+    """How keyed tables are partitioned: by span of years, and within it into `buckets` of districts.
+
+    Corrections mostly concern recent years. The larger the table, the more buckets keep a small merge small.
+    """
+    return f"floor(year / {YEARS_PER_PARTITION}) * {buckets} + pmod(hash(state, district), {buckets})"
 
 
 def one_per_key(rows: DataFrame, by: list[str] = MEASURES) -> DataFrame:

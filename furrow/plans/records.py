@@ -20,15 +20,15 @@ def resolve_records(spark: SparkSession, *, records: str, output: str, disputed:
     return resolved
 
 
-def load_keyed_table(spark: SparkSession, *, records: str, table: str) -> None:
+def load_keyed_table(spark: SparkSession, *, records: str, table: str, buckets: int = 1) -> None:
     """Load the long table into a versioned table with one row per key, ready to be merged into."""
     rows = keyed.one_per_key(read_table(spark, records, LONG_TABLE))
     unmerged = rows.withColumns({"action": F.lit("kept"), "merged_into": F.lit(0)})
-    VersionedTable(spark, table).replace(unmerged, keyed.year_span())
+    VersionedTable(spark, table).replace(unmerged, keyed.keyed_partition(buckets))
 
 
 def merge_log(spark: SparkSession, *, log: str, table: str) -> DataFrame:
-    """Merge the latest figures of the message log into a keyed table, rewriting only the years concerned.
+    """Merge the latest figures of the message log into a keyed table, rewriting only the partitions concerned.
 
     Returns the merged table with the `action` that this merge took on each row.
     """
@@ -38,7 +38,7 @@ def merge_log(spark: SparkSession, *, log: str, table: str) -> DataFrame:
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return keyed.apply_updates(stored, updates).withColumn("merged_into", F.lit(version))
 
-    target.merge(keyed.latest_updates(_published_rows(spark, log)), keyed.year_span(), combine)
+    target.merge(keyed.latest_updates(_published_rows(spark, log)), combine)
     action = F.when(F.col("merged_into") == version, F.col("action")).otherwise("kept")
     return target.read().select(*LONG_COLUMNS, action.alias("action"))
 

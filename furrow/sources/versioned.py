@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +17,20 @@ TOMBSTONE = "is_tombstone"
 _PART = "part"
 
 
+class _Snapshot(NamedTuple):
+    """One version: the columns, the partition expression and the folder that holds each partition."""
+
+    schema: StructType
+    partition: str
+    folders: dict[str, str]
+
+
 class VersionedTable:
     """Parquet folders, one per partition, and a journal that says which of them are current.
 
     A change writes the partitions that it touches into a new folder and then adds a journal entry. Nothing
-    is overwritten or removed, so readers and interrupted writers always see one whole version. The table
-    expects one writer at a time, which passes the same non-null integer `partition` expression every time.
+    is overwritten or removed, so readers and interrupted writers always see one whole version. A `partition`
+    is an SQL expression that gives every row a non-null integer. The table expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,55 +42,54 @@ class VersionedTable:
         """The number of committed changes; 0 if the table does not exist."""
         return self._journal.last_number()
 
-    def create_if_absent(self, schema: StructType) -> None:
+    def create_if_absent(self, schema: StructType, partition: str) -> None:
+        """Start an empty table. One that exists keeps its rows and its partitioning."""
         if not self.version():
-            self._commit(1, schema, {})
+            self._commit(1, _Snapshot(schema, partition, {}))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        schema, folders = self._contents(version or self.version())
+        schema, _, folders = self._snapshot(version or self.version())
         rows = self._scan(schema, folders.values())
         return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in schema.names else rows
 
-    def replace(self, rows: DataFrame, partition: Column) -> None:
+    def replace(self, rows: DataFrame, partition: str) -> None:
         """Make `rows` the whole table."""
-        self._commit(self.version() + 1, rows.schema, self._write(rows, partition))
+        self._commit(self.version() + 1, _Snapshot(rows.schema, partition, self._write(rows, partition)))
 
     def merge(
-        self, changes: DataFrame, partition: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], compact: bool = False
     ) -> None:
-        """Replace the partitions that `changes` falls into by `combine(their stored rows, changes)`."""
+        """Replace the partitions that `changes` falls into by `combine(their stored rows, changes)`.
+
+        `compact` spends one more shuffle on writing each partition as few, large files.
+        """
         version = self.version()
-        schema, folders = self._contents(version)
+        schema, partition, folders = self._snapshot(version)
         try:
             touched = self._partitions_of(changes.persist(), partition) if folders else set()
             stored = self._scan(schema, [folder for name, folder in folders.items() if name in touched])
-            written = self._write(combine(stored, changes), partition)
+            written = self._write(combine(stored, changes), partition, compact)
         finally:
             changes.unpersist()
         kept = {name: folder for name, folder in folders.items() if name not in touched}
-        self._commit(version + 1, schema, kept | written)
+        self._commit(version + 1, _Snapshot(schema, partition, kept | written))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use. Expire them only while no writer runs."""
-        _, current = self._contents(self.version())
-        root = Location(self._spark, self._path)
-        written = {
-            f"{change}/{name}"
-            for change in root.names()
-            if change.startswith("data-")
-            for name in self._partitions_in(change)
-        }
-        return [f"{self._path}/{folder}" for folder in sorted(written - set(current.values()))]
-
-    def _contents(self, version: int) -> tuple[StructType, dict[str, str]]:
+        current = set(self._snapshot(self.version()).folders.values())
+        changes = [name for name in Location(self._spark, self._path).names() if name.startswith("data-")]
+        written = {f"{change}/{name}" for change in changes for name in self._partitions_in(change)}
+        return [f"{self._path}/{folder}" for folder in sorted(written - current)]
+
+    def _snapshot(self, version: int) -> _Snapshot:
         if not version:
             raise FileNotFoundError(f"There is no versioned table at {self._path}.")
         entry = self._journal.read(version)
-        return StructType.fromJson(entry["schema"]), entry["folders"]
+        return _Snapshot(StructType.fromJson(entry["schema"]), entry["partition"], entry["folders"])
 
-    def _commit(self, version: int, schema: StructType, folders: dict[str, str]) -> None:
-        self._journal.write(version, {"schema": schema.jsonValue(), "folders": folders})
+    def _commit(self, version: int, snapshot: _Snapshot) -> None:
+        self._journal.write(version, {**snapshot._asdict(), "schema": snapshot.schema.jsonValue()})
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
@@ -89,9 +97,12 @@ class VersionedTable:
             return local_table(self._spark, [], schema)
         return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _write(self, rows: DataFrame, partition: Column) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition: str, compact: bool = False) -> dict[str, str]:
         change = f"data-{uuid.uuid4().hex}"
-        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet(f"{self._path}/{change}")
+        placed = rows.withColumn(_PART, F.expr(partition))
+        if compact:
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self._path}/{change}")
         return {name: f"{change}/{name}" for name in self._partitions_in(change)}
 
     def _partitions_in(self, change: str) -> list[str]:
@@ -99,6 +110,6 @@ class VersionedTable:
         return [name for name in names if name.startswith(f"{_PART}=")]
 
     @staticmethod
-    def _partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-        numbers = collect_bounded(rows.select(partition.alias(_PART)).distinct(), "table partitions")
-        return {f"{_PART}={row[_PART]}" for row in numbers}
+    def _partitions_of(rows: DataFrame, partition: str) -> set[str]:
+        numbers = collect_bounded(rows.selectExpr(partition).distinct(), "table partitions")
+        return {f"{_PART}={number}" for (number,) in numbers}

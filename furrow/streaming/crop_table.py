@@ -8,7 +8,7 @@ from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.messages import with_records
 from furrow.operators.ranking import greatest_row
-from furrow.operators.records import year_span
+from furrow.operators.records import keyed_partition
 from furrow.operators.reshape import record_identifiers, to_long
 from furrow.schemas import CROP_KEY, LONG_TABLE, MEASURES, RECORD_KEY
 from furrow.sources.message_log import open_log
@@ -17,14 +17,17 @@ from furrow.sources.versioned import TOMBSTONE, VersionedTable
 from furrow.streaming.runner import StreamRun
 
 
-def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: str, run: StreamRun) -> DataFrame:
+def follow_crop_log(
+    spark: SparkSession, *, log: str, table: str, quarantine: str, run: StreamRun, buckets: int = 1
+) -> DataFrame:
     """Keep, for every state, district and year, the crop rows of the message with the greatest offset.
 
     Crops that the newer message lacks disappear. Messages that name no record are quarantined. Offsets alone
     decide, so neither the order of batches nor a repeated batch changes the table.
     """
     target = VersionedTable(spark, table)
-    target.create_if_absent(StructType.fromDDL(f"{LONG_TABLE}, log_offset bigint, {TOMBSTONE} boolean"))
+    schema = StructType.fromDDL(f"{LONG_TABLE}, log_offset bigint, {TOMBSTONE} boolean")
+    target.create_if_absent(schema, keyed_partition(buckets))
     names_record = all_of(map(F.isnotnull, RECORD_KEY))
     messages = with_records(open_log(spark, log).stream(run.batch_limit)).withColumns(record_identifiers())
     messages = messages.withColumns({"state": state_key("state"), "payload": F.when(~names_record, F.col("payload"))})
@@ -33,7 +36,7 @@ def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: st
         try:
             unnamed = batch.persist().where(~names_record).select("log_offset", "sent_at", "payload")
             write_table(unnamed, f"{quarantine}/batch={batch_id}")
-            target.merge(_newest_rows(batch.where(names_record)), year_span(), _keep_newest)
+            target.merge(_newest_rows(batch.where(names_record)), _keep_newest)
         finally:
             batch.unpersist()
 

@@ -5,9 +5,8 @@ the calendar rather than with the traffic. Each batch rewrites only the weeks th
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from furrow.functions.clock import DAY, period_number
+from furrow.functions.clock import DAY
 from furrow.models.store import load_linear_model, load_model
 from furrow.operators.readings import decode, valid_readings
 from furrow.sources.message_log import open_log
@@ -15,33 +14,33 @@ from furrow.streaming import summaries
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.upserts import keep_up_to_date
 
-_DAYS_PER_PARTITION = 7
-_PARTITION_SPAN = _DAYS_PER_PARTITION * DAY
-
 
 def watch_predictions(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep hourly summaries of predicted yield per crop."""
     scored = load_model(spark, model).score(valid_readings(open_log(spark, log).stream(run.batch_limit)))
-    week = period_number("hour_start", _PARTITION_SPAN)
-    return keep_up_to_date(summaries.hourly_predictions(scored), ["hour_start", "crop"], week, table, run)
+    hourly = summaries.hourly_predictions(scored)
+    return keep_up_to_date(hourly, ["hour_start", "crop"], _week_of("hour_start"), table, run)
 
 
 def watch_health(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep hourly counts of readings, rejected messages and crops that the model does not know."""
     decoded = decode(open_log(spark, log).stream(run.batch_limit))
     counts = summaries.hourly_health(decoded, load_linear_model(spark, model))
-    return keep_up_to_date(counts, ["hour_start"], period_number("hour_start", _PARTITION_SPAN), table, run)
+    return keep_up_to_date(counts, ["hour_start"], _week_of("hour_start"), table, run)
 
 
 def watch_drift(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep a daily record of how far each feature lies from the model's training data."""
     readings = valid_readings(open_log(spark, log).stream(run.batch_limit))
     drift = summaries.daily_drift(readings, load_linear_model(spark, model))
-    return keep_up_to_date(drift, ["day", "feature"], F.floor(F.unix_date("day") / _DAYS_PER_PARTITION), table, run)
+    return keep_up_to_date(drift, ["day", "feature"], "floor(unix_date(day) / 7)", table, run)
 
 
 def watch_sessions(spark: SparkSession, *, log: str, table: str, run: StreamRun) -> DataFrame:
     """Keep a record of when the feed was active, and return its sessions and the outages between them."""
     slots = summaries.activity_slots(open_log(spark, log).stream(run.batch_limit))
-    week = period_number("first_sent_at", _PARTITION_SPAN)
-    return summaries.sessions(keep_up_to_date(slots, ["slot"], week, table, run))
+    return summaries.sessions(keep_up_to_date(slots, ["slot"], _week_of("first_sent_at"), table, run))
+
+
+def _week_of(instant: str) -> str:
+    return f"floor(unix_micros({instant}) / {7 * DAY})"

@@ -74,4 +74,4 @@ def archive_predictions(spark: SparkSession, *, predictions: str, table: str, ru
     Only the days that receive rows are rewritten, into few files. Loading an offset again replaces its row.
     """
     arrivals = stream_predictions(spark, predictions, run.batch_limit).select(utc_day("sent_at").alias("day"), "*")
-    return keep_up_to_date(arrivals, ["log_offset"], F.unix_date("day"), table, run)
+    return keep_up_to_date(arrivals, ["log_offset"], "unix_date(day)", table, run)

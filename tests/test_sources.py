@@ -75,17 +75,17 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, name):
 
 
 def test_a_merge_rewrites_only_touched_partitions_and_survives_failure(spark, tmp_path):
-    table, tens = VersionedTable(spark, str(tmp_path)), F.floor(F.col("id") / 10)
-    table.replace(spark.range(30), tens)
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(30), "floor(id / 10)")
 
     def failing(stored, changes):
         return stored.union(changes).where(F.assert_true(F.col("id") != 12).isNull())
 
     with pytest.raises(PySparkException):
-        table.merge(spark.range(15, 16), tens, failing)
+        table.merge(spark.range(15, 16), failing)
     assert table.read().count() == 30
 
-    table.merge(spark.range(15, 46, 30), tens, lambda stored, changes: changes.union(stored.where("id = 10")))
+    table.merge(spark.range(15, 46, 30), lambda stored, changes: changes.union(stored.where("id = 10")))
     expected = [*range(10), 10, 15, *range(20, 30), 45]
     assert tuples(read_table(spark, str(tmp_path), "id bigint")) == [(number,) for number in expected]
     assert table.read(version=1).count() == 30
