@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from furrow.queries import named_queries
+from furrow.queries import named_queries, streams
 from tests.comparing import assert_same_rows, run_sql, stated_sql
 
 QUERIES = named_queries()
@@ -13,18 +13,21 @@ NEED_A_TRAINED_MODEL = ("refresh_and_serve", "train_mllib_model")
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The results of the selected tests, computed a few at a time: small jobs leave most cores idle."""
+    """The results of the selected tests. Small jobs leave most cores idle, so a few run at a time.
 
-    def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+    Streams take turns, because starting one can change the session's settings.
+    """
+    batch_pool, stream_pool = ThreadPoolExecutor(max_workers=3), ThreadPoolExecutor(max_workers=1)
+
+    def submit(name, folder):
+        query, data_dir = QUERIES[name], request.getfixturevalue(folder)
+        pool = stream_pool if query.__module__ == streams.__name__ else batch_pool
+        return pool.submit(lambda: query(spark, data_dir).toArrow())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (test["name"], test["folder"]): pool.submit(run, test["name"], request.getfixturevalue(test["folder"]))
-        for test in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    yield {(test["name"], test["folder"]): submit(**test) for test in selected}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
