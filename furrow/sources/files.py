@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self._path.toString()}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
