@@ -1,4 +1,7 @@
 """Operators that prepare text, conversations and embeddings for training language models.
 
 The rest of the library does not depend on this package.
+
+Where counts are joined back to the rows that they came from, they are stored first. Adaptive execution can split
+a crowded key over many tasks only if neither side of the join comes straight from an aggregation.
 """

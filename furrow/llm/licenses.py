@@ -20,8 +20,8 @@ UNRECOGNISED = "NOASSERTION"
 
 # A text without any of the first words has no notice. In one that has, the others also mark the lines of a notice.
 _NOTICE_WORDS = ("licen", "copyright", "rights reserved", "public domain", "released under", "permission", "warrant")
-_FURTHER_WORDS = ("distribut", "software", "version", "conditions", "liab", "damages")
-# Marked lines are tried alone, as unbroken runs, and as runs that bridge up to two other lines.
+_FURTHER_WORDS = ("distribut", "software", "version", "conditions", "liab", "damages", "purpose")
+# Marked lines are tried by sentence, alone, as unbroken runs, and as runs that bridge up to two other lines.
 _LINE_DISTANCES = (0, 1, 3)
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|html|lesser))?$"
 _COPYRIGHT_STATEMENT = r"(copyright|©|\(c\))[\s©(c)]*\d{4}[^.\n]*?(\.|\n|$|(?=all rights|licen|released))"
@@ -46,7 +46,8 @@ def scan_licenses(
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     named = files.select("doc_id", "path", "text", is_license_file.alias("is_license_file"))
     scanned = materialize(_with_notices(named).withColumn("notices_hash", F.xxhash64("notices")), "notices")
-    stated = scanned.drop("notices").join(_best_matches(scanned, templates, min_cosine), "notices_hash", "left")
+    matches = materialize(_best_matches(scanned, templates, min_cosine), "matches")
+    stated = scanned.drop("notices").join(matches, "notices_hash", "left")
 
     steps = F.filter(F.split("path", "/"), lambda step: (step != "") & (step != "."))
     folder = F.regexp_replace(F.concat(F.lit("/"), F.array_join(steps, "/")), "/[^/]*+$", "")
@@ -61,7 +62,8 @@ def scan_licenses(
         .when(F.col("inherited").isNotNull(), "inherited")
         .otherwise("none")
     )
-    resolved = placed.join(_inherited(placed), "folder", "left").withColumn("found", F.coalesce("own", "inherited"))
+    inherited = materialize(_inherited(placed), "inherited-licenses")
+    resolved = placed.join(inherited, "folder", "left").withColumn("found", F.coalesce("own", "inherited"))
     return resolved.select("doc_id", "path", "found.license", "found.score", origin.alias("origin"), "found.stated_in")
 
 
@@ -77,13 +79,20 @@ def _with_notices(files: DataFrame) -> DataFrame:
     numbers = F.transform(lines, lambda line, place: F.when(mentions(line, _NOTICE_WORDS + _FURTHER_WORDS), place + 1))
     rows = evaluate_once(rows, {"marked": F.array_compact(numbers)})
 
+    def passage(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(lines, first, last - first + 1), "\n")
+
     def runs(distance: int) -> Column:
-        def ends(step: int) -> Column:
-            return F.filter(marked, lambda line, at: F.nvl(F.abs(line - F.get(marked, at + step)) > distance, F.lit(True)))
+        def is_far(line: Column, neighbour: Column) -> Column:
+            return F.coalesce(F.abs(line - F.get(marked, neighbour)) > distance, F.lit(True))
 
-        return F.zip_with(ends(-1), ends(1), lambda first, last: F.array_join(F.slice(lines, first, last - first + 1), "\n"))
+        firsts = F.filter(marked, lambda line, at: is_far(line, at - 1))
+        lasts = F.filter(marked, lambda line, at: is_far(line, at + 1))
+        return F.zip_with(firsts, lasts, passage)
 
-    passages = F.coalesce(F.concat(*map(runs, _LINE_DISTANCES)), F.array())
+    sentences = F.flatten(F.transform(marked, lambda number: F.split(F.element_at(lines, number), r"[.!?]\s+")))
+    statements = F.filter(sentences, lambda sentence: mentions(sentence, _NOTICE_WORDS))
+    passages = F.coalesce(F.concat(statements, *map(runs, _LINE_DISTANCES)), F.array())
     notices = F.array_distinct(F.array_compact(F.array_append(passages, F.when(F.col("is_license_file"), lower))))
     return rows.select("doc_id", "path", "is_license_file", notices.alias("notices"))
 
@@ -131,14 +140,15 @@ def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
     scored = nearest.join(terms.groupBy("notice").agg(norm.alias("norm")), "notice").select(
         "notice", F.col("best").withField("score", F.round(F.col("best.matched") / F.col("norm"), 6)).alias("match")
     )
-    accepted = scored.where(F.col("match.score") >= min_cosine)
+    accepted = materialize(scored.where(F.col("match.score") >= min_cosine), "accepted-notices")
     uses = notices.select("notices_hash", "notice").distinct()
     return uses.join(accepted, "notice").groupBy("notices_hash").agg(F.max("match").alias("match"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:
     """For each folder under a licence file, the finding of the nearest one. The root folder is the empty string."""
-    declared = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.max("own").alias("found"))
+    by_folder = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
+    declared = materialize(by_folder.agg(F.max("own").alias("found")), "folder-licenses")
     depths = F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/")))).alias("depth")
     folders = files.where("folder IS NOT NULL").select("folder").distinct().select("folder", depths)
     ancestors = folders.withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
