@@ -52,7 +52,7 @@ def _contract(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     remaining = stars.join(merged.toDF("node", "left_id"), "node").join(merged.toDF("centre", "right_id"), "centre")
     above = _contract(remaining, links_per_task, level + 1).toDF("into", "label")
     labelled = merged.join(above, "into", "left").select("node", F.coalesce("label", "into").alias("label"))
-    smallest = labelled.groupBy("label").agg(F.min("node").alias("component_id"))
+    smallest = materialize(labelled.groupBy("label").agg(F.min("node").alias("component_id")), "smallest-nodes")
     return materialize(labelled.join(smallest, "label").select("node", "component_id"), "components")
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.workspace import materialize
+
 BLOCK_ROWS = 512
 
 
@@ -24,7 +26,7 @@ def tiles(members: DataFrame, payloads: DataFrame, block_rows: int = BLOCK_ROWS)
         .where("size > 1 AND n_open > 0")
     )
     n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("id")
-    placed = members.join(layout, "bucket").select(
+    placed = members.join(materialize(layout, "bucket-layout"), "bucket").select(
         "bucket",
         "id",
         F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
