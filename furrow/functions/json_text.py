@@ -1,11 +1,16 @@
 """Strict JSON objects from message payloads."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The type of an object whose keys are not known in advance. Spark keeps all entries of a repeated key.
 TEXT_FIELDS = "map<string,string>"
 
+# The marker is drawn anew for each run, so that no payload can supply it.
+_MARKER_KEY, _MARKER = "crop", secrets.token_hex(8)
+
 
 def utf8_text(payload: Column) -> Column:
     """A binary payload as text, or null if it is not valid UTF-8."""
@@ -13,18 +18,24 @@ def utf8_text(payload: Column) -> Column:
 
 
 def parse_values(text: Column, data_type: str) -> Column:
-    """Parse text as the head of a JSON list that ends in null, for `sole_value` to unwrap.
+    """Parse text as the head of a JSON list that ends in a marker, for `sole_value` to unwrap.
 
-    `from_json` ignores whatever follows the first value. Inside a list, trailing text is either a syntax
-    error or a further element, and both can be seen.
+    `from_json` ignores whatever follows the first value. Inside a list, trailing text is a syntax error, a further
+    element or an early end of the list, and each keeps the marker from being second. `data_type` is a map of
+    strings, or a struct with a string `crop`.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER_KEY}":"{_MARKER}"}}]'))
     return F.from_json(listed, f"array<{data_type}>", {"allowSingleQuotes": "false"})
 
 
+def holds_one_value(values: Column) -> Column:
+    """Whether the text given to `parse_values` was exactly one JSON value."""
+    return F.get(values, 1)[_MARKER_KEY] == _MARKER
+
+
 def sole_value(values: Column) -> Column:
     """The value that `parse_values` found if the text held exactly one, or null."""
-    return F.when(F.size(values) == 2, values[0])
+    return F.when(holds_one_value(values), values[0])
 
 
 def last_places(names: Column) -> Column:

@@ -8,20 +8,35 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode's white space, as a class of a regular expression.
+WHITE_SPACE = r"[\s\x0B\x85\p{Z}]"
+
 # A cast alone would accept Java literals such as "5d" and "0x1p3", and throw internally on every bad cell.
-_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_BARE_DECIMAL = rf"\A{_DECIMAL}\z"
+_PADDED_DECIMAL = rf"\A{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z"
 # Spark's JSON reader hands over an unquoted infinite number as "Infinity", quotes included.
-_INFINITY = r'(?i)\A\s*+"?[+-]?inf(?:inity)?"?\s*+\z'
-_WHOLE_PART = r"\A\s*+([+-]?+\d++)(?:\.\d*+)?+\s*+\z"
+_INFINITY = rf'\A(?:{WHITE_SPACE}*+[+-]?(?i:inf|infinity){WHITE_SPACE}*+|"-?Infinity")\z'
+_WHOLE_PART = rf"\A{WHITE_SPACE}*+([+-]?+\d++)(?:\.\d*+)?+{WHITE_SPACE}*+\z"
 
 NOISE_FLOOR = 1e-9
 
 
 def to_number(text: Column | str) -> Column:
-    """Decimal or exponent text as a double. Padding is ignored; NaN and unreadable text give null."""
+    """Decimal or exponent text as a double. White space around it is ignored; any other text gives null."""
+    bare, padded = (F.rlike(text, F.lit(pattern)) for pattern in (_BARE_DECIMAL, _PADDED_DECIMAL))
+    return F.when(bare, F.trim(text)).when(padded, F.regexp_extract(text, _PADDED_DECIMAL, 1)).cast("double")
+
+
+def to_measure(text: Column | str) -> Column:
+    """A crop measure, which unlike other numbers may also be written as `inf` or `infinity`, in any case."""
     infinity = F.when(F.contains(text, F.lit("-")), -math.inf).otherwise(math.inf)
-    number = F.trim(text).cast("double")
-    return F.when(F.rlike(text, F.lit(_DECIMAL)), number).when(F.rlike(text, F.lit(_INFINITY)), infinity)
+    return F.coalesce(to_number(text), F.when(F.rlike(text, F.lit(_INFINITY)), infinity))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text is empty or only white space."""
+    return text.rlike(rf"\A{WHITE_SPACE}*+\z")
 
 
 def to_year(text: Column | str) -> Column:

@@ -1,14 +1,18 @@
 """Live field readings: JSON messages with a year, a crop and six measures."""
 
+import string
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
-from furrow.functions.json_text import TEXT_FIELDS, parse_values, sole_value, utf8_text
-from furrow.functions.numbers import all_of, is_finite
+from furrow.functions.json_text import TEXT_FIELDS, holds_one_value, parse_values, sole_value, utf8_text
+from furrow.functions.numbers import all_of, is_finite, to_number
 from furrow.schemas import READING_COLUMNS, READING_MEASURES, READING_NUMBERS
 
 VALID = "valid"
+LOST = "lost"
 
 _TYPED = "struct<year:int,crop:string," + ",".join(f"{name}:double" for name in READING_MEASURES) + ">"
 _UNTYPED = "struct<year:variant,crop:string," + ",".join(f"{name}:variant" for name in READING_MEASURES) + ">"
@@ -42,6 +46,35 @@ def valid_readings(messages: DataFrame) -> DataFrame:
     return decode(messages).where(is_valid()).drop("status", "payload")
 
 
+def repair(rejected: DataFrame, means: Mapping[str, float]) -> DataFrame:
+    """Read decoded messages that are not valid again, more leniently, and give them a new `status`.
+
+    Numbers may now be quoted, a year may have a fraction, and a key that is absent may stand in another case. A
+    message is 'repaired' if that completes it, and 'imputed' if just one measure, its `imputed_field`, has to be
+    taken from `means`. Any other is 'lost', and all its fields are null.
+    """
+    fields = sole_value(parse_values(utf8_text(F.col("payload")), TEXT_FIELDS))
+    parsed = evaluate_once(rejected.drop(*READING_NUMBERS), {"entries": F.map_entries(fields)})
+
+    def number(name: str) -> Column:
+        def in_any_case(entry: Column) -> Column:
+            return F.translate(entry["key"], string.ascii_uppercase, string.ascii_lowercase) == name
+
+        exact_last = F.concat(F.filter("entries", in_any_case), F.filter("entries", lambda entry: entry["key"] == name))
+        return F.try_element_at(F.transform(exact_last, lambda entry: to_number(entry["value"])), F.lit(-1))
+
+    read = evaluate_once(parsed, {name: number(name) for name in READING_NUMBERS}).drop("entries")
+    usable = {name: F.when(is_finite(name), F.col(name)) for name in READING_MEASURES}
+    typed = read.withColumns({"year": F.col("year").try_cast("int"), **usable})
+    gaps = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in READING_NUMBERS)))
+    fillable = [name for name in READING_MEASURES if name in means]
+    can_fill = (F.size(gaps) == 1) & F.get(gaps, 0).isin(fillable)
+    status = F.when(F.size(gaps) == 0, "repaired").when(can_fill, "imputed").otherwise(LOST)
+    judged = evaluate_once(typed.drop("status"), {"status": status, "imputed_field": F.when(can_fill, F.get(gaps, 0))})
+    filled = judged.withColumns({name: F.coalesce(name, F.lit(means[name])) for name in fillable})
+    return filled.withColumns({name: F.when(F.col("status") != LOST, F.col(name)) for name in READING_COLUMNS})
+
+
 def _with_reading(messages: DataFrame) -> DataFrame:
     """Add `reading`, a struct of the well-typed fields, or null if the payload is no JSON object.
 
@@ -53,7 +86,7 @@ def _with_reading(messages: DataFrame) -> DataFrame:
     colons = F.octet_length("payload") - F.octet_length(F.replace(text, F.lit(":")))
     is_plain = all_of(F.isnotnull(f"typed.{name}") for name in READING_COLUMNS) & (colons == len(READING_COLUMNS))
     # A parse into a struct forgives broken syntax inside a field's value, while a parse into a map does not.
-    is_json = F.size(parse_values(text, TEXT_FIELDS)) == 2
+    is_json = holds_one_value(parse_values(text, TEXT_FIELDS))
     reading = F.when(F.col("is_plain"), typed).otherwise(_checked(F.col("untyped")))
     return (
         messages.withColumn("typed", parse_values(text, _TYPED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
 from furrow.functions.names import DISTRICT_COLUMN, STATE_COLUMN, YEAR_COLUMN, crop_of, is_area_column, measure_column
-from furrow.functions.numbers import to_number, to_year
+from furrow.functions.numbers import is_blank, to_measure, to_year
 from furrow.schemas import LONG_COLUMNS, MEASURES
 
 NOT_AN_OBJECT = "not_an_object"
@@ -51,7 +51,7 @@ def dropped_cells(messages: DataFrame) -> DataFrame:
     for field in ("state", "district"):
         first_fault = first_fault.when(F.col(field).isNull(), fault(field, F.lit("missing")))
     for field, cell in zip(_NUMERIC_FIELDS, map(F.col, _RAW_CELLS)):
-        reason = F.when(cell.isNull(), "missing").when(cell.rlike(r"\S"), "not_a_number").otherwise("blank")
+        reason = F.when(cell.isNull(), "missing").when(is_blank(cell), "blank").otherwise("not_a_number")
         first_fault = first_fault.when(F.col(field).isNull(), fault(field, reason))
     dropped = evaluate_once(cells, {"fault": first_fault}).where(F.col("fault").isNotNull())
     return dropped.select("log_offset", "crop", "fault.*", "state", "district", *_RAW_CELLS, "payload")
@@ -80,4 +80,4 @@ def _crop_cells(records: DataFrame, carried: tuple[str, ...]) -> DataFrame:
         record[measure_column(crop_of(name), "production")].alias("production_text"),
         record[measure_column(crop_of(name), "yield")].alias("yield_text"),
     )
-    return evaluate_once(cells, {measure: to_number(f"{measure}_text") for measure in MEASURES})
+    return evaluate_once(cells, {measure: to_measure(f"{measure}_text") for measure in MEASURES})

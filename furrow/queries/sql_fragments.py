@@ -1,5 +1,7 @@
 """Common table expressions, in DuckDB's dialect, that the queries' SQL statements share."""
 
+from furrow.functions.numbers import WHITE_SPACE
+
 STATE_KEY = "lower(trim(state, ' '))"
 MODEL_FEATURES = (
     "year",
@@ -14,15 +16,20 @@ MODEL_FEATURES = (
 _READING_MEASURES = MODEL_FEATURES[2:]
 
 
-def number(text: str) -> str:
-    """Decimal, exponent or infinite text as a double."""
-    return rf"""CASE WHEN regexp_full_match({text}, '(?i)\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*')
-        THEN CAST({text} AS DOUBLE) END"""
+def number(text: str, words: str = "") -> str:
+    """Decimal or exponent text, or one of the `words` of a regular expression, as a double."""
+    pattern = rf"(?i)^{WHITE_SPACE}*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|{words})){WHITE_SPACE}*$"
+    return f"TRY_CAST(regexp_extract({text}, '{pattern}', 1) AS DOUBLE)"
+
+
+def measure(text: str) -> str:
+    """A number that may be infinite."""
+    return number(text, "inf|infinity")
 
 
 def year(text: str) -> str:
     """The whole part of decimal text as an integer."""
-    return rf"TRY_CAST(regexp_extract({text}, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER)"
+    return rf"TRY_CAST(regexp_extract({text}, '^{WHITE_SPACE}*([+-]?\d+)(\.\d*)?{WHITE_SPACE}*$', 1) AS INTEGER)"
 
 
 def snapped(value: str) -> str:
@@ -106,8 +113,8 @@ LONG_ROWS = f"""
 candidates AS (
     SELECT a.record_id, s.cell AS state, d.cell AS district, a.crop,
            t.cell AS year_text, a.cell AS area_text, p.cell AS production_text, y.cell AS yield_text,
-           {year("t.cell")} AS year, {number("a.cell")} AS area,
-           {number("p.cell")} AS production, {number("y.cell")} AS yield
+           {year("t.cell")} AS year, {measure("a.cell")} AS area,
+           {measure("p.cell")} AS production, {measure("y.cell")} AS yield
     FROM (
         SELECT *, split_part(name, ' AREA', 1) AS crop FROM fields
         WHERE contains(name, 'AREA') AND contains(name, '1000 ha')

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.csv_text import split_cells
 from furrow.functions.draws import keyed_uniform
 from furrow.functions.names import state_key
-from furrow.functions.numbers import to_number, to_year
+from furrow.functions.numbers import to_measure, to_number, to_year
 from furrow.functions.statistics import error_metrics
 from furrow.small_tables import local_table
 from tests.building import frame
@@ -21,14 +21,18 @@ def apply(spark, function, texts):
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
-def test_numbers_are_decimal_text_only(spark):
-    readable = {"1": 1, " -2.50\t": -2.5, "+.5": 0.5, "7.": 7, "1.2E+3": 1200, "1e999": math.inf, "-inf": -math.inf}
+def test_numbers_are_decimal_text_only_and_crop_measures_may_also_be_infinite(spark):
+    readable = {"1": 1, " -2.50\t": -2.5, "+.5": 0.5, "7.": 7, "1.2E+3": 1200, "1e999": math.inf, "\u00a03\u3000": 3}
+    infinite = {"-inf": -math.inf, "inf": math.inf, " +INFINITY ": math.inf, "Infinity": math.inf}
     unreadable = dict.fromkeys([None, "", " ", "NA", "NaN", "1,204.5", "1.2.3", "5d", "0x10", "1e", "-", "1 2", "१"])
-    assert apply(spark, to_number, readable | unreadable) == readable | unreadable
+    unreadable |= dict.fromkeys(['inf"', '"inf', '"inf"', "infinit"])
+    cells = readable | infinite | unreadable
+    assert apply(spark, to_measure, cells) == cells
+    assert apply(spark, to_number, cells) == cells | dict.fromkeys(infinite)
 
 
 def test_years_lose_their_fraction(spark):
-    readable = {"1966": 1966, " 1966.7 ": 1966, "-3.9": -3, "2147483647": 2**31 - 1}
+    readable = {"1966": 1966, " 1966.7 ": 1966, "-3.9": -3, "2147483647": 2**31 - 1, "\u00a01966\u2003": 1966}
     unreadable = dict.fromkeys([None, "", "n/a", "1987*", "2e3", "2147483648", "2004-Q1"])
     assert apply(spark, to_year, readable | unreadable) == readable | unreadable
 
