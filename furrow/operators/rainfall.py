@@ -1,12 +1,12 @@
 """State rainfall: typing the sheet, joining it to crop rows and explaining the rows that find none."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.names import state_key
-from furrow.functions.numbers import all_of, is_finite, to_number, to_year, total
+from furrow.functions.numbers import WHITE_SPACE, all_of, is_finite, to_number, to_year, total
 from furrow.schemas import LONG_COLUMNS, RAINFALL_TOTALS
 from furrow.small_tables import broadcast_if_small
 
@@ -15,6 +15,8 @@ KHARIF_MONTHS = ["jun_mm", "jul_mm", "aug_mm", "sep_mm"]
 STATE_YEAR = ["state", "year"]
 
 NAMES_PER_BLOCK = 1000
+# A suggested state is trusted without a human check only if it changes at most this share of the name.
+MAX_EDIT_SHARE = 0.15
 
 
 def season_totals(sheet: DataFrame, months: Sequence[str] = KHARIF_MONTHS) -> DataFrame:
@@ -68,33 +70,58 @@ def audit_join(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
 
 
 def suggest_states(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
-    """For every crop state that the rainfall lacks, the rainfall state at the least edit distance.
+    """For every crop state that the rainfall lacks, the rainfall state at the least edit distance."""
+    return _nearest_states(crops, rainfall, lambda name: name).drop("next_distance")
 
-    Each unknown spelling is compared once with the known names, which are packed into arrays of bounded size.
+
+def judge_spellings(crops: DataFrame, rainfall: DataFrame) -> DataFrame:
+    """Like `suggest_states`, but white space of any kind and `&` for "and" make no difference.
+
+    A suggestion is `trusted` if it changes little of the name, and the next best state is over twice as far.
     """
+    distance = F.col("distance")
+    is_close = distance <= MAX_EDIT_SHARE * F.length(_plain_spelling(F.col("state")))
+    is_clear = F.col("next_distance").isNull() | (F.col("next_distance") > 2 * distance)
+    judged = _nearest_states(crops, rainfall, _plain_spelling)
+    return judged.withColumn("trusted", distance.isNotNull() & is_close & is_clear)
+
+
+def respell_states(crops: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Normalise states and replace each `state` of the aliases by its `suggestion`, the first if it has several."""
+    spellings = aliases.groupBy(state_key("state").alias("state")).agg(F.min("suggestion").alias("suggestion"))
+    matched = crops.withColumn("state", state_key("state")).join(broadcast_if_small(spellings), "state", "left")
+    return matched.withColumn("state", F.coalesce("suggestion", "state")).select(*crops.columns)
+
+
+def _plain_spelling(name: Column) -> Column:
+    return F.trim(F.regexp_replace(F.replace(name, F.lit("&"), F.lit(" and ")), f"{WHITE_SPACE}+", " "))
+
+
+def _nearest_states(crops: DataFrame, rainfall: DataFrame, spelling: Callable[[Column], Column]) -> DataFrame:
+    """Each unknown state is compared once with the known names, which are packed into arrays of bounded size."""
     known = _states(rainfall)
     block_count = known.count() // NAMES_PER_BLOCK + 1
     block = F.pmod(F.hash("state"), F.lit(block_count)).alias("block")
     blocks = known.groupBy(block).agg(F.collect_list("state").alias("candidates"))
-    unknown = _rows_per_state(crops).join(known, "state", "left_anti")
+    unknown = _rows_per_state(crops).join(known, "state", "left_anti").withColumn("spelled", spelling(F.col("state")))
     visits = unknown.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     distances = F.transform(
         "candidates",
-        lambda name: F.struct(F.levenshtein("state", name).alias("distance"), name.alias("suggestion")),
-    )
-    return (
-        visits.join(blocks, "block", "left")
-        .groupBy("state", "row_count")
-        .agg(F.min(F.array_min(distances)).alias("best"))
-        .select("state", "row_count", "best.suggestion", "best.distance")
+        lambda name: F.struct(F.levenshtein("spelled", spelling(name)).alias("distance"), name.alias("suggestion")),
     )
 
-
-def respell_states(crops: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Normalise states and replace each `state` of the aliases by its `suggestion`, the first if it has several."""
-    spellings = aliases.groupBy(state_key("state").alias("state")).agg(F.min("suggestion").alias("suggestion"))
-    matched = crops.withColumn("state", state_key("state")).join(broadcast_if_small(spellings), "state", "left")
-    return matched.withColumn("state", F.coalesce("suggestion", "state")).select(*crops.columns)
+    def best_two(options: Column) -> Column:
+        return F.slice(F.sort_array(options), 1, 2)
+
+    states = visits.join(blocks, "block", "left").groupBy("state", "row_count")
+    best, second = F.get("best", 0), F.get("best", 1)
+    return states.agg(best_two(F.flatten(F.collect_list(best_two(distances)))).alias("best")).select(
+        "state",
+        "row_count",
+        best["suggestion"].alias("suggestion"),
+        best["distance"].alias("distance"),
+        second["distance"].alias("next_distance"),
+    )
 
 
 def _states(rainfall: DataFrame) -> DataFrame:

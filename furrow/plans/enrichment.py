@@ -1,16 +1,36 @@
 """Building the training table and keeping it up with late rainfall."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.draws import SEED
 from furrow.operators.enrich import enrich
-from furrow.operators.rainfall import respell_states, season_totals
+from furrow.operators.rainfall import judge_spellings, respell_states, season_totals
 from furrow.schemas import LONG_TABLE, STATE_ALIASES
 from furrow.sources.csv_files import read_rainfall
+from furrow.sources.files import writes
 from furrow.sources.tables import read_table, write_partitions, write_table
+from furrow.workspace import materialize
+
+_log = logging.getLogger(__name__)
+
+_EARLIEST_YEAR, _LATEST_YEAR = -(2**31), 2**31 - 1
+
+
+@writes("output", "report")
+def match_states(spark: SparkSession, *, records: str, rainfall: str, output: str, report: str) -> DataFrame:
+    """Store aliases for the states that the rainfall clearly just spells otherwise, and report those left over."""
+    crops, totals = read_table(spark, records, LONG_TABLE), season_totals(read_rainfall(spark, rainfall))
+    judged = materialize(judge_spellings(crops, totals), "state-spellings")
+    states, rows = write_table(judged.where("NOT trusted"), report).agg(F.count("*"), F.sum("row_count")).first()
+    if states:
+        _log.warning("%d states with %d rows find no rainfall; they are listed in %s", states, rows, report)
+    return write_table(judged.where("trusted"), output)
 
 
+@writes("output")
 def enrich_records(
     spark: SparkSession,
     *,
@@ -29,27 +49,24 @@ def enrich_records(
     return write_table(_training_rows(spark, records, rainfall, aliases, seed), output, ["year"] if by_year else [])
 
 
+@writes("output")
 def backfill_years(
     spark: SparkSession,
     *,
     records: str,
     rainfall: str,
     output: str,
-    first_year: int | None = None,
-    last_year: int | None = None,
+    first_year: int = _EARLIEST_YEAR,
+    last_year: int = _LATEST_YEAR,
     aliases: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Enrich a span of years into a training table that is stored by year, leaving other years untouched.
 
-    The span is pushed down to the scan of the long table. Running the job again replaces the same years.
+    The span is pushed down to the scan of the long table. All of it is replaced, also a year that has no rows now.
     """
-    rows = _training_rows(spark, records, rainfall, aliases, seed)
-    if first_year is not None:
-        rows = rows.where(F.col("year") >= first_year)
-    if last_year is not None:
-        rows = rows.where(F.col("year") <= last_year)
-    return write_partitions(rows, output, ["year"])
+    rows = _training_rows(spark, records, rainfall, aliases, seed).where(F.col("year").between(first_year, last_year))
+    return write_partitions(rows, output, "year", lambda year: first_year <= year <= last_year)
 
 
 def _training_rows(spark: SparkSession, records: str, rainfall: str, aliases: str | None, seed: int) -> DataFrame:

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import rainfall
-from furrow.plans.enrichment import backfill_years, enrich_records
+from furrow.plans.enrichment import backfill_years, enrich_records, match_states
 from furrow.queries import sql_fragments as sql
 from furrow.queries.folder import DataFolder
 from furrow.small_tables import first_of_latest_years
-from furrow.sources.tables import write_table
 from furrow.workspace import new_folder
 
 LATE_YEARS = 5
-# A suggested state is trusted without a human check if it changes at most this share of the name.
-MAX_EDIT_SHARE = 0.15
 
 
 def rainfall_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +95,6 @@ def state_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_state_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with the rows of slightly misspelled states recovered instead of dropped."""
     data, folder = DataFolder(spark, data_dir), new_folder(spark, "features")
-    aliases, output = f"{folder}/aliases", f"{folder}/table"
-    is_close = F.col("distance") <= MAX_EDIT_SHARE * F.length("state")
-    write_table(state_name_suggestions(spark, data_dir).where(is_close), aliases)
-    return enrich_records(
-        spark, records=data.crop_records, rainfall=data.rainfall_monthly, output=output, aliases=aliases
-    )
+    inputs = {"records": data.crop_records, "rainfall": data.rainfall_monthly}
+    match_states(spark, **inputs, output=f"{folder}/aliases", report=f"{folder}/unmatched")
+    return enrich_records(spark, **inputs, output=f"{folder}/table", aliases=f"{folder}/aliases")

@@ -1,7 +1,10 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Folders and small metadata files on whichever file system Spark is configured for."""
 
+import contextlib
+import functools
 import json
 import uuid
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,7 +23,7 @@ class Location:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toString()
+        return self._files.makeQualified(self._path).toString().removesuffix("/")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -34,6 +37,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -52,11 +59,62 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self._path.toString()}.")
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run has made removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+    @contextlib.contextmanager
+    def draft(self) -> Iterator["Location"]:
+        """A new, hidden location beside this one. Whatever is still there afterwards is removed."""
+        draft = self._hidden_sibling("draft")
+        try:
+            yield draft
+        finally:
+            self._files.delete(draft._path, True)
+
+    def replace_with(self, successor: "Location") -> None:
+        """Put `successor`, if it exists, in this place. What was here is kept beside it under a hidden name."""
+        for source, target in ((self, self._hidden_sibling("replaced")), (successor, self)):
+            if source.exists():
+                self._files.mkdirs(self._files.makeQualified(target._path).getParent())
+                if not self._files.rename(source._path, target._path):
+                    raise OSError(f"Could not move {source.qualified()} to {target.qualified()}.")
+
+    def _hidden_sibling(self, label: str) -> "Location":
+        folder, _, name = self.qualified().rpartition("/")
+        return Location(self._spark, f"{folder}/.{name}.{label}-{uuid.uuid4().hex}")
+
+
+def writes(*outputs: str) -> Callable[[Callable], Callable]:
+    """Make a job refuse to start if one of these arguments is, holds or lies in another of its locations."""
+
+    def guard(job: Callable) -> Callable:
+        @functools.wraps(job)
+        def guarded(spark: SparkSession, **arguments: Any) -> Any:
+            places = {name: value for name, value in arguments.items() if isinstance(value, str)}
+            for output in places.keys() & outputs:
+                ensure_apart(spark, places[output], *(path for name, path in places.items() if name != output))
+            return job(spark, **arguments)
+
+        return guarded
+
+    return guard
+
+
+def ensure_apart(spark: SparkSession, output: str, *others: str) -> None:
+    """Fail if `output` overlaps another location. Topics have no path, and a model's `#name` is none of it."""
+    target = f"{Location(spark, output).qualified()}/"
+    for other in others:
+        if not other.startswith("kafka://"):
+            source = f"{Location(spark, other).qualified()}/"
+            if target.startswith(source) or source.startswith((target, f"{target[:-1]}#")):
+                raise ValueError(f"The output {output} overlaps {other}, which the same job uses.")
+
 
 def ensure_replaceable(spark: SparkSession, path: str, *prefixes: str) -> None:
     """Fail unless all that lies at `path` is named like earlier output, which starts with one of `prefixes`.
 
-    Spark's overwrite mode empties its target, so a mistyped location could otherwise cost unrelated files.
+    A mistyped location could otherwise displace unrelated files.
     """
     for name in Location(spark, path).names():
         if not name.lstrip(".").startswith((*prefixes, "_SUCCESS", "_temporary", "spark-staging-")):

@@ -1,15 +1,17 @@
 """Parquet tables, in batch and as streams of arriving files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow.functions.names import quoted
 from furrow.sources.files import Location, ensure_replaceable
 from furrow.sources.versioned import VersionedTable
 
 PREVIEW_ROWS = 10
+BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -25,25 +27,45 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive in a folder. A single file is a stream that ends with it."""
+    """Follow the Parquet files that arrive in a folder. A single file is a stream that ends with it.
+
+    Without `files_per_batch`, a backlog is taken in batches of whole files whose size suits the cluster.
+    """
     if Location(spark, path).is_file():
         # The file source accepts folders and patterns only, so the file becomes a pattern with one match.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` and return it as stored."""
+    """Replace the table at `path`, once the new one is complete, and return it as stored."""
     ensure_replaceable(rows.sparkSession, path, "part-", *(f"{name}=" for name in rows.columns))
-    return _overwrite(rows, path, partition_by, "static")
+    table = Location(rows.sparkSession, path)
+    with table.draft() as draft:
+        _write(rows, draft, partition_by)
+        table.replace_with(draft)
+    return _as_stored(rows, path)
+
 
+def write_partitions(rows: DataFrame, path: str, column: str, is_replaced: Callable[[int], bool]) -> DataFrame:
+    """Replace some partitions of a table that is stored by an integer column, and return the whole table.
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that `rows` falls into, and return the whole table."""
-    ensure_replaceable(rows.sparkSession, path, f"{partition_by[0]}=")
-    return _overwrite(rows, path, partition_by, "dynamic")
+    These are the partitions that `rows` falls into, and those that `is_replaced` names even if no row does.
+    """
+    prefix, table = f"{column}=", Location(rows.sparkSession, path)
+    ensure_replaceable(rows.sparkSession, path, prefix)
+    stored = [name for name in table.names() if name.startswith(prefix)]
+    if not stored:
+        return write_table(rows, path, [column])
+    with table.draft() as draft:
+        _write(rows, draft, [column])
+        outdated = {name for name in stored if is_replaced(int(name.removeprefix(prefix)))}
+        for name in outdated.union(name for name in draft.names() if name.startswith(prefix)):
+            (table / name).replace_with(draft / name)
+    return _as_stored(rows, path)
 
 
 def preview(rows: DataFrame) -> None:
@@ -63,9 +85,11 @@ def _open(spark: SparkSession, path: str, schema_if_empty: StructType) -> DataFr
         return spark.read.schema(schema_if_empty).parquet(path)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
+def _write(rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
     # Rebalancing gives each partition few, large files and still splits a heavy one over many tasks.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    balanced.write.partitionBy(*partition_by).parquet(folder.qualified())
+
+
+def _as_stored(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))

@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,11 +28,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return the stored table.
 
     This cuts the lineage and, unlike a cache, lets later steps prune columns and plan joins by true size.
+    The table is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     with releasing_shuffles(spark):
         rows.write.parquet(path)
+    Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import pytest
 from furrow import schemas
 from furrow.operators import rainfall
 from furrow.operators.enrich import enrich
-from furrow.plans.enrichment import backfill_years, enrich_records
+from furrow.plans.enrichment import backfill_years, enrich_records, match_states
 from furrow.queries.enrichment import (
     CROP_RAINFALL_JOIN_SQL,
     enrich_crop_records,
@@ -90,3 +90,28 @@ def test_a_backfill_refuses_a_table_that_is_not_stored_by_year(spark, tiny_dir,
     enrich_records(spark, **places)
     with pytest.raises(FileExistsError, match="holds part-"):
         backfill_years(spark, **places, first_year=2010)
+
+
+def test_a_backfill_empties_a_year_whose_rainfall_was_withdrawn(spark, tmp_path):
+    records = [("Alpha", "North", year, "RICE", 1.0, 1.0, 1000.0) for year in (2000, 2001, 2002)]
+    first = [rainfall_row("Alpha", year) for year in ("2000", "2001", "2002")]
+    corrected = [rainfall_row("Alpha", "2001", annual="inf"), first[2]]
+    for name, sheet, first_year in (("first", first, 2000), ("corrected", corrected, 2001)):
+        data = DataFolder(spark, write_folder(tmp_path / name, crop_records=records, rainfall_monthly=sheet))
+        places = {"records": data.crop_records, "rainfall": data.rainfall_monthly, "output": f"{tmp_path}/features"}
+        table = backfill_years(spark, **places, first_year=first_year)
+    assert tuples(table.select("year")) == [(2000,), (2002,)]
+
+
+def test_clear_misspellings_become_aliases_and_the_other_states_are_reported(spark, tmp_path, caplog):
+    aliases = {"ardun & mirel": "ardun and mirel", "kirrowan\t": "kirowan", "\u00a0kirrowan": "kirowan"}
+    left_over = ["isles of renneth", "province c"]
+    known = ["Ardun and Mirel", "Kirowan", "Province A", "Province B"]
+    records = [(state, "North", 2000, "RICE", 1.0, 1.0, 1000.0) for state in (*aliases, *left_over)]
+    sheet = [rainfall_row(state, "2000") for state in known]
+    data = DataFolder(spark, write_folder(tmp_path, crop_records=records, rainfall_monthly=sheet))
+    places = {"output": f"{tmp_path}/aliases", "report": f"{tmp_path}/report"}
+    found = match_states(spark, records=data.crop_records, rainfall=data.rainfall_monthly, **places)
+    assert dict(tuples(found.select("state", "suggestion"))) == aliases
+    assert tuples(spark.read.parquet(places["report"]).select("state")) == [(state,) for state in left_over]
+    assert "2 states with 2 rows" in caplog.text
