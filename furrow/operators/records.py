@@ -13,21 +13,11 @@ from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.ranking import greatest_row
 from furrow.schemas import CROP_KEY, LONG_COLUMNS, MEASURES, RECORD_KEY
-from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 # Spark sorts on a prefix of the first column, so the most selective part of the key leads.
 _SORTED_KEY = ["district", "state", "crop", "year"]
-OFFSET_BLOCK_BITS = 22
-YEARS_PER_PARTITION = 5
-
-
-def keyed_partition(buckets: int) -> str:
-    """How keyed tables are partitioned: by span of years, and within it into `buckets` of districts.
-
-    Corrections mostly concern recent years. The larger the table, the more buckets keep a small merge small.
-    """
-    return f"floor(year / {YEARS_PER_PARTITION}) * {buckets} + pmod(hash(state, district), {buckets})"
+OFFSET_BLOCK_BITS = 19
 
 
 def one_per_key(rows: DataFrame, by: list[str] = MEASURES) -> DataFrame:
@@ -58,7 +48,7 @@ def resolve(records: DataFrame) -> DataFrame:
 
 def disputed_versions(records: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every version of the keys whose copies disagree."""
-    disputed = broadcast_if_small(resolved.where(F.col("versions") > 1).select(CROP_KEY))
+    disputed = resolved.where(F.col("versions") > 1).select(CROP_KEY)
     return count_versions(_normalised(records).join(disputed, CROP_KEY, "left_semi"))
 
 
@@ -67,14 +57,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return one_per_key(updates, by=["log_offset", *MEASURES]).drop("log_offset")
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge two tables with unique keys. `action` is 'inserted', 'updated', 'unchanged' or 'kept'."""
+def with_actions(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Say of each update whether it is 'inserted', 'updated' or 'unchanged'. Both tables have unique keys."""
     old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
-    )
-    merged = _side_by_side(stored, updates).withColumn("figures", F.coalesce(new, old))
-    return merged.select(*CROP_KEY, "figures.*", action.alias("action"))
+    action = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+    compared = _side_by_side(stored.join(updates, _SORTED_KEY, "left_semi"), updates)
+    return compared.select(*CROP_KEY, "new.*", action.alias("action"))
 
 
 def changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

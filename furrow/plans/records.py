@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from furrow.operators import records as keyed
 from furrow.operators.messages import with_records
 from furrow.operators.reshape import to_long
-from furrow.schemas import LONG_COLUMNS, LONG_TABLE
+from furrow.schemas import CROP_KEY, LONG_COLUMNS, LONG_TABLE
+from furrow.sources.files import writes
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import read_table, write_table
 from furrow.sources.versioned import VersionedTable
+from furrow.workspace import materialize
 
 
+@writes("output", "disputed")
 def resolve_records(spark: SparkSession, *, records: str, output: str, disputed: str) -> DataFrame:
     """Write the long table with one row per key, and set aside all versions of the keys that disagree."""
     rows = read_table(spark, records, LONG_TABLE)
@@ -20,29 +23,29 @@ def resolve_records(spark: SparkSession, *, records: str, output: str, disputed:
     return resolved
 
 
-def load_keyed_table(spark: SparkSession, *, records: str, table: str, buckets: int = 1) -> None:
+@writes("table")
+def load_keyed_table(spark: SparkSession, *, records: str, table: str) -> None:
     """Load the long table into a versioned table with one row per key, ready to be merged into."""
     rows = keyed.one_per_key(read_table(spark, records, LONG_TABLE))
     unmerged = rows.withColumns({"action": F.lit("kept"), "merged_into": F.lit(0)})
-    VersionedTable(spark, table).replace(unmerged, keyed.keyed_partition(buckets))
+    VersionedTable(spark, table).replace(unmerged, CROP_KEY)
 
 
+@writes("table")
 def merge_log(spark: SparkSession, *, log: str, table: str) -> DataFrame:
-    """Merge the latest figures of the message log into a keyed table, rewriting only the partitions concerned.
+    """Merge the latest figures of the message log into a keyed table, writing only the keys that the log names.
 
     Returns the merged table with the `action` that this merge took on each row.
     """
     target = VersionedTable(spark, table)
     version = target.version()
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return keyed.apply_updates(stored, updates).withColumn("merged_into", F.lit(version))
-
-    target.merge(keyed.latest_updates(_published_rows(spark, log)), combine)
+    updates = materialize(keyed.latest_updates(_published_rows(spark, log)), "updates")
+    target.merge(keyed.with_actions(updates, target.read()).withColumn("merged_into", F.lit(version)))
     action = F.when(F.col("merged_into") == version, F.col("action")).otherwise("kept")
     return target.read().select(*LONG_COLUMNS, action.alias("action"))
 
 
+@writes("output")
 def write_history(spark: SparkSession, *, log: str, output: str) -> DataFrame:
     """Write every published version of each crop figure with the offsets between which it was current."""
     return write_table(keyed.revision_history(_published_rows(spark, log)), output)

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import utc_day
 from furrow.models.store import load_linear_model, load_model
-from furrow.schemas import LONG_COLUMNS, LONG_TABLE, TRAINING_TABLE
+from furrow.operators.readings import LOST, decode, is_valid, repair
+from furrow.schemas import LONG_COLUMNS, LONG_TABLE, READING_COLUMNS, TRAINING_TABLE
+from furrow.sources.files import writes
+from furrow.sources.message_log import open_log
 from furrow.sources.predictions import read_predictions
 from furrow.sources.tables import read_table, write_table
+from furrow.workspace import materialize
 
 
+@writes("output")
 def score_features(spark: SparkSession, *, features: str, model: str, output: str) -> DataFrame:
     """Store every row of a training table with the saved model's prediction."""
     return write_table(load_model(spark, model).score(read_table(spark, features, TRAINING_TABLE)), output)
 
 
+@writes("output", "quarantine")
 def score_records(spark: SparkSession, *, records: str, model: str, output: str, quarantine: str) -> DataFrame:
     """Score the long table with a base model, setting aside the rows that it refuses.
 
@@ -27,6 +33,24 @@ def score_records(spark: SparkSession, *, records: str, model: str, output: str,
     return write_table(rows.where(is_scored), output).unionByName(write_table(rows.where(~is_scored), quarantine))
 
 
+@writes("output", "quarantine")
+def recover_readings(spark: SparkSession, *, log: str, model: str, output: str, quarantine: str) -> DataFrame:
+    """Repair and score the rejected messages that can be saved, and keep the lost ones with their raw payload.
+
+    `log` is the reading log, or a table of messages quarantined from it. Both results are replaced, so a second
+    replay stores no message twice. Returns the recovered and the lost messages together, each with its `status`.
+    """
+    linear = load_linear_model(spark, model)
+    rejected = decode(open_log(spark, log).read()).where(~is_valid())
+    replayed = materialize(repair(rejected, dict(zip(linear.feature_names, linear.means))), "replayed-readings")
+    is_lost = F.col("status") == LOST
+    columns = ["log_offset", "status", "imputed_field", *READING_COLUMNS, "prediction"]
+    recovered = write_table(linear.score(replayed.where(~is_lost)).select(columns), output)
+    lost = write_table(replayed.where(is_lost).select("log_offset", "sent_at", "status", "payload"), quarantine)
+    return recovered.unionByName(lost.select("log_offset", "status"), allowMissingColumns=True)
+
+
+@writes("output")
 def compact_predictions(spark: SparkSession, *, predictions: str, output: str) -> DataFrame:
     """Rewrite the scoring stream's committed predictions as a few large files per UTC day of sending.
 

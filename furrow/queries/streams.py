@@ -22,8 +22,8 @@ _PREDICTION_FIELDS = ", ".join(PREDICTION_COLUMNS)
 
 
 def score_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the reading log as a stream with the enriched model."""
-    predictions = score_stream(spark, **_feed(spark, data_dir), output=new_folder(spark, "predictions"))
+    """Score the reading log as a stream with the enriched model, and show each batch's first predictions."""
+    predictions = score_stream(spark, **_feed(spark, data_dir), output=new_folder(spark, "predictions"), echo=True)
     return predictions.select(PREDICTION_COLUMNS)
 
 
@@ -160,7 +160,7 @@ FROM scored GROUP BY ALL"""
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the feed was alive, and the outages between them."""
     log, folder = DataFolder(spark, data_dir).reading_messages, new_folder(spark, "sessions")
-    return monitoring.watch_sessions(spark, log=log, table=f"{folder}/slots", run=StreamRun(f"{folder}/checkpoint"))
+    return monitoring.watch_sessions(spark, log=log, table=f"{folder}/table", run=StreamRun(f"{folder}/checkpoint"))
 
 
 STREAM_FEED_SESSIONS_SQL = f"""

@@ -3,6 +3,7 @@
 Both present messages as `log_offset`, `sent_at` and `payload`, so no job depends on the transport.
 """
 
+import time
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -15,6 +16,12 @@ from furrow.sources.files import Location
 from furrow.sources.tables import read_table, stream_table
 
 MAX_TOPIC_PARTITIONS = 1 << 16
+MESSAGES_PER_BATCH = 5_000_000
+OFFSET_HEADER = "log_offset"
+
+# A delivery's offsets begin at its millisecond since 2020 times 2**22, more than can be sent in a millisecond.
+_EPOCH_MILLISECONDS = 1_577_836_800_000
+_OFFSET_BITS_PER_MILLISECOND = 22
 
 
 @dataclass(frozen=True)
@@ -66,22 +73,36 @@ class KafkaLog:
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """Messages as a stream, at most `batch_limit` at a time. A new stream starts at the topic's end."""
-        limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._reader_options() | limit))
+        limit = {"maxOffsetsPerTrigger": str(batch_limit or MESSAGES_PER_BATCH)}
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **limit | self._reader_options()))
 
     def append(self, messages: DataFrame) -> None:
-        """Send each `payload` as a keyless message. The broker decides their order."""
+        """Send each `payload` as a keyless message, with its place by `position` in a header."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        messages.select(F.col("payload").alias("value")).write.save(format="kafka", **options)
+        to_kafka_records(messages).write.save(format="kafka", **options)
 
     def _reader_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, **self.options}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "includeHeaders": "true"}
+        return source | self.options
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """A topic has no order across its partitions, so each record carries an offset that follows all earlier ones."""
+    first = (time.time_ns() // 1_000_000 - _EPOCH_MILLISECONDS) << _OFFSET_BITS_PER_MILLISECOND
+    offset = (F.col("position") + first).cast("string").cast("binary")
+    header = F.struct(F.lit(OFFSET_HEADER).alias("key"), offset.alias("value"))
+    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. Offsets become unique in the topic and keep each partition's order."""
+    """Kafka's records as messages, under their publisher's offsets.
+
+    Records of other producers get offsets that are unique in the topic and keep each partition's order.
+    """
+    stated = F.get(F.filter("headers", lambda header: header["key"] == OFFSET_HEADER), 0)["value"]
+    in_topic = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("log_offset"),
+        F.coalesce(stated.cast("string").try_cast("bigint"), in_topic).alias("log_offset"),
         F.col("timestamp").alias("sent_at"),
         F.col("value").alias("payload"),
     )

@@ -1,36 +1,38 @@
-"""Parquet tables that can be merged into without a moment in which they are half written."""
+"""Keyed Parquet tables in which a merge costs what it changes, and is never seen half done."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.small_tables import collect_bounded, local_table
+from furrow.small_tables import local_table
 from furrow.sources.files import Journal, Location
 
-# An optional boolean column. Merges see the rows that it marks, and readers do not.
+# An optional boolean column. The rows that it marks displace older ones, and readers do not see them.
 TOMBSTONE = "is_tombstone"
+MAX_FOLDERS = 8
 
-_PART = "part"
+_WRITTEN_IN = "written_in"
 
 
 class _Snapshot(NamedTuple):
-    """One version: the columns, the partition expression and the folder that holds each partition."""
+    """One version. `folders` gives the bytes of each data folder, oldest first."""
 
     schema: StructType
-    partition: str
-    folders: dict[str, str]
+    keys: Sequence[str]
+    order: Sequence[str]
+    folders: dict[str, int]
 
 
 class VersionedTable:
-    """Parquet folders, one per partition, and a journal that says which of them are current.
+    """Parquet folders, one per change, and a journal that says which of them are current.
 
-    A change writes the partitions that it touches into a new folder and then adds a journal entry. Nothing
-    is overwritten or removed, so readers and interrupted writers always see one whole version. A `partition`
-    is an SQL expression that gives every row a non-null integer. The table expects one writer at a time.
+    Of all rows with one key, readers get those that are greatest by the `order` columns, and among these the ones
+    written last. Nothing is overwritten or removed, so readers and interrupted writers always see one whole
+    version. The table expects one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,74 +44,70 @@ class VersionedTable:
         """The number of committed changes; 0 if the table does not exist."""
         return self._journal.last_number()
 
-    def create_if_absent(self, schema: StructType, partition: str) -> None:
-        """Start an empty table. One that exists keeps its rows and its partitioning."""
+    def create_if_absent(self, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Start an empty table. One that exists keeps its rows and its keys."""
         if not self.version():
-            self._commit(1, _Snapshot(schema, partition, {}))
+            self._commit(1, _Snapshot(schema, keys, order, {}))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        schema, _, folders = self._snapshot(version or self.version())
-        rows = self._scan(schema, folders.values())
-        return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in schema.names else rows
+        snapshot = self._snapshot(version or self.version())
+        rows = self._resolve(snapshot, list(snapshot.folders))
+        return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
 
-    def replace(self, rows: DataFrame, partition: str) -> None:
+    def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Make `rows` the whole table."""
-        self._commit(self.version() + 1, _Snapshot(rows.schema, partition, self._write(rows, partition)))
+        version = self.version() + 1
+        self._commit(version, _Snapshot(rows.schema, keys, (), self._write(rows, version)))
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], compact: bool = False
-    ) -> None:
-        """Replace the partitions that `changes` falls into by `combine(their stored rows, changes)`.
+    def merge(self, changes: DataFrame) -> None:
+        """Add the new rows of some keys, without reading or rewriting the stored ones.
 
-        `compact` spends one more shuffle on writing each partition as few, large files.
+        Beyond `MAX_FOLDERS`, the newest folders are compacted into one. An older folder joins them only once they
+        are half its size, so a row is rewritten a logarithmic number of times.
         """
-        version = self.version()
-        schema, partition, folders = self._snapshot(version)
-        try:
-            touched = self._partitions_of(changes.persist(), partition) if folders else set()
-            stored = self._scan(schema, [folder for name, folder in folders.items() if name in touched])
-            written = self._write(combine(stored, changes), partition, compact)
-        finally:
-            changes.unpersist()
-        kept = {name: folder for name, folder in folders.items() if name not in touched}
-        self._commit(version + 1, _Snapshot(schema, partition, kept | written))
+        version = self.version() + 1
+        snapshot = self._snapshot(version - 1)
+        folders = snapshot.folders | self._write(changes.select(*snapshot.schema.names), version)
+        if len(folders) > MAX_FOLDERS:
+            newest = dict([folders.popitem(), folders.popitem()])
+            while folders and next(reversed(folders.values())) <= 2 * sum(newest.values()):
+                newest.update([folders.popitem()])
+            folders |= self._write(self._resolve(snapshot, list(reversed(newest))).hint("rebalance"), version)
+        self._commit(version, snapshot._replace(folders=folders))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use. Expire them only while no writer runs."""
-        current = set(self._snapshot(self.version()).folders.values())
-        changes = [name for name in Location(self._spark, self._path).names() if name.startswith("data-")]
-        written = {f"{change}/{name}" for change in changes for name in self._partitions_in(change)}
-        return [f"{self._path}/{folder}" for folder in sorted(written - current)]
+        current = self._snapshot(self.version()).folders
+        names = sorted(Location(self._spark, self._path).names())
+        return [f"{self._path}/{name}" for name in names if name.startswith("data-") and name not in current]
+
+    def _resolve(self, snapshot: _Snapshot, folders: list[str]) -> DataFrame:
+        """The winning rows of some folders. Of the oldest and largest, only rows with changed keys are ranked."""
+        if not folders:
+            return local_table(self._spark, [], snapshot.schema)
+        reader = self._spark.read.schema(StructType([*snapshot.schema]).add(_WRITTEN_IN, "long"))
+        oldest, *newer = (f"{self._path}/{folder}" for folder in folders)
+        stored = reader.parquet(oldest)
+        if not newer:
+            return stored.drop(_WRITTEN_IN)
+        changes = reader.parquet(*newer)
+        same_key = [stored[key].eqNullSafe(changes[key]) for key in snapshot.keys]
+        rivals = changes.union(stored.join(changes, same_key, "left_semi")) if snapshot.order else changes
+        best_first = Window.partitionBy(*snapshot.keys).orderBy(*map(F.desc, [*snapshot.order, _WRITTEN_IN]))
+        winners = rivals.withColumn(_WRITTEN_IN, F.rank().over(best_first)).where(F.col(_WRITTEN_IN) == 1)
+        return stored.join(changes, same_key, "left_anti").drop(_WRITTEN_IN).union(winners.drop(_WRITTEN_IN))
 
     def _snapshot(self, version: int) -> _Snapshot:
         if not version:
             raise FileNotFoundError(f"There is no versioned table at {self._path}.")
         entry = self._journal.read(version)
-        return _Snapshot(StructType.fromJson(entry["schema"]), entry["partition"], entry["folders"])
+        return _Snapshot(**entry | {"schema": StructType.fromJson(entry["schema"])})
 
     def _commit(self, version: int, snapshot: _Snapshot) -> None:
         self._journal.write(version, {**snapshot._asdict(), "schema": snapshot.schema.jsonValue()})
 
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        if not paths:
-            return local_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def _write(self, rows: DataFrame, partition: str, compact: bool = False) -> dict[str, str]:
-        change = f"data-{uuid.uuid4().hex}"
-        placed = rows.withColumn(_PART, F.expr(partition))
-        if compact:
-            placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self._path}/{change}")
-        return {name: f"{change}/{name}" for name in self._partitions_in(change)}
-
-    def _partitions_in(self, change: str) -> list[str]:
-        names = Location(self._spark, f"{self._path}/{change}").names()
-        return [name for name in names if name.startswith(f"{_PART}=")]
-
-    @staticmethod
-    def _partitions_of(rows: DataFrame, partition: str) -> set[str]:
-        numbers = collect_bounded(rows.selectExpr(partition).distinct(), "table partitions")
-        return {f"{_PART}={number}" for (number,) in numbers}
+    def _write(self, rows: DataFrame, version: int) -> dict[str, int]:
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.withColumn(_WRITTEN_IN, F.lit(version).cast("long")).write.parquet(f"{self._path}/{folder}")
+        return {folder: Location(self._spark, f"{self._path}/{folder}").size()}

@@ -1,6 +1,6 @@
 """The long table kept current from the crop log, one whole record at a time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,26 +8,26 @@ from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
 from furrow.operators.messages import with_records
 from furrow.operators.ranking import greatest_row
-from furrow.operators.records import keyed_partition
+from furrow.operators.records import one_per_key
 from furrow.operators.reshape import record_identifiers, to_long
-from furrow.schemas import CROP_KEY, LONG_TABLE, MEASURES, RECORD_KEY
+from furrow.schemas import LONG_TABLE, RECORD_KEY
+from furrow.sources.files import writes
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import write_table
 from furrow.sources.versioned import TOMBSTONE, VersionedTable
 from furrow.streaming.runner import StreamRun
 
 
-def follow_crop_log(
-    spark: SparkSession, *, log: str, table: str, quarantine: str, run: StreamRun, buckets: int = 1
-) -> DataFrame:
+@writes("table", "quarantine")
+def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: str, run: StreamRun) -> DataFrame:
     """Keep, for every state, district and year, the crop rows of the message with the greatest offset.
 
     Crops that the newer message lacks disappear. Messages that name no record are quarantined. Offsets alone
-    decide, so neither the order of batches nor a repeated batch changes the table.
+    decide, so neither the order of batches nor a repeated batch changes the table. A batch writes only its own rows.
     """
     target = VersionedTable(spark, table)
     schema = StructType.fromDDL(f"{LONG_TABLE}, log_offset bigint, {TOMBSTONE} boolean")
-    target.create_if_absent(schema, keyed_partition(buckets))
+    target.create_if_absent(schema, RECORD_KEY, ["log_offset"])
     names_record = all_of(map(F.isnotnull, RECORD_KEY))
     messages = with_records(open_log(spark, log).stream(run.batch_limit)).withColumns(record_identifiers())
     messages = messages.withColumns({"state": state_key("state"), "payload": F.when(~names_record, F.col("payload"))})
@@ -36,7 +36,7 @@ def follow_crop_log(
         try:
             unnamed = batch.persist().where(~names_record).select("log_offset", "sent_at", "payload")
             write_table(unnamed, f"{quarantine}/batch={batch_id}")
-            target.merge(_newest_rows(batch.where(names_record)), _keep_newest)
+            target.merge(_newest_rows(batch.where(names_record)))
         finally:
             batch.unpersist()
 
@@ -50,12 +50,6 @@ def _newest_rows(messages: DataFrame) -> DataFrame:
     The tombstone keeps an older message from reviving a record whose newest message has no readable crop.
     """
     newest = greatest_row(messages, RECORD_KEY, ["log_offset"])
-    crops = to_long(newest, "log_offset").withColumn("state", state_key("state"))
+    crops = one_per_key(to_long(newest, "log_offset"))
     rows = crops.unionByName(newest.select(*RECORD_KEY, "log_offset"), allowMissingColumns=True)
     return rows.withColumn(TOMBSTONE, F.col("crop").isNull())
-
-
-def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each side has the rows of at most one message per record, so the windows stay small."""
-    rows = arrived.unionByName(stored).withColumn("newest", F.max("log_offset").over(Window.partitionBy(RECORD_KEY)))
-    return greatest_row(rows.where(F.col("log_offset") == F.col("newest")).drop("newest"), CROP_KEY, MEASURES)

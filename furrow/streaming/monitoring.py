@@ -1,15 +1,15 @@
 """Stored summaries of the reading feed that stay current as messages arrive.
 
 Lateness has no bound, so no watermark drops a message. State is one row per period and group, and grows with
-the calendar rather than with the traffic. Each batch rewrites only the weeks that it changes.
+the calendar rather than with the traffic. Each batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.functions.clock import DAY
 from furrow.models.store import load_linear_model, load_model
 from furrow.operators.readings import decode, valid_readings
 from furrow.sources.message_log import open_log
+from furrow.sources.versioned import VersionedTable
 from furrow.streaming import summaries
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.upserts import keep_up_to_date
@@ -19,28 +19,31 @@ def watch_predictions(spark: SparkSession, *, log: str, model: str, table: str,
     """Keep hourly summaries of predicted yield per crop."""
     scored = load_model(spark, model).score(valid_readings(open_log(spark, log).stream(run.batch_limit)))
     hourly = summaries.hourly_predictions(scored)
-    return keep_up_to_date(hourly, ["hour_start", "crop"], _week_of("hour_start"), table, run)
+    return keep_up_to_date(hourly, ["hour_start", "crop"], table, run)
 
 
 def watch_health(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep hourly counts of readings, rejected messages and crops that the model does not know."""
     decoded = decode(open_log(spark, log).stream(run.batch_limit))
     counts = summaries.hourly_health(decoded, load_linear_model(spark, model))
-    return keep_up_to_date(counts, ["hour_start"], _week_of("hour_start"), table, run)
+    return keep_up_to_date(counts, ["hour_start"], table, run)
 
 
 def watch_drift(spark: SparkSession, *, log: str, model: str, table: str, run: StreamRun) -> DataFrame:
     """Keep a daily record of how far each feature lies from the model's training data."""
     readings = valid_readings(open_log(spark, log).stream(run.batch_limit))
     drift = summaries.daily_drift(readings, load_linear_model(spark, model))
-    return keep_up_to_date(drift, ["day", "feature"], "floor(unix_date(day) / 7)", table, run)
+    return keep_up_to_date(drift, ["day", "feature"], table, run)
 
 
 def watch_sessions(spark: SparkSession, *, log: str, table: str, run: StreamRun) -> DataFrame:
-    """Keep a record of when the feed was active, and return its sessions and the outages between them."""
+    """Keep a table of the feed's sessions and the outages between them, renewed with every batch."""
     slots = summaries.activity_slots(open_log(spark, log).stream(run.batch_limit))
-    return summaries.sessions(keep_up_to_date(slots, ["slot"], _week_of("first_sent_at"), table, run))
+    sessions, key = VersionedTable(spark, table), ["first_sent_at"]
+    sessions.create_if_absent(summaries.sessions(slots).schema, key)
 
+    def publish(all_slots: DataFrame) -> None:
+        sessions.replace(summaries.sessions(all_slots), key)
 
-def _week_of(instant: str) -> str:
-    return f"floor(unix_micros({instant}) / {7 * DAY})"
+    keep_up_to_date(slots, ["slot"], f"{table}/_slots", run, publish)
+    return sessions.read()

@@ -15,7 +15,8 @@ class StreamRun:
 
     By default the job works through what its source holds and stops. With `run_seconds`, which may be
     infinite, it starts a batch every `trigger_seconds` and stops once the time is up and the batch under way
-    is committed. `batch_limit` is the most files, or Kafka messages, that one batch takes.
+    is committed. `batch_limit` is the most files, or Kafka messages, that one batch takes; without it, the
+    source chooses a limit. Either way, a backlog is worked off in several batches and nothing is skipped.
     """
 
     checkpoint: str

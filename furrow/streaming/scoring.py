@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import utc_day
-from furrow.models.store import load_model
+from furrow.models.store import Model, load_model
 from furrow.operators.readings import decode, is_valid, valid_readings
 from furrow.schemas import LONG_TABLE, PREDICTION_COLUMNS
+from furrow.sources.files import writes
 from furrow.sources.message_log import open_log
 from furrow.sources.predictions import prediction_sink, read_predictions, stream_predictions
-from furrow.sources.tables import read_table
+from furrow.sources.tables import preview, read_table
 from furrow.streaming.repeats import drop_repeats, state_on_disk
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.summaries import low_yield_alerts
-from furrow.streaming.upserts import keep_up_to_date
 
 
+@writes("output")
 def score_stream(
     spark: SparkSession,
     *,
@@ -33,30 +34,25 @@ def score_stream(
 
     The model is loaded once; to put a new one into service, restart with the same checkpoint. `distinct`
     scores byte-identical payloads once, `strict` fails on the first message that cannot be scored, and `echo`
-    also prints predictions to the console. Returns all predictions stored so far.
+    also prints the first predictions of each batch to the console. Returns all predictions stored so far.
     """
     scorer = load_model(spark, model)
     messages = open_log(spark, log).stream(run.batch_limit)
-    prediction, status = F.col("prediction"), F.col("status")
-    scored = scorer.score(decode(drop_repeats(messages) if distinct else messages)).withColumns(
-        {
-            "model_name": F.lit(scorer.model_name),
-            "status": F.when(is_valid() & prediction.isNull(), "refused").otherwise(status),
-            "prediction": F.when(is_valid(), prediction),
-        }
-    )
+    scored = _score_messages(drop_repeats(messages) if distinct else messages, scorer)
     if strict:
-        failure = F.raise_error(F.format_string("The message at offset %d is %s.", "log_offset", status))
-        scored = scored.withColumn("prediction", F.coalesce(prediction, failure))
+        failure = F.raise_error(F.format_string("The message at offset %d is %s.", "log_offset", "status"))
+        scored = scored.withColumn("prediction", F.coalesce("prediction", failure))
     writers = {"predictions": prediction_sink(scored, output)}
     if echo:
-        shown = scored.where(is_valid()).select(PREDICTION_COLUMNS)
-        writers["console"] = shown.writeStream.format("console").option("truncate", False)
+        # Spark's own console format would fetch a whole batch in order to print its first rows.
+        shown = _score_messages(messages, scorer).where(is_valid()).select(PREDICTION_COLUMNS)
+        writers["console"] = shown.writeStream.foreachBatch(lambda batch, _batch_id: preview(batch))
     with state_on_disk(spark) if distinct else contextlib.nullcontext():
         run.execute(**writers)
     return read_predictions(spark, output)
 
 
+@writes("output")
 def raise_alerts(spark: SparkSession, *, log: str, model: str, records: str, output: str, run: StreamRun) -> DataFrame:
     """Append an alert, exactly once, for every reading predicted to yield under half of its crop's mean.
 
@@ -68,10 +64,23 @@ def raise_alerts(spark: SparkSession, *, log: str, model: str, records: str, out
     return spark.read.schema(alerts.schema).parquet(output)
 
 
+@writes("table")
 def archive_predictions(spark: SparkSession, *, predictions: str, table: str, run: StreamRun) -> DataFrame:
-    """Load newly committed predictions into a long-term table with one row per offset, stored by day.
+    """Append newly committed predictions, exactly once, to a long-term table that is stored by UTC day.
 
-    Only the days that receive rows are rewritten, into few files. Loading an offset again replaces its row.
+    Every row is written once and never again. Each run gathers the many small files since the last into few.
     """
     arrivals = stream_predictions(spark, predictions, run.batch_limit).select(utc_day("sent_at").alias("day"), "*")
-    return keep_up_to_date(arrivals, ["log_offset"], "unix_date(day)", table, run)
+    run.execute(table=arrivals.writeStream.format("parquet").partitionBy("day").option("path", table))
+    return spark.read.schema(arrivals.schema).parquet(table).select(*arrivals.columns)
+
+
+def _score_messages(messages: DataFrame, scorer: Model) -> DataFrame:
+    prediction = F.col("prediction")
+    return scorer.score(decode(messages)).withColumns(
+        {
+            "model_name": F.lit(scorer.model_name),
+            "status": F.when(is_valid() & prediction.isNull(), "refused").otherwise(F.col("status")),
+            "prediction": F.when(is_valid(), prediction),
+        }
+    )

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import MINUTE, micros_between, period_number, utc_day, utc_hour, whole_milliseconds
@@ -80,19 +80,24 @@ def activity_slots(messages: DataFrame) -> DataFrame:
 def sessions(slots: DataFrame) -> DataFrame:
     """Join activity slots into sessions, each with the `silence_ms` that followed it.
 
-    The window is global, over at most 144 slots per day of feed however heavy the traffic is.
+    Slots are first joined within each day, so the one global window has a row per day or session, not per slot.
     """
-    in_time = Window.orderBy("first_sent_at")
+    joined = _join_stretches(_join_stretches(slots, utc_day("first_sent_at")))
+    silence = micros_between("last_sent_at", F.lead("first_sent_at").over(Window.orderBy("first_sent_at")))
+    return joined.withColumn("silence_ms", whole_milliseconds(silence))
+
+
+def _join_stretches(stretches: DataFrame, *within: Column) -> DataFrame:
+    in_time = Window.partitionBy(*within).orderBy("first_sent_at")
     opens = micros_between(F.lag("last_sent_at").over(in_time), "first_sent_at") > SESSION_GAP
-    joined = (
-        slots.withColumn("opens", opens)
+    return (
+        stretches.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_time))
-        .groupBy("session")
+        .groupBy(*within, "session")
         .agg(
             F.min("first_sent_at").alias("first_sent_at"),
             F.max("last_sent_at").alias("last_sent_at"),
             F.sum("message_count").alias("message_count"),
         )
+        .select("first_sent_at", "last_sent_at", "message_count")
     )
-    silence = micros_between("last_sent_at", F.lead("first_sent_at").over(in_time))
-    return joined.drop("session").withColumn("silence_ms", whole_milliseconds(silence))

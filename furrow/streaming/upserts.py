@@ -1,29 +1,32 @@
 """Streams whose rows replace earlier rows of a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from furrow.sources.versioned import VersionedTable
 from furrow.streaming.runner import StreamRun
 
 
-def keep_up_to_date(stream: DataFrame, keys: Sequence[str], partition: str, path: str, run: StreamRun) -> DataFrame:
+def keep_up_to_date(
+    stream: DataFrame,
+    keys: Sequence[str],
+    path: str,
+    run: StreamRun,
+    after_batch: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Upsert the stream's new and changed rows into a versioned table, and return the table.
 
     Rows carry totals rather than increments, so a batch that is repeated after a failure changes nothing.
+    `after_batch` is given the whole table each time, before the batch counts as done.
     """
     table = VersionedTable(stream.sparkSession, path)
-    table.create_if_absent(stream.schema, partition)
-
-    def replace_matches(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-        # Starting from the stored rows runs this outside the stream's own session, which cannot rebalance.
-        return stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti").unionByName(changes)
+    table.create_if_absent(stream.schema, keys)
 
     def merge(changes: DataFrame, _batch_id: int) -> None:
-        table.merge(changes, replace_matches, compact=True)
+        table.merge(changes)
+        if after_batch:
+            after_batch(table.read())
 
     run.execute(table=stream.writeStream.outputMode("update").foreachBatch(merge))
     return table.read()

@@ -73,6 +73,11 @@ def read_frame(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet")
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files under a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def frame(rows) -> pd.DataFrame:
     """A Spark result as a pandas frame."""
     return rows.toArrow().to_pandas()

@@ -1,13 +1,13 @@
 import itertools
 
 import numpy as np
+import pytest
 
 from furrow import schemas
 from furrow.operators import records
 from furrow.plans.records import load_keyed_table, merge_log, resolve_records
 from furrow.small_tables import local_table
-from furrow.sources.versioned import VersionedTable
-from tests.building import crop_record, in_order, message, tuples, write_rows
+from tests.building import crop_record, in_order, message, rows_on_disk, tuples, write_rows
 
 KEY = ("alpha", "North", 2000)
 
@@ -52,14 +52,15 @@ def test_merging_a_log_twice_changes_no_measure_and_actions_belong_to_the_last_m
     assert [row[-1] for row in older] == ["updated", "kept", "kept"]
 
 
-def test_a_correction_rewrites_only_the_bucket_of_its_district(spark, tmp_path):
-    stored = [("alpha", f"District {number}", 2000, "RICE", 1.0, 1.0, 1.0) for number in range(40)]
+@pytest.mark.parametrize("size", [40, 400])
+def test_a_correction_writes_one_row_whatever_the_size_of_the_table(spark, tmp_path, size):
+    stored = [("alpha", f"District {number}", 2000, "RICE", 1.0, 1.0, 1.0) for number in range(size)]
     correction = [message(0, crop_record(district="District 3", RICE=("2", "2", "2")))]
     source, table = write_rows(tmp_path / "records.parquet", stored, schemas.LONG_TABLE), f"{tmp_path}/table"
-    load_keyed_table(spark, records=source, table=table, buckets=8)
+    load_keyed_table(spark, records=source, table=table)
     merged = merge_log(spark, log=write_rows(tmp_path / "log.parquet", correction, schemas.MESSAGES), table=table)
-    assert tuples(merged.groupBy("action", "area").count()) == [("kept", 1.0, 39), ("updated", 2.0, 1)]
-    assert spark.read.parquet(*VersionedTable(spark, table).superseded_folders()).count() < 15
+    assert tuples(merged.groupBy("action", "area").count()) == [("kept", 1.0, size - 1), ("updated", 2.0, 1)]
+    assert rows_on_disk(table) == size + 1
 
 
 def test_versions_are_numbered_across_offset_blocks(spark, monkeypatch):

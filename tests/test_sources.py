@@ -5,15 +5,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from furrow import workspace
+from furrow import schemas, workspace
 from furrow.operators.rainfall import season_totals
-from furrow.small_tables import local_table
+from furrow.plans.scoring import score_features
+from furrow.small_tables import broadcast_if_small, local_table
+from furrow.sources import versioned
 from furrow.sources.csv_files import read_delivery, read_rainfall
 from furrow.sources.files import Journal
-from furrow.sources.message_log import FolderLog, open_log
+from furrow.sources.message_log import FolderLog, from_kafka_records, open_log, to_kafka_records
 from furrow.sources.tables import read_table, write_table
 from furrow.sources.versioned import VersionedTable
-from tests.building import START, tuples
+from tests.building import START, as_rows, training_frame, tuples
+
+KAFKA_RECORDS = (
+    "partition int, offset bigint, timestamp timestamp, value binary, headers array<struct<key string, value binary>>"
+)
 
 
 @pytest.fixture
@@ -74,22 +80,42 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep"
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_survives_failure(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.range(30), "floor(id / 10)")
+def test_a_write_that_fails_halfway_leaves_the_previous_table(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises(PySparkException):
+        write_table(spark.range(100).where("assert_true(id != 99) IS NULL"), f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["table"]
+
+
+@pytest.mark.parametrize("output", ["features", "./features/", "features/scored", "."])
+def test_a_job_refuses_an_output_that_overlaps_its_input(spark, empty_dir, tmp_path, output):
+    features, model = f"{tmp_path}/features", f"{empty_dir}/yield_models.parquet"
+    stored = write_table(local_table(spark, as_rows(training_frame(3)), schemas.TRAINING_TABLE), features)
+    with pytest.raises(ValueError, match="overlaps"):
+        score_features(spark, features=features, model=model, output=f"file:{tmp_path}/{output}")
+    assert stored.count() == 3
+
+
+def test_merges_write_only_their_rows_survive_failure_and_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
 
-    def failing(stored, changes):
-        return stored.union(changes).where(F.assert_true(F.col("id") != 12).isNull())
+    def rows(start, end, note):
+        return spark.range(start, end, numPartitions=1).withColumn("note", F.lit(note))
 
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(rows(0, 5000, "loaded"), ["id"])
+    (loaded,) = map(str, tmp_path.glob("data-*"))
     with pytest.raises(PySparkException):
-        table.merge(spark.range(15, 16), failing)
-    assert table.read().count() == 30
+        table.merge(rows(0, 20, "failed").where("assert_true(id != 12) IS NULL"))
+    assert tuples(table.read().groupBy("note").count()) == [("loaded", 5000)]
 
-    table.merge(spark.range(15, 46, 30), lambda stored, changes: changes.union(stored.where("id = 10")))
-    expected = [*range(10), 10, 15, *range(20, 30), 45]
-    assert tuples(read_table(spark, str(tmp_path), "id bigint")) == [(number,) for number in expected]
-    assert table.read(version=1).count() == 30
-    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["part=1"]
+    for number, note in enumerate("abcd"):
+        table.merge(rows(4998 + number, 5000 + number, note))
+    current = read_table(spark, str(tmp_path), "id bigint, note string")
+    assert tuples(current.groupBy("note").count()) == [("a", 1), ("b", 1), ("c", 1), ("d", 2), ("loaded", 4998)]
+    assert table.read(version=1).count() == 5000
+    assert loaded not in table.superseded_folders() and len(current.inputFiles()) == 3
 
 
 def test_a_journal_finds_its_last_entry_and_never_overwrites_one(spark, tmp_path):
@@ -104,15 +130,14 @@ def test_a_journal_finds_its_last_entry_and_never_overwrites_one(spark, tmp_path
 
 
 def test_a_kafka_location_configures_the_connector_and_maps_its_records(spark):
-    records = [(0, 5, START, b"a"), (1, 5, START, b"b"), (0, 6, START, None)]
+    records = [(0, 5, START, b"a", None), (1, 5, START, b"b", []), (0, 6, START, None, [("other", b"1")])]
     connector = MagicMock()
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    connector.read.load.return_value = local_table(spark, records, schema)
+    connector.read.load.return_value = local_table(spark, records, KAFKA_RECORDS)
     log = open_log(connector, "kafka://one.invalid:9092,two.invalid:9092/crops?minPartitions=64")
     options = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "minPartitions": "64"}
 
     assert [row[2] for row in tuples(log.read().dropDuplicates(["log_offset"]))] == [b"a", b"b", None]
-    reading = {"format": "kafka", "subscribe": "crops", **options}
+    reading = {"format": "kafka", "subscribe": "crops", "includeHeaders": "true", **options}
     connector.read.load.assert_called_once_with(startingOffsets="earliest", **reading)
     log.stream(batch_limit=500)
     connector.readStream.load.assert_called_once_with(maxOffsetsPerTrigger="500", **reading)
@@ -120,6 +145,27 @@ def test_a_kafka_location_configures_the_connector_and_maps_its_records(spark):
     connector.select().write.save.assert_called_once_with(format="kafka", topic="crops", **options)
 
 
+def test_messages_keep_their_publishers_order_across_kafka_partitions(spark):
+    delivery = spark.range(6).selectExpr("id AS position", "binary(string(id)) AS payload")
+    sent = to_kafka_records(delivery).collect() + to_kafka_records(delivery.where("position < 2")).collect()
+    scattered = [(place % 3, -place, START, *record) for place, record in enumerate(sent)]
+    received = from_kafka_records(local_table(spark, scattered, KAFKA_RECORDS))
+    assert b"".join(payload for _, _, payload in tuples(received)) == b"01234501"
+
+
+@pytest.mark.parametrize("max_rows", [5, 50])
+def test_a_join_side_is_computed_once_whether_or_not_it_is_small(spark, max_rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    side = broadcast_if_small(spark.range(20, numPartitions=1).mapInArrow(counting, "id long"), max_rows)
+    assert spark.range(30).join(side, "id").count() == computed.value == 20
+
+
 def test_other_locations_are_folders_and_a_topic_is_required(spark):
     assert open_log(spark, "hdfs://cluster/logs/crops") == FolderLog(spark, "hdfs://cluster/logs/crops")
     with pytest.raises(ValueError, match="topic"):

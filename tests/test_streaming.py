@@ -13,8 +13,10 @@ from furrow.models.store import load_model
 from furrow.plans.scoring import compact_predictions
 from furrow.queries import streams
 from furrow.queries.folder import DataFolder
+from furrow.sources import tables
 from furrow.sources.predictions import read_rejects
 from furrow.sources.tables import read_table
+from furrow.sources.versioned import VersionedTable
 from furrow.streaming import monitoring
 from furrow.streaming.crop_table import follow_crop_log
 from furrow.streaming.learning import update_model
@@ -29,6 +31,7 @@ from tests.building import (
     message,
     read_frame,
     reading,
+    rows_on_disk,
     training_frame,
     tuples,
     write_rows,
@@ -207,3 +210,43 @@ def test_compaction_and_archiving_take_only_committed_rows_and_can_be_repeated(s
         assert tuples(compacted.drop("day")) == committed
     files = tmp_path.glob("compact/*/*.parquet")
     assert sorted(path.parent.name for path in files) == ["day=2025-03-02", "day=2025-03-03"]
+
+
+def test_the_console_shows_the_six_columns_of_the_predictions(spark, awkward_dir, capsys):
+    stored = streams.score_reading_stream(spark, awkward_dir).collect()
+    header, *shown = (line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert [name.strip() for name in header] == schemas.PREDICTION_COLUMNS
+    assert shown and {float(cells[-1]) for cells in shown} <= {row.prediction for row in stored}
+
+
+def test_the_archive_writes_each_prediction_once(spark, feed, scoring, tmp_path):
+    archive = Feed(tmp_path / "archive")
+    archiving = {"predictions": scoring["output"], "table": f"{tmp_path}/archive/table", "run": archive.run}
+    for batch in range(4):
+        feed.add([message(100 * batch + number, reading()) for number in range(100)])
+    score_stream(spark, **scoring)
+    for _ in range(2):
+        assert archive_predictions(spark, **archiving).count() == rows_on_disk(archiving["table"]) == 400
+        assert (tmp_path / "archive/checkpoint/table/commits/3").exists()
+        archive.lose_last_commit()
+
+
+def test_a_backlog_is_cut_into_batches_by_default_and_each_publishes_the_sessions(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    feed.add([message(1, None, minute=1435), message(2, None, minute=1450)])
+    time.sleep(0.01)
+    feed.add([message(3, None, minute=1441)])
+    table = f"{tmp_path}/table"
+    final = monitoring.watch_sessions(spark, log=feed.log, table=table, run=StreamRun(feed.run.checkpoint))
+    between_batches = VersionedTable(spark, table).read(version=2)
+    assert tuples(between_batches.select("message_count", "silence_ms")) == [(1, None), (1, 900_000)]
+    assert tuples(final.select("message_count", "silence_ms")) == [(3, None)]
+
+
+@pytest.mark.parametrize("size", [20, 200])
+def test_a_streamed_correction_writes_its_own_rows_whatever_the_size_of_the_table(spark, feed, tmp_path, size):
+    places = {"log": feed.log, "table": f"{tmp_path}/table", "quarantine": f"{tmp_path}/quarantine", "run": feed.run}
+    feed.add([message(number, crop_record(district=str(number), RICE=("1", "1", "1"))) for number in range(size)])
+    feed.add([message(size, crop_record(district="3", RICE=("2", "2", "2")))])
+    assert tuples(follow_crop_log(spark, **places).groupBy("area").count()) == [(1.0, size - 1), (2.0, 1)]
+    assert rows_on_disk(places["table"]) == 2 * (size + 1)
