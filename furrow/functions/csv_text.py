@@ -5,6 +5,19 @@ from pyspark.sql import functions as F
 
 # One RFC 4180 cell and the comma after it: an optional quoted part, then anything up to the comma.
 _CELL = r'((?:"[^"]*+")*+[^,]*+),'
+# One record and the line break after it. Line breaks between quotes belong to a cell.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")++)\n'
+
+
+def quote_cell(text: Column) -> Column:
+    """Text as one cell of a record, quoted if it has to be."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+
+def split_records(content: Column) -> Column:
+    """The records of a file whose lines end in line feeds."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
 def split_cells(line: Column) -> Column:

@@ -1,7 +1,5 @@
 """Additive models of log yield, which separate the effect of a place from that of a crop or a year."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,15 +7,17 @@ from pyspark.sql import functions as F
 
 from furrow.functions.draws import SEED, is_held_out
 from furrow.schemas import DISTRICT_KEY, SERIES_KEY
-from furrow.small_tables import broadcast_if_small, collect_bounded, local_table
+from furrow.small_tables import local_table
 from furrow.workspace import materialize
 
-MAX_YEARS = 2000
+CROPS_PER_BLOCK = 1000
 
 # Each effect is shrunk as if its group had this many more pairs without any effect.
 _DISTRICT_PRIOR = 1
 _REGION_PRIOR = 5
 _LARGEST_EXPONENT = 700.0
+_RELATIVE_RESIDUAL = 1e-14
+_MAX_STEPS_PER_YEAR = 50
 
 
 def estimate_all_crops(harvests: DataFrame, seed: int = SEED) -> DataFrame:
@@ -30,20 +30,21 @@ def estimate_all_crops(harvests: DataFrame, seed: int = SEED) -> DataFrame:
     pairs = materialize(pairs.withColumn("is_test", is_held_out(SERIES_KEY, seed=seed)), "district-crops")
     known = F.when(~F.col("is_test"), F.log("observed_yield"))
 
-    levels = dict(collect_bounded(pairs.groupBy("crop").agg(F.avg(known)), "crops"))
-    fallback = float(np.mean(sorted(level for level in levels.values() if level is not None) or [0.0]))
-    crops = F.array(
-        *(F.struct(F.lit(crop), F.lit(fallback if level is None else level)) for crop, level in levels.items())
-    ).cast("array<struct<crop:string,level:double>>")
+    levels = materialize(pairs.groupBy("crop").agg(F.avg(known).alias("level")), "crop-levels")
+    crop_count, usual_level = levels.agg(F.count("*"), F.avg("level")).first()
+    levels = levels.fillna({"level": usual_level or 0.0})
 
     grown = F.map_from_entries(F.collect_list(F.struct("crop", F.struct("observed_yield", "is_test"))))
-    deviation = known - F.map_from_entries(crops)[F.col("crop")]
-    districts = pairs.groupBy(DISTRICT_KEY).agg(
-        grown.alias("grown"), _shrunk_mean(deviation, _DISTRICT_PRIOR).alias("district_effect")
+    districts = pairs.join(levels, "crop").groupBy(DISTRICT_KEY).agg(
+        grown.alias("grown"), _shrunk_mean(known - F.col("level"), _DISTRICT_PRIOR).alias("district_effect")
     )
-    districts = materialize(districts, "district-effects")
+    block_count = crop_count // CROPS_PER_BLOCK + 1
+    block = F.pmod(F.hash("crop"), F.lit(block_count)).alias("block")
+    blocks = levels.groupBy(block).agg(F.collect_list(F.struct("crop", "level")).alias("crops"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
+    visits = materialize(districts, "district-effects").withColumn("block", every_block).join(blocks, "block")
     own = F.col("grown")[F.col("crop")]
-    grid = districts.select("*", F.inline(crops)).select(
+    grid = visits.select("*", F.inline("crops")).select(
         *SERIES_KEY,
         own["observed_yield"].alias("observed_yield"),
         F.coalesce(own["is_test"], F.lit(False)).alias("is_test"),
@@ -54,16 +55,16 @@ def estimate_all_crops(harvests: DataFrame, seed: int = SEED) -> DataFrame:
     )
     log_yield = F.col("expected") + F.col("region_effect")
     estimate = F.exp(F.least(F.greatest(log_yield, F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT)))
-    estimated = grid.join(broadcast_if_small(regions), ["state", "crop"])
+    estimated = grid.join(regions, ["state", "crop"])
     return estimated.select(*SERIES_KEY, "observed_yield", "is_test", estimate.alias("estimated_yield"))
 
 
 def yearly_index(harvests: DataFrame) -> DataFrame:
     """A `yield_index` per year from log yield = series effect + year effect, with 100 in the busiest year.
 
-    Centring each series on its own mean removes the series effects exactly. What remains is one equation
-    per year, whose coefficients the tasks accumulate; there is no iteration. Years that no chain of series
-    links to the base year have no index.
+    Centring each series on its own mean removes the series effects exactly. What remains is one equation per
+    year, with a term for each pair of years that some series links. Spark sums these terms, and they stay sparse.
+    Years that no chain of series links to the base year have no index.
     """
     log_yield = F.log("yield")
     series = harvests.groupBy("district", "state", "crop").agg(
@@ -77,46 +78,51 @@ def yearly_index(harvests: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.sum(F.col("log_yield") - F.col("series_mean")))
     )
     schema = "year int, harvest_count bigint, yield_index double"
-    totals = sorted(collect_bounded(totals, "harvest years", MAX_YEARS))
+    totals = sorted(totals.collect())
     if not totals:
         return local_table(harvests.sparkSession, [], schema)
 
     years, counts, deviations = map(np.array, zip(*totals))
-    links = _year_links(series.select(F.col("history.year").alias("years")), years)
-    base = int(counts.argmax())
-    others = [place for place in _linked_to(base, links) if place != base]
-    effects = np.linalg.solve((np.diag(counts) - links)[np.ix_(others, others)], deviations[others])
-    index = {base: 100.0, **dict(zip(others, 100 * np.exp(effects)))}
-    table = [(year, count, index.get(place)) for place, (year, count, _) in enumerate(totals)]
-    return local_table(harvests.sparkSession, table, schema)
+    links = _year_links(series)
+    first, second = (np.searchsorted(years, links[end].to_numpy()) for end in ("first", "second"))
+    effects = _year_effects(first, second, links["weight"].to_numpy(), deviations, base=int(counts.argmax()))
+    index = [None if np.isnan(effect) else 100 * np.exp(effect) for effect in effects]
+    return local_table(harvests.sparkSession, zip(years, counts, index), schema)
 
 
 def _shrunk_mean(value: Column, prior: int) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0)) / (F.count(value) + prior)
 
 
-def _year_links(series: DataFrame, years: np.ndarray) -> np.ndarray:
-    """For every two years, the sum of 1 / length over the series that have both. Each task sends one matrix."""
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros((len(years), len(years)))
-        for batch in batches:
-            lists = batch["years"]
-            present = np.zeros((len(lists), len(years)))
-            present[lists.value_parent_indices(), np.searchsorted(years, lists.flatten())] = 1
-            links += present.T @ (present / present.sum(axis=1, keepdims=True))
-        first, second = np.nonzero(links)
-        yield pa.record_batch({"first": first, "second": second, "weight": links[first, second]})
-
-    partial = series.mapInArrow(accumulate, "first bigint, second bigint, weight double")
-    summed = partial.groupBy("first", "second").agg(F.sum("weight").alias("weight")).toArrow()
-    links = np.zeros((len(years), len(years)))
-    links[summed["first"].to_numpy(), summed["second"].to_numpy()] = summed["weight"].to_numpy()
-    return links
-
-
-def _linked_to(start: int, links: np.ndarray) -> Sequence[int]:
-    reached = np.arange(len(links)) == start
-    while (wider := links[reached].any(axis=0)).sum() > reached.sum():
-        reached = wider
-    return np.flatnonzero(reached).tolist()
+def _year_links(series: DataFrame) -> pa.Table:
+    """For every two linked years, the sum of 1 / length over the series that have both."""
+    patterns = series.groupBy(F.sort_array("history.year").alias("years")).count()
+    weight = (F.col("count") / F.size("years")).alias("weight")
+    weighted = patterns.select("years", weight, F.posexplode("years").alias("at", "first"))
+    pairs = weighted.select("first", F.explode(F.slice("years", 1, F.col("at"))).alias("second"), "weight")
+    return pairs.groupBy("first", "second").agg(F.sum("weight").alias("weight")).toArrow()
+
+
+def _year_effects(
+    first: np.ndarray, second: np.ndarray, weights: np.ndarray, deviations: np.ndarray, base: int
+) -> np.ndarray:
+    """Solve the sparse equations by conjugate gradients, with 0 in the base year and NaN where it has no link."""
+    size, ends, partners = len(deviations), np.append(first, second), np.append(second, first)
+    linked = np.arange(size) == base
+    while len(reached := ends[linked[partners] & ~linked[ends]]):
+        linked[reached] = True
+    free, weights = linked & (np.arange(size) != base), np.tile(weights, 2)
+    scale = np.divide(1.0, np.bincount(ends, weights, size), out=np.zeros(size), where=free)
+
+    effects, residual = np.zeros(size), deviations.copy()
+    direction = scale * residual
+    error = first_error = residual @ direction
+    for _ in range(_MAX_STEPS_PER_YEAR * size):
+        if error <= _RELATIVE_RESIDUAL**2 * first_error:
+            return np.where(linked, effects, np.nan)
+        response = np.bincount(ends, weights * (direction[ends] - direction[partners]), size)
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        previous, error = error, residual @ (scale * residual)
+        direction = scale * residual + error / previous * direction
+    raise RuntimeError("The year effects did not converge.")

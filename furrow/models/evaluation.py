@@ -1,6 +1,7 @@
 """Questions to ask of a saved model: how good it is, where it errs, why, and what if the rain changed."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,21 @@ from furrow.small_tables import broadcast_if_small, local_table
 from furrow.workspace import materialize
 
 RAIN_PERCENTS = (70, 85, 100, 115)
+MODELS_PER_SCAN = 32
 
 _ALL_CROPS = "all"
 
 
-def compare_models(rows: DataFrame, models: Sequence[YieldModel]) -> DataFrame:
-    """Each model's scored and refused rows and its errors, from one scan for all of them."""
+def compare_models(rows: DataFrame, models: Iterable[YieldModel]) -> DataFrame:
+    """Each model's scored and refused rows and its errors. One scan serves many models, of any number in all."""
+    remaining, results = iter(models), []
+    while some := list(itertools.islice(remaining, MODELS_PER_SCAN)):
+        results += _measure_models(rows, some).collect()
+    schema = "model_name string, scored_rows bigint, refused_rows bigint, rmse double, mae double, r2 double"
+    return local_table(rows.sparkSession, results, schema)
+
+
+def _measure_models(rows: DataFrame, models: Sequence[YieldModel]) -> DataFrame:
     scored, summaries = rows, []
     for place, model in enumerate(models):
         prediction = f"prediction_{place}"
@@ -34,9 +44,6 @@ def compare_models(rows: DataFrame, models: Sequence[YieldModel]) -> DataFrame:
                 *error_metrics(prediction),
             )
         )
-    if not summaries:
-        schema = "model_name string, scored_rows bigint, refused_rows bigint, rmse double, mae double, r2 double"
-        return local_table(rows.sparkSession, [], schema)
     return scored.agg(F.array(*summaries).alias("models")).select(F.inline("models"))
 
 

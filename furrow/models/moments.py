@@ -5,7 +5,8 @@ added after the crops are ranked, and crop codes, scaling and coefficients all c
 Moments of years, folds or stream batches pool exactly, so validation and updates never read a row twice.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -13,12 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.small_tables import collect_bounded
+from furrow.small_tables import bounded, collect_bounded
 
 CROP_INDEX = "crop_index"
 
-_ORIGIN_ROWS = 101
-
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -32,16 +31,15 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def from_sums(cls, origin: Mapping[str, float], sums: Mapping[str, Any]) -> Self:
-        """Read one row of `moment_sums`."""
-        count, size = int(sums["row_count"]), len(origin)
-        low, high, first = (np.asarray(sums[name], dtype=float) for name in ("low", "high", "first_order"))
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = sums["second_order"]
-        scatter = upper + np.triu(upper, 1).T - np.outer(first, first) / count
+    def from_row(cls, names: Sequence[str], row: Mapping[str, Any]) -> Self:
+        """Read one row of `moment_table`."""
+        count = int(row["row_count"])
+        low, high, mean = (np.asarray(row[name], dtype=float) for name in ("low", "high", "mean"))
+        covariance = np.zeros((len(names), len(names)))
+        covariance[np.triu_indices(len(names))] = covariance.T[np.triu_indices(len(names))] = row["covariance"]
         varies = low < high
-        mean = np.where(varies, np.fromiter(origin.values(), float) + first / count, low)
-        return cls(tuple(origin), count, mean, low, high, np.where(np.outer(varies, varies), scatter, 0.0))
+        scatter = np.where(np.outer(varies, varies), count * covariance, 0.0)
+        return cls(tuple(names), count, np.where(varies, mean, low), low, high, scatter)
 
     @classmethod
     def pool(cls, parts: Iterable[Self]) -> Self:
@@ -86,42 +84,37 @@ class Moments:
 CropMoments = dict[str, Moments]
 
 
-def choose_origin(rows: DataFrame, variables: Sequence[str]) -> dict[str, float]:
-    """A point amid the data. Any origin gives the same moments, but a near one keeps their precision."""
-    nearby = rows.select(*variables).take(_ORIGIN_ROWS)
-    return dict(zip(variables, np.median(nearby, axis=0).tolist() if nearby else [0.0] * len(variables)))
-
-
-def moment_sums(rows: DataFrame, keys: Sequence[Column | str], origin: Mapping[str, float]) -> DataFrame:
-    """One row of plain sums per group, over finite variables measured from `origin`."""
-    shifted = [f"(`{name}` - {value!r}D)" for name, value in origin.items()]
-    products = [f"{left} * {right}" for place, left in enumerate(shifted) for right in shifted[place:]]
+def moment_table(rows: DataFrame, keys: Sequence[Column | str], variables: Sequence[str]) -> DataFrame:
+    """One row of moments per group of finite variables. Each is centred on its own group's means."""
+    values = [f"double(`{name}`)" for name in variables]
 
-    def each(aggregate: str, terms: Iterable[str]) -> Column:
-        return F.expr("array(" + ", ".join(f"double({aggregate}({term}))" for term in terms) + ")")
+    def each(aggregate: str, arguments: Iterable[str]) -> Column:
+        return F.expr("array(" + ", ".join(f"{aggregate}({argument})" for argument in arguments) + ")")
 
     return rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        each("min", (f"`{name}`" for name in origin)).alias("low"),
-        each("max", (f"`{name}`" for name in origin)).alias("high"),
-        each("sum", shifted).alias("first_order"),
-        each("sum", products).alias("second_order"),
+        each("min", values).alias("low"),
+        each("max", values).alias("high"),
+        each("avg", values).alias("mean"),
+        each("covar_pop", map(", ".join, itertools.combinations_with_replacement(values, 2))).alias("covariance"),
     )
 
 
 def moments_by_crop(rows: DataFrame, variables: Sequence[str]) -> CropMoments:
     """Each crop's moments. The crop index, if listed, is left for `pool_crops` to add."""
-    return moments_by_group_and_crop(rows, F.lit(True), variables).get(True, {})
-
-
-def moments_by_group_and_crop(rows: DataFrame, group: Column, variables: Sequence[str]) -> dict[Any, CropMoments]:
-    """Each crop's moments within each of a few groups, such as years or folds, in ascending order."""
-    origin = choose_origin(rows, [name for name in variables if name != CROP_INDEX])
-    sums = collect_bounded(moment_sums(rows, [group.alias("group"), "crop"], origin), "crops in the training rows")
-    grouped: dict[Any, CropMoments] = {}
-    for row in sorted(sums, key=lambda row: (row["group"], row["crop"])):
-        grouped.setdefault(row["group"], {})[row["crop"]] = Moments.from_sums(origin, row)
-    return grouped
+    names = [name for name in variables if name != CROP_INDEX]
+    crops = collect_bounded(moment_table(rows, ["crop"], names), "crops for one model")
+    return {row["crop"]: Moments.from_row(names, row) for row in sorted(crops, key=lambda row: row["crop"])}
+
+
+def moments_by_group_and_crop(
+    rows: DataFrame, group: Column, variables: Sequence[str]
+) -> Iterator[tuple[Any, CropMoments]]:
+    """Each crop's moments within each group, such as a year or a fold. Groups are fetched one by one, ascending."""
+    names = [name for name in variables if name != CROP_INDEX]
+    table = moment_table(rows, [group.alias("group"), "crop"], names).orderBy("group", "crop")
+    for value, crops in itertools.groupby(table.toLocalIterator(), lambda row: row["group"]):
+        yield value, {row["crop"]: Moments.from_row(names, row) for row in bounded(crops, "crops for one model")}
 
 
 def merge_crops(parts: Iterable[CropMoments]) -> CropMoments:

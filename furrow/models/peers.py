@@ -1,176 +1,83 @@
-"""The districts with the most similar crop mix, found without comparing all pairs.
-
-Mixes become unit vectors, on which the greatest cosine is the least distance. Space is divided into cells
-around sampled centres, level by level, until no cell holds more than `CELL_SIZE` districts. A search of its
-own cell gives each mix a radius within which its peers must lie. It then descends the levels again and also
-enters every cell whose border is nearer than `reach` times that radius.
-"""
-
-import functools
-import math
+"""The districts with the most similar crop mix, and the past harvests most like a field reading."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
-from furrow.functions.draws import keyed_uniform
-from furrow.models.centres import as_matrix, settle, squared_distances
-from furrow.operators.ranking import top_rows
-from furrow.schemas import DISTRICT_KEY
-from furrow.small_tables import broadcast_if_small
+from furrow.functions.statistics import varies
+from furrow.models.nearest import nearest
+from furrow.operators.ranking import greatest_row, top_rows
+from furrow.schemas import CROP_KEY, DISTRICT_KEY, MEASURES, RAINFALL_TOTALS, SOIL_INDICES
 from furrow.workspace import materialize
 
-CELL_SIZE = 1024
+CONDITIONS = [*RAINFALL_TOTALS, *SOIL_INDICES]
 
-_ROOT = 0
-_MAX_BRANCHES = 64
-_SAMPLE_SIZE = 4096
-_SETTLING_STEPS = 10
-_ROWS_PER_SHARD = 20_000
-_VISITORS_PER_BLOCK = 2048
+_AXES = 64
+_COSINE_NOISE = 1e-14
 
 
-def similar_districts(mixes: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
-    """Each district's `count` peers by `rank`, with the true cosine `similarity` of their mixes.
+def similar_districts(mixes: DataFrame, count: int = 5) -> DataFrame:
+    """Each district's `count` best peers by `rank`, with the cosine `similarity` of their mixes. The search is exact.
 
-    A `reach` of 1 makes the search exact. Less than that enters far fewer cells and misses a few peers.
+    Mixes become sparse unit vectors, on which the greatest cosine is the least distance. To place them in the
+    search, any number of crops is dealt onto a fixed number of axes, which can only bring two mixes closer.
     """
-    # Every search also finds the district itself.
-    wanted = count + 1
-    residents, levels = _divide(_candidates(mixes, wanted), wanted)
 
-    searchers = residents.groupBy("cell").applyInArrow(
-        lambda cell: _search_own_cell(cell, wanted), "profile string, vector array<double>, floor double, cell bigint"
+    def length(entries: Column) -> Column:
+        return F.sqrt(F.aggregate(entries, F.lit(0.0), lambda squares, entry: squares + entry["share"] ** 2))
+
+    def on_axis(axis: Column) -> Column:
+        return length(F.filter("mix", lambda entry: F.pmod(entry["crop"], F.lit(_AXES)) == axis)) / F.col("length")
+
+    points = evaluate_once(mixes, {"length": length(F.col("mix"))}).select(
+        F.lit("all").alias("group"),
+        F.struct(*DISTRICT_KEY).alias("id"),
+        F.transform(F.sequence(F.lit(0), F.lit(_AXES - 1)), on_axis).alias("point"),
+        F.col("mix").alias("detail"),
     )
-    radius = F.sqrt(F.greatest(2 - 2 * F.col("floor"), F.lit(0.0)))
-    visitors = functools.reduce(_descend, levels, searchers.withColumn("margin", reach * radius))
-    matches = (
-        visitors.groupBy("cell")
-        .cogroup(residents.groupBy("cell"))
-        .applyInArrow(
-            lambda guests, hosts: _best_matches(guests, hosts, wanted),
-            "profile string, peer_state string, peer_district string, similarity double",
-        )
+    points = materialize(points, "district-points")
+    others = nearest(points, points, count + 1, _squared_chords).where(F.col("query") != F.col("candidate"))
+    return top_rows(others, ["query"], ["squared_distance", "candidate"], count).select(
+        "query.*",
+        "rank",
+        *(F.col(f"candidate.{name}").alias(f"peer_{name}") for name in DISTRICT_KEY),
+        (1 - F.col("squared_distance") / 2).alias("similarity"),
     )
 
-    closest_first = [F.desc("similarity"), "peer_state", "peer_district"]
-    closest = top_rows(matches, ["profile"], closest_first, wanted)
-    pairs = mixes.select(*DISTRICT_KEY, "profile").join(closest, "profile")
-    others = pairs.where((F.col("state") != F.col("peer_state")) | (F.col("district") != F.col("peer_district")))
-    peers = top_rows(others, DISTRICT_KEY, closest_first, count)
-    return peers.select(*DISTRICT_KEY, "rank", "peer_state", "peer_district", "similarity")
-
 
-def _candidates(mixes: DataFrame, wanted: int) -> DataFrame:
-    """Districts as unit vectors in the root cell.
+def analog_harvests(readings: DataFrame, labelled: DataFrame, count: int = 5) -> DataFrame:
+    """For each reading, the `count` harvests of its crop with the nearest rain and soil. The search is exact.
 
-    Of districts with equal mixes one `searches` for all, and `wanted` of them can fill any list of peers as
-    well as the others could. A very common mix therefore adds no work.
+    The `distance` is Euclidean, with each condition in standard deviations over the harvests of all crops. A key's
+    greatest row is its harvest. A reading whose crop has no harvests gives no rows.
     """
-    length = F.sqrt(F.aggregate("mix", F.lit(0.0), lambda squares, share: squares + share * share))
-    return evaluate_once(top_rows(mixes, ["profile"], DISTRICT_KEY, wanted), {"length": length}).select(
-        *DISTRICT_KEY,
-        "profile",
-        F.transform("mix", lambda share: share / F.col("length")).alias("vector"),
-        (F.col("rank") == 1).alias("searches"),
-        F.lit(_ROOT).cast("bigint").alias("cell"),
-        F.lit(0.0).alias("margin"),
-    )
-
-
-def _divide(points: DataFrame, min_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Split crowded cells until none is left. Returns the points in their cells and each level's splits."""
-    levels: list[DataFrame] = []
-    while True:
-        points = materialize(points, "peer-cells")
-        sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
-        crowded = broadcast_if_small(sizes.where(F.col("size") > CELL_SIZE))
-        if crowded.isEmpty():
-            return points, levels
-        draw = keyed_uniform(DISTRICT_KEY, f"centres-{len(levels)}")
-        splits = (
-            points.where("searches")
-            .join(crowded, "cell")
-            .withColumn("draw", draw)
-            .where(F.col("draw") * F.col("size") < _SAMPLE_SIZE)
-            .groupBy("cell")
-            .applyInArrow(lambda sample: _split(sample, min_size), "cell bigint, shards int, centres array<double>")
-        )
-        splits = materialize(splits, "peer-splits")
-        if splits.isEmpty():
-            return points, levels
-        levels.append(splits)
-        points = _descend(points, splits)
-
-
-def _descend(points: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move points one level down. A large cell is routed in shards that each get a copy of its centres."""
-    shard = F.pmod(F.hash("profile"), F.coalesce("shards", F.lit(1)))
-    shard_counts = broadcast_if_small(splits.select("cell", "shards"))
-    sharded = points.join(shard_counts, "cell", "left").select(*points.columns, shard.alias("shard"))
-    copies = splits.select(
-        F.col("cell").alias("split_cell"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("split_shard"),
-        "centres",
-    )
-    schema = sharded.withColumn("branch", F.col("cell")).schema.toNullable()
-    routed = sharded.groupBy("cell", "shard").cogroup(copies.groupBy("split_cell", "split_shard"))
-    child = F.when(F.col("branch").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", "branch"))
-    return routed.applyInArrow(_branches, schema).withColumn("cell", child).select(*points.columns)
-
-
-def _split(sample: pa.Table, min_size: int) -> pa.Table:
-    """Centres for one crowded cell, each with at least `min_size` points; no row if it cannot be divided."""
-    points = as_matrix(sample.sort_by("draw")["vector"])
-    size = sample["size"][0].as_py()
-    branches = min(_MAX_BRANCHES, math.ceil(3 * size / CELL_SIZE))
-    centres = settle(points, np.ones(len(points)), points[:branches], _SETTLING_STEPS)
-    owned = np.bincount(squared_distances(points, centres).argmin(axis=1), minlength=len(centres))
-    centres = centres[owned >= min_size]
-    shards = pa.array([math.ceil(size / _ROWS_PER_SHARD)], pa.int32())
-    split = pa.table({"cell": sample["cell"][:1], "shards": shards, "centres": [centres.ravel()]})
-    return split if len(centres) > 1 else split[:0]
-
-
-def _branches(points: pa.Table, split: pa.Table) -> pa.Table:
-    """Copy each point to its nearest centre's `branch` and to those whose border is within its `margin`."""
-    if not points.num_rows or not split.num_rows:
-        return points.append_column("branch", pa.nulls(points.num_rows, pa.int64()))
-    vectors = as_matrix(points["vector"])
-    centres = as_matrix(split["centres"]).reshape(-1, vectors.shape[1])
-    distances = squared_distances(vectors, centres)
-    nearest = distances.argmin(axis=1)
-    spacing = np.linalg.norm(centres[:, np.newaxis] - centres, axis=2)[nearest]
-    excess = distances - distances.min(axis=1, keepdims=True)
-    enters = excess < 2 * spacing * points["margin"].to_numpy()[:, np.newaxis]
-    enters[np.arange(len(vectors)), nearest] = True
-    rows, branches = np.nonzero(enters)
-    return points.take(rows).append_column("branch", pa.array(branches))
-
-
-def _search_own_cell(cell: pa.Table, wanted: int) -> pa.Table:
-    """Send each searching mix back to the root with a `floor`: the least of its `wanted` best similarities here."""
-    vectors, searches = as_matrix(cell["vector"]), cell["searches"].to_numpy()
-    floor = np.full(searches.sum(), -1.0)
-    if len(vectors) >= wanted:
-        floor = np.partition(vectors[searches] @ vectors.T, -wanted, axis=1)[:, -wanted]
-    searchers = cell.filter(searches)
-    root = np.full(len(floor), _ROOT)
-    return pa.table({"profile": searchers["profile"], "vector": searchers["vector"], "floor": floor, "cell": root})
-
-
-def _best_matches(visitors: pa.Table, residents: pa.Table, wanted: int) -> pa.Table:
-    """Each visitor's `wanted` best matches in one cell, as far as they reach its `floor`."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for start in range(0, visitors.num_rows if residents.num_rows else 0, _VISITORS_PER_BLOCK):
-        block = visitors.slice(start, _VISITORS_PER_BLOCK)
-        cosines = as_matrix(block["vector"]) @ as_matrix(residents["vector"]).T
-        guests, hosts = np.nonzero(cosines >= block["floor"].to_numpy()[:, np.newaxis] - 1e-12)
-        order = np.lexsort((-cosines[guests, hosts], guests))
-        best = order[np.arange(len(order)) - np.searchsorted(guests, guests) < wanted]
-        found.append((start + guests[best], hosts[best], cosines[guests[best], hosts[best]]))
-    guests, hosts, cosines = map(np.concatenate, zip(*found))
-    peers = {f"peer_{name}": residents[name].take(hosts) for name in DISTRICT_KEY}
-    return pa.table({"profile": visitors["profile"].take(guests), **peers, "similarity": np.minimum(cosines, 1.0)})
+    harvests = greatest_row(labelled, CROP_KEY, [*MEASURES, *CONDITIONS]).select(*CROP_KEY, "yield", *CONDITIONS)
+    harvests = materialize(harvests, "past-harvests")
+    scaling = harvests.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev(name))) for name in CONDITIONS)).first()
+    scaled = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(CONDITIONS, scaling)]
+
+    def as_points(rows: DataFrame, identity: Column) -> DataFrame:
+        points = rows.select(F.col("crop").alias("group"), identity.alias("id"), F.array(*scaled).alias("point"))
+        return points.withColumn("detail", F.col("point"))
+
+    asked = materialize(readings.select("log_offset", "crop", *CONDITIONS).dropna(), "readings")
+    found = nearest(as_points(asked, F.col("log_offset")), as_points(harvests, F.struct(*CROP_KEY, "yield")), count)
+    distance = F.sqrt("squared_distance").alias("distance")
+    return found.select(F.col("query").alias("log_offset"), "rank", "candidate.*", distance)
+
+
+def _squared_chords(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """The squared distances between two blocks of mixes at length 1. Only crops found in both are laid out."""
+    shared = np.intersect1d(*(mixes.flatten().field("crop").to_numpy() for mixes in (first, second)))
+
+    def unit_rows(mixes: pa.Array) -> np.ndarray:
+        crops, shares = (column.to_numpy() for column in mixes.flatten().flatten())
+        owners = np.repeat(np.arange(len(mixes)), mixes.value_lengths().to_numpy())
+        rows, is_shared = np.zeros((len(mixes), len(shared))), np.isin(crops, shared)
+        rows[owners[is_shared], np.searchsorted(shared, crops[is_shared])] = shares[is_shared]
+        return rows / np.sqrt(np.bincount(owners, shares**2))[:, np.newaxis]
+
+    chords = 2 - 2 * unit_rows(first) @ unit_rows(second).T
+    return np.where(chords < _COSINE_NOISE, 0.0, chords)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furrow.functions.numbers import total
-from furrow.models.moments import Moments, choose_origin, moment_sums
+from furrow.models.moments import Moments, moment_table
 from furrow.models.regression import LABEL, least_squares
 from furrow.schemas import READING_NUMBERS
 from furrow.small_tables import broadcast_if_small
@@ -22,11 +22,11 @@ def fit_per_crop(rows: DataFrame, features: Sequence[str] = READING_NUMBERS, min
 
     A crop reaches its task as one row of sums, so a dominant crop costs no more than a rare one.
     """
-    origin = choose_origin(rows, [*features, LABEL])
+    variables = [*features, LABEL]
     schema = to_arrow_schema(StructType.fromDDL(CROP_MODELS))
 
     def solve(sums: dict) -> dict:
-        moments = Moments.from_sums(origin, sums)
+        moments = Moments.from_row(variables, sums)
         fit = least_squares(moments, features)
         parameters = {"intercept": fit.intercept, "coefficients": fit.slopes} if fit.unique else {}
         return {**sums, **parameters, "rmse": fit.rmse(moments), "r2": fit.r2(moments)}
@@ -35,7 +35,7 @@ def fit_per_crop(rows: DataFrame, features: Sequence[str] = READING_NUMBERS, min
         for batch in batches:
             yield pa.RecordBatch.from_pylist([solve(sums) for sums in batch.to_pylist()], schema)
 
-    sums = moment_sums(rows, ["crop"], origin).where(F.col("row_count") >= min_rows)
+    sums = moment_table(rows, ["crop"], variables).where(F.col("row_count") >= min_rows)
     return sums.mapInArrow(solve_all, CROP_MODELS)
 
 

@@ -8,12 +8,14 @@ from furrow.models.linear import BASE, ENRICHED, model_from_moments
 from furrow.models.moments import moments_by_crop
 from furrow.models.per_crop import fit_per_crop, score_per_crop
 from furrow.models.preharvest import fit_crop_intercepts, fit_log_yield
+from furrow.workspace import materialize
 
 
 def compare_families(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit each kind of model to the same labelled rows, and measure them all in one scan of the test rows.
+    """Fit each kind of model to the same labelled rows, and measure them all on the same test rows.
 
-    A kind is measured on the `scored_rows` that it can predict, and is left out if there are none.
+    These `scored_rows` are the ones that every kind predicts, and `refused_rows` counts those that a kind itself
+    cannot. A kind that predicts no test row at all is left out.
     """
     by_crop = moments_by_crop(train, ENRICHED.variables)
     linear = [model_from_moments(by_crop, spec) for spec in (BASE, ENRICHED)]
@@ -21,9 +23,16 @@ def compare_families(train: DataFrame, test: DataFrame) -> DataFrame:
     scored = score_per_crop(test, fit_per_crop(train)).withColumnRenamed("prediction", "per_crop")
     for model in models:
         scored = model.score(scored).withColumnRenamed("prediction", model.model_name)
+    families = ["per_crop", *(model.model_name for model in models)]
+    predictions = materialize(scored.select("yield", *families), "family-predictions")
+    test_rows, *counts = predictions.agg(F.count("*"), *map(F.count, families)).first()
+    refused = {family: test_rows - count for family, count in zip(families, counts) if count}
+    refused_rows = F.create_map(*(F.lit(item) for entry in refused.items() for item in entry))
     return (
-        scored.unpivot("yield", ["per_crop", *(model.model_name for model in models)], "family", "prediction")
+        predictions.dropna(subset=["yield", *refused])
+        .unpivot("yield", families, "family", "prediction")
         .dropna()
         .groupBy("family")
         .agg(F.count("*").alias("scored_rows"), *error_metrics())
+        .withColumn("refused_rows", refused_rows.cast("map<string,bigint>")[F.col("family")])
     )

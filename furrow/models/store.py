@@ -5,6 +5,7 @@ model meanwhile, or after the saver was stopped, gets the previous model or the
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import asdict
 from typing import Any
 
@@ -16,13 +17,10 @@ from furrow.models.linear import ENRICHED, YieldModel
 from furrow.models.mllib import from_mllib
 from furrow.models.preharvest import CropInterceptModel, LogYieldModel
 from furrow.schemas import MODEL_TABLE
-from furrow.small_tables import collect_bounded
 from furrow.sources.files import Journal, Location
 
 Model = YieldModel | CropInterceptModel | LogYieldModel
 
-MAX_MODELS = 1000
-
 _LOCATION = re.compile(r"(.*?)(?:#([^/#]*))?")
 _KINDS = {"linear": YieldModel, "crop_intercepts": CropInterceptModel, "log_yield": LogYieldModel}
 
@@ -58,10 +56,9 @@ def load_model(spark: SparkSession, location: str) -> Model:
     raise FileNotFoundError(f"There is no model at {location}.")
 
 
-def load_all_models(spark: SparkSession, path: str) -> list[YieldModel]:
-    """Every model in a Parquet table of linear models."""
-    rows = collect_bounded(spark.read.schema(MODEL_TABLE).parquet(path), "saved models", MAX_MODELS)
-    return [YieldModel(**row.asDict()) for row in rows]
+def load_all_models(spark: SparkSession, path: str) -> Iterator[YieldModel]:
+    """Every model in a Parquet table of linear models, fetched as it is needed."""
+    return (YieldModel(**row.asDict()) for row in spark.read.schema(MODEL_TABLE).parquet(path).toLocalIterator())
 
 
 def load_linear_model(spark: SparkSession, location: str) -> YieldModel:

@@ -81,7 +81,7 @@ def cross_validate(
 
     Folds are whole years, because all rows of a state and year share their rainfall.
     """
-    folds = moments_by_group_and_crop(rows, F.pmod("year", F.lit(fold_count)), spec.variables)
+    folds = dict(moments_by_group_and_crop(rows, F.pmod("year", F.lit(fold_count)), spec.variables))
     results = []
     for fold, held_out in folds.items():
         others = merge_crops(by_crop for other, by_crop in folds.items() if other != fold)
@@ -104,7 +104,7 @@ def backtest(rows: DataFrame, spec: ModelSpec = ENRICHED, min_train_rows: int =
     measures = [name for name in spec.features if name != CROP_INDEX]
     formulas = []
     history: CropMoments = {}
-    for year, by_crop in moments_by_group_and_crop(rows, F.col("year"), spec.variables).items():
+    for year, by_crop in moments_by_group_and_crop(rows, F.col("year"), spec.variables):
         train_rows = sum(moments.count for moments in history.values())
         if history and train_rows >= min_train_rows:
             formulas += [(year, train_rows, *formula) for formula in _crop_formulas(history, list(by_crop), spec)]

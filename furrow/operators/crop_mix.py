@@ -1,35 +1,25 @@
-"""What districts grow together: area shares as vectors, and frequent sets of crops."""
+"""What districts grow together: area shares as sparse vectors, and frequent sets of crops."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.schemas import DISTRICT_KEY, RECORD_KEY, SERIES_KEY
-from furrow.small_tables import distinct_values
 from furrow.workspace import materialize
 
-MAX_MIX_CROPS = 5000
-
 
 def crop_mixes(harvests: DataFrame) -> DataFrame:
-    """Per district: `crop_count` and `mix`, every crop's share of its area over all years, crops sorted.
-
-    Districts with equal mixes have the same `profile`, a digest that ignores the last few bits of each share.
-    """
+    """Each district's `mix`: for the crops that it grows, a 64-bit code and the `share` of its area over all years."""
     areas = harvests.groupBy(SERIES_KEY).agg(F.sum("area").alias("area"))
     districts = areas.groupBy(DISTRICT_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("crop", "area"))).alias("areas"),
+        F.sort_array(F.collect_list(F.struct(F.xxhash64("crop").alias("crop"), "area"))).alias("areas"),
         F.sum("area").alias("total_area"),
     )
-    districts = materialize(districts, "district-areas")
-    crops = distinct_values(districts.select(F.explode("areas")), "key", MAX_MIX_CROPS)
-    mix = F.transform(
-        F.lit(crops).cast("array<string>"),
-        lambda crop: F.coalesce(F.col("areas")[crop], F.lit(0.0)) / F.col("total_area"),
-    )
-    mixes = districts.select(*DISTRICT_KEY, F.size("areas").alias("crop_count"), mix.alias("mix"))
-    coarse = F.transform("mix", lambda share: F.floor(share * 1e12 + 0.5))
-    return mixes.withColumn("profile", F.md5(F.to_json(coarse)))
+
+    def as_share(entry: Column) -> Column:
+        return F.struct(entry["crop"].alias("crop"), (entry["area"] / F.col("total_area")).alias("share"))
+
+    return districts.select(*DISTRICT_KEY, F.transform("areas", as_share).alias("mix"))
 
 
 def frequent_combinations(harvests: DataFrame, min_percent: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Wide tables with real columns, three for every crop, as publishers and spreadsheets use them."""
+"""The wide layout, with three columns for every crop, as publishers and spreadsheets use it."""
 
 from typing import NamedTuple
 
@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
+from furrow.functions.csv_text import quote_cell
 from furrow.functions.names import AREA_UNIT, AREA_WORD, IDENTIFIER_COLUMNS, MEASURE_SUFFIXES
-from furrow.functions.numbers import to_number, to_year
+from furrow.functions.numbers import to_measure, to_year
 from furrow.operators.messages import with_records
 from furrow.operators.records import one_per_key
-from furrow.schemas import LONG_COLUMNS, LONG_TABLE, MEASURES, RECORD_KEY
-from furrow.small_tables import distinct_values, local_table
+from furrow.operators.reshape import to_long
+from furrow.schemas import LONG_COLUMNS, MEASURES, RECORD_KEY
+from furrow.small_tables import header_names, local_table
 
-MAX_COLUMNS = 20_000
+# The entry of a column's metadata that holds the exact key whose values the column has.
+MESSAGE_KEY = "message_key"
 
 
 class CropColumns(NamedTuple):
@@ -34,19 +37,17 @@ def crop_columns(header: list[str]) -> list[CropColumns]:
     return [columns for columns in candidates if names.keys() >= set(columns.measures)]
 
 
-def wide_to_long(wide: DataFrame, require_crops: bool = True) -> DataFrame:
+def wide_to_long(wide: DataFrame) -> DataFrame:
     """Unpivot a wide table of text into complete, typed crop rows in one scan.
 
-    A table without any complete crop is most likely the wrong file, and by default an error.
+    A table without any complete crop is most likely the wrong file, and an error.
     """
     missing = [name for name in IDENTIFIER_COLUMNS if name not in wide.columns]
     if missing:
         raise ValueError(f"The wide table lacks the columns {missing}.")
     crops = crop_columns(wide.columns)
-    if not crops and require_crops:
-        raise ValueError("The wide table has no crop with area, production and yield columns.")
     if not crops:
-        return local_table(wide.sparkSession, [], LONG_TABLE)
+        raise ValueError("The wide table has no crop with area, production and yield columns.")
     table, cell = _addressable(wide)
     state, district, year = (cell[name] for name in IDENTIFIER_COLUMNS)
     slices = [
@@ -58,38 +59,52 @@ def wide_to_long(wide: DataFrame, require_crops: bool = True) -> DataFrame:
     ]
     identified = evaluate_once(table, {"state": state, "district": district, "year": to_year(year)})
     cells = identified.select(*RECORD_KEY, F.inline(F.array(*slices)))
-    typed = evaluate_once(cells, {measure: to_number(f"{measure}_text") for measure in MEASURES})
+    typed = evaluate_once(cells, {measure: to_measure(f"{measure}_text") for measure in MEASURES})
     return typed.select(LONG_COLUMNS).dropna()
 
 
-def long_to_wide(records: DataFrame) -> DataFrame:
-    """One row per state, district and year, with the columns of all crops in code-point order."""
-    crops = distinct_values(records, "crop", MAX_COLUMNS // len(MEASURES))
-    entry = F.struct("crop", F.struct(*MEASURES))
-    seasons = one_per_key(records.select(LONG_COLUMNS)).groupBy(RECORD_KEY)
-    by_crop = seasons.agg(F.map_from_entries(F.collect_list(entry)).alias("by_crop"))
-    figures = {crop: F.col("by_crop")[crop] for crop in crops}
-    return by_crop.select(
-        *(F.col(name).alias(header) for name, header in zip(RECORD_KEY, IDENTIFIER_COLUMNS)),
-        *(figures[crop][name].alias(crop + MEASURE_SUFFIXES[name]) for crop in crops for name in MEASURES),
-    )
+def long_to_lines(records: DataFrame) -> tuple[list[str], DataFrame]:
+    """A header with all crops in code-point order, and one CSV `line` per state, district and year.
 
+    A line is put together from the crops that it has and runs of commas, so no plan has a column per crop.
+    """
+    crops = header_names(records, "crop")
+    places = local_table(records.sparkSession, enumerate(crops), "place int, crop string")
+    figures = F.concat_ws(",", F.lit(""), *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in MEASURES))
+    placed = one_per_key(records.select(LONG_COLUMNS)).join(places, "crop")
+    seasons = placed.groupBy(RECORD_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("place", figures.alias("figures")))).alias("grown")
+    )
 
-def filled_cells(wide: DataFrame) -> DataFrame:
-    """Each record of a wide table of text with the `column_names` and `cell_values` of its filled cells."""
-    table, cell = _addressable(wide)
-    state, district, year = (cell.pop(name) for name in IDENTIFIER_COLUMNS)
-    texts = F.array(*cell.values()).cast("array<string>").alias("text")
-    names = F.array(*map(F.lit, cell)).cast("array<string>").alias("name")
-    listed = table.select(state.alias("state"), district.alias("district"), to_year(year).alias("year"), texts)
-    filled = evaluate_once(listed, {"cells": F.filter(F.arrays_zip(names, "text"), lambda entry: entry["text"] != "")})
-    return filled.select(
-        *RECORD_KEY,
-        F.col("cells.name").alias("column_names"),
-        F.col("cells.text").try_cast("array<double>").alias("cell_values"),
+    def gap(grown_before: Column, place: Column | int) -> Column:
+        previous = F.coalesce(F.get("grown", grown_before - 1)["place"], F.lit(-1))
+        return F.repeat(F.lit("," * len(MEASURES)), place - previous - 1)
+
+    names = (quote_cell(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in RECORD_KEY)
+    cells = F.transform("grown", lambda crop, number: F.concat(gap(number, crop["place"]), crop["figures"]))
+    line = F.concat(F.concat_ws(",", *names), F.array_join(cells, ""), gap(F.size("grown"), len(crops)))
+    header = [*IDENTIFIER_COLUMNS, *(crop + MEASURE_SUFFIXES[name] for crop in crops for name in MEASURES)]
+    return header, seasons.select(line.alias("line"))
+
+
+def filled_cells(export: DataFrame) -> DataFrame:
+    """Each record of an export with the `column_names` and `cell_values` of its filled measures."""
+    state, district, year = (F.col("cells")[place] for place in range(len(IDENTIFIER_COLUMNS)))
+    names, cells = (F.slice(listed, len(IDENTIFIER_COLUMNS) + 1, F.size(listed)) for listed in ("names", "cells"))
+    return _without_empty_measures(export).select(
+        state.alias("state"),
+        district.alias("district"),
+        to_year(year).alias("year"),
+        names.alias("column_names"),
+        cells.try_cast("array<double>").alias("cell_values"),
     )
 
 
+def export_to_long(export: DataFrame) -> DataFrame:
+    """The crop rows that a recipient gets from an export."""
+    return to_long(_without_empty_measures(export).select(F.map_from_arrays("names", "cells").alias("record")))
+
+
 def wide_to_payloads(wide: DataFrame) -> DataFrame:
     """Encode every row of a wide table as a UTF-8 JSON `payload`, null cells included."""
     table, cell = _addressable(wide)
@@ -97,11 +112,44 @@ def wide_to_payloads(wide: DataFrame) -> DataFrame:
     return table.select(F.to_json(record, {"ignoreNullFields": "false"}).cast("binary").alias("payload"))
 
 
-def messages_to_wide(messages: DataFrame) -> DataFrame:
-    """One row per JSON object and one text column for every key that any of them has, sorted by name."""
-    records = with_records(messages).select("record").dropna()
-    keys = distinct_values(records.select(F.explode(F.map_keys("record")).alias("key")), "key", MAX_COLUMNS)
-    return records.select(*(F.col("record")[key].alias(key) for key in keys))
+def messages_to_wide(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per JSON object: the `carried` columns, then a text column for every key that occurs, sorted.
+
+    A value that is no string is given as compact JSON. Spark does not tell column names apart by case, so a key
+    that is empty or would repeat a name gets underscores appended. Each column's metadata has its exact key.
+    """
+    records = with_records(messages).where(F.col("record").isNotNull())
+    taken, columns = {"", *(name.upper().casefold() for name in carried)}, []
+    for key in header_names(records.select(F.explode(F.map_keys("record")).alias("key")), "key"):
+        name = key
+        while name.upper().casefold() in taken:
+            name += "_"
+        taken.add(name.upper().casefold())
+        columns.append(F.col("record")[key].alias(name, metadata={MESSAGE_KEY: key}))
+    return records.select(*carried, *columns)
+
+
+def keyed_cells(wide: DataFrame) -> DataFrame:
+    """Each row of a stored `messages_to_wide` by `log_offset`, with the keys and values of its non-null cells."""
+    keys = {place: field.metadata[MESSAGE_KEY] for place, field in enumerate(wide.schema) if field.metadata}
+    table = wide.toDF(*(f"cell_{place}" if place in keys else name for place, name in enumerate(wide.columns)))
+    texts = F.array(*(f"cell_{place}" for place in keys)).cast("array<string>")
+    listed = table.select("log_offset", texts.alias("text"))
+    entries = F.arrays_zip(F.lit(list(keys.values())).cast("array<string>").alias("name"), "text")
+    present = evaluate_once(listed, {"cells": F.filter(entries, lambda entry: entry["text"].isNotNull())})
+    return present.select(
+        "log_offset",
+        F.lit(len(keys)).alias("column_count"),
+        F.col("cells.name").alias("column_names"),
+        F.col("cells.text").alias("cell_values"),
+    )
+
+
+def _without_empty_measures(export: DataFrame) -> DataFrame:
+    kept = F.filter(
+        F.arrays_zip("names", "cells"), lambda entry, place: (place < len(IDENTIFIER_COLUMNS)) | (entry["cells"] != "")
+    )
+    return evaluate_once(export, {"kept": kept}).select("kept.names", "kept.cells")
 
 
 def _addressable(wide: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

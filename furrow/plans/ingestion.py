@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from furrow.operators import deliveries, messages, readings, reshape, wide
 from furrow.schemas import LONG_TABLE
-from furrow.sources.csv_files import read_delivery, read_wide_csv, write_wide_csv
+from furrow.sources.csv_files import read_delivery, read_export, read_wide_csv, write_export
+from furrow.sources.files import writes
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import preview, read_table, write_table
 
@@ -28,6 +29,7 @@ def publish_delivery(spark: SparkSession, *, delivery: str, log: str, multiline:
     open_log(spark, log).append(published)
 
 
+@writes("output")
 def ingest_log(spark: SparkSession, *, log: str, output: str, drop_replays: bool = False) -> DataFrame:
     """Rebuild the long table from the whole message log, and preview it.
 
@@ -40,6 +42,14 @@ def ingest_log(spark: SparkSession, *, log: str, output: str, drop_replays: bool
     return table
 
 
+@writes("output")
+def widen_log(spark: SparkSession, *, log: str, output: str) -> DataFrame:
+    """Rebuild a wide table from the whole message log, with a text column for every key that occurs in it."""
+    write_table(wide.messages_to_wide(open_log(spark, log).read(), "log_offset"), output)
+    return spark.read.parquet(output)
+
+
+@writes("output", "report")
 def ingest_delivery(spark: SparkSession, *, delivery: str, output: str, report: str) -> DataFrame:
     """Rebuild the long table straight from CSV files, and report the files that can give no rows."""
     lines = read_delivery(spark, delivery)
@@ -48,16 +58,19 @@ def ingest_delivery(spark: SparkSession, *, delivery: str, output: str, report:
     return write_table(reshape.to_long(deliveries.csv_records(lines), "file_id"), output)
 
 
+@writes("output")
 def compact_log(spark: SparkSession, *, log: str, output: str) -> DataFrame:
     """Write a message log that holds only the first copy of each payload, with its number of copies."""
     return write_table(messages.first_copies(open_log(spark, log).read()), output)
 
 
+@writes("quarantine")
 def quarantine_cells(spark: SparkSession, *, log: str, quarantine: str) -> DataFrame:
     """Store the crop rows and the payloads that ingestion drops, with their raw content and the reason."""
     return write_table(reshape.dropped_cells(messages.with_records(open_log(spark, log).read())), quarantine)
 
 
+@writes("output", "quarantine")
 def decode_log(spark: SparkSession, *, log: str, output: str, quarantine: str) -> DataFrame:
     """Store the reading log as typed fields with a status, and quarantine the invalid messages as they came."""
     decoded = readings.decode(open_log(spark, log).read())
@@ -66,6 +79,8 @@ def decode_log(spark: SparkSession, *, log: str, output: str, quarantine: str) -
     return stored
 
 
+@writes("output")
 def export_csv(spark: SparkSession, *, records: str, output: str) -> DataFrame:
     """Export the long table in the publishers' wide CSV layout, and return the export as read back."""
-    return write_wide_csv(wide.long_to_wide(read_table(spark, records, LONG_TABLE)), output)
+    write_export(*wide.long_to_lines(read_table(spark, records, LONG_TABLE)), output)
+    return read_export(spark, output)

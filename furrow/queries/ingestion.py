@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.names import DISTRICT_COLUMN, STATE_COLUMN, YEAR_COLUMN
+from furrow.functions.numbers import WHITE_SPACE
 from furrow.operators import messages, reshape, wide
 from furrow.plans import ingestion
 from furrow.queries import sql_fragments as sql
@@ -78,6 +79,20 @@ SELECT name AS key_name, count(*) AS message_count, count(*) FILTER (cell IS NUL
 FROM fields GROUP BY name"""
 
 
+def crop_log_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the schema-less crop log as a wide table, and list each stored row's non-null cells."""
+    log = DataFolder(spark, data_dir).crop_messages
+    return wide.keyed_cells(ingestion.widen_log(spark, log=log, output=new_folder(spark, "wide")))
+
+
+CROP_LOG_TO_WIDE_SQL = f"""
+WITH {sql.MESSAGE_FIELDS}
+SELECT log_offset, CAST((SELECT count(DISTINCT name) FROM fields) AS INTEGER) AS column_count,
+       coalesce(list(name ORDER BY name) FILTER (cell IS NOT NULL), []) AS column_names,
+       coalesce(list(cell ORDER BY name) FILTER (cell IS NOT NULL), []) AS cell_values
+FROM objects LEFT JOIN fields ON record_id = log_offset WHERE doc IS NOT NULL GROUP BY log_offset"""
+
+
 def dedupe_replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the crop log to one copy of each payload, and show how often each was sent."""
     log = DataFolder(spark, data_dir).crop_messages
@@ -105,8 +120,8 @@ def crop_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FAULTS = ", ".join(
-    rf"""CASE WHEN {field} IS NULL THEN ['{field}', CASE WHEN {field}_text IS NULL THEN 'missing'
-              WHEN regexp_full_match({field}_text, '\s*') THEN 'blank' ELSE 'not_a_number' END] END"""
+    f"""CASE WHEN {field} IS NULL THEN ['{field}', CASE WHEN {field}_text IS NULL THEN 'missing'
+              WHEN regexp_full_match({field}_text, '{WHITE_SPACE}*') THEN 'blank' ELSE 'not_a_number' END] END"""
     for field in ("year", "area", "production", "yield")
 )
 CROP_CELL_REJECTS_SQL = f"""
@@ -135,7 +150,7 @@ FROM ({sql.greatest_rows("crop_records")}) GROUP BY ALL"""
 
 def reimport_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the long table and unpivot the CSV files again, to show that a recipient loses nothing."""
-    return wide.wide_to_long(_export(spark, data_dir), require_crops=False)
+    return wide.export_to_long(_export(spark, data_dir))
 
 
 REIMPORT_WIDE_EXPORT_SQL = sql.greatest_rows("crop_records")

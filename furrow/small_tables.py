@@ -1,5 +1,6 @@
 """Tables that are expected to be small. Their size is checked before it is relied upon."""
 
+import itertools
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -15,18 +16,22 @@ MAX_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def collect_bounded(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[Row]:
+def bounded(rows: Iterable[Row], what: str, max_rows: int = MAX_ROWS) -> list[Row]:
     """All rows of a summary that a model or a file header must hold. Too many is an error, never a cut."""
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    held = list(itertools.islice(rows, max_rows + 1))
+    if len(held) > max_rows:
         raise ValueError(f"Found more than {max_rows:,} {what}; check the input for garbled values.")
-    return rows
+    return held
+
+
+def collect_bounded(table: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[Row]:
+    """The rows of a table, as `bounded` allows."""
+    return bounded(table.limit(max_rows + 1).collect(), what, max_rows)
 
 
-def distinct_values(rows: DataFrame, column: str, max_values: int) -> list[Any]:
-    """The sorted values of a non-null column with few of them, such as crops or years."""
-    values = collect_bounded(rows.select(column).distinct(), f"values of {column}", max_values)
-    return sorted(row[0] for row in values)
+def header_names(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a non-null column in code-point order, for naming the columns of a wide table."""
+    return sorted(row[0] for row in collect_bounded(rows.select(column).distinct(), "names for one header"))
 
 
 def first_of_latest_years(rows: DataFrame, count: int) -> int:
@@ -38,13 +43,17 @@ def first_of_latest_years(rows: DataFrame, count: int) -> int:
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """Compute one side of a join and mark it for broadcast if it proves small in both rows and bytes.
 
-    A larger table is stored in the shared folder instead and joins by shuffle, where adaptive execution
-    splits skewed partitions.
+    The side is computed once, and measured before any of it is fetched. A larger one is stored in the shared
+    folder instead and joins by shuffle, where adaptive execution splits skewed partitions.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(table, "join-side")
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    try:
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
+        count, size = table.persist().agg(F.count("*"), F.sum(row_bytes)).first()
+        if count > max_rows or (size or 0) > MAX_BROADCAST_BYTES:
+            return materialize(table, "join-side")
+        return F.broadcast(table.sparkSession.createDataFrame(table.toArrow(), table.schema))
+    finally:
+        table.unpersist()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

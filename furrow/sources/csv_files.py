@@ -1,12 +1,17 @@
 """The publishers' CSV files: wide crop statistics and the monthly rainfall sheet."""
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furrow.execution import evaluate_once
+from furrow.functions.csv_text import split_cells, split_records
 from furrow.functions.names import quoted
 from furrow.schemas import CSV_LINES, MONTHS, RAINFALL_SHEET
 from furrow.small_tables import broadcast_if_small
-from furrow.sources.files import ensure_replaceable
+from furrow.sources.files import Location, ensure_replaceable
 from furrow.sources.tables import read_table
 from furrow.workspace import materialize
 
@@ -18,6 +23,9 @@ RAINFALL_HEADER = {
     "annual_mm": "ANNUAL",
 }
 
+CELLS_PER_FILE = 2_000_000
+
+_ROW_NUMBER_BITS = 33
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -39,23 +47,41 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return _numbered_lines(spark, path)
 
 
-def read_wide_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header, as a table of strings in which an empty cell is the empty string.
 
-    Quoted cells may span lines. Files whose headers differ are an error, unless the `header` is passed, which
-    also keeps names that differ only in case from being numbered.
+    Quoted cells may span lines. Files whose headers differ are an error.
     """
-    schema = ", ".join(f"cell_{place} string" for place in range(len(header))) if header else None
-    cells = spark.read.csv(path, schema, multiLine=True, enforceSchema=bool(header), **_RFC_4180)
-    names = header or cells.columns
-    return cells.toDF(*(f"cell_{place}" for place in range(len(names)))).fillna("").toDF(*names)
-
-
-def write_wide_csv(wide: DataFrame, path: str) -> DataFrame:
-    """Replace the export at `path` with CSV files that each have a header, and return it as read back."""
-    ensure_replaceable(wide.sparkSession, path, "part-")
-    wide.write.csv(path, mode="overwrite", **_RFC_4180)
-    return read_wide_csv(wide.sparkSession, path, wide.columns)
+    cells = spark.read.csv(path, multiLine=True, enforceSchema=False, **_RFC_4180)
+    return cells.toDF(*(f"cell_{place}" for place in range(len(cells.columns)))).fillna("").toDF(*cells.columns)
+
+
+def write_export(header: list[str], lines: DataFrame, path: str) -> None:
+    """Replace the export at `path` with CSV files of a bounded number of cells, each beginning with the header."""
+    header_line = io.StringIO()
+    csv.writer(header_line, lineterminator="\n").writerow(header)
+    lines_per_file = max(1, CELLS_PER_FILE // len(header))
+    opens_file = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) % lines_per_file == 0
+    headed = lines.select(F.concat(F.when(opens_file, header_line.getvalue()).otherwise(""), "line"))
+    ensure_replaceable(lines.sparkSession, path, "part-")
+    export = Location(lines.sparkSession, path)
+    with export.draft() as draft:
+        headed.write.option("maxRecordsPerFile", lines_per_file).text(draft.qualified())
+        parts = [name for name in draft.names() if name.startswith("part-") and (draft / name).size()]
+        with export.draft() as named:
+            for name in parts:
+                (named / f"{name.removesuffix('.txt')}.csv").replace_with(draft / name)
+            if not parts:
+                (named / "part-00000.csv").create_text(header_line.getvalue())
+            export.replace_with(named)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """One row per exported record: the `names` in its file's header, and its `cells`."""
+    files = evaluate_once(spark.read.text(path, wholetext=True), {"records": split_records(F.col("value"))})
+    headed = evaluate_once(files.select("records"), {"names": split_cells(F.get("records", 0))})
+    lines = headed.select("names", F.posexplode("records").alias("place", "line")).where(F.col("place") > 0)
+    return lines.select("names", split_cells(F.col("line")).alias("cells"))
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:

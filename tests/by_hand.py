@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,48 @@ def published_records(data_dir: str) -> dict[tuple[int, int], dict]:
     return records
 
 
+def number(cell) -> float | None:
+    is_decimal = type(cell) is not bool and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", str(cell).strip())
+    return float(cell) if is_decimal else None
+
+
+def whole_year(cell) -> int | None:
+    return int(float(cell)) if re.fullmatch(r"[+-]?\d{1,9}(\.\d*)?", str(cell).strip()) else None
+
+
+def long_rows(record: dict) -> list[tuple]:
+    """The complete crop rows of one wide record."""
+    identity, rows = (record.get("State Name"), record.get("Dist Name"), whole_year(record.get("Year"))), []
+    for name in record:
+        if "AREA" in name and "1000 ha" in name:
+            crop = name.partition(" AREA")[0]
+            cells = map(record.get, (name, f"{crop} PRODUCTION (1000 tons)", f"{crop} YIELD (Kg per ha)"))
+            rows.append((*identity, crop, *(math.inf if cell == "Infinity" else number(cell) for cell in cells)))
+    return [row for row in rows if None not in row]
+
+
+def enriched_rows(records, data_dir: str) -> pd.DataFrame:
+    """The crop rows of wide records with the rainfall of their state and year."""
+    crops = pd.DataFrame([row for record in records for row in long_rows(record)], columns=[*CROP_KEY, *MEASURES])
+    sheet = read_frame(data_dir, "rainfall_monthly")
+    cells = sheet.drop(columns=["state_name", "year_text"]).map(number)
+    rainfall = {
+        "state": sheet["state_name"].str.strip(" ").str.lower(),
+        "year": sheet["year_text"].map(whole_year),
+        "annual_rainfall": cells["annual_mm"],
+        "kharif_rainfall": cells["jun_mm"] + cells["jul_mm"] + cells["aug_mm"] + cells["sep_mm"],
+    }
+    return crops.assign(state=crops["state"].str.strip(" ").str.lower()).merge(pd.DataFrame(rainfall).dropna())
+
+
+def saved_model_predictions(rows: pd.DataFrame, data_dir: str, name: str = "enriched") -> np.ndarray:
+    model = read_frame(data_dir, "yield_models").set_index("model_name").loc[name]
+    index = {crop: place for place, crop in enumerate(model["crop_labels"])}
+    features = rows.assign(crop_index=[index.get(crop, len(index)) for crop in rows["crop"]])[model["feature_names"]]
+    scaled = (features.to_numpy(float) - model["means"]) / np.where(model["stds"] > 0, model["stds"], np.inf)
+    return model["intercept"] + scaled @ model["coefficients"]
+
+
 def finite(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[np.isfinite(rows.select_dtypes("number")).all(axis=1)].reset_index(drop=True)
 

@@ -6,10 +6,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from furrow.models import peers, zones
-from furrow.operators.crop_mix import crop_mixes
+from furrow.models import effects, nearest
 from furrow.queries import districts, yields
-from furrow.queries.folder import DataFolder
 from furrow.schemas import DISTRICT_KEY, RECORD_KEY, SERIES_KEY
 from tests import by_hand
 from tests.building import as_rows, frame, read_frame, tuples, write_folder
@@ -19,6 +17,16 @@ def harvest(district, year=2000, crop="RICE", area=1.0, crop_yield=1000.0):
     return "alpha", district, year, crop, area, 1.0, crop_yield
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(data_dir, tmp_path_factory):
+    """A third of the districts have nearly equal mixes, and many others exactly equal ones."""
+    areas = 1 + 1e-4 * np.random.default_rng(0).random((280, 3))
+    rows = as_rows(read_frame(data_dir, "crop_records")) + [harvest(f"Copy {number}") for number in range(200)]
+    for number, own in enumerate(areas):
+        rows += [harvest(f"Near {number}", crop=crop, area=area) for crop, area in zip(("RICE", "WHEAT", "OATS"), own)]
+    return write_folder(tmp_path_factory.mktemp("crowded"), crop_records=rows)
+
+
 def test_combinations_are_all_frequent_sets(spark, any_dir):
     seasons = Counter(by_hand.harvests(any_dir).groupby(RECORD_KEY)["crop"].agg(frozenset))
     crops, expected, frontier = sorted(set().union(*seasons)), [], [[]]
@@ -38,7 +46,8 @@ def test_a_set_in_exactly_five_percent_of_seasons_qualifies(spark, tmp_path):
     assert tuples(found) == [(["OATS", "RICE"], 2, 3, 0.05)]
 
 
-def test_every_district_gets_an_estimate_for_every_crop(spark, any_dir):
+def test_every_district_gets_an_estimate_for_every_crop(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(effects, "CROPS_PER_BLOCK", 10)
     found = frame(districts.untried_crop_yields(spark, any_dir)).set_index(SERIES_KEY).sort_index()
     expected = by_hand.harvests(any_dir).groupby(SERIES_KEY)["yield"].mean().unstack().stack(future_stack=True)
     assert found.index.equals(expected.index)
@@ -66,9 +75,9 @@ def test_the_yield_index_is_the_two_way_least_squares_solution(spark, tiny_dir):
     rows = by_hand.harvests(tiny_dir)
     counts = rows["year"].value_counts().sort_index()
     design = np.column_stack([pd.get_dummies(rows["year"]), pd.get_dummies(rows.groupby(SERIES_KEY).ngroup())])
-    effects = np.linalg.lstsq(design.astype(float), np.log(rows["yield"]))[0][: len(counts)]
+    solution = np.linalg.lstsq(design.astype(float), np.log(rows["yield"]))[0][: len(counts)]
     found = frame(yields.like_for_like_yield_index(spark, tiny_dir)).sort_values("year")
-    assert_allclose(found.T, [counts.index, counts, 100 * np.exp(effects - effects[counts.argmax()])])
+    assert_allclose(found.T, [counts.index, counts, 100 * np.exp(solution - solution[counts.argmax()])])
 
 
 def test_the_yield_index_follows_chains_and_skips_unlinked_years(spark, tmp_path):
@@ -84,11 +93,17 @@ def test_the_yield_index_follows_chains_and_skips_unlinked_years(spark, tmp_path
     assert_allclose(found["yield_index"], [np.nan, np.nan, 50, 100, 300, 150])
 
 
-@pytest.mark.parametrize("seeding_mixes", [40, zones.SEEDING_MIXES])
-def test_zones_are_settled_and_near_the_best_of_many_starts(spark, data_dir, monkeypatch, seeding_mixes):
-    monkeypatch.setattr(zones, "SEEDING_MIXES", seeding_mixes)
-    mixes = by_hand.mixes(data_dir)
-    found = frame(districts.district_clusters(spark, data_dir)).set_index(DISTRICT_KEY).loc[mixes.index]
+def test_the_yield_index_follows_a_chain_of_thousands_of_years(spark, tmp_path):
+    rows = [harvest(str(year), year + step, crop_yield=1.001**step) for year in range(2500) for step in (0, 1)]
+    found = frame(yields.like_for_like_yield_index(spark, write_folder(tmp_path, crop_records=rows)))
+    assert len(found) == 2501
+    assert_allclose(found["yield_index"], 100 * 1.001 ** (found["year"] - 1))
+
+
+@pytest.mark.parametrize("any_dir", ["data_dir", "crowded_dir"], indirect=True)
+def test_zones_are_settled_and_near_the_best_of_many_starts(spark, any_dir):
+    mixes = by_hand.mixes(any_dir)
+    found = frame(districts.district_clusters(spark, any_dir)).set_index(DISTRICT_KEY).loc[mixes.index]
 
     def distances(clusters):
         means = mixes.groupby(np.asarray(clusters)).mean().to_numpy()
@@ -130,17 +145,13 @@ def test_few_distinct_mixes_get_a_zone_each_and_all_other_districts_as_peers(spa
     ]
 
 
-@pytest.mark.parametrize(("options", "least_recall"), [({}, 0.95), ({"reach": 1.0}, 1.0)])
-def test_peers_are_found_across_cells_and_among_many_equal_mixes(
-    spark, data_dir, tmp_path, monkeypatch, options, least_recall
-):
-    monkeypatch.setattr(peers, "CELL_SIZE", 40)
-    rows = as_rows(read_frame(data_dir, "crop_records")) + [harvest(f"Copy {number}") for number in range(200)]
-    folder = write_folder(tmp_path, crop_records=rows)
-    found = frame(peers.similar_districts(crop_mixes(DataFolder(spark, folder).harvests()), **options))
-    found = found.sort_values([*DISTRICT_KEY, "rank"])
+@pytest.mark.parametrize(("block_points", "fan_out"), [(nearest.BLOCK_POINTS, nearest.FAN_OUT), (16, 6)])
+def test_peers_are_exact_across_blocks_and_among_crowded_mixes(spark, crowded_dir, monkeypatch, block_points, fan_out):
+    monkeypatch.setattr(nearest, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(nearest, "FAN_OUT", fan_out)
+    found = frame(districts.similar_districts(spark, crowded_dir)).sort_values([*DISTRICT_KEY, "rank"])
 
-    mixes = by_hand.mixes(folder)
+    mixes = by_hand.mixes(crowded_dir)
     vectors = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
     own = mixes.index.get_indexer(as_rows(found[DISTRICT_KEY]))
@@ -149,7 +160,16 @@ def test_peers_are_found_across_cells_and_among_many_equal_mixes(
     assert len(set(zip(own, peer))) == len(found)
     assert_allclose(found["similarity"], cosines[own, peer], atol=1e-12)
     assert (np.diff(found["similarity"].to_numpy().reshape(-1, 5)) <= 0).all()
-    assert (found["similarity"] >= np.sort(cosines)[own, -5] - 1e-9).mean() >= least_recall
+    assert (found["similarity"] >= np.sort(cosines)[own, -5] - 1e-12).all()
+
+
+def test_thousands_of_crops_are_clustered_and_searched(spark, tmp_path):
+    rows = [harvest(f"{crop % 8}-{crop % 48}", crop=f"CROP {crop}") for crop in range(6700)]
+    rows += [harvest(f"{number % 8}-{number}", crop=f"MAIN {number % 8}", area=500.0) for number in range(48)]
+    folder = write_folder(tmp_path, crop_records=rows)
+    zoned, peers = frame(districts.district_clusters(spark, folder)), frame(districts.similar_districts(spark, folder))
+    assert sorted(zoned.groupby(zoned["district"].str[0])["cluster"].unique().explode()) == list(range(8))
+    assert len(peers) == 5 * 48 and peers["district"].str[0].equals(peers["peer_district"].str[0])
 
 
 def test_approximate_quantiles_are_yields_near_their_rank(spark, any_dir):

@@ -1,5 +1,6 @@
 """Publishing and reshaping. The corrupt payloads here are made up on purpose."""
 
+import csv
 import json
 import math
 
@@ -13,10 +14,11 @@ from furrow.operators.reshape import to_long
 from furrow.plans import ingestion
 from furrow.queries.ingestion import publish_crop_csv
 from furrow.small_tables import local_table
+from furrow.sources import csv_files
 from furrow.sources.csv_files import read_wide_csv
 from furrow.sources.message_log import open_log
 from tests import by_hand
-from tests.building import crop_record, encode, in_order, message, read_frame, reading, tuples
+from tests.building import crop_record, encode, in_order, message, read_frame, reading, tuples, write_rows
 
 WIDE_CSV = """\
 State Name,Dist Name,Year,RICE AREA (1000 ha),RICE PRODUCTION (1000 tons),RICE YIELD (Kg per ha),\
@@ -51,6 +53,11 @@ def log_of(spark, payloads):
     return local_table(spark, [message(offset, payload) for offset, payload in enumerate(payloads)], schemas.MESSAGES)
 
 
+def closing_the_list(text):
+    """Payloads that would be well-formed if they were parsed after an opening bracket."""
+    return [f"{text},{text}]", f"{text},null]", f"{text},{{}}] junk", f"{text}]"]
+
+
 def test_published_messages_equal_those_of_a_csv_reader(spark, any_dir):
     expected = by_hand.published_records(any_dir)
     published = publish_crop_csv(spark, any_dir).collect()
@@ -124,11 +131,14 @@ def test_files_that_give_no_rows_are_reported(spark, awkward_dir, tmp_path, capl
 
 def test_only_whole_json_objects_are_reshaped(spark):
     text = json.dumps(crop_record(RICE=("1", "2", "3")))
-    payloads = [f" {text}\n", text.replace('"3"', "1e999")]
+    payloads = [f" {text}\n", text.replace('"3"', "1e999"), text.replace('"3"', "-Infinity")]
+    payloads += [text.replace('"3"', '"\u00a03"'), text.replace('"3"', r'"inf\""'), *closing_the_list(text)]
     payloads += [f"{text} x", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
     assert tuples(to_long(with_records(log_of(spark, payloads)), "log_offset").select("log_offset", "yield")) == [
         (0, 3.0),
         (1, math.inf),
+        (2, -math.inf),
+        (3, 3.0),
     ]
 
 
@@ -156,7 +166,7 @@ def test_readings_decode_as_a_strict_json_parser_would_have_it(spark):
     infinite = [text.replace("100.0", value) for value in ("NaN", "Infinity", "-Infinity", "1e999")]
     broken = [f"{text} x", f"{text}{text}", f"{text},{text}", f"[{text}]", f"{text[:-1]},}}", " ", "null"]
     broken += [text.replace('"', "'"), text.replace("100.0", "[tru]"), text.replace("100.0", "0100")]
-    broken += [text.encode("utf-16"), text.encode("utf-8-sig")]
+    broken += [text.encode("utf-16"), text.encode("utf-8-sig"), *closing_the_list(text)]
     cut_off = [text[:length] for length in range(len(text))]
     other = [None, f"\t{text}\n", reading(crop="A: B"), reading(crop="CAÑIHUA"), text.replace("area", "\\u0061rea")]
     payloads = repeated + overridden + infinite + broken + cut_off + other
@@ -172,3 +182,35 @@ def test_invalid_readings_are_quarantined_with_their_payload(spark, awkward_dir,
     sent = tuples(spark.read.parquet(log).select("log_offset", "payload"))
     invalid = [pair for pair in sent if by_hand.decode_reading(pair[1])[0] != "valid"]
     assert tuples(spark.read.parquet(f"{tmp_path}/q").select("log_offset", "payload")) == invalid
+
+
+def test_the_wide_log_has_a_column_for_every_key_exactly_as_written(spark, tmp_path):
+    keys = {"": "1", "a": "2", "A": "3", "a_": "4", "log_offset": "5", "x.`y` z": "", "é": None, "list": ["p", 1]}
+    messages = [message(0, keys), message(1, "{}"), message(2, "[]"), message(3, '{"a": "old", "a": "new"}')]
+    log = write_rows(tmp_path / "log.parquet", messages, schemas.MESSAGES)
+    ingestion.widen_log(spark, log=log, output=f"{tmp_path}/wide")
+    assert tuples(wide.keyed_cells(spark.read.parquet(f"{tmp_path}/wide"))) == [
+        (0, 8, ["", "A", "a", "a_", "list", "log_offset", "x.`y` z"], ["1", "3", "2", "4", '["p",1]', "5", ""]),
+        (1, 8, [], []),
+        (3, 8, ["a"], ["new"]),
+    ]
+
+
+def test_every_exported_file_is_csv_with_the_whole_header_however_many_crops_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "CELLS_PER_FILE", 50_000)
+    districts = ["North", "", ' Hill, "Upper" ', "Two\r\nLines", "Île"]
+    crops = sorted(['A, "B"\nC', *(f"CROP {number}" for number in range(6700))])
+    rows = [("alpha", districts[place % 5], 2000, crop, float(place), -1.0, 1e10) for place, crop in enumerate(crops)]
+    records = write_rows(tmp_path / "records.parquet", rows, schemas.LONG_TABLE)
+    export = ingestion.export_csv(spark, records=records, output=f"{tmp_path}/export")
+    assert tuples(wide.export_to_long(export)) == in_order(rows)
+
+    units = [" AREA (1000 ha)", " PRODUCTION (1000 tons)", " YIELD (Kg per ha)"]
+    header = ["State Name", "Dist Name", "Year", *(crop + unit for crop in crops for unit in units)]
+    files, found = sorted(tmp_path.glob("export/*.csv")), []
+    for path in files:
+        with path.open(newline="", encoding="utf-8") as file:
+            reader = csv.DictReader(file)
+            assert reader.fieldnames == header
+            found += [row for record in reader for row in by_hand.long_rows(record)]
+    assert len(files) >= 3 and in_order(found) == in_order(rows)

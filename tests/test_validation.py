@@ -74,11 +74,14 @@ def test_the_backtest_has_no_errors_for_years_without_a_unique_fit(spark, tmp_pa
     assert found.set_index("year")["rmse"].notna().to_dict() == {2001: False, 2002: True}
 
 
+@pytest.mark.parametrize("any_dir", ["tiny_dir", "data_dir", "awkward_dir"], indirect=True)
 def test_model_families_are_measured_on_the_same_held_out_rows(spark, any_dir):
     rows = frame(queries.nonlinear_yield_model(spark, any_dir))
     train, test = rows[~rows["is_test"]], rows[rows["is_test"]]
     found = frame(queries.compare_model_families(spark, any_dir)).set_index("family")
     assert set(found.index) == {"base", "enriched", "per_crop", "preharvest", "nonlinear"}
+    refused = test["crop"].map(train["crop"].value_counts()).fillna(0) < 30
+    assert found.loc["per_crop", "refused_rows"] == refused.sum() and (found["scored_rows"] == (~refused).sum()).all()
+    test = test[~refused]
     for family, predicted in (("enriched", by_hand.predict(test, train)), ("nonlinear", test["prediction"])):
-        assert_allclose(found.loc[family], [len(test), *by_hand.metrics(test["yield"], predicted)])
-    assert found.loc["per_crop", "scored_rows"] == (test["crop"].map(train["crop"].value_counts()) >= 30).sum()
+        assert_allclose(found.loc[family], [len(test), *by_hand.metrics(test["yield"], predicted), 0])
