@@ -1,6 +1,6 @@
 """Deliveries of wide CSV files, given as numbered lines. Line 0 of each file is its own header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once, is_narrow, spread
@@ -8,7 +8,6 @@ from furrow.functions.csv_text import split_cells
 from furrow.functions.json_text import last_places, values_at
 from furrow.functions.names import IDENTIFIER_COLUMNS, crop_of, is_area_column, measure_column
 from furrow.functions.numbers import all_of
-from furrow.operators.ranking import with_running_sum
 from furrow.small_tables import broadcast_if_small
 
 # The key under which a message carries the cells that its line has beyond the header.
@@ -29,7 +28,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     Cells that a short line lacks are null, and the last of equal header names counts.
     """
-    return _records(lines, file_headers(lines))
+    return _records(lines).drop("position")
 
 
 def to_messages(lines: DataFrame) -> DataFrame:
@@ -44,9 +43,7 @@ def to_messages(lines: DataFrame) -> DataFrame:
         F.substr(F.to_json(named), F.lit(2)),
     )
     payload = F.when(surplus.isNull(), F.to_json(record)).otherwise(spliced)
-    records = _records(lines, file_headers(lines).join(_file_origins(lines), "file_id"), "origin")
-    position = F.col("origin") + F.col("line_no")
-    return records.select("file_id", "line_no", position.alias("position"), payload.cast("binary").alias("payload"))
+    return _records(lines).select("file_id", "line_no", "position", payload.cast("binary").alias("payload"))
 
 
 def unusable_files(lines: DataFrame) -> DataFrame:
@@ -69,32 +66,34 @@ def unusable_files(lines: DataFrame) -> DataFrame:
     return checked.select("file_id", "line_count", problem.alias("problem")).dropna(subset="problem")
 
 
-def _records(lines: DataFrame, headers: DataFrame, *carried: str) -> DataFrame:
-    """Split each line and name its cells by its file's header, keeping the headers' `carried` columns.
+def _records(lines: DataFrame) -> DataFrame:
+    """Split each line, name its cells by its file's header and give it a `position`.
 
     A header is offered once per block of lines. If that is too much to broadcast, the join on blocks still
     spreads a huge file over many tasks.
     """
     line_no, cells, width = F.col("line_no"), F.col("cells"), F.col("width")
-    blocked = lines.withColumn("block", F.floor(line_no / LINES_PER_BLOCK))
-    layouts = headers.select(
-        "file_id", *carried, last_places(F.col("names")).alias("places"), F.size("names").alias("width")
-    )
-    layouts = blocked.select("file_id", "block").distinct().join(layouts, "file_id")
-
-    body = blocked.where((line_no != 0) & (F.col("line_text") != ""))
+    blocked = lines.withColumn("block", F.floor(line_no / LINES_PER_BLOCK)).where(F.col("line_text") != "")
+    body = blocked.where(line_no != 0)
     if is_narrow(lines):
         body = spread(body, "file_id", "line_no")
-    matched = body.join(broadcast_if_small(layouts, MAX_BROADCAST_LAYOUTS), ["file_id", "block"])
+    matched = body.join(broadcast_if_small(_block_layouts(blocked), MAX_BROADCAST_LAYOUTS), ["file_id", "block"])
     split = matched.withColumn("cells", split_cells(F.col("line_text")))
     surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells) - width))
     records = evaluate_once(split, {"record": values_at(F.col("places"), cells), "surplus": surplus})
-    return records.select("file_id", "line_no", *carried, "record", "surplus")
+    position = F.col("earlier_blocks") * LINES_PER_BLOCK + F.pmod(line_no, F.lit(LINES_PER_BLOCK))
+    return records.select("file_id", "line_no", position.alias("position"), "record", "surplus")
 
 
-def _file_origins(lines: DataFrame) -> DataFrame:
-    """What to add to a file's line numbers so that the files follow each other without overlap."""
-    first, last = F.min("line_no").cast("bigint"), F.max("line_no").cast("bigint")
-    files = lines.groupBy("file_id").agg(last.alias("last_line"), (last - first + 1).alias("span"))
-    files = with_running_sum(files, "file_id", "span", "end")
-    return files.select("file_id", (F.col("end") - F.col("last_line") - 1).alias("origin"))
+def _block_layouts(lines: DataFrame) -> DataFrame:
+    """Each block's header and the number of blocks before it, from one aggregation.
+
+    The global window has about as many rows as the delivery has file splits, which Spark has to list anyway.
+    """
+    header = F.max(F.when(F.col("line_no") == 0, F.col("line_text")))
+    blocks = lines.groupBy("file_id", "block").agg(header.alias("header"))
+    number = F.row_number().over(Window.orderBy("file_id", "block")).cast("bigint")
+    numbered = blocks.withColumn("earlier_blocks", number - 1)
+    headed = numbered.withColumn("header", F.max("header").over(Window.partitionBy("file_id"))).dropna()
+    named = headed.withColumn("names", split_cells(F.col("header")))
+    return named.withColumns({"places": last_places(F.col("names")), "width": F.size("names")}).drop("header", "names")

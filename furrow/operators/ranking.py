@@ -103,42 +103,22 @@ def values_at_places(
 
 
 def with_running_max(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
-    """Add the greatest `value` up to and including each row, in the order of a unique integer `position`."""
-    return _with_running(rows, position, value, name, F.max, F.greatest)
+    """Add the greatest `value` up to and including each row, in the order of a unique integer `position`.
 
-
-def with_running_sum(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
-    """Add the sum of `value` up to and including each row, in the order of a unique integer `position`."""
-
-    def add(own: Column, carried: Column) -> Column:
-        return own + F.coalesce(carried, F.lit(0))
-
-    return _with_running(rows, position, value, name, F.sum, add)
-
-
-def _with_running(
-    rows: DataFrame,
-    position: str,
-    value: str,
-    name: str,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Run within blocks of positions, then add what earlier blocks carry in, level by level.
-
-    Positions are unique, so a window holds at most 2^16 rows, or 2^24 totals of blocks or regions.
+    This runs within blocks of positions, then adds what earlier blocks carry in, level by level. Positions are
+    unique, so a window holds at most 2^16 rows, or 2^24 maxima of blocks or regions.
     """
     blocked = rows.withColumn("block", F.shiftright(F.col(position).cast("bigint"), _BLOCK_BITS))
-    blocks = blocked.groupBy("block").agg(aggregate(value).alias(value))
+    blocks = blocked.groupBy("block").agg(F.max(value).alias(value))
     blocks = blocks.withColumn("region", F.shiftright("block", _REGION_BITS))
-    regions = blocks.groupBy("region").agg(aggregate(value).alias(value))
+    regions = blocks.groupBy("region").agg(F.max(value).alias(value))
 
     earlier_regions = Window.orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy("region").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    from_regions = regions.select("region", aggregate(value).over(earlier_regions).alias("from_regions"))
-    from_blocks = blocks.select("region", "block", aggregate(value).over(earlier_blocks).alias("from_blocks"))
-    running = combine(combine(aggregate(value).over(so_far), F.col("from_blocks")), F.col("from_regions"))
+    from_regions = regions.select("region", F.max(value).over(earlier_regions).alias("from_regions"))
+    from_blocks = blocks.select("region", "block", F.max(value).over(earlier_blocks).alias("from_blocks"))
+    running = F.greatest(F.max(value).over(so_far), "from_blocks", "from_regions")
     return blocked.join(from_blocks.join(from_regions, "region"), "block").select(*rows.columns, running.alias(name))
 
 

@@ -3,12 +3,14 @@
 import pytest
 
 from furrow.execution import is_narrow
+from furrow.operators import deliveries
 from furrow.operators.enrich import enrich
 from furrow.operators.messages import with_records
 from furrow.operators.readings import valid_readings
 from furrow.operators.reshape import to_long
 from furrow.queries import yields
 from furrow.queries.folder import DataFolder
+from furrow.sources.csv_files import read_delivery
 from furrow.sources.message_log import FolderLog
 
 
@@ -36,6 +38,11 @@ def test_scoring_readings_runs_each_parse_once_without_a_shuffle_or_python(spark
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_publishing_scans_the_lines_once_for_their_layout_and_once_for_their_cells(spark, data, monkeypatch):
+    monkeypatch.setattr(deliveries, "broadcast_if_small", lambda table, _max_rows: table)
+    assert plan_of(deliveries.to_messages(read_delivery(spark, data.crop_csv_lines))).count("FileScan") == 2
+
+
 def test_only_a_large_backlog_in_few_files_is_spread_over_the_cores(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
 

@@ -45,9 +45,8 @@ def test_running_totals_carry_over_blocks_and_regions(spark):
     positions = np.unique([random.integers(-(2**bits), 2**bits, 200) for bits in (10, 18, 41, 62)])
     expected = pd.DataFrame({"position": positions, "value": random.integers(-1000, 1000, len(positions)).cumsum()})
     rows = local_table(spark, as_rows(expected.sample(frac=1, random_state=0)), "position bigint, value bigint")
-    for running, wanted in ((ranking.with_running_sum, np.add), (ranking.with_running_max, np.maximum)):
-        found = frame(running(rows, "position", "value", "so_far")).sort_values("position")
-        assert found["so_far"].tolist() == wanted.accumulate(expected["value"]).tolist()
+    found = frame(ranking.with_running_max(rows, "position", "value", "so_far")).sort_values("position")
+    assert found["so_far"].tolist() == expected["value"].cummax().tolist()
 
 
 def test_a_side_too_large_to_broadcast_is_joined_whole(spark):
