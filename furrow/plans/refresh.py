@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.functions.draws import SEED
 from furrow.plans.enrichment import enrich_records
 from furrow.plans.ingestion import ingest_log, publish_delivery
-from furrow.plans.training import Training, train_enriched
+from furrow.plans.training import NoTrainingRowsError, Training, train_enriched
 from furrow.streaming.runner import StreamRun
 from furrow.streaming.scoring import score_stream
 
@@ -49,8 +49,11 @@ def deliver_and_serve(
 ) -> tuple[Refresh, DataFrame]:
     """Publish a delivery, refresh tables and model from the log, then score live readings with that model.
 
-    Predictions are appended to `predictions` under the output folder.
+    Predictions are appended to `predictions` under the output folder. Without training rows the chain stops
+    before it serves, so that it never passes off an older model as the fresh one.
     """
     publish_delivery(spark, delivery=delivery, log=log)
     fresh = refresh(spark, log=log, rainfall=rainfall, output=output, drop_replays=drop_replays)
+    if fresh.training.model is None:
+        raise NoTrainingRowsError(f"The log at {log} gives no usable training rows, so there is no model to serve.")
     return fresh, score_stream(spark, log=readings, model=fresh.model, output=f"{output}/predictions", run=run)

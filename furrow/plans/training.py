@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from furrow.models.robust import fit_huber
 from furrow.models.store import Model, load_model, save_model
 from furrow.schemas import LONG_TABLE, TRAINING_TABLE
 from furrow.small_tables import first_of_latest_years, local_table
-from furrow.sources.files import ensure_replaceable
+from furrow.sources.files import Location, ensure_replaceable, writes
 from furrow.sources.tables import preview, read_table, write_table
 
 _log = logging.getLogger(__name__)
@@ -25,6 +24,10 @@ _log = logging.getLogger(__name__)
 Metrics = dict[str, float | None]
 
 
+class NoTrainingRowsError(ValueError):
+    """A job cannot go on without a fresh model, and there are no rows to fit one to."""
+
+
 @dataclass(frozen=True)
 class Training:
     """The rows used, with `is_test` and `prediction`, and `test_rows`, `rmse`, `mae` and `r2` as metrics."""
@@ -61,15 +64,23 @@ def train_enriched(spark: SparkSession, *, features: str, model: str, seed: int
     return train_linear(read_table(spark, features, TRAINING_TABLE), ENRICHED, model, seed)
 
 
-def train_mllib(spark: SparkSession, *, features: str, model: str, seed: int = SEED) -> DataFrame:
+@writes("model")
+def train_mllib(spark: SparkSession, *, features: str, model: str, base: bool = False, seed: int = SEED) -> DataFrame:
     """Train the eight-feature model with MLlib and save it in MLlib's format, for tools that need that.
 
-    Returns the rows used, with `is_test` and the `prediction` of the model as loaded again.
+    With `base` it is the four-feature model, and `features` may be a long table. Returns the rows used, with
+    `is_test` and the `prediction` of the model as loaded again.
     """
-    split = labelled_rows(spark, features).withColumn("is_test", is_held_out(seed=seed))
+    spec, schema = (BASE, LONG_TABLE) if base else (ENRICHED, TRAINING_TABLE)
+    split = read_table(spark, features, schema).where(spec.is_usable()).withColumn("is_test", is_held_out(seed=seed))
+    if _training_side(split).isEmpty():
+        raise NoTrainingRowsError(f"The table at {features} has no usable training rows; {model} is left as it was.")
     ensure_replaceable(spark, model, "metadata", "stages")
-    mllib_estimator(ENRICHED).fit(_training_side(split)).write().overwrite().save(model)
-    scored = PipelineModel.load(model).transform(split).select(*split.columns, "prediction")
+    saved = Location(spark, model)
+    with saved.draft() as draft:
+        mllib_estimator(spec).fit(_training_side(split)).save(draft.qualified())
+        saved.replace_with(draft)
+    scored = with_predictions(split, load_model(spark, model))
     _report(scored)
     return scored
 

@@ -5,18 +5,21 @@ from numpy.testing import assert_allclose
 from pyspark.errors import AnalysisException
 
 from furrow import schemas
-from furrow.models import linear
+from furrow.models import evaluation, linear
 from furrow.models.linear import BASE, ENRICHED, ModelSpec, fit_encoder, fit_model
 from furrow.models.per_crop import fit_per_crop, score_per_crop
 from furrow.models.preharvest import PREHARVEST_FEATURES, fit_crop_intercepts
 from furrow.models.store import load_model, load_notes
 from furrow.plans import training
-from furrow.plans.refresh import refresh
+from furrow.plans.refresh import deliver_and_serve, refresh
+from furrow.queries import scoring
 from furrow.queries import training as queries
 from furrow.queries.folder import DataFolder
 from furrow.small_tables import local_table
+from furrow.streaming.runner import StreamRun
 from tests import by_hand
 from tests.building import MODELS, as_rows, frame, read_frame, training_frame, tuples, write_folder
+from tests.comparing import assert_same_rows, run_sql
 
 
 def table_of(spark, rows):
@@ -113,10 +116,42 @@ def test_mllib_learns_the_same_model_and_its_saved_form_can_be_loaded(spark, tin
         assert_allclose(getattr(loaded, parameter), getattr(own, parameter))
 
 
+def test_the_base_model_scores_alike_after_saving_in_either_format(spark, tiny_dir, tmp_path):
+    records = f"{tiny_dir}/crop_records.parquet"
+    trained = training.train_base(spark, records=records, model=f"{tmp_path}/own")
+    training.train_mllib(spark, features=records, model=f"{tmp_path}/mllib", base=True)
+    for name in ("own", "mllib"):
+        loaded = load_model(spark, f"{tmp_path}/{name}")
+        rows = frame(loaded.score(trained.scored.drop("prediction")))
+        assert loaded.unseen_crops == "error"
+        expected = by_hand.predict(rows, rows[~rows["is_test"]], list(BASE.features))
+        assert_allclose(rows["prediction"], expected, atol=1e-5)
+
+
+def test_without_training_rows_nothing_is_served_and_the_old_model_stays(spark, empty_dir, tmp_path):
+    data, output = DataFolder(spark, empty_dir), tmp_path / "out"
+    training.copy_model(spark, source=data.model_location(), model=f"{output}/model")
+    inputs = {"delivery": data.crop_csv_lines, "rainfall": data.rainfall_monthly, "readings": data.reading_messages}
+    with pytest.raises(training.NoTrainingRowsError, match="no model to serve"):
+        deliver_and_serve(spark, **inputs, log=f"{tmp_path}/log", output=str(output), run=StreamRun(f"{output}/run"))
+    with pytest.raises(training.NoTrainingRowsError, match="no usable training rows"):
+        training.train_mllib(spark, features=data.crop_features, model=f"{output}/model")
+    assert not (output / "predictions").exists() and load_model(spark, f"{output}/model").model_name == "enriched"
+
+
+def test_saved_models_are_compared_in_as_many_scans_as_they_need(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(evaluation, "MODELS_PER_SCAN", 2)
+    expected = run_sql(scoring.SAVED_MODEL_METRICS_SQL, awkward_dir)
+    assert_same_rows(scoring.saved_model_metrics(spark, awkward_dir).toArrow(), expected)
+
+
 def test_the_daily_chain_fits_the_rows_it_marks_for_training(spark, any_dir):
     rows = frame(queries.daily_refresh(spark, any_dir))
     usable = (rows["yield"] > 0) & np.isfinite(rows[[*schemas.READING_MEASURES, "yield"]]).all(axis=1)
     assert (rows["role"] != "unused").equals(usable) and rows["prediction"].notna().equals(usable)
+    payloads = set(read_frame(any_dir, "crop_messages")["payload"])
+    expected = by_hand.enriched_rows(filter(None, map(by_hand.json_object, payloads)), any_dir)
+    assert sorted(as_rows(rows[expected.columns])) == sorted(as_rows(expected))
     used = rows[usable]
     by_hand.assert_fair_split(used.assign(is_test=used["role"] == "test"))
     assert_allclose(used["prediction"], by_hand.predict(used, used[used["role"] == "train"]), atol=1e-5)
@@ -143,6 +178,9 @@ def test_the_whole_system_serves_the_model_that_it_trained(spark, any_dir):
     log = read_frame(any_dir, "reading_messages")
     valid = log[[by_hand.decode_reading(payload)[0] == "valid" for payload in log["payload"]]]
     assert set(rows["role"]) == {"train", "test", "live"}
+    expected = by_hand.finite(by_hand.enriched_rows(by_hand.published_records(any_dir).values(), any_dir))
+    expected = expected[expected["yield"] > 0].drop(columns=schemas.DISTRICT_KEY)
+    assert sorted(as_rows(rows.loc[rows["role"] != "live", expected.columns])) == sorted(as_rows(expected))
     assert sorted(rows.loc[rows["role"] == "live", "log_offset"]) == sorted(valid["log_offset"])
     assert_allclose(rows["prediction"], by_hand.predict(rows, rows[rows["role"] == "train"]), rtol=1e-9, atol=1e-4)
 
@@ -194,6 +232,15 @@ def test_each_crop_gets_its_own_exact_fit(spark, any_dir):
         assert_allclose([model["rmse"], model["r2"]], by_hand.metrics(rows["yield"], expected)[::2])
 
 
+@pytest.mark.parametrize("giant_first", [True, False])
+def test_a_crop_of_huge_figures_does_not_disturb_the_fit_of_another(spark, giant_first):
+    rice, giant = training_frame(60, crops=("RICE",)), training_frame(60, seed=1, crops=("GIANT",))
+    parts = [giant.assign(production=giant["production"] + 1e12), rice]
+    rows = table_of(spark, pd.concat(parts if giant_first else parts[::-1])).coalesce(1)
+    scored = frame(score_per_crop(table_of(spark, rice), fit_per_crop(rows)))
+    assert_allclose(scored["prediction"], by_hand.predict(scored, rice, schemas.READING_NUMBERS), rtol=1e-10)
+
+
 def test_a_crop_without_a_unique_fit_keeps_its_errors_but_predicts_nothing(spark):
     rows = training_frame(120, crops=("RICE", "OATS")).assign(year=2000)
     rows.loc[rows["crop"] == "OATS", "production"] = 3 * rows["area"]
@@ -242,6 +289,8 @@ def test_a_candidate_serves_only_if_it_is_strictly_better(spark, tmp_path):
     train, test = rows[rows["year"] < 2009], rows[rows["year"] >= 2009]
     rmse, mae, _ = by_hand.metrics(test["yield"], by_hand.predict(test, train))
     assert outcome.loc["candidate"].tolist() == [len(test), pytest.approx(rmse), pytest.approx(mae), True]
+    current = by_hand.metrics(test["yield"], by_hand.saved_model_predictions(test, str(tmp_path)))[:2]
+    assert outcome.loc["current"].tolist() == [len(test), *map(pytest.approx, current), False]
     assert load_model(spark, places["serving"]) == load_model(spark, places["candidate"])
     assert load_notes(spark, places["candidate"])["metrics"]["rmse"] == pytest.approx(rmse)
     rematch = training.challenge_model(spark, **places)
