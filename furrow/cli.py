@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import enrichment, ingestion, records, refresh, scoring, training
 from furrow.queries import named_queries
+from furrow.queries.folder import DataFolder
 from furrow.session import build_session
+from furrow.sources.files import ensure_apart
 from furrow.sources.tables import preview, write_table
 from furrow.streaming import crop_table, learning, monitoring
 from furrow.streaming import scoring as live
@@ -22,10 +24,13 @@ from furrow.streaming.runner import StreamRun
 JOBS: list[Callable[..., Any]] = [
     ingestion.publish_delivery,
     ingestion.ingest_log,
+    ingestion.widen_log,
     ingestion.ingest_delivery,
     ingestion.compact_log,
     ingestion.quarantine_cells,
+    ingestion.decode_log,
     ingestion.export_csv,
+    enrichment.match_states,
     enrichment.enrich_records,
     enrichment.backfill_years,
     records.resolve_records,
@@ -43,6 +48,7 @@ JOBS: list[Callable[..., Any]] = [
     training.challenge_model,
     scoring.score_features,
     scoring.score_records,
+    scoring.recover_readings,
     scoring.compact_predictions,
     refresh.refresh,
     refresh.deliver_and_serve,
@@ -59,9 +65,8 @@ JOBS: list[Callable[..., Any]] = [
 
 # What an option means wherever it occurs. Switches are explained in their job's description.
 _MEANINGS = {
-    "aliases": "a Parquet table of state and suggestion, such as the checked result of state_name_suggestions",
+    "aliases": "a Parquet table of state and suggestion, such as match-states writes",
     "batch_limit": "the most files, or Kafka messages, in one batch",
-    "buckets": "into how many parts a new table divides each span of years",
     "candidate": "where to save the retrained model",
     "checkpoint": "where the stream keeps its progress; reuse it to resume",
     "data": "the folder that holds the tables",
@@ -76,7 +81,7 @@ _MEANINGS = {
     "rainfall": "the rainfall sheet, as CSV or Parquet",
     "readings": "the log of live readings: a folder, or kafka://servers/topic",
     "records": "the long table",
-    "report": "where to list the files that give no rows",
+    "report": "where to list the files or states that give no rows",
     "run_seconds": "how long to keep running, or inf; without it the job stops when its source is drained",
     "serving": "the model in service",
     "source": "the model to copy",
@@ -88,6 +93,8 @@ _MEANINGS = {
 
 def run_query(spark: SparkSession, name: str, *, data: str, output: str | None = None) -> None:
     """Run a named query on a folder of tables, and preview its result or store it at `output`."""
+    if output:
+        ensure_apart(spark, output, *DataFolder(spark, data).locations())
     result = named_queries()[name](spark, data)
     preview(write_table(result, output) if output else result)
 

@@ -27,6 +27,9 @@ class DataFolder:
         self.reading_messages = f"{path}/reading_messages.parquet"
         self.yield_models = f"{path}/yield_models.parquet"
 
+    def locations(self) -> list[str]:
+        return [value for value in vars(self).values() if isinstance(value, str)]
+
     def model_location(self, name: str = "enriched") -> str:
         return f"{self.yield_models}#{name}"
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.models import evaluation
+from furrow.models import evaluation, peers
 from furrow.models.store import load_all_models
-from furrow.plans.scoring import score_features, score_records
+from furrow.plans.scoring import recover_readings, score_features, score_records
 from furrow.queries import sql_fragments as sql
 from furrow.queries.folder import DataFolder
 from furrow.schemas import CROP_KEY
@@ -44,6 +44,19 @@ SELECT state, district, year, crop, yield,
 FROM scored"""
 
 
+def recover_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the rejected readings: score those that can be repaired, and account for the rest."""
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "recovered")
+    places = {"output": f"{folder}/predictions", "quarantine": f"{folder}/lost"}
+    return recover_readings(spark, log=data.reading_messages, model=data.model_location(), **places)
+
+
+def analog_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reading's crop yielded in the five past harvests with the most similar rain and soil."""
+    data = DataFolder(spark, data_dir)
+    return peers.analog_harvests(data.readings(), data.labelled())
+
+
 def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models compared by their errors on the labelled rows."""
     data = DataFolder(spark, data_dir)
