@@ -89,7 +89,8 @@ def embedding_duplicates(
     hashed_schema = distinct.withColumn("hashes", F.lit(None).cast("array<long>")).schema
     hashed = materialize(distinct.mapInArrow(hashing.add_hashes, hashed_schema), "hashes")
 
-    entries = hashed.select("id", "group", F.size("embedding").alias("length"), F.posexplode("hashes").alias("table", "hash"))
+    sized = hashed.withColumn("length", F.size("embedding"))
+    entries = sized.select("id", "group", "length", F.posexplode("hashes").alias("table", "hash"))
     bucket = F.struct("group", "length", "table", "hash")
     members = entries.select(bucket.alias("bucket"), "id", F.lit(1).alias("weight"), F.lit(False).alias("settled"))
     work = tiles(members, hashed.select("id", "copies", "embedding", "hashes"), block_rows)

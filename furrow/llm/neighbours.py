@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.vectors import as_matrix, by_length, directions_and_norms, is_usable, one_row_per_id
@@ -75,18 +75,16 @@ class OneBitIndex:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         index_shares = max(math.ceil(n_indexed / components_per_task), math.ceil(cores / query_shares))
 
-        def every(shares: int):
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1)))
+        def every(shares: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
 
-        dealt_queries = asked.select(
-            "*", F.pmod(F.xxhash64("vec_id"), query_shares).alias("query_share"), every(index_shares).alias("index_share")
-        )
-        dealt_blocks = self.blocks.select(
-            "*", every(query_shares).alias("query_share"), F.pmod(F.xxhash64("ids"), index_shares).alias("index_share")
-        )
-        task = ("query_share", "index_share")
-        found = dealt_queries.groupBy(*task).cogroup(dealt_blocks.groupBy(*task)).applyInArrow(
-            lambda share, blocks: _search_share(share, blocks, k, error_sigmas), "query_id long, vec_id long, score double"
+        def deal(rows: DataFrame, **shares: Column) -> GroupedData:
+            return rows.withColumns(shares).groupBy(*shares)
+
+        dealt = deal(asked, query_share=F.pmod(F.hash("vec_id"), query_shares), index_share=every(index_shares))
+        blocks = deal(self.blocks, query_share=every(query_shares), index_share=F.pmod(F.hash("ids"), index_shares))
+        found = dealt.cogroup(blocks).applyInArrow(
+            lambda own, held: _search_share(own, held, k, error_sigmas), "query_id long, vec_id long, score double"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -102,7 +100,9 @@ def _rotation(length: int, n_bits: int, seed: int) -> np.ndarray:
     return (basis * np.sign(np.diag(triangle))).T
 
 
-def _encode(code_bits: int, seed: int, block_vectors: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    code_bits: int, seed: int, block_vectors: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rotations = {}
     for rows in (rows for batch in batches for rows in by_length(batch)):
         length = len(rows["embedding"][0])

@@ -70,9 +70,9 @@ def write_token_store(
     )
     is_first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))) == 1
     unique = texts.repartitionByRange(files.n_shards, "doc_id").withColumn("first", is_first).where("first")
-    written = unique.drop("first").sortWithinPartitions("doc_id").mapInArrow(partial(files.write_shard, encoder), _CATALOG)
+    ordered = unique.drop("first").sortWithinPartitions("doc_id")
     with releasing_shuffles(spark):
-        written.write.parquet(f"{path}/catalog")
+        ordered.mapInArrow(partial(files.write_shard, encoder), _CATALOG).write.parquet(f"{path}/catalog")
     _write_index(spark.read.schema(_CATALOG).parquet(f"{path}/catalog"), files)
     manifest = {name: value for name, value in asdict(files).items() if name != "folder"}
     (folder / "manifest.json").create_text(json.dumps(manifest))
