@@ -59,6 +59,10 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self._path.toString()}.")
 
+    def remove(self) -> None:
+        """Remove a scratch folder or a draft that this run has made."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this run has made removed when the application ends."""
         self._files.deleteOnExit(self._path)
@@ -70,7 +74,7 @@ class Location:
         try:
             yield draft
         finally:
-            self._files.delete(draft._path, True)
+            draft.remove()
 
     def replace_with(self, successor: "Location") -> None:
         """Put `successor`, if it exists, in this place. What was here is kept beside it under a hidden name."""

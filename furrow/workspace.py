@@ -6,7 +6,8 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from furrow.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_interim_tables: ContextVar[list[Location]] = ContextVar("interim_tables")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,10 +36,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     with releasing_shuffles(spark):
         rows.write.parquet(path)
-    Location(spark, path).remove_at_exit()
+    table = Location(spark, path)
+    table.remove_at_exit()
+    _interim_tables.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `steps` returns, and then free the tables that it materialized on the way."""
+    interim: list[Location] = []
+    scope = _interim_tables.set(interim)
+    try:
+        rows = steps()
+    finally:
+        _interim_tables.reset(scope)
+    outcome = materialize(rows, purpose)
+    for table in interim:
+        table.remove()
+    return outcome
+
+
 @contextlib.contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each write as it ends, so that a chain of steps needs one step's disk."""

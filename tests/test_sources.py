@@ -11,7 +11,7 @@ from furrow.plans.scoring import score_features
 from furrow.small_tables import broadcast_if_small, local_table
 from furrow.sources import versioned
 from furrow.sources.csv_files import read_delivery, read_rainfall
-from furrow.sources.files import Journal
+from furrow.sources.files import Journal, Location
 from furrow.sources.message_log import FolderLog, from_kafka_records, open_log, to_kafka_records
 from furrow.sources.tables import read_table, write_table
 from furrow.sources.versioned import VersionedTable
@@ -172,6 +172,17 @@ def test_other_locations_are_folders_and_a_topic_is_required(spark):
         open_log(spark, "kafka://one.invalid:9092")
 
 
+def test_an_outcome_outlives_the_tables_made_on_its_way_and_spares_earlier_ones(spark):
+    earlier, interim = workspace.materialize(spark.range(5), "earlier"), []
+
+    def steps():
+        interim.append(workspace.materialize(earlier.where("id > 0"), "interim"))
+        return interim[0].where("id > 1")
+
+    assert workspace.materialize_outcome(steps, "outcome").count() == 3 and earlier.count() == 5
+    assert not Location(spark, interim[0].inputFiles()[0]).exists()
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     def session(master):
         context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
