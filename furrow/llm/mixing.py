@@ -4,13 +4,14 @@ Each source is shuffled and cut into blocks. With a share w of the weights, its
 floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the released block with the earliest
 deadline. After any number t of slots, each source has then had its w * t blocks to within less than one.
 
-With whole-number weights the schedule repeats, so a block's slot follows from its number by a lookup in one period.
+With rational weights the schedule repeats, so a block's slot follows from its number by a lookup in one period.
 """
 
 import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ LONGEST_PERIOD = 100_000
 _WEIGHT_TOTAL = 10_000
 _MOST_NAMED_SOURCES = 1000
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, float]
 
 
 def mix_sources(
@@ -32,17 +33,17 @@ def mix_sources(
 ) -> DataFrame:
     """Give every row its `block` in its `source`, and that block's `release`, `deadline` and `slot` in the mix.
 
-    `weights` are whole numbers, such as percentages, and `target_share` is a source's part of their sum. A block
-    holds `block_size` documents or, given their `size` in tokens say, those that start within that many tokens. The
-    mix ends at the first slot whose source has run out; the rows before it are `selected`. Columns with the names
-    of these six results are replaced.
+    `target_share` is a source's part of the sum of the `weights`, to within one in `LONGEST_PERIOD`. A block holds
+    `block_size` documents or, given their `size` in tokens say, those that start within that many tokens. The mix
+    ends at the first slot whose source has run out; the rows before it are `selected`. Columns with the names of
+    these six results are replaced.
 
     A source without a positive weight has nulls and is not selected, and a weight without a source is ignored.
     Documents are shuffled by `doc_id` and `seed`; rows with equal or null ids take consecutive places. A size that
     is null or below 1 counts as 1. Equal deadlines go to the source listed first. An empty table stays empty.
     """
-    if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers from 0, and blocks must not be empty.")
+    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative, and blocks must not be empty.")
     spark, names = documents.sparkSession, list(weights)
     streams = literal_table(spark, enumerate(names), "stream int, source string")
     others = names.index(OTHER_SOURCES) if OTHER_SOURCES in weights else -1
@@ -53,7 +54,7 @@ def mix_sources(
     blocks = {
         stream: -(-total // block_size) for stream, total, _ in sorted(totals) if stream >= 0 and weights[names[stream]]
     }
-    phases = dict(zip(blocks, schedule_period([int(weights[names[stream]]) for stream in blocks])))
+    phases = dict(zip(blocks, schedule_period([weights[names[stream]] for stream in blocks])))
     period = sum(map(len, phases.values()))
     end = min(
         (blocks[stream] // len(own) * period + own[blocks[stream] % len(own)] for stream, own in phases.items()),
@@ -103,12 +104,10 @@ def tempered_weights(
     return {source: int(_WEIGHT_TOTAL * quotas[source] / (coverage * total) + 1e-6) for source in available}
 
 
-def schedule_period(weights: Sequence[int]) -> list[list[int]]:
+def schedule_period(weights: Sequence[float]) -> list[list[int]]:
     """The slots of one period that earliest-deadline-first gives to each of some positive weights."""
-    divisor = math.gcd(*weights)
-    parts = [weight // divisor for weight in weights]
-    if (period := sum(parts)) > LONGEST_PERIOD:
-        raise ValueError(f"Use coarser weights, whose sum is at most {LONGEST_PERIOD:,}.")
+    parts = _whole_parts(weights)
+    period = sum(parts)
     slots, ready, releases = [[] for _ in parts], [], defaultdict(list, {0: list(range(len(parts)))})
     for slot in range(period):
         for source in releases.pop(slot, []):
@@ -119,6 +118,14 @@ def schedule_period(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _whole_parts(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the weights' proportion, or the nearest ones that fit the longest period."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), LONGEST_PERIOD)
+    return [max(1, round(period * weight / total)) for weight in exact]
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 

@@ -31,6 +31,11 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(weights):
     assert_fair(2 * [source for _, source in slots], dict(enumerate(weights)))
 
 
+def test_decimal_weights_are_exact_and_others_are_near():
+    assert schedule_period([0.7, 0.25, 0.05]) == schedule_period([14, 5, 1])
+    assert list(map(len, schedule_period([2**0.5, 1]))) == [58_579, 41_421]
+
+
 def test_the_mix_is_what_earliest_deadline_first_gives_slot_by_slot(spark):
     sizes, weights = {"web": 900, "code": 200, "books": 53, "talk": 90}, {"web": 12, "code": 5, "books": 2, "talk": 2}
     used, expected = Counter(), []
@@ -63,8 +68,8 @@ def test_odd_rows_and_weights_have_defined_places(spark, cluttered):
     assert found[0] == (None, False, None, False, "mine")
     assert found[1:] == [(slot, True, 0.5, slot % 2 == 0, "mine") for slot in range(5)]
     assert tuples(mix_sources(documents, {}).select("slot", "selected")) == [(None, False)] * 6
-    with pytest.raises(ValueError, match="whole numbers"):
-        mix_sources(documents, {"a": 0.5})
+    with pytest.raises(ValueError, match="not negative"):
+        mix_sources(documents, {"a": -1})
 
 
 def test_tempered_weights_pool_tiny_sources_and_ask_none_for_more_than_it_has(spark):
