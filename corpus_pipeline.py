@@ -5,6 +5,8 @@ return rows with the columns that they were given, and all give an empty table f
 docstrings say in full what becomes of nulls, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from furrow.llm.jaccard_join import JaccardJoin
 from furrow.llm.language_id import fit_language_model
 from furrow.llm.line_dedup import drop_recurring_lines
 from furrow.llm.mixing import mix_sources, tempered_weights
-from furrow.llm.queries import is_held_out, packing_layout, read_documents
-from furrow.workspace import materialize
+from furrow.llm.packing import cut_into_pieces, pack_pieces
+from furrow.llm.queries import read_documents
+from furrow.llm.tokenizing import TextEncoder
+from furrow.workspace import materialize_outcome
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that have no letters or fit none of them."""
-    return fit_language_model(docs.where(~is_held_out())).accepted(docs)
+    return fit_language_model(docs).accepted(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences of 1,024 tokens."""
-    return packing_layout(docs)
+    """Encode the documents and place their pieces, with their token ids, in sequences of 1,024 tokens."""
+    return pack_pieces(cut_into_pieces(docs, TextEncoder(spark)))
 
 
 STAGES = [
@@ -59,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_outcome(partial(stage, spark, docs, sf_dir), name)
     return docs

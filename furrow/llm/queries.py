@@ -66,15 +66,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document is packed, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(documents, TextEncoder(documents.sparkSession))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into sequences of 1,024 tokens."""
-    return packing_layout(read_documents(spark, folder))
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(read_documents(spark, folder), TextEncoder(spark))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
