@@ -31,12 +31,11 @@ SCORE_READING_STREAM_SQL = f"{_SCORED_READINGS} SELECT {_PREDICTION_FIELDS} FROM
 
 
 def resume_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the log in three runs on one checkpoint: up to its middle, to its end, and with nothing new."""
-    job = _feed(spark, data_dir) | {"log": new_folder(spark, "log"), "output": new_folder(spark, "predictions")}
-    for messages in replay.halves(_stored_readings(spark, data_dir)):
-        replay.release(messages, job["log"])
-        score_stream(spark, **job)
-    return score_stream(spark, **job).select("log_offset", *PREDICTION_COLUMNS)
+    """Score the log in three runs on one checkpoint: partway, to its end, and with nothing new."""
+    job = _feed(spark, data_dir) | {"output": new_folder(spark, "predictions")}
+    for log in replay.in_two_steps(spark, job.pop("log")):
+        score_stream(spark, **job, log=log)
+    return score_stream(spark, **job, log=log).select("log_offset", *PREDICTION_COLUMNS)
 
 
 RESUME_READING_STREAM_SQL = f"{_SCORED_READINGS} SELECT log_offset, {_PREDICTION_FIELDS} FROM scored"

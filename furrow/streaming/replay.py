@@ -1,10 +1,13 @@
 """Feeding stored data to a streaming job in instalments, to catch up in steps or to stop at a chosen point."""
 
 import math
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.sources.message_log import FolderLog
 from furrow.workspace import new_folder
 
 
@@ -20,6 +23,21 @@ def release(messages: DataFrame, log: str) -> None:
     messages.write.mode("append").parquet(log)
 
 
+def in_two_steps(spark: SparkSession, log: str) -> Iterator[str]:
+    """Where one stream finds first a part of a stored log, and then all of it.
+
+    The part is the log's first file. Only a log that is a single file has to be copied in order to be divided.
+    """
+    messages = FolderLog(spark, log).stored()
+    if len(files := messages.inputFiles()) > 1:
+        yield from (unquote(min(files)), log)
+        return
+    copy = new_folder(spark, "log")
+    for half in halves(messages):
+        release(half, copy)
+        yield copy
+
+
 def in_batches(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, int]:
     """Where to stream a stored table from, and how many files to take at a time, to get about `batches`.
 

@@ -17,7 +17,7 @@ from furrow.sources import tables
 from furrow.sources.predictions import read_rejects
 from furrow.sources.tables import read_table
 from furrow.sources.versioned import VersionedTable
-from furrow.streaming import monitoring
+from furrow.streaming import monitoring, replay
 from furrow.streaming.crop_table import follow_crop_log
 from furrow.streaming.learning import update_model
 from furrow.streaming.runner import StreamRun
@@ -81,6 +81,14 @@ def test_a_repeated_batch_and_an_idle_restart_store_nothing_twice(spark, feed, s
     assert not spark.streams.active
 
 
+def test_a_log_of_several_files_is_resumed_where_it_lies(spark, feed, scoring):
+    for offset in range(3):
+        feed.add([message(offset, reading())])
+    logs = list(replay.in_two_steps(spark, feed.log))
+    assert all(feed.log in log for log in logs)
+    assert [score_stream(spark, **scoring | {"log": log}).count() for log in logs] == [1, 3]
+
+
 def test_a_crop_that_the_model_refuses_is_quarantined(spark, feed, scoring):
     feed.add([message(1, reading()), message(2, reading(crop="UNSEEN"))])
     assert score_stream(spark, **scoring | {"model": scoring["model"] + "#base"}).count() == 1
