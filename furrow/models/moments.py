@@ -7,13 +7,15 @@ Moments of years, folds or stream batches pool exactly, so validation and update
 
 import itertools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.session import temporary_setting
 from furrow.small_tables import bounded, collect_bounded
 
 CROP_INDEX = "crop_index"
@@ -100,10 +102,16 @@ def moment_table(rows: DataFrame, keys: Sequence[Column | str], variables: Seque
     )
 
 
+def compiling_moments(spark: SparkSession) -> AbstractContextManager[None]:
+    """Moments have more running values than Spark compiles into one loop by default, which is three times faster."""
+    return temporary_setting(spark, "spark.sql.codegen.maxFields", "1000")
+
+
 def moments_by_crop(rows: DataFrame, variables: Sequence[str]) -> CropMoments:
     """Each crop's moments. The crop index, if listed, is left for `pool_crops` to add."""
     names = [name for name in variables if name != CROP_INDEX]
-    crops = collect_bounded(moment_table(rows, ["crop"], names), "crops for one model")
+    with compiling_moments(rows.sparkSession):
+        crops = collect_bounded(moment_table(rows, ["crop"], names), "crops for one model")
     return {row["crop"]: Moments.from_row(names, row) for row in sorted(crops, key=lambda row: row["crop"])}
 
 
@@ -113,7 +121,9 @@ def moments_by_group_and_crop(
     """Each crop's moments within each group, such as a year or a fold. Groups are fetched one by one, ascending."""
     names = [name for name in variables if name != CROP_INDEX]
     table = moment_table(rows, [group.alias("group"), "crop"], names).orderBy("group", "crop")
-    for value, crops in itertools.groupby(table.toLocalIterator(), lambda row: row["group"]):
+    with compiling_moments(rows.sparkSession):
+        fetched = table.toLocalIterator()
+    for value, crops in itertools.groupby(fetched, lambda row: row["group"]):
         yield value, {row["crop"]: Moments.from_row(names, row) for row in bounded(crops, "crops for one model")}
 
 

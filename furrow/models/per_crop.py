@@ -9,10 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furrow.functions.numbers import total
-from furrow.models.moments import Moments, moment_table
+from furrow.models.moments import Moments, compiling_moments, moment_table
 from furrow.models.regression import LABEL, least_squares
 from furrow.schemas import READING_NUMBERS
 from furrow.small_tables import broadcast_if_small
+from furrow.workspace import materialize
 
 CROP_MODELS = "crop string, row_count bigint, intercept double, coefficients array<double>, rmse double, r2 double"
 
@@ -36,7 +37,8 @@ def fit_per_crop(rows: DataFrame, features: Sequence[str] = READING_NUMBERS, min
             yield pa.RecordBatch.from_pylist([solve(sums) for sums in batch.to_pylist()], schema)
 
     sums = moment_table(rows, ["crop"], variables).where(F.col("row_count") >= min_rows)
-    return sums.mapInArrow(solve_all, CROP_MODELS)
+    with compiling_moments(rows.sparkSession):
+        return materialize(sums.mapInArrow(solve_all, CROP_MODELS), "crop-models")
 
 
 def score_per_crop(rows: DataFrame, models: DataFrame, features: Sequence[str] = READING_NUMBERS) -> DataFrame:

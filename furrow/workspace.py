@@ -1,22 +1,22 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import atexit
-import contextlib
 import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.session import temporary_setting
 from furrow.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _interim_tables: ContextVar[list[Location]] = ContextVar("interim_tables")
 
 
@@ -56,15 +56,9 @@ def materialize_outcome(steps: Callable[[], DataFrame], purpose: str) -> DataFra
     return outcome
 
 
-@contextlib.contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark free the shuffle files of each write as it ends, so that a chain of steps needs one step's disk."""
-    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
-    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+    return temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _shared_folder(spark: SparkSession) -> str:
