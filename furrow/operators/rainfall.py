@@ -98,11 +98,16 @@ def _plain_spelling(name: Column) -> Column:
 
 
 def _nearest_states(crops: DataFrame, rainfall: DataFrame, spelling: Callable[[Column], Column]) -> DataFrame:
-    """Each unknown state is compared once with the known names, which are packed into arrays of bounded size."""
-    known = _states(rainfall)
+    """Each unknown state is compared once with the known names, which are packed into arrays of bounded size.
+
+    Of known names with the same `spelling`, the one with the most rainfall rows stands for all.
+    """
+    known = rainfall.dropna(subset="state").groupBy("state").count()
+    commonest = F.max(F.struct("count", "state"))["state"].alias("state")
+    offered = known.groupBy(spelling(F.col("state")).alias("spelled")).agg(commonest)
     block_count = known.count() // NAMES_PER_BLOCK + 1
     block = F.pmod(F.hash("state"), F.lit(block_count)).alias("block")
-    blocks = known.groupBy(block).agg(F.collect_list("state").alias("candidates"))
+    blocks = offered.groupBy(block).agg(F.collect_list("state").alias("candidates"))
     unknown = _rows_per_state(crops).join(known, "state", "left_anti").withColumn("spelled", spelling(F.col("state")))
     visits = unknown.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     distances = F.transform(

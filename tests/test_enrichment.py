@@ -106,7 +106,7 @@ def test_a_backfill_empties_a_year_whose_rainfall_was_withdrawn(spark, tmp_path)
 def test_clear_misspellings_become_aliases_and_the_other_states_are_reported(spark, tmp_path, caplog):
     aliases = {"ardun & mirel": "ardun and mirel", "kirrowan\t": "kirowan", "\u00a0kirrowan": "kirowan"}
     left_over = ["isles of renneth", "province c"]
-    known = ["Ardun and Mirel", "Kirowan", "Province A", "Province B"]
+    known = ["Ardun and Mirel", "Kirowan", "KIROWAN", "Kirowan\t", "Province A", "Province B"]
     records = [(state, "North", 2000, "RICE", 1.0, 1.0, 1000.0) for state in (*aliases, *left_over)]
     sheet = [rainfall_row(state, "2000") for state in known]
     data = DataFolder(spark, write_folder(tmp_path, crop_records=records, rainfall_monthly=sheet))
