@@ -35,6 +35,7 @@ TREE = {
     "app/vendor/COPYING": (TEMPLATES["GPL-3.0"][0], "GPL-3.0", "file"),
     "app/vendor/LICENSE-THIRD-PARTY": (None, "NOASSERTION", "file"),
     "app/vendor/lib/util.py": (CODE, "GPL-3.0", "inherited"),
+    "app/lib/LICENSE-2.0.txt": (f"{TEMPLATES['Apache-2.0'][1]}\n\n{prose(900, 0)}", "Apache-2.0", "file"),
     "app/vendored/util.py": (CODE, "MIT", "inherited"),
     "app/closed/LICENCE": ("Ask us before you do anything with this.", "NOASSERTION", "file"),
     "app/closed/secret.py": (CODE, "NOASSERTION", "inherited"),
