@@ -27,6 +27,7 @@ from furrow.llm.components import connected_components
 from furrow.llm.frames import unwrap, wrap
 from furrow.llm.sketches import Similarity, bit_sketch, fold_together, shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, tiles
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 _SHINGLES_PER_SCREEN_PART = 4_000_000
@@ -34,6 +35,8 @@ _SHINGLES_PER_TILE_ROW = 8192
 # The screen sends 2**band / 16 cells more than it must, and so overlooks that many shared ones.
 _SURPLUS_DIVISOR = 16
 _KNOWN_SHARED = 0
+# In the screen, a sketch goes by the tag of its set plus its band, which these bits hold.
+_BAND_MASK = 63
 
 _SKETCHED = "id long, size int, shingles array<long>, bits binary, bands array<struct<needed int, cells array<long>>>"
 _BANDS = pa.list_(pa.struct({"needed": pa.int32(), "cells": pa.list_(pa.int64())}))
@@ -54,8 +57,8 @@ class JaccardJoin:
             F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text"
         )
         self._copies = _group_equal_sets(texts, similarity)
-        distinct = self._copies.where("id = representative AND size > 0")
-        suspects = _texts_of(_screen(texts, distinct, similarity), texts).dropDuplicates(["id"])
+        passed = _screen(texts, self._copies.where("id = representative"), similarity).select("id", "text_hash")
+        suspects = texts.join(broadcast_if_small(passed), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
         self._sketched = materialize(suspects.mapInArrow(partial(_sketch, similarity), _SKETCHED), "sketches")
         self._neighbourhoods = materialize(_neighbourhoods(self._sketched), "neighbourhoods")
 
@@ -106,7 +109,8 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         sets = self._sketched.select("id", "shingles")
-        both = pairs.join(sets.toDF("right_id", "right_set"), "right_id").join(sets.toDF("left_id", "left_set"), "left_id")
+        both = pairs.join(sets.toDF("right_id", "right_set"), "right_id")
+        both = both.join(sets.toDF("left_id", "left_set"), "left_id")
         # The generator keeps Spark from intersecting the sets once for each mention of the result.
         measured = both.select(
             "left_id",
@@ -119,73 +123,77 @@ class JaccardJoin:
         return similar.select("left_id", "right_id", shared, (shared / union).alias("jaccard"))
 
 
-def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(chosen, ["id", "text_hash"], "left_semi").select("id", "text")
+def _digest(shingles: np.ndarray) -> tuple[int, int]:
+    """A tag and a check number, which together identify a set."""
+    tag, check = np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64).tolist()
+    return tag & ~_BAND_MASK, check
 
 
 def _group_equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], similarity.words)
-            digests = pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets])
-            sizes = pa.array(map(len, sets), pa.int64())
-            yield batch.select(["id", "text_hash"]).append_column("size", sizes).append_column("digest", digests)
+            figures = np.array([(len(shingles), *_digest(shingles)) for shingles in sets])
+            yield pa.record_batch([batch["id"], batch["text_hash"], *figures.T], names)
 
-    rows = texts.mapInArrow(profile, "id long, text_hash long, size long, digest binary")
-    one_per_id = rows.groupBy("id").agg(F.max(F.struct("text_hash", "size", "digest")).alias("chosen"))
+    names = ["id", "text_hash", "size", "tag", "check"]
+    rows = texts.mapInArrow(profile, ", ".join(f"`{name}` long" for name in names))
+    one_per_id = rows.groupBy("id").agg(F.max(F.struct(*names[1:])).alias("chosen"))
     profiles = materialize(one_per_id.select("id", "chosen.*"), "profiles")
-    groups = profiles.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    grouped = profiles.join(groups.where("copies > 1"), "digest", "left")
-    return materialize(grouped.selectExpr("id", "text_hash", "size", "nvl(first, id) AS representative"), "copies")
+    groups = profiles.where("size > 0").groupBy("tag", "check").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    grouped = profiles.join(materialize(groups.where("n > 1"), "copied-sets"), ["tag", "check"], "left")
+    return materialize(grouped.select(*names[:-1], F.coalesce("first", "id").alias("representative")), "copies")
 
 
-def _screen(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share more of their leading cells with others than the surplus that they sent.
+def _screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The profiles of the sets that share more leading cells with other sets than the surplus that they sent.
 
     This is the one step whose shuffle grows with the words of the whole corpus. Cells travel in packed arrays and
-    cut to 32 bits, which within a part of bounded size only lets a few more documents through.
+    cut to 32 bits, which within a part of bounded size only lets a few more sets through.
     """
-    shingles = distinct.agg(F.sum("size")).first()[0] or 0
+    shingles = profiles.agg(F.sum("size")).first()[0] or 0
     parts = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(shingles / _SHINGLES_PER_SCREEN_PART))
     deal = partial(_deal_leading_cells, similarity, parts)
-    packed = _texts_of(distinct, texts).mapInArrow(deal, "part long, cells binary, owners binary")
-    counts = packed.groupBy("part").applyInArrow(_count_shared_cells, "id long, shared long")
-    totals = counts.groupBy("id").agg(F.sum("shared").alias("shared"))
-    suspects = distinct.join(totals, "id").where(F.col("shared") > F.floor(F.col("size") / _SURPLUS_DIVISOR))
-    return materialize(suspects.select("id", "text_hash"), "suspects")
+    packed = texts.select("text").mapInArrow(deal, "part long, cells binary, owners binary")
+    shared = packed.groupBy("part").applyInArrow(_owners_of_shared_cells, "owner long").groupBy("owner").count()
+    surplus = F.expr(f"shiftleft(1L, int(owner & {_BAND_MASK})) div {_SURPLUS_DIVISOR}")
+    tags = shared.where(F.col("count") > surplus).select(F.col("owner").bitwiseAND(~_BAND_MASK).alias("tag"))
+    return profiles.join(tags, "tag", "left_semi")
 
 
 def _deal_leading_cells(
     similarity: Similarity, n_parts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        leading, ids = [], []
-        for doc_id, shingles in zip(batch["id"].to_pylist(), shingle_sets(batch["text"], similarity.words)):
+        leading = {}
+        for shingles in filter(len, shingle_sets(batch["text"], similarity.words)):
             for band, differences in similarity.bands(len(shingles)):
                 count = differences + 1 + (1 << band) // _SURPLUS_DIVISOR
-                leading.append(similarity.cell_keys(shingles, band, count)[:count])
-                ids.append(doc_id)
-        keys = np.concatenate(leading)
-        order = np.argsort(keys)
-        keys, owners = keys[order], np.repeat(ids, list(map(len, leading)))[order]
+                leading[_digest(shingles)[0] + band] = similarity.cell_keys(shingles, band, count)[:count]
+        if not leading:
+            continue
+        keys = np.concatenate(list(leading.values()))
+        owners = np.repeat(list(leading), list(map(len, leading.values())))
         parts, cells = (((keys >> 32) * n_parts) >> 32).view(np.int64), keys.astype(np.uint32)
         # Two holders prove a cell shared. The others are spread by owner, so that a common cell crowds no part.
-        further = np.flatnonzero(keys[2:] == keys[:-2]) + 2
-        parts[further], cells[further] = owners[further] % n_parts, _KNOWN_SHARED
-        order = np.argsort(parts, kind="stable")
+        order = np.argsort(keys)
+        further = order[2:][keys[order[2:]] == keys[order[:-2]]]
+        parts[further], cells[further] = (owners[further] >> 32) % n_parts, _KNOWN_SHARED
+        order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
         bounds = np.append(np.flatnonzero(is_run_start(parts[order])), len(order))
         columns = [parts[order[bounds[:-1]]], binary_column(cells[order], bounds), binary_column(owners[order], bounds)]
         yield pa.record_batch(columns, ["part", "cells", "owners"])
 
 
-def _count_shared_cells(part: pa.Table) -> pa.Table:
+def _owners_of_shared_cells(part: pa.Table) -> pa.Table:
+    """One row for each cell that some other set holds too."""
     cells = np.frombuffer(b"".join(part["cells"].to_pylist()), np.uint32)
-    owners = np.frombuffer(b"".join(part["owners"].to_pylist()), np.int64)
     order = np.argsort(cells)
-    cells = cells[order]
-    starts = is_run_start(cells)
-    alone = starts & np.append(starts[1:], True) & (cells != _KNOWN_SHARED)
-    return pa.table(list(np.unique(owners[order[~alone]], return_counts=True)), ["id", "shared"])
+    cells, owners = cells[order], np.frombuffer(b"".join(part["owners"].to_pylist()), np.int64)[order]
+    starts = np.flatnonzero(is_run_start(cells))
+    is_shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+    is_shared |= cells[starts] == _KNOWN_SHARED
+    return pa.table({"owner": owners[np.repeat(is_shared, np.diff(starts, append=len(cells)))]})
 
 
 def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +224,9 @@ def _neighbourhoods(sketched: DataFrame) -> DataFrame:
     meet once or twice instead of once for each of their cells.
     """
     bands = sketched.select("id", F.posexplode("bands").alias("band", "sketch"))
-    cells = bands.selectExpr("id", "band", "sketch.needed", "size(sketch.cells) AS held", "explode(sketch.cells) AS cell")
-    shared = cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1")
+    sized = bands.select("id", "band", "sketch.*").withColumn("held", F.size("cells"))
+    cells = sized.withColumn("cell", F.explode("cells")).drop("cells")
+    shared = materialize(cells.groupBy("cell").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-cells")
     sketch = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "cell")
     whole_sketch = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = cells.join(shared, "cell").withColumns(
@@ -226,7 +235,7 @@ def _neighbourhoods(sketched: DataFrame) -> DataFrame:
     rarest = materialize(ranked.where("place > held - needed").select("cell", "id", "held", "centrality"), "cells")
     leaders = rarest.groupBy("cell").agg(F.max(F.struct("centrality", "id", "held")).alias("leader"))
     weight = 1 + F.floor(F.col("leader.held") / _SHINGLES_PER_TILE_ROW)
-    led = rarest.select("cell", "id").join(leaders, "cell")
+    led = rarest.select("cell", "id").join(materialize(leaders, "leaders"), "cell")
     return led.select(F.col("leader.id").alias("bucket"), "leader.centrality", weight.alias("weight"), "id").distinct()
 
 
