@@ -28,7 +28,7 @@ from furrow.llm.frames import unwrap, wrap
 from furrow.llm.sketches import Similarity, bit_sketch, fold_together, shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, tiles
 from furrow.small_tables import broadcast_if_small
-from furrow.workspace import materialize
+from furrow.workspace import materialize, materialize_outcome
 
 _SHINGLES_PER_SCREEN_PART = 4_000_000
 _SHINGLES_PER_TILE_ROW = 8192
@@ -60,7 +60,7 @@ class JaccardJoin:
         passed = _screen(texts, self._copies.where("id = representative"), similarity).select("id", "text_hash")
         suspects = texts.join(broadcast_if_small(passed), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
         self._sketched = materialize(suspects.mapInArrow(partial(_sketch, similarity), _SKETCHED), "sketches")
-        self._neighbourhoods = materialize(_neighbourhoods(self._sketched), "neighbourhoods")
+        self._neighbourhoods = materialize_outcome(lambda: _neighbourhoods(self._sketched), "neighbourhoods")
 
     def membership(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and its `representative`, the smallest id with the same shingles."""
@@ -154,7 +154,9 @@ def _screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> Da
     shingles = profiles.agg(F.sum("size")).first()[0] or 0
     parts = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(shingles / _SHINGLES_PER_SCREEN_PART))
     deal = partial(_deal_leading_cells, similarity, parts)
-    packed = texts.select("text").mapInArrow(deal, "part long, cells binary, owners binary")
+    # With its rows in a fixed order, a task that is run again deals every cell as it did before.
+    ordered = texts.sortWithinPartitions("text_hash").select("text")
+    packed = ordered.mapInArrow(deal, "part long, cells binary, owners binary")
     shared = packed.groupBy("part").applyInArrow(_owners_of_shared_cells, "owner long").groupBy("owner").count()
     surplus = F.expr(f"shiftleft(1L, int(owner & {_BAND_MASK})) div {_SURPLUS_DIVISOR}")
     tags = shared.where(F.col("count") > surplus).select(F.col("owner").bitwiseAND(~_BAND_MASK).alias("tag"))
