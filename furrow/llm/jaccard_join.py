@@ -60,7 +60,8 @@ class JaccardJoin:
         passed = _screen(texts, self._copies.where("id = representative"), similarity).select("id", "text_hash")
         suspects = texts.join(broadcast_if_small(passed), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
         self._sketched = materialize(suspects.mapInArrow(partial(_sketch, similarity), _SKETCHED), "sketches")
-        self._neighbourhoods = materialize_outcome(lambda: _neighbourhoods(self._sketched), "neighbourhoods")
+        neighbourhoods = materialize_outcome(lambda: _neighbourhoods(self._sketched), "neighbourhoods")
+        self._neighbourhoods = self._thin_crowds(neighbourhoods)
 
     def membership(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and its `representative`, the smallest id with the same shingles."""
@@ -103,6 +104,25 @@ class JaccardJoin:
         rows = wrap(self._documents, id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
         return unwrap(rows.join(chosen, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]))
 
+    def _thin_crowds(self, neighbourhoods: DataFrame) -> DataFrame:
+        """Take out of large buckets the members with too many private shingles to be similar to any other.
+
+        Texts that only share a long passage, or have drifted from a group of copies, then cost no comparisons.
+        """
+        crowds = neighbourhoods.groupBy("bucket").count().where(F.col("count") > self._block_rows)
+        if crowds.isEmpty():
+            return neighbourhoods
+        crowded = neighbourhoods.join(materialize(crowds, "crowds"), "bucket")
+        members = materialize(crowded.join(self._sketched, "id").select("bucket", "id", "size"), "crowd-members")
+        smallest = materialize(members.groupBy("bucket").agg(F.min("size").alias("smallest")), "smallest-members")
+        shingles = self._sketched.join(members, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+        holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+        private = holders.where("holders = 1").groupBy("id").agg(F.count("*").alias("private"))
+        most_shared, least_union = F.expr("size - private"), F.expr("smallest + private")
+        judged = members.join(private, "id").join(smallest, "bucket")
+        strays = judged.where(100 * most_shared < self._similarity.percent * least_union)
+        return materialize(neighbourhoods.join(strays, ["bucket", "id"], "left_anti"), "thinned-neighbourhoods")
+
     def _close_pairs(self, members: DataFrame, labelled: DataFrame) -> DataFrame:
         work = tiles(members, labelled.select("id", "label", "size", "bits"), self._block_rows)
         return work.mapInArrow(partial(_compare_bits, self._similarity), "left_id long, right_id long").distinct()
