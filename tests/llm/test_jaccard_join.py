@@ -86,6 +86,11 @@ def test_sketches_never_hide_a_similar_pair(length, edits, width, seed):
         assert len(np.intersect1d(*leading)) >= 3
 
 
+def test_a_crowd_that_only_shares_a_passage_is_never_compared(spark):
+    texts = [f"{prose(150, 0)} {prose(40, seed)}" for seed in range(1, 400)]
+    assert JaccardJoin(texts_table(spark, texts), block_rows=8)._neighbourhoods.count() < len(texts)
+
+
 def test_one_row_of_each_group_survives_with_all_its_columns(spark, cluttered):
     text = prose(80, 0)
     rows = [(4, text), (4, text), (9, f"{text} more"), (None, text), (-2, None), (-1, None), (7, "one"), (7, "two")]
