@@ -6,12 +6,14 @@ interchangeable, so the search needs only their histogram, and each combination
 allow. The plan therefore covers the whole corpus, while its size depends on the sequence length alone.
 """
 
+import itertools
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import binary_column, offsets_of, text_slices
@@ -57,21 +59,25 @@ def cut_into_pieces(documents: DataFrame, encoder: TextEncoder, capacity: int =
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` (from 0) and a gapless `offset` in it.
 
-    Other columns pass through, except those two, which are replaced. Pieces of equal length take their places in
-    a keyed random order, and repeated rows each get their own. A length that is null, below 1 or above `capacity`
-    fits nowhere, and its row gets nulls. An empty table stays empty.
+    Pieces of equal length take their places in a keyed random order, and each combination is spread over all
+    sequence numbers, so a long stretch of sequences has the proportions of the whole corpus.
+
+    Other columns pass through, except those two, which are replaced. Repeated rows each get their own place. A
+    length that is null, below 1 or above `capacity` fits nowhere, and its row gets nulls. An empty table stays empty.
     """
     length = F.col("length")
     drawn = wrap(pieces, length=length.cast("long"), draw=F.xxhash64("doc_id", "piece"), size=F.lit(1))
     rows = materialize(drawn.withColumn("length", F.when(length.between(1, capacity), length).otherwise(0)), "pieces")
     histogram = dict(rows.where(length > 0).groupBy("length").count().collect())
-    places = local_table(pieces.sparkSession, _places(plan_sequences(histogram, capacity)), _PLACES)
+    plan = plan_sequences(histogram, capacity)
+    places = local_table(pieces.sparkSession, _places(plan), _PLACES)
     numbered = with_total_before(rows, "length", sum(histogram.values()))
     in_range = F.expr("before >= first_piece AND before < end_piece")
     placed = numbered.join(F.broadcast(places), (numbered["length"] == places["length"]) & in_range, "left")
+    in_plan = F.expr("first_sequence + (before - first_piece) div per_sequence")
     return unwrap(
         placed.drop(places["length"]),
-        sequence_id=F.expr("first_sequence + (before - first_piece) div per_sequence"),
+        sequence_id=_scattered(in_plan, sum(repeats for _, repeats in plan)),
         offset=F.expr("first_offset + (before - first_piece) % per_sequence * length"),
     )
 
@@ -126,6 +132,12 @@ def _fullest_subset(available: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
+def _scattered(number: Column, count: int) -> Column:
+    """Permute the numbers below `count` by a stride near its golden section, which spreads any run of them evenly."""
+    stride = next(step for step in itertools.count(int(count * (math.sqrt(5) - 1) / 2)) if math.gcd(step, count) == 1)
+    return F.try_mod(number.cast("decimal(19,0)") * stride, F.lit(count)).cast("long")
+
+
 def _places(plan: list[tuple[Counter[int], int]]) -> Iterator[tuple[int, ...]]:
     """Which of the numbered pieces of each length go where."""
     used, first_sequence = Counter(), 0

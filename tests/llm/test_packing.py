@@ -78,4 +78,6 @@ def test_the_query_packs_all_documents_into_nearly_the_fewest_sequences(spark, d
         for piece, start, content in pieces_of(text, 1024)
     )
     assert_gapless(packed, 1024)
+    full = packed.loc[packed["length"] == 1024, "sequence_id"]
+    assert 0.45 < (full < packed["sequence_id"].max() / 2).mean() < 0.55
     assert packed["sequence_id"].nunique() <= 1.01 * packed["length"].sum() / 1024
