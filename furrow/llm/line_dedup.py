@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
 from furrow.llm.frames import unwrap, wrap
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 MIN_DOCUMENTS = 5
@@ -58,30 +59,37 @@ def drop_recurring_lines(
     too few documents. A null text stays null and has no lines. Rows that are equal in `doc_id` and `text` count as
     one document and are cleaned alike. A null id is the smallest. An empty table stays empty.
     """
-    rows = wrap(documents, document=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    lines = materialize(_parse(rows, tree), "lines")
-    templates = materialize(_generalise(lines, rows, tree, min_documents), "templates")
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    texts = documents.select(document.alias("document"), "text")
+    lines = materialize(_parse(texts, tree), "lines")
+    templates = materialize(_generalise(lines, texts, tree, min_documents), "templates")
     labelled = lines.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
     recurring = materialize(_recurring_lines(labelled, min_documents), "recurring-lines")
 
     text = F.col("row.text")
     is_original = F.lit(spare_originals) & (2 * F.col("first_held_bytes") > F.octet_length(text))
     dropped = F.when(is_original, F.col("copied_places")).otherwise(F.col("places"))
-    marked = rows.join(recurring, "document", "left").select("row", dropped.alias("dropped"))
-    split = evaluate_once(marked, {"lines": F.split(text, "\n")})
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    cleaned = F.array_join(F.transform(kept, lambda place: F.col("lines")[place]), "\n")
+    marked = wrap(documents, document=document).join(recurring, "document", "left")
     return unwrap(
-        split,
-        text=F.when(F.col("dropped").isNull(), text).otherwise(cleaned),
-        n_lines=F.when(text != "", F.size("lines")).otherwise(0),
-        n_dropped_lines=F.coalesce(F.array_size("dropped"), F.lit(0)),
+        marked,
+        text=F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped)),
+        n_lines=F.when(text != "", _occurrences(text, "\n") + 1).otherwise(0),
+        n_dropped_lines=F.coalesce(F.array_size(dropped), F.lit(0)),
     )
 
 
-def _parse(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+def _without_lines(text: Column, places: Column) -> Column:
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
+
+    # As the argument of a function, the text is split once rather than once for each line.
+    return F.transform(F.array(F.split(text, "\n")), remainder)[0]
+
+
+def _parse(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """One narrow row per line that is not blank: its `leaf`, and its `wording` with obvious fields masked."""
-    lines = rows.select("document", F.posexplode(F.split("row.text", "\n")).alias("place", "line"))
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     masked = F.col("masked")
     return _with_masked(lines.where(F.col("line").rlike(r"\S"))).select(
         "document",
@@ -103,27 +111,28 @@ def _with_masked(lines: DataFrame) -> DataFrame:
     return tried.withColumn("masked", F.when(mostly_words, hidden).otherwise(plain))
 
 
-def _generalise(lines: DataFrame, rows: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
+def _generalise(lines: DataFrame, texts: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
     """The `template` of each `wording` in a leaf with several wordings and enough lines for one to recur."""
     wordings = lines.groupBy("leaf", "wording").agg(F.count("*").alias("n_lines"))
     leaves = wordings.groupBy("leaf").agg(F.count("*").alias("n_wordings"), F.sum("n_lines").alias("n_lines"))
     mixed = leaves.where((F.col("n_wordings") > 1) & (F.col("n_lines") >= min_documents))
     examples = (
-        lines.join(mixed, "leaf", "left_semi")
+        lines.join(broadcast_if_small(mixed.select("leaf")), "leaf", "left_semi")
         .groupBy("wording")
         .agg(F.min(F.struct("document", "place")).alias("example"))
         .groupBy("example.document")
         .agg(F.collect_list("example.place").alias("places"))
     )
-    sources = rows.select("document", "row.text").join(materialize(examples, "examples"), "document")
+    sources = texts.join(broadcast_if_small(examples), "document")
     split = evaluate_once(sources, {"lines": F.split("text", "\n")})
     quoted = _with_masked(split.select(F.explode(F.transform("places", lambda at: F.col("lines")[at])).alias("line")))
     masked = F.col("masked")
-    stored = materialize(quoted.select(masked, tree.leaf(masked).alias("leaf"), F.xxhash64(masked).alias("wording")), "wordings")
+    parsed = quoted.select(masked, tree.leaf(masked).alias("leaf"), F.xxhash64(masked).alias("wording"))
+    stored = materialize(parsed.distinct(), "wordings")
 
     tokens = stored.select("leaf", "wording", F.posexplode(F.split(masked, " ")).alias("place", "token"))
     nodes = tokens.select("wording", F.xxhash64("leaf", "place", "token").alias("node"))
-    counted = nodes.join(nodes.groupBy("node").agg(F.count("*").alias("uses")), "node")
+    counted = nodes.join(materialize(nodes.groupBy("node").agg(F.count("*").alias("uses")), "node-uses"), "node")
     by_use = F.sort_array(F.collect_list(F.struct("uses", "node")), asc=False)
     ranked = counted.groupBy("wording").agg(by_use.alias("nodes"))
     usual = F.element_at("nodes", tree.fixed_places(F.size("nodes")))["uses"]
@@ -137,7 +146,7 @@ def _recurring_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     spread = holders.groupBy("template").agg(F.count("*").alias("holders"), F.min("document").alias("first_holder"))
     is_first = F.col("document") == F.col("first_holder")
     return (
-        lines.join(spread.where(F.col("holders") >= min_documents), "template")
+        lines.join(broadcast_if_small(spread.where(F.col("holders") >= min_documents)), "template")
         .groupBy("document")
         .agg(
             F.collect_list("place").alias("places"),
