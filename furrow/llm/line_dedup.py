@@ -2,8 +2,8 @@
 
 The tree has a fixed depth: a line descends by its number of tokens and then by its leading tokens. Fields that are
 obviously variable, such as numbers and addresses, are masked first. Within a leaf, a line's other variable fields
-are the places where its token is much rarer than its usual ones. What remains is the line's template, and the
-lines of a template that recurs across documents are dropped.
+are the places where its token is much rarer than its usual ones. Its template has a wildcard there, or the
+leaf's customary token if the place has one. The lines of a template that recurs across documents are dropped.
 
 Unlike a tree that is grown line by line, this one is built from counts. It does not depend on the order of the
 rows, and a crowded leaf is never held by one task.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from furrow.execution import evaluate_once
 from furrow.llm.frames import unwrap, wrap
 from furrow.small_tables import broadcast_if_small
-from furrow.workspace import materialize
+from furrow.workspace import materialize, materialize_outcome
 
 MIN_DOCUMENTS = 5
 
@@ -29,7 +29,7 @@ _VARIABLE_TOKEN = r"(?<![^ ])[^ \d@/]*+[\d@/][^ ]*+"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Lines of one template have the same `leading_tokens`, and agree in at least `percent` of all their places."""
+    """A line agrees with its template in the `leading_tokens`, and in at least `percent` of all its places."""
 
     leading_tokens: int = 2
     percent: int = 70
@@ -61,10 +61,7 @@ def drop_recurring_lines(
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = documents.select(document.alias("document"), "text")
-    lines = materialize(_parse(texts, tree), "lines")
-    templates = materialize(_generalise(lines, texts, tree, min_documents), "templates")
-    labelled = lines.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
-    recurring = materialize(_recurring_lines(labelled, min_documents), "recurring-lines")
+    recurring = materialize_outcome(lambda: _recurring_lines(texts, tree, min_documents), "recurring-lines")
 
     text = F.col("row.text")
     is_original = F.lit(spare_originals) & (2 * F.col("first_held_bytes") > F.octet_length(text))
@@ -131,17 +128,26 @@ def _generalise(lines: DataFrame, texts: DataFrame, tree: TemplateTree, min_docu
     stored = materialize(parsed.distinct(), "wordings")
 
     tokens = stored.select("leaf", "wording", F.posexplode(F.split(masked, " ")).alias("place", "token"))
-    nodes = tokens.select("wording", F.xxhash64("leaf", "place", "token").alias("node"))
-    counted = nodes.join(materialize(nodes.groupBy("node").agg(F.count("*").alias("uses")), "node-uses"), "node")
-    by_use = F.sort_array(F.collect_list(F.struct("uses", "node")), asc=False)
-    ranked = counted.groupBy("wording").agg(by_use.alias("nodes"))
+    nodes = tokens.withColumns({"field": F.xxhash64("leaf", "place"), "node": F.xxhash64("leaf", "place", "token")})
+    uses = materialize(nodes.groupBy("field", "node").agg(F.count("*").alias("uses")), "node-uses")
+    commonest = uses.where("uses > 1").groupBy("field").agg(F.max(F.struct("uses", "node")).alias("commonest"))
+    rated = uses.join(materialize(commonest, "commonest-nodes"), "field", "left")
+    by_use = F.sort_array(F.collect_list(F.struct("uses", "node", "commonest")), asc=False)
+    ranked = nodes.select("wording", "node").join(rated, "node").groupBy("wording").agg(by_use.alias("nodes"))
     usual = F.element_at("nodes", tree.fixed_places(F.size("nodes")))["uses"]
-    literal = F.filter("nodes", lambda node: 2 * node["uses"] > usual)
-    return ranked.select("wording", F.xxhash64(F.sort_array(literal["node"])).alias("template"))
 
+    def if_customary(node: Column) -> Column:
+        return F.when(2 * node["uses"] > usual, node["node"])
 
-def _recurring_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    template = F.transform("nodes", lambda own: F.coalesce(if_customary(own), if_customary(own["commonest"])))
+    return ranked.select("wording", F.xxhash64(F.sort_array(template)).alias("template"))
+
+
+def _recurring_lines(texts: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
     """Per document: the `places` of its recurring lines, and which of them an earlier document holds too."""
+    parsed = materialize(_parse(texts, tree), "lines")
+    templates = materialize(_generalise(parsed, texts, tree, min_documents), "templates")
+    lines = parsed.join(templates, "wording", "left").withColumn("template", F.coalesce("template", "wording"))
     holders = lines.select("template", "document").distinct()
     spread = holders.groupBy("template").agg(F.count("*").alias("holders"), F.min("document").alias("first_holder"))
     is_first = F.col("document") == F.col("first_holder")

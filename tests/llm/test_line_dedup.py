@@ -10,7 +10,7 @@ from furrow.small_tables import local_table
 from tests.building import frame, read_frame, tuples
 from tests.llm.corpus import prose, texts_table, words
 
-NAMES = words(8, 0, "bb")
+NAMES, NOTICE = words(8, 0, "bb"), words(20, 1, "bb")
 # For each kind of line: its variants, one per document, and whether they are dropped.
 LINES = {
     "exact": (["Accept all cookies"] * 5, True),
@@ -20,6 +20,7 @@ LINES = {
     "leading field": ([f"{name}@example.com wrote this comment" for name in NAMES], True),
     "words": ([f"Posted by {name} in the main forum on {day}" for name in NAMES for day in ("Monday", "Friday")], True),
     "one usual value": ([f"Edited by {name} for the weekly digest" for name in ["admin"] * 30 + NAMES[:2]], True),
+    "scattered edits": ([" ".join([*NOTICE[:at], "typo", *NOTICE[at + 1 :]]) for at in range(2, 8)], True),
     "same leaf": ([f"Posted by {prose(7, seed)}" for seed in range(60)], False),
     "short phrases": ([f"In the old {name}" for name in NAMES], False),
     "table rows": ([f"total {number} {number + 1} {number * 3}" for number in range(9)], False),
