@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow.small_tables import broadcast_if_small
+from furrow.workspace import materialize
+
 _ROWS_PER_BUCKET = 250_000
 _LEAST_BUCKET_BITS = 8
 
@@ -32,6 +35,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
 
 
+def join_side(table: DataFrame, purpose: str) -> DataFrame:
+    """Store one side of a join, which frees the shuffles behind it, and broadcast it if it proves small."""
+    return broadcast_if_small(materialize(table, purpose))
+
+
 def with_total_before(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
     """Add `before`: the total `size` of the rows that precede each in its group, in the order of `draw`.
 

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
-from furrow.llm.frames import unwrap, wrap
-from furrow.small_tables import broadcast_if_small
+from furrow.llm.frames import join_side, unwrap, wrap
 from furrow.workspace import materialize, materialize_outcome
 
 MIN_DOCUMENTS = 5
 
+_TOKENS_PER_LEVEL = 8
+_FEWEST_FIXED_PLACES = 4
 _WILDCARD = "<*>"
 # A token with a digit, an at sign or a slash: numbers, dates, addresses and paths.
 _VARIABLE_MARK = r"[\d@/]"
@@ -29,18 +30,24 @@ _VARIABLE_TOKEN = r"(?<![^ ])[^ \d@/]*+[\d@/][^ ]*+"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A line agrees with its template in the `leading_tokens`, and in at least `percent` of all its places."""
+    """A line agrees with its template in its leading tokens, and in at least `percent` of all its places.
 
-    leading_tokens: int = 2
+    The tree is `depth` tokens deep. A short line, whose fields come early, reaches its leaf after an eighth of its
+    tokens, and at least two. Unrelated paragraphs thus seldom share a leaf, even in a large corpus.
+    """
+
+    depth: int = 6
     percent: int = 70
 
     def leaf(self, masked: Column) -> Column:
-        return F.xxhash64(_token_count(masked), F.substring_index(masked, " ", self.leading_tokens))
+        n_tokens = _token_count(masked)
+        leading = F.least(F.greatest((n_tokens / _TOKENS_PER_LEVEL).cast("int"), F.lit(2)), F.lit(self.depth))
+        return F.xxhash64(n_tokens, F.call_function("substring_index", masked, F.lit(" "), leading))
 
     def fixed_places(self, n_tokens: Column) -> Column:
-        """How many tokens of a line stay literal. Short lines must agree in two more than their leading ones."""
+        """How many tokens of a line stay literal. A common phrase of a few words is no template."""
         share = F.ceil(n_tokens.cast("long") * self.percent / 100)
-        return F.least(n_tokens, F.greatest(share, F.lit(self.leading_tokens + 2))).cast("int")
+        return F.least(n_tokens, F.greatest(share, F.lit(_FEWEST_FIXED_PLACES))).cast("int")
 
 
 def drop_recurring_lines(
@@ -114,13 +121,13 @@ def _generalise(lines: DataFrame, texts: DataFrame, tree: TemplateTree, min_docu
     leaves = wordings.groupBy("leaf").agg(F.count("*").alias("n_wordings"), F.sum("n_lines").alias("n_lines"))
     mixed = leaves.where((F.col("n_wordings") > 1) & (F.col("n_lines") >= min_documents))
     examples = (
-        lines.join(broadcast_if_small(mixed.select("leaf")), "leaf", "left_semi")
+        lines.join(join_side(mixed.select("leaf"), "mixed-leaves"), "leaf", "left_semi")
         .groupBy("wording")
         .agg(F.min(F.struct("document", "place")).alias("example"))
         .groupBy("example.document")
         .agg(F.collect_list("example.place").alias("places"))
     )
-    sources = texts.join(broadcast_if_small(examples), "document")
+    sources = texts.join(join_side(examples, "examples"), "document")
     split = evaluate_once(sources, {"lines": F.split("text", "\n")})
     quoted = _with_masked(split.select(F.explode(F.transform("places", lambda at: F.col("lines")[at])).alias("line")))
     masked = F.col("masked")
@@ -152,7 +159,7 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, min_documents: int) -
     spread = holders.groupBy("template").agg(F.count("*").alias("holders"), F.min("document").alias("first_holder"))
     is_first = F.col("document") == F.col("first_holder")
     return (
-        lines.join(broadcast_if_small(spread.where(F.col("holders") >= min_documents)), "template")
+        lines.join(join_side(spread.where(F.col("holders") >= min_documents), "recurring-templates"), "template")
         .groupBy("document")
         .agg(
             F.collect_list("place").alias("places"),

@@ -21,6 +21,7 @@ LINES = {
     "words": ([f"Posted by {name} in the main forum on {day}" for name in NAMES for day in ("Monday", "Friday")], True),
     "one usual value": ([f"Edited by {name} for the weekly digest" for name in ["admin"] * 30 + NAMES[:2]], True),
     "scattered edits": ([" ".join([*NOTICE[:at], "typo", *NOTICE[at + 1 :]]) for at in range(2, 8)], True),
+    "long paragraph": ([f"{prose(6, 5)} {name} {prose(90, 6)} {name}" for name in NAMES], True),
     "same leaf": ([f"Posted by {prose(7, seed)}" for seed in range(60)], False),
     "short phrases": ([f"In the old {name}" for name in NAMES], False),
     "table rows": ([f"total {number} {number + 1} {number * 3}" for number in range(9)], False),
@@ -31,9 +32,9 @@ LINES = {
 
 @pytest.fixture(scope="module")
 def cases(spark):
-    """Each line stands between two that are its document's own."""
+    """Each line stands between two that are its document's own, and most of its text."""
     lines = [(kind, line) for kind, (variants, _) in LINES.items() for line in variants]
-    texts = [f"{prose(30, 1000 + at)}\n{line}\n{prose(20, 2000 + at)}" for at, (_, line) in enumerate(lines)]
+    texts = [f"{prose(130, 1000 + at)}\n{line}\n{prose(20, 2000 + at)}" for at, (_, line) in enumerate(lines)]
     cleaned = tuples(drop_recurring_lines(texts_table(spark, texts)))
     return [(kind, text, result[1:]) for (kind, _), text, result in zip(lines, texts, cleaned, strict=True)]
 
