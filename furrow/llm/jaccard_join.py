@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from furrow.llm.arrays import binary_column, is_run_start, offsets_of, text_slices
 from furrow.llm.components import connected_components
-from furrow.llm.frames import unwrap, wrap
+from furrow.llm.frames import join_side, unwrap, wrap
 from furrow.llm.sketches import Similarity, bit_sketch, fold_together, shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, tiles
-from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize, materialize_outcome
 
 _SHINGLES_PER_SCREEN_PART = 4_000_000
@@ -57,8 +56,8 @@ class JaccardJoin:
             F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text"
         )
         self._copies = _group_equal_sets(texts, similarity)
-        passed = _screen(texts, self._copies.where("id = representative"), similarity).select("id", "text_hash")
-        suspects = texts.join(broadcast_if_small(passed), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
+        passed = _screen(texts, self._copies.where("id = representative"), similarity)
+        suspects = texts.join(passed, ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
         self._sketched = materialize(suspects.mapInArrow(partial(_sketch, similarity), _SKETCHED), "sketches")
         neighbourhoods = materialize_outcome(lambda: _neighbourhoods(self._sketched), "neighbourhoods")
         self._neighbourhoods = self._thin_crowds(neighbourhoods)
@@ -166,7 +165,7 @@ def _group_equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The profiles of the sets that share more leading cells with other sets than the surplus that they sent.
+    """The documents whose sets share more leading cells with other sets than the surplus that they sent.
 
     This is the one step whose shuffle grows with the words of the whole corpus. Cells travel in packed arrays and
     cut to 32 bits, which within a part of bounded size only lets a few more sets through.
@@ -180,7 +179,7 @@ def _screen(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> Da
     shared = packed.groupBy("part").applyInArrow(_owners_of_shared_cells, "owner long").groupBy("owner").count()
     surplus = F.expr(f"shiftleft(1L, int(owner & {_BAND_MASK})) div {_SURPLUS_DIVISOR}")
     tags = shared.where(F.col("count") > surplus).select(F.col("owner").bitwiseAND(~_BAND_MASK).alias("tag"))
-    return profiles.join(tags, "tag", "left_semi")
+    return join_side(profiles.join(tags, "tag", "left_semi").select("id", "text_hash"), "suspects")
 
 
 def _deal_leading_cells(
