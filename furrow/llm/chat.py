@@ -118,23 +118,63 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     text, and repeated rows are repeated turns. Rows without a conversation are left out. Other columns are
     ignored, and an empty table stays empty.
     """
+    rows = _in_stretches(turns)
+    return _run_machine(rows, _entries(rows), template).drop("stretch")
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One row per conversation of `format_turns`: `conv_id`, its `segments` and their joined `text`.
+
+    It is `valid` if all turns are in order; otherwise `first_bad_turn` is the position of the first that is not.
+    It is `complete` if it ends in a final state. A conversation too long for one row needs `format_turns`.
+
+    Each stretch is joined where it was sorted, so texts are shuffled once. Only the finished stretches of a
+    conversation that has several travel on.
+    """
+    rows = _in_stretches(turns)
+    entries, is_whole = _entries(rows), F.expr("earlier = 0 AND closes")
+
+    def stretches(chosen: Column) -> DataFrame:
+        emitted = _run_machine(rows, entries.where(chosen), template)
+        judged = emitted.withColumn("first_bad_turn", F.when(~F.col("in_order"), F.col("position")))
+        return _concatenate(judged, "conv_id", "stretch").drop("stretch")
+
+    conversations = stretches(is_whole).unionByName(_concatenate(stretches(~is_whole), "conv_id"))
+    return conversations.select(
+        "conv_id",
+        "segments",
+        F.col("first_bad_turn").isNull().alias("valid"),
+        "first_bad_turn",
+        F.col("role").isin([name for name, rule in template.roles.items() if rule.final]).alias("complete"),
+        F.array_join("segments.text", "").alias("text"),
+    )
+
+
+def _in_stretches(turns: DataFrame) -> DataFrame:
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = rows.withColumn("stretch", F.shiftright("turn", _STRETCH_BITS))
+    return rows.withColumn("stretch", F.shiftright("turn", _STRETCH_BITS))
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    """Per stretch: the state in which the machine enters it, the number of `earlier` turns, and if it is the last."""
     stretches = rows.groupBy("conv_id", "stretch").agg(
         F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
     )
     conversation = Window.partitionBy("conv_id").orderBy("stretch")
-    entries = stretches.withColumns(
+    return stretches.withColumns(
         {
             "entry_state": F.lag("exit_state").over(conversation),
             "earlier": F.sum("size").over(conversation) - F.col("size"),
             "closes": F.lead("size").over(conversation).isNull(),
         }
     )
+
+
+def _run_machine(rows: DataFrame, entries: DataFrame, template: ChatTemplate) -> DataFrame:
     stretch = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
     stepped = rows.join(entries, ["conv_id", "stretch"]).withColumns(
         {"state": F.coalesce(F.lag("role").over(stretch), "entry_state"), "step": F.row_number().over(stretch)}
@@ -142,6 +182,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     state, role, is_last = F.col("state"), F.col("role"), F.expr("closes AND step = size")
     return stepped.select(
         "conv_id",
+        "stretch",
         F.expr("earlier + step - 1").alias("position"),
         role,
         template.allows(state, role).alias("in_order"),
@@ -149,20 +190,14 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per conversation of `format_turns`: `conv_id`, its `segments` and their joined `text`.
-
-    It is `valid` if all turns are in order; otherwise `first_bad_turn` is the position of the first that is not.
-    It is `complete` if it ends in a final state. A conversation too long for one row needs `format_turns`.
-    """
-    final_roles = [name for name, rule in template.roles.items() if rule.final]
-    gathered = format_turns(turns, template).groupBy("conv_id").agg(
+def _concatenate(parts: DataFrame, *keys: str) -> DataFrame:
+    """Unite consecutive parts into one with the same columns: the first `position` and the last `role`."""
+    return parts.groupBy(*keys).agg(
+        F.min("position").alias("position"),
+        F.max_by("role", "position").alias("role"),
+        F.min("first_bad_turn").alias("first_bad_turn"),
         F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
-        F.bool_and("in_order").alias("valid"),
-        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_bad_turn"),
-        F.max_by("role", "position").isin(final_roles).alias("complete"),
     )
-    return gathered.withColumn("text", F.array_join("segments.text", ""))
 
 
 def _entity(character: str) -> str:
