@@ -1,14 +1,17 @@
 """Near-duplicate embeddings, found by the signs of random projections.
 
 Each of several tables hashes a vector to the sides on which it lies of some random hyperplanes. Vectors with the
-same hash are compared by their exact cosine, in the first table in which they meet, so no link is counted twice.
+same hash form a bucket, which its smallest id leads. All buckets with one leader are compared together, by exact
+cosine, so near copies travel once or twice instead of once for each table. A pair counts under the leader of the
+first bucket that it shares, and thus never twice.
+
 Tasks pass on only each vector's number of links and a spanning forest, never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from furrow.llm.components import connected_components, smallest_reachable
 from furrow.llm.tiles import BLOCK_ROWS, tiles
-from furrow.llm.vectors import as_matrix, by_length, directions_and_norms, is_usable, one_row_per_id
-from furrow.workspace import materialize
+from furrow.llm.vectors import as_matrix, by_length, directions_and_norms, is_usable
+from furrow.workspace import materialize, materialize_outcome
 
 MIN_COSINE = 0.98
 MISS_RATE = 1e-4
@@ -26,6 +29,8 @@ MISS_RATE = 1e-4
 # A close pair meets in one table with at least this chance, which keeps the tables few at any size and threshold.
 _LEAST_MEETING_CHANCE = 0.1
 _MOST_BITS = 62
+# Hashes are shuffled for this many tables at a time, so that more tables need no more disk.
+_TABLES_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -68,43 +73,32 @@ def embedding_duplicates(
     pair right at the threshold is missed with probability `miss_rate`, a closer one more rarely, an exact copy never.
 
     Vectors that are null, zero, or hold a null or non-finite component link with nothing. Rows without an id are
-    left out, and of rows with the same id the greatest vector counts. Other columns are ignored, and an empty table
-    gives an empty result.
+    left out, and of rows with the same id the comparable one with the greatest hash counts. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("The cosine must be above 0 and at most 1, and the miss rate between 0 and 1.")
-    given = embeddings.select("vec_id", "embedding", (F.col(within) if within else F.lit(0)).alias("group"))
+    group = (F.col(within) if within else F.lit(0)).alias("group")
+    given = embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding", group).where("id IS NOT NULL")
     digest = F.struct(*(F.xxhash64(F.lit(half), "group", "embedding").alias(half) for half in ("high", "low")))
     comparable = is_usable(F.col("embedding")) & F.col("group").isNotNull()
-    rows = one_row_per_id(given, "embedding", "group").withColumn("digest", F.when(comparable, digest))
-    rows = materialize(rows, "vectors")
-
-    hashing = SignHashing.sized_for(rows.count(), min_cosine, miss_rate, seed)
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("vec_id").alias("id"),
-        F.count("*").alias("copies"),
-        F.first("group").alias("group"),
-        F.first("embedding").alias("embedding"),
-    )
-    hashed_schema = distinct.withColumn("hashes", F.lit(None).cast("array<long>")).schema
-    hashed = materialize(distinct.mapInArrow(hashing.add_hashes, hashed_schema), "hashes")
-
-    sized = hashed.withColumn("length", F.size("embedding"))
-    entries = sized.select("id", "group", "length", F.posexplode("hashes").alias("table", "hash"))
-    bucket = F.struct("group", "length", "table", "hash")
-    members = entries.select(bucket.alias("bucket"), "id", F.lit(1).alias("weight"), F.lit(False).alias("settled"))
-    work = tiles(members, hashed.select("id", "copies", "embedding", "hashes"), block_rows)
-    compare = partial(_compare, min_cosine)
-    found = work.select("bucket.table", "left", "right").mapInArrow(compare, "id long, n_links long, root long")
+    vectors = given.withColumn("digest", F.when(comparable, digest))
+    digests = materialize(vectors.groupBy(F.col("id").alias("vec_id")).agg(F.max("digest").alias("digest")), "digests")
+    equal = digests.where("digest IS NOT NULL").groupBy("digest")
+    originals = materialize(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "originals")
+
+    hashing = SignHashing.sized_for(digests.count(), min_cosine, miss_rate, seed)
+    distinct = vectors.join(originals, ["id", "digest"]).dropDuplicates(["id", "digest"]).drop("digest")
+    suspects = materialize_outcome(lambda: _suspects(distinct, hashing), "suspects")
+    neighbourhoods = suspects.select("id", F.explode(F.array_distinct("leaders")).alias("bucket"))
+    work = tiles(neighbourhoods.withColumns({"weight": F.lit(1), "settled": F.lit(False)}), suspects, block_rows)
+    found = work.mapInArrow(partial(_compare, min_cosine), "id long, n_links long, root long")
     found = materialize(found, "close-vectors")
 
     components = connected_components(found.selectExpr("root AS left_id", "id AS right_id"))
-    outcomes = (
-        hashed.select("digest", "id", "copies")
-        .join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
-    )
-    linked = rows.select("vec_id", "digest").join(outcomes, "digest", "left").selectExpr(
+    counted = originals.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+    outcomes = counted.join(components.withColumnRenamed("node", "id"), "id", "left")
+    linked = digests.join(outcomes, "digest", "left").selectExpr(
         "vec_id",
         "nvl(n_links, 0) + nvl(copies - 1, 0) AS n_links",
         "coalesce(component_id, id, vec_id) AS component_id",
@@ -112,29 +106,56 @@ def embedding_duplicates(
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _suspects(vectors: DataFrame, hashing: SignHashing) -> DataFrame:
+    """The vectors that share some bucket, with the `leaders` of their buckets in all tables."""
+    hashed_schema = vectors.withColumn("hashes", F.lit(None).cast("array<long>")).schema
+    sized = vectors.mapInArrow(hashing.add_hashes, hashed_schema).withColumn("length", F.size("embedding"))
+    hashed, bucket = materialize(sized, "hashes"), ["group", "length", "table", "hash"]
+
+    def meetings(first_table: int) -> DataFrame:
+        hashes = F.posexplode(F.slice("hashes", first_table + 1, _TABLES_PER_PASS)).alias("table", "hash")
+        entries = hashed.select("id", "group", "length", hashes)
+        shared = entries.groupBy(bucket).agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+        led = entries.join(materialize(shared.drop("size"), "shared-buckets"), bucket)
+        return materialize(led.select("id", (F.col("table") + first_table).alias("table"), "leader"), "meetings")
+
+    met = reduce(DataFrame.unionByName, map(meetings, range(0, hashing.n_tables, _TABLES_PER_PASS)))
+    led = met.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("table", "leader"))).alias("leader_in"))
+    tables = F.sequence(F.lit(0), F.lit(hashing.n_tables - 1))
+    leaders = F.transform(tables, lambda table: F.coalesce(F.try_element_at("leader_in", table), "id"))
+    return hashed.join(materialize(led, "leaders"), "id").select("id", "copies", "embedding", leaders.alias("leaders"))
+
+
 def _compare(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        work = zip(batch["table"].to_pylist(), batch["left"], batch["right"])
-        found = [_links_in_tile(table, left.values, right.values, min_cosine) for table, left, right in work]
+        work = zip(batch["bucket"].to_pylist(), batch["left"], batch["right"])
+        found = [_links_in_tile(leader, left.values, right.values, min_cosine) for leader, left, right in work]
         yield pa.record_batch(list(np.hstack(found)), ["id", "n_links", "root"])
 
 
-def _links_in_tile(table: int, left: pa.Array, right: pa.Array, min_cosine: float) -> np.ndarray:
-    """Three rows: the members with links that no earlier table holds, their numbers, and a root that each reaches."""
+def _links_in_tile(leader: int, left: pa.Array, right: pa.Array, min_cosine: float) -> np.ndarray:
+    """Three rows: the members with links that count under this leader, their numbers, and a root that each reaches."""
     members = pa.concat_arrays([left, right])
     directions, _ = directions_and_norms(as_matrix(members.field("embedding")))
     first_other = len(left) if len(right) else 0
     close = directions[: len(left)] @ directions[first_other:].T >= min_cosine
-    ones, others = np.nonzero(close if len(right) else np.triu(close, 1))
-    others = others + first_other
-    for hashes in as_matrix(members.field("hashes")).T[:table]:
-        if not len(ones):
-            break
-        fresh = hashes[ones] != hashes[others]
-        ones, others = ones[fresh], others[fresh]
+    pairs = np.stack(np.nonzero(close if len(right) else np.triu(close, 1))) + [[0], [first_other]]
+    ones, others = _first_met_under(leader, pairs, as_matrix(members.field("leaders")))
     if not len(ones):
         return np.empty((3, 0), np.int64)
     ids, copies = members.field("id").to_numpy(), members.field("copies").to_numpy()
     n_links = np.zeros(len(ids), np.int64)
     np.add.at(n_links, np.append(ones, others), copies[np.append(others, ones)])
     return np.stack([ids, n_links, ids[smallest_reachable(ones, others, len(ids))]])[:, n_links > 0]
+
+
+def _first_met_under(leader: int, pairs: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    """Those of the pairs, which are columns of two member numbers, whose first shared bucket has this leader."""
+    counted = []
+    for in_table in leaders.T:
+        of_one, of_other = in_table[pairs]
+        counted.append(pairs[:, (of_one == leader) & (of_other == leader)])
+        pairs = pairs[:, of_one != of_other]
+        if not pairs.size:
+            break
+    return np.hstack(counted)
