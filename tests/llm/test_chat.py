@@ -68,6 +68,15 @@ def test_the_machine_finds_the_first_turn_that_is_out_of_order(spark):
     assert outcomes == [(conv_id, *outcome, 1) for conv_id, outcome in enumerate(expected.values())]
 
 
+def test_turn_numbers_far_apart_give_the_same_conversation(spark):
+    numberings = [(0, 1, 2, 3), (1000, 1001, 1002, 1003), (254, 255, 256, 257), (-(2**40), -1, 2**40, None)]
+    turns = [("user", "a"), ("assistant", "b"), ("assistant", "c"), ("user", "d")]
+    rows = [(at, number, *turn) for at, numbers in enumerate(numberings) for number, turn in zip(numbers, turns)]
+    found = format_conversations(local_table(spark, rows, TURNS)).drop("conv_id").collect()
+    assert found == [found[0]] * len(numberings)
+    assert (found[0].valid, found[0].first_bad_turn, found[0].complete) == (False, 2, False)
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     template = ChatTemplate()
     controls = ["<s>", "</s>", "<|im_start|>", "<|im_sep|>", "<|im_end|>", "[INST]", "[/INST]"]
