@@ -9,11 +9,11 @@ its exact distance only if the bound allows it to be among the nearest.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.vectors import as_matrix, by_length, directions_and_norms, is_usable, one_row_per_id
@@ -66,28 +66,28 @@ class OneBitIndex:
         `error_sigmas` standard deviations.
 
         Queries and index are each split into shares of about `components_per_task` numbers, and a task searches
-        one share of the index for one share of the queries. Neither side is ever held whole.
+        one share of the index for one share of the queries. Neither side is ever held whole. The shares of the
+        queries take turns and store their results, so the shuffle stays in proportion to the index.
         """
         asked = materialize(_usable(queries), "queries")
         n_asked = asked.agg(F.sum(F.size("embedding"))).first()[0] or 1
         n_indexed = self.blocks.agg(F.sum(F.size("ids") * F.col("length"))).first()[0] or 1
         query_shares = math.ceil(n_asked / components_per_task)
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        index_shares = max(math.ceil(n_indexed / components_per_task), math.ceil(cores / query_shares))
-
-        def every(shares: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+        index_shares = max(math.ceil(n_indexed / components_per_task), cores)
+        blocks = self.blocks.withColumn("share", F.pmod(F.hash("ids"), index_shares))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
 
-        def deal(rows: DataFrame, **shares: Column) -> GroupedData:
-            return rows.withColumns(shares).groupBy(*shares)
+        def nearest_for(query_share: int) -> DataFrame:
+            chosen = asked.where(F.pmod(F.hash("vec_id"), query_shares) == query_share)
+            dealt = chosen.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(index_shares - 1))))
+            found = dealt.groupBy("share").cogroup(blocks.groupBy("share")).applyInArrow(
+                lambda own, held: _search_share(own, held, k, error_sigmas), "query_id long, vec_id long, score double"
+            )
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            return materialize(ranked.where(F.col("rank") <= k), "nearest")
 
-        dealt = deal(asked, query_share=F.pmod(F.hash("vec_id"), query_shares), index_share=every(index_shares))
-        blocks = deal(self.blocks, query_share=every(query_shares), index_share=F.pmod(F.hash("ids"), index_shares))
-        found = dealt.cogroup(blocks).applyInArrow(
-            lambda own, held: _search_share(own, held, k, error_sigmas), "query_id long, vec_id long, score double"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return reduce(DataFrame.unionByName, map(nearest_for, range(query_shares)))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
