@@ -40,6 +40,13 @@ def first_of_latest_years(rows: DataFrame, count: int) -> int:
     return latest[-1]["year"] if latest else 0
 
 
+def is_small(table: DataFrame, max_rows: int = MAX_ROWS) -> bool:
+    """Whether a stored or cached table has few enough rows and bytes to be broadcast. None of it is fetched."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    count, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """Compute one side of a join and mark it for broadcast if it proves small in both rows and bytes.
 
@@ -47,9 +54,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     folder instead and joins by shuffle, where adaptive execution splits skewed partitions.
     """
     try:
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        count, size = table.persist().agg(F.count("*"), F.sum(row_bytes)).first()
-        if count > max_rows or (size or 0) > MAX_BROADCAST_BYTES:
+        if not is_small(table.persist(), max_rows):
             return materialize(table, "join-side")
         return F.broadcast(table.sparkSession.createDataFrame(table.toArrow(), table.schema))
     finally:
