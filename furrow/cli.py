@@ -1,25 +1,18 @@
-"""The command line: `python -m furrow JOB --option ...`, or `python -m furrow query NAME --data FOLDER`.
+"""The command line: `python -m furrow JOB --option ...`, or `python -m furrow query NAME --data FOLDER`."""
 
-Every job is a function with keyword arguments, and its options are read from that signature.
-"""
-
-import argparse
-import inspect
-import typing
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from furrow.commands import CommandLine
 from furrow.plans import enrichment, ingestion, records, refresh, scoring, training
 from furrow.queries import named_queries
 from furrow.queries.folder import DataFolder
-from furrow.session import build_session
 from furrow.sources.files import ensure_apart
 from furrow.sources.tables import preview, write_table
 from furrow.streaming import crop_table, learning, monitoring
 from furrow.streaming import scoring as live
-from furrow.streaming.runner import StreamRun
 
 JOBS: list[Callable[..., Any]] = [
     ingestion.publish_delivery,
@@ -99,53 +92,7 @@ def run_query(spark: SparkSession, name: str, *, data: str, output: str | None =
     preview(write_table(result, output) if output else result)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="furrow", description="Crop-yield analytics on Apache Spark.")
-    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--show", action="store_true", help="preview the table that the job returns")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def add_command(name: str, job: Callable[..., Any]) -> argparse.ArgumentParser:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        for parameter in _options(job):
-            _add_option(command, parameter)
-        return command
-
-    for job in JOBS:
-        add_command(job.__name__.replace("_", "-"), job)
-    add_command("query", run_query).add_argument("name", choices=sorted(named_queries()))
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, master, settings, show = (options.pop(name) for name in ("job", "master", "conf", "show"))
-    if "run" in inspect.signature(job).parameters:
-        options["run"] = StreamRun(**{name: options.pop(name) for name in inspect.signature(StreamRun).parameters})
-    result = job(build_session(master, dict(setting.split("=", 1) for setting in settings)), **options)
-    if show and isinstance(result, DataFrame):
-        preview(result)
-
-
-def _options(job: Callable[..., Any]) -> list[inspect.Parameter]:
-    """A job's keyword arguments, with the fields of its `StreamRun` in place of that."""
-    options = []
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.annotation is StreamRun:
-            options += inspect.signature(StreamRun).parameters.values()
-        elif parameter.kind is parameter.KEYWORD_ONLY:
-            options.append(parameter)
-    return options
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    parsing = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
-    required = parameter.default is parameter.empty
-    default = None if required else parameter.default
-    meaning = _MEANINGS.get(parameter.name, "") + ("" if default is None else f" (default: {default})")
-    flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, required=required, default=default, help=meaning, **parsing)
+    commands = CommandLine("furrow", "Crop-yield analytics on Apache Spark.", JOBS, _MEANINGS)
+    commands.add("query", run_query).add_argument("name", choices=sorted(named_queries()))
+    commands.run(arguments)

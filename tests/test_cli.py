@@ -2,14 +2,14 @@ import inspect
 
 import pytest
 
-from furrow import cli
+from furrow import cli, commands
 from furrow.sources.predictions import read_predictions
 from tests.building import message, reading, write_folder
 
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    monkeypatch.setattr(commands, "build_session", lambda master, settings: spark)
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
