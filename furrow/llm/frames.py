@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.small_tables import broadcast_if_small
+from furrow.small_tables import MAX_ROWS, is_small
 from furrow.workspace import materialize
 
 _ROWS_PER_BUCKET = 250_000
@@ -35,9 +35,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
 
 
-def join_side(table: DataFrame, purpose: str) -> DataFrame:
-    """Store one side of a join, which frees the shuffles behind it, and broadcast it if it proves small."""
-    return broadcast_if_small(materialize(table, purpose))
+def join_side(table: DataFrame, purpose: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Store one side of a join, which frees the shuffles behind it, and broadcast it if it proves small.
+
+    Counting needs no column, so a side with too many rows is not read until the join itself.
+    """
+    stored = materialize(table, purpose)
+    return F.broadcast(stored) if stored.count() <= max_rows and is_small(stored, max_rows) else stored
 
 
 def with_total_before(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
