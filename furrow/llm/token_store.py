@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ TEXT_BYTES_PER_SHARD = 32 << 20
 KEYS_PER_INDEX_PART = 1 << 20
 
 _TOKENS_PER_READ = 1 << 21
+# Hadoop's schemes for file systems that PyArrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CATALOG = "doc_id long, shard int, offset long, n_tokens long"
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("offset", "<i8"), ("n_tokens", "<i4"), ("shard", "<i4")])
 
@@ -139,8 +142,13 @@ class _Files:
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         file_system, folder = self._file_system()
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
-        with file_system.open_output_stream(draft) as stream:
-            yield stream
+        stream = file_system.open_output_stream(draft)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            file_system.delete_file(draft)
+            raise
         file_system.move(draft, f"{folder}/{name}")
 
     def hash_function(self, part: int) -> PerfectHash:
@@ -203,7 +211,13 @@ class _Files:
                 yield documents.append_column("ids", binary_column(ids, bounds))
 
     def _file_system(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self.folder.removeprefix("file:"))
+        return FileSystem.from_uri(_arrow_location(self.folder))
+
+
+def _arrow_location(qualified: str) -> str:
+    """A path with its scheme, as Hadoop prints it, in the form that PyArrow reads. Hadoop escapes nothing."""
+    scheme, _, rest = qualified.partition(":")
+    return rest if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
 def _write_index(catalog: DataFrame, files: _Files) -> None:

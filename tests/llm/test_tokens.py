@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furrow.llm import queries, tokenizing
+from furrow.llm import queries, token_store, tokenizing
 from furrow.llm.perfect_hash import PerfectHash
 from furrow.llm.token_store import TokenStore, write_token_store
 from furrow.llm.tokenizing import TextEncoder
@@ -86,6 +86,31 @@ def test_an_empty_table_gives_an_empty_store(spark, encoder, tmp_path):
     assert store.get(0) is None and store.fetch(spark.range(3).toDF("doc_id")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("qualified", "location"),
+    [
+        ("file:/shared/a store", "/shared/a store"),
+        ("s3a://bucket/tokens", "s3://bucket/tokens"),
+        ("hdfs://names:8020/a store/50%?", "hdfs://names:8020/a%20store/50%25%3F"),
+    ],
+)
+def test_tasks_get_the_folder_in_the_form_that_pyarrow_reads(qualified, location):
+    """The locations are made up."""
+    assert token_store._arrow_location(qualified) == location
+
+
+def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_the_same_bytes(tmp_path):
+    files = token_store._Files(f"file:{tmp_path}", "<u2", n_shards=1, n_parts=1)
+    with pytest.raises(ConnectionError), files.create("shard") as stream:
+        stream.write(b"ha")
+        raise ConnectionError
+    assert not list(tmp_path.iterdir())
+    for _ in range(2):
+        with files.create("shard") as stream:
+            stream.write(b"whole")
+    assert [(path.name, path.read_bytes()) for path in tmp_path.iterdir()] == [("shard", b"whole")]
+
+
 def test_the_query_reads_back_every_document(spark, data_dir):
     documents, expected, start = read_frame(data_dir, "documents").sort_values("doc_id"), [], 0
     for doc_id, ids in zip(documents["doc_id"], map(token_ids, documents["text"])):
