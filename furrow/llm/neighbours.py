@@ -63,7 +63,7 @@ class OneBitIndex:
         Queries are rows like the indexed ones. Their candidates are all vectors of the same length and another id;
         with fewer than `k`, all are returned, and with none, no row. `score` is the exact distance in double
         precision, and ties go to the smaller id. A true neighbour is missed only if an estimate is off by more than
-        `error_sigmas` standard deviations.
+        `error_sigmas` standard deviations. If that is infinite, the codes are not used and every distance is computed.
 
         Queries and index are each split into shares of about `components_per_task` numbers, and a task searches
         one share of the index for one share of the queries. Neither side is ever held whole. The shares of the
@@ -89,6 +89,12 @@ class OneBitIndex:
 
         return reduce(DataFrame.unionByName, map(nearest_for, range(query_shares)))
 
+    def recall(self, queries: DataFrame, k: int = 10, error_sigmas: float = ERROR_SIGMAS) -> float:
+        """The share of the queries' `k` nearest by brute force that `search` finds; 1 if they have no neighbours."""
+        nearest = self.search(queries, k, math.inf)
+        missed = nearest.join(self.search(queries, k, error_sigmas), ["query_id", "vec_id"], "left_anti")
+        return 1 - missed.count() / max(nearest.count(), 1)
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     return one_row_per_id(embeddings.where(is_usable(F.col("embedding"))), "embedding")
@@ -145,6 +151,8 @@ class _Block:
 
     def squared_distance_bounds(self, queries: np.ndarray, sigmas: float) -> tuple[np.ndarray, np.ndarray]:
         """A lower and an upper bound for each query and vector, from the codes and correction scalars alone."""
+        if math.isinf(sigmas):
+            return np.zeros((len(queries), len(self.ids))), np.full((len(queries), len(self.ids)), np.inf)
         directions, radii = directions_and_norms(queries - self.centre)
         cosines = (directions @ self.rotation).astype(np.float32) @ self.corners.T / self.alignments
         errors = sigmas * np.sqrt(np.maximum(self.alignments**-2 - 1, 0) / (self.n_bits - 1)) + 1e-5
