@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from furrow.llm.arrays import is_run_start, sorted_set, text_slices
 from furrow.llm.frames import unwrap, wrap
+from furrow.small_tables import collect_bounded
 from furrow.workspace import materialize
 
 UNDETERMINED = "und"
@@ -85,7 +86,7 @@ def fit_language_model(
     rows = rows.withColumn("draw", F.xxhash64("lang", "text"))
     draws = materialize(rows.select("lang", "draw").distinct(), "labelled-texts")
     sizes = materialize(draws.groupBy("lang").count(), "languages")
-    languages = sorted(row["lang"] for row in sizes.select("lang").collect())
+    languages = sorted(row["lang"] for row in collect_bounded(sizes.select("lang"), "languages for one model"))
     if not languages:
         return LanguageModel((), np.zeros(1, np.uint64), np.zeros((1, 0), np.float32))
 
