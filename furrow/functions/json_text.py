@@ -10,6 +10,8 @@ TEXT_FIELDS = "map<string,string>"
 
 # The marker is drawn anew for each run, so that no payload can supply it.
 _MARKER_KEY, _MARKER = "crop", secrets.token_hex(8)
+# From the end of the last match: everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d+\-NI]++)*+)([\d+\-NI][\w.+\-]*+)'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -55,3 +57,19 @@ def keep_last_values(fields: Column) -> Column:
     keys = F.map_keys(fields)
     repeats = F.size(F.array_distinct(keys)) < F.size(fields)
     return F.when(repeats, values_at(last_places(keys), F.map_values(fields))).otherwise(fields)
+
+
+def fields_as_written(text: Column) -> Column:
+    """The fields of a text that is known to be one JSON object, with every number spelled as it is there.
+
+    `from_json` passes a fraction through a double, which changes its spelling and can lose digits. Numbers
+    therefore travel as strings between markers, which are taken off again, also inside nested values.
+    """
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARKER}<$2>{_MARKER}"')
+
+    def unmarked(fields: Column) -> Column:
+        markers = f'"?{_MARKER}<|>{_MARKER}"?'
+        return F.transform_values(keep_last_values(fields), lambda _, value: F.regexp_replace(value, markers, ""))
+
+    # As the argument of a function, the text is parsed once rather than once for each mention.
+    return F.transform(F.array(F.from_json(marked, TEXT_FIELDS)), unmarked)[0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
 from furrow.functions.csv_text import quote_cell
+from furrow.functions.json_text import fields_as_written, utf8_text
 from furrow.functions.names import AREA_UNIT, AREA_WORD, IDENTIFIER_COLUMNS, MEASURE_SUFFIXES
 from furrow.functions.numbers import to_measure, to_year
 from furrow.operators.messages import with_records
@@ -115,8 +116,9 @@ def wide_to_payloads(wide: DataFrame) -> DataFrame:
 def messages_to_wide(messages: DataFrame, *carried: str) -> DataFrame:
     """One row per JSON object: the `carried` columns, then a text column for every key that occurs, sorted.
 
-    A value that is no string is given as compact JSON. Spark does not tell column names apart by case, so a key
-    that is empty or would repeat a name gets underscores appended. Each column's metadata has its exact key.
+    A value that is no string is given as compact JSON, with its numbers as they were written. Spark does not tell
+    column names apart by case, so a key that is empty or would repeat a name gets underscores appended. Each
+    column's metadata has its exact key.
     """
     records = with_records(messages).where(F.col("record").isNotNull())
     taken, columns = {"", *(name.upper().casefold() for name in carried)}, []
@@ -125,8 +127,8 @@ def messages_to_wide(messages: DataFrame, *carried: str) -> DataFrame:
         while name.upper().casefold() in taken:
             name += "_"
         taken.add(name.upper().casefold())
-        columns.append(F.col("record")[key].alias(name, metadata={MESSAGE_KEY: key}))
-    return records.select(*carried, *columns)
+        columns.append(F.col("cells")[key].alias(name, metadata={MESSAGE_KEY: key}))
+    return evaluate_once(records, {"cells": fields_as_written(utf8_text(F.col("payload")))}).select(*carried, *columns)
 
 
 def keyed_cells(wide: DataFrame) -> DataFrame:

@@ -184,6 +184,16 @@ def test_invalid_readings_are_quarantined_with_their_payload(spark, awkward_dir,
     assert tuples(spark.read.parquet(f"{tmp_path}/q").select("log_offset", "payload")) == invalid
 
 
+def test_the_wide_log_keeps_the_spelling_and_all_digits_of_numbers(spark):
+    spellings = ["1e3", "12.50", "-0", "12345678.9", "0.1234567890123456789012", "1E+400", "NaN", "-Infinity", "true"]
+    cases = {spelling: spelling for spelling in spellings}
+    cases |= {'[ 1.0e1, {"2": 2.50}, "3.0", null ]': '[1.0e1,{"2":2.50},"3.0",null]', "null": None}
+    cases |= {r'"NI \"1.50\" \\"': 'NI "1.50" \\', '"' + r"\n1" * 50_000 + '"': "\n1" * 50_000}
+    payloads = [(at, f'{{"x 1": 0.10, "x 1": {value}, "y": 7.00}}'.encode()) for at, value in enumerate(cases)]
+    messages = spark.createDataFrame([*payloads, (-1, b"{1.5: 2}"), (-2, b'{"y": 1.2.3}')], "at int, payload binary")
+    assert tuples(wide.messages_to_wide(messages, "at")) == [(*case, "7.00") for case in enumerate(cases.values())]
+
+
 def test_the_wide_log_has_a_column_for_every_key_exactly_as_written(spark, tmp_path):
     keys = {"": "1", "a": "2", "A": "3", "a_": "4", "log_offset": "5", "x.`y` z": "", "é": None, "list": ["p", 1]}
     messages = [message(0, keys), message(1, "{}"), message(2, "[]"), message(3, '{"a": "old", "a": "new"}')]
