@@ -45,9 +45,12 @@ def scan_licenses(
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     named = files.select("doc_id", "path", "text", is_license_file.alias("is_license_file"))
-    scanned = materialize(_with_notices(named).withColumn("notices_hash", F.xxhash64("notices")), "notices")
+    notices_hash = F.when(F.size("notices") > 0, F.xxhash64("notices"))
+    scanned = materialize(_with_notices(named).withColumn("notices_hash", notices_hash), "notices")
     matches = materialize(_best_matches(scanned, templates, min_cosine), "matches")
-    stated = scanned.drop("notices").join(matches, "notices_hash", "left")
+    # Most files have no notice. They bypass the join, in which they would all share one key.
+    matched = scanned.where("notices_hash IS NOT NULL").join(matches, "notices_hash", "left")
+    stated = matched.unionByName(scanned.where("notices_hash IS NULL"), allowMissingColumns=True)
 
     steps = F.filter(F.split("path", "/"), lambda step: (step != "") & (step != "."))
     folder = F.regexp_replace(F.concat(F.lit("/"), F.array_join(steps, "/")), "/[^/]*+$", "")

@@ -6,6 +6,7 @@ import pytest
 
 from furrow.llm.license_texts import TEMPLATES
 from furrow.llm.licenses import scan_licenses
+from furrow.session import temporary_setting
 from furrow.small_tables import local_table
 from tests.llm.corpus import prose
 
@@ -77,5 +78,13 @@ def test_the_score_is_the_cosine_of_weighted_words_and_pairs_and_ties_are_settle
     assert (found.license, found.score) == ("B", pytest.approx(cosine, abs=1e-5))
 
 
+def test_a_crowd_of_files_without_notices_is_returned_whole_when_joins_shuffle(spark):
+    rows = [(number, f"src/{number}.py", CODE) for number in range(300)]
+    rows += [(300, "LICENSE", TEMPLATES["MIT"][0]), (301, "src/story.txt", "They fished without permission.")]
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = scan_licenses(local_table(spark, rows, FILES)).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [(number, "MIT") for number in range(302)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(local_table(spark, [], FILES)).isEmpty()
