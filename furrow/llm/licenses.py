@@ -23,7 +23,10 @@ _NOTICE_WORDS = ("licen", "copyright", "rights reserved", "public domain", "rele
 _FURTHER_WORDS = ("distribut", "software", "version", "conditions", "liab", "damages", "purpose")
 # Marked lines are tried by sentence, alone, as unbroken runs, and as runs that bridge up to two other lines.
 _LINE_DISTANCES = (0, 1, 3)
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(\d+|txt|md|rst|html|lesser|mit|bsd|apache))*$"
+_FAMILIES = "mit|bsd|apache|[al]?gpl|mpl|isc"
+_LICENSE_FILE = (
+    rf"(?i)(^|/)((un|({_FAMILIES})[-_])?licen[cs]e|copying)([-_][\w-]+)?(\.(\d+|txt|md|rst|html|lesser|{_FAMILIES}))*$"
+)
 _COPYRIGHT_STATEMENT = r"(copyright|©|\(c\))[\s©(c)]*\d{4}[^.\n]*?(\.|\n|$|(?=all rights|licen|released))"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 

@@ -38,6 +38,11 @@ TREE = {
     "app/vendor/lib/util.py": (CODE, "GPL-3.0", "inherited"),
     "app/lib/LICENSE-2.0.txt": (f"{TEMPLATES['Apache-2.0'][1]}\n\n{prose(900, 0)}", "Apache-2.0", "file"),
     "app/vendored/util.py": (CODE, "MIT", "inherited"),
+    "gem/MIT-LICENSE": (TEMPLATES["MIT"][0], "MIT", "file"),
+    "gem/lib/gem.rb": (CODE, "MIT", "inherited"),
+    "gem/lib/fishing-license.txt": (CODE, "MIT", "inherited"),
+    "tool/LICENSE.GPL": (TEMPLATES["GPL-3.0"][0], "GPL-3.0", "file"),
+    "tool/main.c": (CODE, "GPL-3.0", "inherited"),
     "app/closed/LICENCE": ("Ask us before you do anything with this.", "NOASSERTION", "file"),
     "app/closed/secret.py": (CODE, "NOASSERTION", "inherited"),
     "essay.txt": (f"{prose(50_000, 0)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header"),
