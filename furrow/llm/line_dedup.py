@@ -11,6 +11,8 @@ rows, and a crowded leaf is never held by one task.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from furrow.workspace import materialize, materialize_outcome
 
 MIN_DOCUMENTS = 5
 
-_TOKENS_PER_LEVEL = 8
+# A leaf with more tokens in its distinct wordings is counted by many tasks. The templates are the same either way.
+_CROWDED_LEAF_TOKENS = 100_000
 _FEWEST_FIXED_PLACES = 4
 _WILDCARD = "<*>"
 # A token with a digit, an at sign or a slash: numbers, dates, addresses and paths.
@@ -32,17 +35,14 @@ _VARIABLE_TOKEN = r"(?<![^ ])[^ \d@/]*+[\d@/][^ ]*+"
 class TemplateTree:
     """A line agrees with its template in its leading tokens, and in at least `percent` of all its places.
 
-    The tree is `depth` tokens deep. A short line, whose fields come early, reaches its leaf after an eighth of its
-    tokens, and at least two. Unrelated paragraphs thus seldom share a leaf, even in a large corpus.
+    The tree is `depth` tokens deep for lines of every length, and any later token may be a variable field.
     """
 
-    depth: int = 6
+    depth: int = 2
     percent: int = 70
 
     def leaf(self, masked: Column) -> Column:
-        n_tokens = _token_count(masked)
-        leading = F.least(F.greatest((n_tokens / _TOKENS_PER_LEVEL).cast("int"), F.lit(2)), F.lit(self.depth))
-        return F.xxhash64(n_tokens, F.call_function("substring_index", masked, F.lit(" "), leading))
+        return F.xxhash64(_token_count(masked), F.substring_index(masked, " ", self.depth))
 
     def fixed_places(self, n_tokens: Column) -> Column:
         """How many tokens of a line stay literal. A common phrase of a few words is no template."""
@@ -134,7 +134,50 @@ def _generalise(lines: DataFrame, texts: DataFrame, tree: TemplateTree, min_docu
     parsed = quoted.select(masked, tree.leaf(masked).alias("leaf"), F.xxhash64(masked).alias("wording"))
     stored = materialize(parsed.distinct(), "wordings")
 
-    tokens = stored.select("leaf", "wording", F.posexplode(F.split(masked, " ")).alias("place", "token"))
+    sizes = stored.groupBy("leaf").agg(F.sum(_token_count(masked)).alias("n_tokens"))
+    crowded = join_side(sizes.where(F.col("n_tokens") > _CROWDED_LEAF_TOKENS).select("leaf"), "crowded-leaves")
+    gathered = _templates_by_leaf(stored.join(crowded, "leaf", "left_anti"), tree)
+    if crowded.isEmpty():
+        return gathered
+    return gathered.unionByName(_templates_by_token(stored.join(crowded, "leaf", "left_semi"), tree))
+
+
+def _templates_by_leaf(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Count each leaf within one row, which spares the shuffles of a row per token."""
+
+    @F.pandas_udf("array<int>")
+    def first_alike(nodes: pd.Series, n_wordings: pd.Series, fixed_places: pd.Series) -> pd.Series:
+        leaves = zip(nodes, n_wordings, fixed_places)
+        return pd.Series([_first_alike(own.reshape(count, -1), fixed) for own, count, fixed in leaves], dtype=object)
+
+    def nodes(masked: Column) -> Column:
+        return F.transform(F.split(masked, " "), lambda token, place: F.xxhash64("leaf", place, token))
+
+    leaves = wordings.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("wording", "masked"))).alias("members"))
+    texts = F.col("members.masked")
+    firsts = first_alike(F.flatten(F.transform(texts, nodes)), F.size(texts), tree.fixed_places(_token_count(texts[0])))
+    found = leaves.select(F.col("members.wording").alias("wordings"), firsts.alias("firsts"))
+
+    def named(wording: Column, first: Column) -> Column:
+        return F.struct(wording.alias("wording"), F.col("wordings")[first].alias("template"))
+
+    return found.select(F.inline(F.zip_with("wordings", "firsts", named)))
+
+
+def _first_alike(nodes: np.ndarray, fixed_places: int) -> list[int]:
+    """For each wording of a leaf, given as a row of its nodes: the first wording that has the same template."""
+    _, found, counts = np.unique(nodes, return_inverse=True, return_counts=True)
+    uses = counts[found].reshape(nodes.shape)
+    usual = np.sort(uses, axis=1)[:, [-fixed_places]]
+    commonest = np.lexsort((nodes, uses), axis=0)[-1], np.arange(nodes.shape[1])
+    templates = np.where(2 * uses > usual, nodes, np.where(2 * uses[commonest] > usual, nodes[commonest], 0))
+    firsts = {}
+    return [firsts.setdefault(template.tobytes(), at) for at, template in enumerate(templates)]
+
+
+def _templates_by_token(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Count with one row per token, which spreads a leaf of any size over many tasks."""
+    tokens = wordings.select("leaf", "wording", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     nodes = tokens.withColumns({"field": F.xxhash64("leaf", "place"), "node": F.xxhash64("leaf", "place", "token")})
     uses = materialize(nodes.groupBy("field", "node").agg(F.count("*").alias("uses")), "node-uses")
     commonest = uses.where("uses > 1").groupBy("field").agg(F.max(F.struct("uses", "node")).alias("commonest"))

@@ -1,10 +1,11 @@
 """The names, addresses and lines here are made up."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from furrow.llm import queries
+from furrow.llm import line_dedup, queries
 from furrow.llm.line_dedup import drop_recurring_lines
 from furrow.small_tables import local_table
 from tests.building import frame, read_frame, tuples
@@ -22,6 +23,10 @@ LINES = {
     "one usual value": ([f"Edited by {name} for the weekly digest" for name in ["admin"] * 30 + NAMES[:2]], True),
     "scattered edits": ([" ".join([*NOTICE[:at], "typo", *NOTICE[at + 1 :]]) for at in range(2, 8)], True),
     "long paragraph": ([f"{prose(6, 5)} {name} {prose(90, 6)} {name}" for name in NAMES], True),
+    **{
+        f"long with field at token {at}": ([f"{prose(at - 1, at + 70)} {name} {prose(50, at)}" for name in NAMES], True)
+        for at in range(3, 7)
+    },
     "same leaf": ([f"Posted by {prose(7, seed)}" for seed in range(60)], False),
     "short phrases": ([f"In the old {name}" for name in NAMES], False),
     "table rows": ([f"total {number} {number + 1} {number * 3}" for number in range(9)], False),
@@ -46,6 +51,21 @@ def test_lines_of_recurring_templates_go_and_others_stay(cases, kind):
         assert result == ((f"{lines[0]}\n{lines[-1]}", 3, 1) if LINES[kind][1] else (text, len(lines), 0))
 
 
+def test_crowded_leaves_have_the_same_templates_as_small_ones(spark, monkeypatch):
+    draws = random.Random(0)
+    texts = [
+        " ".join([f"Notice {NAMES[kind % 8]}", *(draws.choice(NAMES) if draws.random() < 0.2 else w for w in wording)])
+        for kind in range(20)
+        for wording in [words(12, kind)] * draws.randint(2, 20)
+    ]
+    results = []
+    for tokens in (0, 400, 10**6):
+        monkeypatch.setattr(line_dedup, "_CROWDED_LEAF_TOKENS", tokens)
+        results.append(tuples(drop_recurring_lines(texts_table(spark, texts), spare_originals=False)))
+    assert results[0] == results[1] == results[2]
+    assert 0 < sum(row[-1] for row in results[0]) < len(texts)
+
+
 @pytest.mark.parametrize("spare_originals", [True, False])
 def test_a_copied_text_survives_once_and_odd_rows_have_defined_results(spark, cluttered, spare_originals):
     article, own, long_line = f"{prose(40, 1)}\n{prose(40, 2)}", prose(9, 3), prose(100_000, 4)
