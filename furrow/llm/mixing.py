@@ -4,26 +4,35 @@ Each source is shuffled and cut into blocks. With a share w of the weights, its
 floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the released block with the earliest
 deadline. After any number t of slots, each source has then had its w * t blocks to within less than one.
 
-With rational weights the schedule repeats, so a block's slot follows from its number by a lookup in one period.
+The schedule repeats, so a block's slot follows from its number by a lookup in one period. Shares are never rounded
+to shorten that period; only the blocks that the sources have are scheduled in it, in one pass that holds one entry
+per source.
 """
 
 import heapq
+import itertools
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import literal_table, unwrap, with_total_before, wrap
+from furrow.llm.frames import join_side, unwrap, with_total_before, wrap
+from furrow.small_tables import local_table
+from furrow.workspace import materialize
 
 # The key of the weight that all sources without one of their own share, a null source included.
 OTHER_SOURCES = None
-LONGEST_PERIOD = 100_000
 
-_WEIGHT_TOTAL = 10_000
 _MOST_NAMED_SOURCES = 1000
+_LARGEST_LONG = 2**63 - 1
+_TURNS_PER_WRITE = 250_000
+_TURN_COLUMNS = ["stream", "turn", "release", "deadline", "slot"]
 
 Weights = Mapping[str | None, float]
 
@@ -33,10 +42,10 @@ def mix_sources(
 ) -> DataFrame:
     """Give every row its `block` in its `source`, and that block's `release`, `deadline` and `slot` in the mix.
 
-    `target_share` is a source's part of the sum of the `weights`, to within one in `LONGEST_PERIOD`. A block holds
-    `block_size` documents or, given their `size` in tokens say, those that start within that many tokens. The mix
-    ends at the first slot whose source has run out; the rows before it are `selected`. Columns with the names of
-    these six results are replaced.
+    `target_share` is a source's part of the sum of the `weights`, however small. A block holds `block_size`
+    documents or, given their `size` in tokens say, those that start within that many tokens. The mix ends at the
+    first slot whose source has run out; the rows before it are `selected`. Columns with the names of these six
+    results are replaced.
 
     A source without a positive weight has nulls and is not selected, and a weight without a source is ignored.
     Documents are shuffled by `doc_id` and `seed`; rows with equal or null ids take consecutive places. A size that
@@ -45,37 +54,47 @@ def mix_sources(
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative, and blocks must not be empty.")
     spark, names = documents.sparkSession, list(weights)
-    streams = literal_table(spark, enumerate(names), "stream int, source string")
+    streams = join_side(local_table(spark, enumerate(names), "stream long, source string"), "streams")
     others = names.index(OTHER_SOURCES) if OTHER_SOURCES in weights else -1
     drawn = wrap(documents, source=_source(), size=_positive(size), draw=F.xxhash64("doc_id", F.lit(seed)))
-    rows = drawn.join(F.broadcast(streams), "source", "left").fillna({"stream": others})
+    rows = drawn.join(streams, "source", "left").fillna({"stream": others})
 
     totals = rows.groupBy("stream").agg(F.sum("size"), F.count("*")).collect()
     blocks = {
         stream: -(-total // block_size) for stream, total, _ in sorted(totals) if stream >= 0 and weights[names[stream]]
     }
-    phases = dict(zip(blocks, schedule_period([weights[names[stream]] for stream in blocks])))
-    period = sum(map(len, phases.values()))
-    end = min(
-        (blocks[stream] // len(own) * period + own[blocks[stream] % len(own)] for stream, own in phases.items()),
-        default=0,
-    )
-    parts = literal_table(spark, ((stream, len(own)) for stream, own in phases.items()), "stream int, parts long")
-    turns = ((stream, turn, phase) for stream, own in phases.items() for turn, phase in enumerate(own))
-    placed = (
+    parts = dict(zip(blocks, _whole_parts([weights[names[stream]] for stream in blocks])))
+    period = sum(parts.values())
+    if any((blocks[stream] + 1) * period > _LARGEST_LONG * part for stream, part in parts.items()):
+        raise ValueError("The weights are too far apart for the slots to be numbered in 64 bits.")
+    # The first block that a source lacks is scheduled too, since the earliest of these ends the mix.
+    n_turns = {stream: min(part, blocks[stream] + 1) for stream, part in parts.items()}
+    turns = _stored_turns(spark, _earliest_deadline_first(parts, n_turns))
+    listed = ((stream, part / period, blocks[stream], n_turns[stream]) for stream, part in parts.items())
+    shares = join_side(local_table(spark, listed, "stream long, share double, n_blocks long, n_turns long"), "shares")
+
+    def scheduled(numbered: DataFrame) -> DataFrame:
+        # No source reaches the end of a period that is longer than the largest long.
+        start = F.expr("block div n_turns") * min(period, _LARGEST_LONG)
+        found = numbered.withColumn("turn", F.expr("block % n_turns")).join(turns, ["stream", "turn"], "left")
+        return found.withColumns({name: start + F.col(name) for name in ("release", "deadline", "slot")})
+
+    end = scheduled(shares.withColumn("block", F.col("n_blocks"))).agg(F.min("slot")).first()[0] or 0
+    numbered = (
         with_total_before(rows, "stream", sum(count for _, _, count in totals))
-        .join(F.broadcast(parts), "stream", "left")
-        .withColumn("block", F.expr(f"if(parts IS NULL, NULL, before div {block_size})"))
-        .withColumn("turn", F.expr("block % parts"))
-        .join(F.broadcast(literal_table(spark, turns, "stream int, turn long, phase long")), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div parts * {period} + phase"))
+        .join(shares, "stream")
+        .withColumn("block", F.expr(f"before div {block_size}"))
     )
+    placed = scheduled(numbered)
+    if len(blocks) < len(totals):
+        # Rows without a weight bypass the join, in which they would all share one key.
+        placed = placed.unionByName(rows.join(shares, "stream", "left_anti"), allowMissingColumns=True)
     return unwrap(
         placed,
-        target_share=F.col("parts") / max(period, 1),
+        target_share=F.col("share"),
         block=F.col("block"),
-        release=F.expr(f"block * {period} div parts"),
-        deadline=F.expr(f"((block + 1) * {period} + parts - 1) div parts"),
+        release=F.col("release"),
+        deadline=F.col("deadline"),
         slot=F.col("slot"),
         selected=F.coalesce(F.col("slot") < end, F.lit(False)),
     )
@@ -87,8 +106,8 @@ def tempered_weights(
     """Weights that grow as the sources' sizes to the `exponent`, so that no large source dominates the mix.
 
     A mix ends with its first exhausted source. So that it holds about `coverage` of the corpus or more, no source
-    is asked for more than it has at that length. Sources under a thousandth of the corpus share one weight, which
-    also bounds the number of weights. They are in ten-thousandths, and anything less counts as 0.
+    is asked for more than it has at that length. A weight is that quota, unrounded, and so is always positive.
+    Sources under a thousandth of the corpus share one weight.
     """
     sizes = documents.groupBy(_source().alias("source")).agg(F.sum(_positive(size)).alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
@@ -97,33 +116,58 @@ def tempered_weights(
     if rest := total - sum(available.values()):
         available[OTHER_SOURCES] = rest
 
-    quotas, budget, mass = {}, coverage * total, sum(amount**exponent for amount in available.values())
-    for source, amount in sorted(available.items(), key=lambda item: item[1] ** (1 - exponent)):
-        quotas[source] = min(amount, budget * amount**exponent / mass)
-        budget, mass = budget - quotas[source], mass - amount**exponent
-    return {source: int(_WEIGHT_TOTAL * quotas[source] / (coverage * total) + 1e-6) for source in available}
-
-
-def schedule_period(weights: Sequence[float]) -> list[list[int]]:
-    """The slots of one period that earliest-deadline-first gives to each of some positive weights."""
-    parts = _whole_parts(weights)
-    period = sum(parts)
-    slots, ready, releases = [[] for _ in parts], [], defaultdict(list, {0: list(range(len(parts)))})
-    for slot in range(period):
-        for source in releases.pop(slot, []):
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // parts[source]), source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(slot + 1, len(slots[source]) * period // parts[source])].append(source)
+    holders = Counter(available.values())
+    quotas, budget = {}, Fraction(str(coverage)) * sum(available.values())
+    mass = sum(count * Fraction(amount**exponent) for amount, count in holders.items())
+    for amount in sorted(holders, key=lambda amount: amount ** (1 - exponent)):
+        tempered = Fraction(amount**exponent)
+        quotas[amount] = min(amount, budget * tempered / mass)
+        budget, mass = budget - holders[amount] * quotas[amount], mass - holders[amount] * tempered
+    return {source: float(quotas[amount]) for source, amount in available.items()}
+
+
+def schedule_period(weights: Sequence[float], n_slots: int = 100_000) -> list[list[int]]:
+    """A preview of a mix: the slots that each of some positive weights gets in the first `n_slots` of a period."""
+    parts = dict(enumerate(_whole_parts(weights)))
+    slots = [[] for _ in parts]
+    for stream, *_, slot in itertools.islice(_earliest_deadline_first(parts, parts), n_slots):
+        slots[stream].append(slot)
     return slots
 
 
+def _earliest_deadline_first(parts: Mapping[int, int], n_turns: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
+    """The `_TURN_COLUMNS` of each stream's first `n_turns` blocks, by slot. Slots that none can take are skipped."""
+    period, slot = sum(parts.values()), 0
+    waiting, ready = sorted((0, stream, 0) for stream in parts), []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, stream, turn = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(turn + 1) * period // parts[stream]), stream, turn, release))
+        deadline, stream, turn, release = heapq.heappop(ready)
+        yield stream, turn, release, deadline, slot
+        if turn + 1 < n_turns[stream]:
+            heapq.heappush(waiting, ((turn + 1) * period // parts[stream], stream, turn + 1))
+        slot += 1
+
+
+def _stored_turns(spark: SparkSession, turns: Iterator[tuple[int, ...]]) -> DataFrame:
+    """Store a schedule piece by piece, so that it is never in memory as a whole."""
+    pieces = []
+    while True:
+        piece = np.fromiter(itertools.islice(turns, _TURNS_PER_WRITE), np.dtype((np.int64, len(_TURN_COLUMNS))))
+        pieces.append(materialize(spark.createDataFrame(pa.table(list(piece.T), names=_TURN_COLUMNS)), "turns"))
+        if len(piece) < _TURNS_PER_WRITE:
+            return reduce(DataFrame.union, pieces)
+
+
 def _whole_parts(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' proportion, or the nearest ones that fit the longest period."""
+    """The smallest whole numbers in the weights' exact proportion."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), LONGEST_PERIOD)
-    return [max(1, round(period * weight / total)) for weight in exact]
+    denominator = math.lcm(*(weight.denominator for weight in exact))
+    divisor = math.gcd(*(weight.numerator for weight in exact))
+    return [weight * denominator // divisor for weight in exact]
 
 
 def _source() -> Column:

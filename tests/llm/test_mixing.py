@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from furrow.llm import queries
+from furrow.llm import mixing, queries
 from furrow.llm.mixing import OTHER_SOURCES, mix_sources, schedule_period, tempered_weights
 from furrow.small_tables import local_table
 from tests.building import frame, read_frame, tuples
@@ -72,10 +72,30 @@ def test_odd_rows_and_weights_have_defined_places(spark, cluttered):
         mix_sources(documents, {"a": -1})
 
 
-def test_tempered_weights_pool_tiny_sources_and_ask_none_for_more_than_it_has(spark):
-    assert tempered_weights(sources_table(spark, {"a": 900, "b": 400})) == {"a": 6000, "b": 4000}
+def test_tempered_weights_are_exact_quotas_and_ask_none_for_more_than_it_has(spark):
+    assert tempered_weights(sources_table(spark, {"a": 900, "b": 400})) == {"a": 546, "b": 364}
     weights = tempered_weights(sources_table(spark, {"huge": 9000, "small": 993, "tiny": 4, None: 3}))
-    assert weights == {"huge": 8571, "small": 1418, OTHER_SOURCES: 10}
+    assert weights == {"huge": 6000, "small": 993, OTHER_SOURCES: 7}
+
+
+def test_a_rare_source_is_kept_whole_at_its_exact_share(spark):
+    documents = spark.range(300_000).selectExpr("id AS doc_id", "if(id < 3, 'rare', 'web') AS source")
+    mix = frame(mix_sources(documents, tempered_weights(documents))).sort_values("slot")
+    rare = mix[mix["source"] == "rare"]
+    assert rare["selected"].all() and (rare["target_share"] == 3 / 210_000).all()
+    assert list(rare["release"]) == [0, 70_000, 140_000]
+    assert_fair(mix.loc[mix["selected"], "source"], {"rare": 3, "web": 209_997})
+
+
+def test_shares_are_not_rounded_to_shorten_the_period(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TURNS_PER_WRITE", 4)
+    documents = sources_table(spark, {"rare": 3, "web": 6})
+    mix = mix_sources(documents, {"rare": 1, "web": 10**12 - 1})
+    found = tuples(mix.where("source = 'rare'").select("release", "deadline", "target_share"))
+    assert found == [(block * 10**12, (block + 1) * 10**12, 1e-12) for block in range(3)]
+    assert tuples(mix.where("selected").select("slot", "source")) == [(slot, "web") for slot in range(6)]
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(documents, {"rare": 1, "web": 1e30})
 
 
 def test_the_query_places_every_document_fairly(spark, data_dir):
