@@ -29,7 +29,6 @@ from furrow.workspace import materialize
 # The key of the weight that all sources without one of their own share, a null source included.
 OTHER_SOURCES = None
 
-_MOST_NAMED_SOURCES = 1000
 _LARGEST_LONG = 2**63 - 1
 _TURNS_PER_WRITE = 250_000
 _TURN_COLUMNS = ["stream", "turn", "release", "deadline", "slot"]
@@ -107,14 +106,10 @@ def tempered_weights(
 
     A mix ends with its first exhausted source. So that it holds about `coverage` of the corpus or more, no source
     is asked for more than it has at that length. A weight is that quota, unrounded, and so is always positive.
-    Sources under a thousandth of the corpus share one weight.
+    Every source has its own, however many and small they are; that of the null source is under `OTHER_SOURCES`.
     """
     sizes = documents.groupBy(_source().alias("source")).agg(F.sum(_positive(size)).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = sizes.where(F.col("source").isNotNull() & (F.col("size") >= total / _MOST_NAMED_SOURCES))
-    available = dict(sorted(named.collect()))
-    if rest := total - sum(available.values()):
-        available[OTHER_SOURCES] = rest
+    available = dict(sorted(sizes.collect(), key=lambda row: (row.source is None, row.source)))
 
     holders = Counter(available.values())
     quotas, budget = {}, Fraction(str(coverage)) * sum(available.values())

@@ -75,7 +75,7 @@ def test_odd_rows_and_weights_have_defined_places(spark, cluttered):
 def test_tempered_weights_are_exact_quotas_and_ask_none_for_more_than_it_has(spark):
     assert tempered_weights(sources_table(spark, {"a": 900, "b": 400})) == {"a": 546, "b": 364}
     weights = tempered_weights(sources_table(spark, {"huge": 9000, "small": 993, "tiny": 4, None: 3}))
-    assert weights == {"huge": 6000, "small": 993, OTHER_SOURCES: 7}
+    assert weights == {"huge": 6000, "small": 993, "tiny": 4, OTHER_SOURCES: 3}
 
 
 def test_a_rare_source_is_kept_whole_at_its_exact_share(spark):
@@ -98,6 +98,22 @@ def test_shares_are_not_rounded_to_shorten_the_period(spark, monkeypatch):
         mix_sources(documents, {"rare": 1, "web": 1e30})
 
 
+def test_each_source_of_a_long_tail_has_its_own_share_and_is_placed_fairly(spark):
+    sizes = {"hot": 6000} | {f"site{number}": 8 + number % 5 for number in range(1500)}
+    documents = sources_table(spark, sizes)
+    mix = frame(mix_sources(documents, tempered_weights(documents))).sort_values("slot")
+    # Of a mix of 14,700, the sources of eight and of nine give all they have, and the others share the rest.
+    level = (14_700 - 300 * (8 + 9)) / sum(size**0.5 for size in sizes.values() if size > 9)
+    quotas = {source: min(size, level * size**0.5) for source, size in sizes.items()}
+    assert np.allclose(mix["target_share"], mix["source"].map(quotas) / sum(quotas.values()), rtol=1e-12, atol=0)
+    assert len(mix) == sum(sizes.values()) and mix["slot"].is_unique
+    assert mix["slot"].between(mix["release"], mix["deadline"], inclusive="left").all()
+    chosen = mix[mix["selected"]]
+    assert list(chosen["slot"]) == list(range(len(chosen))) and len(chosen) >= 0.7 * len(mix)
+    numbers = {source: number for number, source in enumerate(quotas)}
+    assert_fair(chosen["source"].map(numbers), dict(enumerate(quotas.values())))
+
+
 def test_the_query_places_every_document_fairly(spark, data_dir):
     mix = frame(queries.source_mix(spark, data_dir)).sort_values("slot")
     assert sorted(mix["doc_id"]) == sorted(read_frame(data_dir, "documents")["doc_id"])
