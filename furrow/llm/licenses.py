@@ -5,9 +5,10 @@ those terms. Each distinct notice is scored once, however many files carry it, a
 its ancestors once, however many files it holds.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
@@ -18,7 +19,7 @@ from furrow.workspace import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 
-# A text without any of the first words has no notice. In one that has, the others also mark the lines of a notice.
+# In a text with one of the first words, both kinds outline the usual notices. Marker words find any other.
 _NOTICE_WORDS = ("licen", "copyright", "rights reserved", "public domain", "released under", "permission", "warrant")
 _FURTHER_WORDS = ("distribut", "software", "version", "conditions", "liab", "damages", "purpose")
 # Marked lines are tried by sentence, alone, as unbroken runs, and as runs that bridge up to two other lines.
@@ -49,8 +50,11 @@ def scan_licenses(
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     named = files.select("doc_id", "path", "text", is_license_file.alias("is_license_file"))
     notices_hash = F.when(F.size("notices") > 0, F.xxhash64("notices"))
-    scanned = materialize(_with_notices(named).withColumn("notices_hash", notices_hash), "notices")
-    matches = materialize(_best_matches(scanned, templates, min_cosine), "matches")
+    template_terms = _template_terms(files.sparkSession, templates)
+    candidates = _with_notices(named, _marker_words(template_terms, min_cosine))
+    noticed = _without_hopeless_notices(candidates, template_terms, min_cosine)
+    scanned = materialize(noticed.withColumn("notices_hash", notices_hash), "notices")
+    matches = materialize(_best_matches(scanned, template_terms, len(templates), min_cosine), "matches")
     # Most files have no notice. They bypass the join, in which they would all share one key.
     matched = scanned.where("notices_hash IS NOT NULL").join(matches, "notices_hash", "left")
     stated = matched.unionByName(scanned.where("notices_hash IS NULL"), allowMissingColumns=True)
@@ -73,22 +77,73 @@ def scan_licenses(
     return resolved.select("doc_id", "path", "found.license", "found.score", origin.alias("origin"), "found.stated_in")
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
+def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `rarity` of each `term` of each `license` and `wording`, and its `weight` there."""
+    wordings = [(name, at, text.lower()) for name, texts in templates.items() for at, text in enumerate(texts)]
+    listed = literal_table(spark, wordings, "license string, wording int, text string")
+    terms = _term_frequencies(listed, "license", "wording")
+    vocabulary = terms.groupBy("term").agg(_rarity(F.count_distinct("license"), len(templates)).alias("rarity"))
+    weighted = terms.join(F.broadcast(vocabulary), "term").withColumn("weight", F.col("frequency") * F.col("rarity"))
+    return materialize(weighted, "template-terms")
+
+
+def _rarity(holders: Column, n_licenses: int) -> Column:
+    return 1 + F.log((n_licenses + 1) / (holders + 1))
+
+
+def _least_square(min_cosine: float) -> float:
+    """A squared cosine below which no score is accepted, although scores are rounded to six places."""
+    return max(min_cosine - 1e-6, 0) ** 2
+
+
+def _marker_words(template_terms: DataFrame, min_cosine: float) -> list[str]:
+    """Words of which a text must hold one to reach `min_cosine` with any template.
+
+    A cosine is at most the part of the template's norm that lies in shared terms. Each template gives up words until
+    its terms without them fall short. The longest go first, as they are the rarest in other text.
+    """
+    wordings = defaultdict(dict)
+    for row in template_terms.collect():
+        wordings[row.license, row.wording][tuple(row.term.split(" "))] = row.weight**2
+    markers = set()
+    for squares in wordings.values():
+        needed = _least_square(min_cosine) * sum(squares.values())
+        while squares and sum(squares.values()) >= needed:
+            marker = max((word for term in squares for word in term), key=lambda word: (len(word), word))
+            squares = {term: square for term, square in squares.items() if marker not in term}
+            markers.add(marker)
+    return sorted(markers)
+
+
+def _with_notices(files: DataFrame, markers: Sequence[str]) -> DataFrame:
     """Replace `text` by `notices`: its passages about rights in lower case, and the whole text of a licence file."""
 
     def mentions(text: Column, words: Sequence[str]) -> Column:
         return F.greatest(*(text.contains(word) for word in words))
 
-    lower, lines, marked = F.col("lower"), F.col("lines"), F.col("marked")
+    marker_words = F.split(F.lit(" ".join(markers)), " ")
+
+    def has_marker(text: Column) -> Column:
+        return F.arrays_overlap(_words(text), marker_words)
+
+    def if_usual(line: Column, place: Column) -> Column:
+        return F.when(mentions(line, _NOTICE_WORDS + _FURTHER_WORDS), place + 1)
+
+    def if_possible(line: Column, place: Column) -> Column:
+        # A copyright statement can hide a word from its line that one of the line's sentences still has.
+        return F.when(has_marker(line) | line.rlike(_COPYRIGHT_STATEMENT), place + 1)
+
+    lower, lines, usual, possible = F.col("lower"), F.col("lines"), F.col("usual"), F.col("possible")
     rows = evaluate_once(files, {"lower": F.lower("text")})
-    rows = evaluate_once(rows, {"lines": F.when(mentions(lower, _NOTICE_WORDS), F.split(lower, "\n"))})
-    numbers = F.transform(lines, lambda line, place: F.when(mentions(line, _NOTICE_WORDS + _FURTHER_WORDS), place + 1))
-    rows = evaluate_once(rows, {"marked": F.array_compact(numbers)})
+    rows = evaluate_once(rows, {"lines": F.split(lower, "\n")})
+    outlined = F.when(mentions(lower, _NOTICE_WORDS), F.array_compact(F.transform(lines, if_usual)))
+    marks = {"usual": outlined.otherwise(F.array()), "possible": F.array_compact(F.transform(lines, if_possible))}
+    rows = evaluate_once(rows, marks)
 
     def passage(first: Column, last: Column) -> Column:
         return F.array_join(F.slice(lines, first, last - first + 1), "\n")
 
-    def runs(distance: int) -> Column:
+    def runs(marked: Column, distance: int) -> Column:
         def is_far(line: Column, neighbour: Column) -> Column:
             return F.coalesce(F.abs(line - F.get(marked, neighbour)) > distance, F.lit(True))
 
@@ -96,40 +151,56 @@ def _with_notices(files: DataFrame) -> DataFrame:
         lasts = F.filter(marked, lambda line, at: is_far(line, at + 1))
         return F.zip_with(firsts, lasts, passage)
 
-    sentences = F.flatten(F.transform(marked, lambda number: F.split(F.element_at(lines, number), r"[.!?]\s+")))
-    statements = F.filter(sentences, lambda sentence: mentions(sentence, _NOTICE_WORDS))
-    passages = F.coalesce(F.concat(statements, *map(runs, _LINE_DISTANCES)), F.array())
+    either = F.array_union(usual, possible)
+    sentences = F.flatten(F.transform(either, lambda number: F.split(F.element_at(lines, number), r"[.!?]\s+")))
+    statements = F.filter(sentences, lambda sentence: mentions(sentence, _NOTICE_WORDS) | has_marker(sentence))
+    all_runs = (runs(marked, distance) for marked in (usual, possible) for distance in _LINE_DISTANCES)
+    passages = F.coalesce(F.concat(statements, *all_runs), F.array())
     notices = F.array_distinct(F.array_compact(F.array_append(passages, F.when(F.col("is_license_file"), lower))))
     return rows.select("doc_id", "path", "is_license_file", notices.alias("notices"))
 
 
+def _without_hopeless_notices(files: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
+    """Drop the `notices` that have too much of their norm in terms of no template to reach `min_cosine`.
+
+    No term is rarer than an unknown one. In units of its squared weight, each use of a known word adds under 3 with
+    its pair, as (1 + ln n)^2 < 1.5 n. Each distinct unknown word adds at least 2, or 1 if it ends the text.
+    """
+    vocabulary = [row.term for row in template_terms.select("term").distinct().collect() if " " not in row.term]
+
+    def could_match(words: Column) -> Column:
+        known = 3.0 * F.size(F.filter(words, lambda word: word.isin(vocabulary)))
+        unknown = 2.0 * F.size(F.filter(F.array_distinct(words), lambda word: ~word.isin(vocabulary))) - 1
+        return known >= _least_square(min_cosine) * (known + unknown)
+
+    hopeful = F.filter("candidates", lambda notice: F.exists(F.array(_words(notice)), could_match))
+    return evaluate_once(files.withColumnRenamed("notices", "candidates"), {"notices": hopeful}).drop("candidates")
+
+
+def _words(text: Column) -> Column:
+    plain = F.replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, " "), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped `frequency` of each word and word pair of a lower-case `text`, without its copyright holders."""
-    plain = F.replace(F.regexp_replace("text", _COPYRIGHT_STATEMENT, " "), F.lit("licence"), F.lit("license"))
-    split = evaluate_once(texts, {"words": F.regexp_extract_all(plain, F.lit(_WORD), 0)})
+    split = evaluate_once(texts, {"words": _words(F.col("text"))})
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
     terms = split.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
-def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+def _best_matches(files: DataFrame, template_terms: DataFrame, n_licenses: int, min_cosine: float) -> DataFrame:
     """The `match` of each distinct list of notices that has one. Only tables made of the templates are broadcast."""
-    wordings = [(name, at, text.lower()) for name, texts in templates.items() for at, text in enumerate(texts)]
-    listed = literal_table(files.sparkSession, wordings, "license string, wording int, text string")
-    template_terms = materialize(_term_frequencies(listed, "license", "wording"), "template-terms")
-
-    def rarity(holders: Column) -> Column:
-        return 1 + F.log((len(templates) + 1) / (holders + 1))
-
-    vocabulary = template_terms.groupBy("term").agg(rarity(F.count_distinct("license")).alias("rarity"))
+    vocabulary = template_terms.select("term", "rarity").distinct()
 
     def weighted(terms: DataFrame) -> DataFrame:
-        weight = F.col("frequency") * F.coalesce("rarity", rarity(F.lit(0)))
+        weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), n_licenses))
         return terms.join(F.broadcast(vocabulary), "term", "left").withColumn("weight", weight)
 
     norm = F.sqrt(F.sum(F.col("weight") ** 2))
-    template_norms = weighted(template_terms).groupBy("license", "wording").agg(norm.alias("template_norm"))
-    postings = weighted(template_terms).selectExpr("term", "license", "wording", "weight AS template_weight")
+    template_norms = template_terms.groupBy("license", "wording").agg(norm.alias("template_norm"))
+    postings = template_terms.selectExpr("term", "license", "wording", "weight AS template_weight")
 
     notices = files.select("notices_hash", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text"))
     distinct = notices.select("notice", "text").distinct()

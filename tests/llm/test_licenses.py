@@ -47,6 +47,8 @@ TREE = {
     "app/closed/secret.py": (CODE, "NOASSERTION", "inherited"),
     "essay.txt": (f"{prose(50_000, 0)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header"),
     "one-line.txt": (f"{prose(99, 0)}. Released under the MIT Licence. {prose(99, 1)}", "MIT", "header"),
+    "bare.txt": (f"{prose(30, 0)}\nCC BY-SA 4.0\n{prose(30, 1)}", "CC-BY-SA-4.0", "header"),
+    "bare-sentence.txt": (f"{prose(30, 0)}. CC BY-ND 4.0. {prose(30, 1)}", "CC-BY-ND-4.0", "header"),
     "page.txt": ("© 2021 Example Holder. All rights reserved.", "LicenseRef-All-Rights-Reserved", "header"),
     "story.txt": ("They lost the fishing licence under the bridge, without permission.", "ISC", "inherited"),
     None: (CODE, None, "none"),
@@ -83,6 +85,13 @@ def test_the_score_is_the_cosine_of_weighted_words_and_pairs_and_ties_are_settle
     assert (found.license, found.score) == ("B", pytest.approx(cosine, abs=1e-5))
 
 
+def test_given_templates_are_found_without_any_usual_word_of_a_notice(spark):
+    templates = {"Tea": ["Do as you like\nand buy us some tea."], "Hush": ["Keep this to yourself."]}
+    rows = [(at, None, f"{prose(30, 0)}\n{texts[0]}\n{prose(30, 1)}") for at, texts in enumerate(templates.values())]
+    found = scan_licenses(local_table(spark, rows, FILES), templates).collect()
+    assert {row.doc_id: row.license for row in found} == {0: "Tea", 1: "Hush"}
+
+
 def test_a_crowd_of_files_without_notices_is_returned_whole_when_joins_shuffle(spark):
     rows = [(number, f"src/{number}.py", CODE) for number in range(300)]
     rows += [(300, "LICENSE", TEMPLATES["MIT"][0]), (301, "src/story.txt", "They fished without permission.")]
