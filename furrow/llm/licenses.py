@@ -1,12 +1,14 @@
 """The licence of each file in a tree: from its own header, or else from the nearest licence file above it.
 
 Notices and templates become sparse TF-IDF vectors of words and word pairs, and their cosines come from a join on
-those terms. Each distinct notice is scored once, however many files carry it, and each distinct folder looks up
-its ancestors once, however many files it holds.
+those terms. Passages that provably match nothing never leave the task that reads their file. Each other distinct
+notice is scored once, however many files carry it, and each distinct folder looks up its ancestors once, however
+many files it holds.
 """
 
+import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,7 @@ def scan_licenses(
     (LICENSE, COPYING and the like), `inherited` for the licence file of the nearest folder that has one, and `none`
     with nulls in the other results. `stated_in` is the path of the file with the notice. A licence file that matches
     no template gives `NOASSERTION`, and still hides those above it; of several in a folder, the best match counts.
+    In other files, a lone word is a notice only if the text has it in capitals or as a template spells it.
 
     A null or empty text has no notice, and a null path inherits nothing. Paths are separated by slashes; leading
     and doubled ones mean nothing. Every row is returned, also repeated ones and those without an id. Other columns
@@ -51,8 +54,9 @@ def scan_licenses(
     named = files.select("doc_id", "path", "text", is_license_file.alias("is_license_file"))
     notices_hash = F.when(F.size("notices") > 0, F.xxhash64("notices"))
     template_terms = _template_terms(files.sparkSession, templates)
-    candidates = _with_notices(named, _marker_words(template_terms, min_cosine))
-    noticed = _without_hopeless_notices(candidates, template_terms, min_cosine)
+    candidates = _with_notices(named, template_terms, min_cosine)
+    hopeful = _without_hopeless_notices(candidates, template_terms, len(templates), min_cosine)
+    noticed = _without_stray_words(hopeful, templates)
     scanned = materialize(noticed.withColumn("notices_hash", notices_hash), "notices")
     matches = materialize(_best_matches(scanned, template_terms, len(templates), min_cosine), "matches")
     # Most files have no notice. They bypass the join, in which they would all share one key.
@@ -115,27 +119,52 @@ def _marker_words(template_terms: DataFrame, min_cosine: float) -> list[str]:
     return sorted(markers)
 
 
-def _with_notices(files: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """Replace `text` by `notices`: its passages about rights in lower case, and the whole text of a licence file."""
+def _cover(text: Column, template_terms: DataFrame) -> Column:
+    """The greatest share of a template's squared norm that lies in terms of a text.
 
-    def mentions(text: Column, words: Sequence[str]) -> Column:
-        return F.greatest(*(text.contains(word) for word in words))
+    No part of the text has a greater squared cosine with any template.
+    """
+    rows, totals, postings = template_terms.collect(), defaultdict(float), defaultdict(list)
+    for row in rows:
+        totals[row.license, row.wording] += row.weight**2
+    numbers = {wording: number for number, wording in enumerate(totals)}
+    # A map is searched from its start, so the short terms, which most texts have, come first.
+    for row in sorted(rows, key=lambda row: len(row.term)):
+        wording = row.license, row.wording
+        postings[row.term].append({"wording": numbers[wording], "share": row.weight**2 / totals[wording]})
+    shares = F.from_json(F.lit(json.dumps(postings)), "map<string,array<struct<wording:int,share:double>>>")
+
+    def tally(wording: Column, share: Column, most: Column) -> Column:
+        return F.struct(wording.alias("wording"), share.alias("share"), F.greatest(most, share).alias("most"))
+
+    def add(so_far: Column, posting: Column) -> Column:
+        before = F.when(so_far["wording"] == posting["wording"], so_far["share"]).otherwise(0.0)
+        return tally(posting["wording"], before + posting["share"], so_far["most"])
 
-    marker_words = F.split(F.lit(" ".join(markers)), " ")
+    known = F.array_distinct(F.filter(_let(_words(text), _terms), lambda term: term.isin(list(postings))))
+    by_wording = F.sort_array(F.flatten(F.transform(known, lambda term: shares[term])))
+    return F.aggregate(by_wording, tally(F.lit(-1), F.lit(0.0), F.lit(0.0)), add)["most"]
 
-    def has_marker(text: Column) -> Column:
-        return F.arrays_overlap(_words(text), marker_words)
+
+def _with_notices(files: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
+    """Add the text's `cover` and `notices`: its passages about rights in lower case, and all of a licence file."""
+    markers = _marker_words(template_terms, min_cosine)
+
+    def mentions(text: Column, words: Sequence[str]) -> Column:
+        return F.greatest(*(text.contains(word) for word in words))
 
     def if_usual(line: Column, place: Column) -> Column:
         return F.when(mentions(line, _NOTICE_WORDS + _FURTHER_WORDS), place + 1)
 
     def if_possible(line: Column, place: Column) -> Column:
-        # A copyright statement can hide a word from its line that one of the line's sentences still has.
-        return F.when(has_marker(line) | line.rlike(_COPYRIGHT_STATEMENT), place + 1)
+        return F.when(F.exists(_words(line), lambda word: word.isin(markers)) | _states_copyright(line), place + 1)
 
     lower, lines, usual, possible = F.col("lower"), F.col("lines"), F.col("usual"), F.col("possible")
     rows = evaluate_once(files, {"lower": F.lower("text")})
-    rows = evaluate_once(rows, {"lines": F.split(lower, "\n")})
+    # A copyright statement can hide a word from a text or line that one of its sentences still has.
+    cover = F.when(_states_copyright(lower), 1.0).otherwise(_cover(lower, template_terms))
+    rows = evaluate_once(rows, {"cover": cover})
+    rows = evaluate_once(rows, {"lines": F.when(F.col("cover") >= _least_square(min_cosine), F.split(lower, "\n"))})
     outlined = F.when(mentions(lower, _NOTICE_WORDS), F.array_compact(F.transform(lines, if_usual)))
     marks = {"usual": outlined.otherwise(F.array()), "possible": F.array_compact(F.transform(lines, if_possible))}
     rows = evaluate_once(rows, marks)
@@ -153,40 +182,107 @@ def _with_notices(files: DataFrame, markers: Sequence[str]) -> DataFrame:
 
     either = F.array_union(usual, possible)
     sentences = F.flatten(F.transform(either, lambda number: F.split(F.element_at(lines, number), r"[.!?]\s+")))
-    statements = F.filter(sentences, lambda sentence: mentions(sentence, _NOTICE_WORDS) | has_marker(sentence))
     all_runs = (runs(marked, distance) for marked in (usual, possible) for distance in _LINE_DISTANCES)
-    passages = F.coalesce(F.concat(statements, *all_runs), F.array())
+    passages = F.coalesce(F.concat(sentences, *all_runs), F.array())
     notices = F.array_distinct(F.array_compact(F.array_append(passages, F.when(F.col("is_license_file"), lower))))
-    return rows.select("doc_id", "path", "is_license_file", notices.alias("notices"))
+    return rows.select(*files.columns, "cover", notices.alias("notices"))
 
 
-def _without_hopeless_notices(files: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
+def _without_hopeless_notices(
+    files: DataFrame, template_terms: DataFrame, n_licenses: int, min_cosine: float
+) -> DataFrame:
     """Drop the `notices` that have too much of their norm in terms of no template to reach `min_cosine`.
 
-    No term is rarer than an unknown one. In units of its squared weight, each use of a known word adds under 3 with
-    its pair, as (1 + ln n)^2 < 1.5 n. Each distinct unknown word adds at least 2, or 1 if it ends the text.
+    A squared cosine is at most the file's `cover` times the share of the notice's squared norm in known terms.
+    No term is rarer than an unknown one, whose squared weight is the unit here. A quick bound needs only the words:
+    each use of a known word adds under 3 with its pair, as (1 + ln n)^2 < 1.5 n, and each distinct unknown word adds
+    at least 2, or 1 if it ends the text. Prose has many known words but few known pairs, so a closer bound follows:
+    it counts every term, and gives the common and the rare known ones the greatest rarity of their kind.
     """
-    vocabulary = [row.term for row in template_terms.select("term").distinct().collect() if " " not in row.term]
+    rarities = {row.term: row.rarity for row in template_terms.collect()}
+    middle, kinds = (1 + max(rarities.values(), default=1)) / 2, defaultdict(list)
+    for term, rarity in rarities.items():
+        kinds[rarity > middle].append(term)
+
+    def suffices(known: Column, unknown: Column) -> Column:
+        return F.col("cover") * known >= _least_square(min_cosine) * (known + unknown)
+
+    def by_words(words: Column, unknown: Column) -> Column:
+        return suffices(3.0 * (F.size(words) - F.size(unknown)), 2.0 * F.size(F.array_distinct(unknown)) - 1)
+
+    def most_squares(terms: Column, kind: list[str]) -> Column:
+        heaviest = (max(map(rarities.get, kind)) / _rarity(F.lit(0), n_licenses)) ** 2
+        return heaviest * _squared_frequencies(F.filter(terms, lambda term: term.isin(kind)))
+
+    def by_terms(terms: Column, unknown: Column) -> Column:
+        return suffices(sum(most_squares(terms, kind) for kind in kinds.values()), _squared_frequencies(unknown))
+
+    def passes(terms: Column, bound: Callable[[Column, Column], Column]) -> Column:
+        return _let(F.filter(terms, lambda term: ~term.isin(*rarities)), lambda unknown: bound(terms, unknown))
 
     def could_match(words: Column) -> Column:
-        known = 3.0 * F.size(F.filter(words, lambda word: word.isin(vocabulary)))
-        unknown = 2.0 * F.size(F.filter(F.array_distinct(words), lambda word: ~word.isin(vocabulary))) - 1
-        return known >= _least_square(min_cosine) * (known + unknown)
+        return passes(words, by_words) & _let(_terms(words), lambda terms: passes(terms, by_terms))
+
+    return _keep_notices(files, could_match).drop("cover")
+
 
-    hopeful = F.filter("candidates", lambda notice: F.exists(F.array(_words(notice)), could_match))
-    return evaluate_once(files.withColumnRenamed("notices", "candidates"), {"notices": hopeful}).drop("candidates")
+def _without_stray_words(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Drop `text`, and the `notices` that are one everyday word: "MIT" names a licence, the German "Mit." does not."""
+    wordings = " ".join(text for texts in templates.values() for text in texts)
+    spellings = F.array_distinct(F.regexp_extract_all(F.lit(f"{wordings} {wordings.upper()}"), F.lit(_WORD), 0))
+
+    def is_meant(words: Column) -> Column:
+        def is_written(spelling: Column) -> Column:
+            return (F.lower(spelling) == F.get(words, 0)) & F.rlike("text", F.format_string(r"\b%s\b", spelling))
+
+        return (F.size(words) > 1) | F.col("is_license_file") | F.exists(spellings, is_written)
+
+    return _keep_notices(files, is_meant).drop("text")
+
+
+def _keep_notices(files: DataFrame, accepts_words: Callable[[Column], Column]) -> DataFrame:
+    kept = F.filter("candidates", lambda notice: _let(_words(notice), accepts_words))
+    return evaluate_once(files.withColumnRenamed("notices", "candidates"), {"notices": kept}).drop("candidates")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _states_copyright(text: Column) -> Column:
+    """The plain searches spare most texts the slower pattern."""
+    return (text.contains("copyright") | text.contains("©") | text.contains("(c)")) & text.rlike(_COPYRIGHT_STATEMENT)
 
 
 def _words(text: Column) -> Column:
-    plain = F.replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, " "), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
+    anonymous = F.when(_states_copyright(text), F.regexp_replace(text, _COPYRIGHT_STATEMENT, " ")).otherwise(text)
+    return F.regexp_extract_all(F.replace(anonymous, F.lit("licence"), F.lit("license")), F.lit(_WORD), 0)
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _squared_frequencies(terms: Column) -> Column:
+    """The sum of the squared damped frequencies in a list of terms."""
+
+    def run_ends(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+        return F.array_compact(ends)
+
+    def run_lengths(ends: Column) -> Column:
+        return F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(0)))
+
+    counts = _let(_let(F.sort_array(terms), run_ends), run_lengths)
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + (1 + F.log(count)) ** 2)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped `frequency` of each word and word pair of a lower-case `text`, without its copyright holders."""
     split = evaluate_once(texts, {"words": _words(F.col("text"))})
-    pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
-    terms = split.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    terms = split.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
@@ -203,8 +299,9 @@ def _best_matches(files: DataFrame, template_terms: DataFrame, n_licenses: int,
     postings = template_terms.selectExpr("term", "license", "wording", "weight AS template_weight")
 
     notices = files.select("notices_hash", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text"))
-    distinct = notices.select("notice", "text").distinct()
-    terms = materialize(weighted(_term_frequencies(distinct, "notice")), "notice-terms")
+    # Partitioned by the notice alone, its terms are counted and summed where they arise and are never shuffled.
+    distinct = notices.select("notice", "text").dropDuplicates(["notice"])
+    terms = weighted(_term_frequencies(distinct, "notice"))
     products = (
         terms.join(F.broadcast(postings), "term")
         .groupBy("notice", "license", "wording")

@@ -1,13 +1,16 @@
 """The files, holders and notices here are made up."""
 
+import random
 import textwrap
 
 import pytest
 
+from furrow.llm import licenses
 from furrow.llm.license_texts import TEMPLATES
 from furrow.llm.licenses import scan_licenses
 from furrow.session import temporary_setting
 from furrow.small_tables import local_table
+from furrow.workspace import materialize
 from tests.llm.corpus import prose
 
 FILES = "doc_id long, path string, text string"
@@ -100,5 +103,31 @@ def test_a_crowd_of_files_without_notices_is_returned_whole_when_joins_shuffle(s
     assert sorted((row.doc_id, row.license) for row in found) == [(number, "MIT") for number in range(302)]
 
 
+def test_prose_that_shares_everyday_words_with_the_templates_is_not_stored(spark, monkeypatch):
+    stored = {}
+
+    def recorded(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(licenses, "materialize", recorded)
+    draw, nouns = random.Random(0), ["goat", "barn", "river", "plough", "meadow", "farmer", "cart", "hedge"]
+    lines = ["The {} of this {} was with a {} under the {}".format(*draw.sample(nouns, 4)) for _ in range(200)]
+    rows = [(1, None, "\n".join(lines)), (2, None, "\n".join([*lines, "\n\n\nReleased under the MIT License."]))]
+    found = scan_licenses(local_table(spark, rows, FILES)).collect()
+    assert {row.doc_id: row.license for row in found} == {1: None, 2: "MIT"}
+    assert {row.doc_id: row.notices for row in stored["notices"].collect()} == {
+        1: [],
+        2: ["released under the mit license."],
+    }
+
+
+def test_a_lone_word_is_a_notice_only_if_it_is_spelled_like_the_licence(spark):
+    texts = ["Kommst du? Mit. LIMITIERT", "## Terms\n\nMIT\n", "Unlicense"]
+    rows = [(at, None, text) for at, text in enumerate(texts)] + [(3, "a/LICENSE", "mit")]
+    found = scan_licenses(local_table(spark, rows, FILES)).collect()
+    assert {row.doc_id: row.license for row in found} == {0: None, 1: "MIT", 2: "Unlicense", 3: "MIT"}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(local_table(spark, [], FILES)).isEmpty()
