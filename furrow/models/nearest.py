@@ -1,31 +1,53 @@
-"""An exact nearest-neighbour join that compares each query with only a few blocks of candidates.
+"""An exact nearest-neighbour join whose disk use stays in proportion to its input.
 
-Candidates are sorted along a space-filling curve and cut into blocks, whose bounding boxes are nested level by
-level. Queries travel in parcels of neighbours. Each first descends to one home block, which tells it how far its
-matches can be at most, and then to every other block whose box is nearer than that.
+The candidates of each group are cut into cells of bounded size. A query is first searched in its home cell, which
+tells it how far its matches can be at most, and then in every other cell whose bounding box is nearer than that.
+A task searches its cell the same way, block by block, so that a query is shuffled per cell and not per block.
 
-Blocks and parcels are cut by count, so they stay small however crowded a region is. Each step is a join of such
-bounded rows, and the method and its result are the same at every size.
+With few axes, most queries never leave home. With many, boxes rule out little and the time tends to be quadratic.
+The visits are therefore made in passes, each of which frees its shuffle files before the next begins.
 """
 
+import functools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from furrow.operators.ranking import top_rows
+from furrow.small_tables import broadcast_if_small
 from furrow.workspace import materialize
 
 BLOCK_POINTS = 256
-FAN_OUT = 64
+# The blocks of one cell.
+FAN_OUT = 256
+VISITS_PER_QUERY_AND_PASS = 2
+MIN_VISITS_PER_PASS = 500_000
 
-_BOXES_PER_TASK = 100_000
+_MIN_PARCEL = 4096
+_SAMPLE_PER_CELL = 64
+_MAX_SAMPLE = 100_000
+_ALMOST = 1 - 1e-12
 
 # Gives the matrix of squared distances between the details of some queries and those of some candidates.
 Measure = Callable[[pa.Array, pa.Array], np.ndarray]
+# The cells of each group that has several, as their numbers and the low and high corners of their boxes.
+_Boxes = dict[int, list[tuple[int, list[float], list[float]]]]
+
+
+class _Cut(NamedTuple):
+    """A division of space into numbered parts. Points on the cut go by their `draw`, so that a crowd divides too."""
+
+    axis: int
+    value: float
+    draw: int
+    below: "_Cut | int"
+    above: "_Cut | int"
 
 
 def squared_euclidean(queries: pa.Array, candidates: pa.Array) -> np.ndarray:
@@ -35,134 +57,213 @@ def squared_euclidean(queries: pa.Array, candidates: pa.Array) -> np.ndarray:
 def nearest(queries: DataFrame, candidates: DataFrame, count: int, measure: Measure = squared_euclidean) -> DataFrame:
     """Each query's `count` nearest candidates of its group: `query`, `candidate`, `squared_distance` and `rank`.
 
-    Both tables have a `group`, a unique `id`, a `detail` for `measure`, and a `point`. Points are arrays of one
-    length that are never farther apart than `measure` says. Which of equally near candidates are returned is open.
-    The tables are read twice, so they should be stored.
+    Both tables have a `group`, a unique `id`, a `point`, and a `detail` if `measure` needs other than the point.
+    Points are arrays of one length that are never farther apart than `measure` says. Which of equally near
+    candidates are returned is open. The tables are read several times, so they should be stored.
     """
-    members = _along_curve(candidates).agg(F.min("curve").alias("curve"), _listed("id", "point", "detail"))
-    blocks = members.withColumns({**_box("listed.point", "listed.point"), "fullest": F.size("listed")})
-    blocks = materialize(blocks.withColumnRenamed("listed", "members"), "search-blocks")
-    levels = _nest(blocks.drop("members"))
-
-    def is_home(gaps: np.ndarray, _limits: np.ndarray, fullest: np.ndarray) -> np.ndarray:
-        suitable = np.flatnonzero(fullest >= min(count, fullest.max()))
-        return np.arange(len(gaps))[:, np.newaxis] == suitable[gaps[suitable].argmin(axis=0)]
-
-    def is_within_reach(gaps: np.ndarray, limits: np.ndarray, _fullest: np.ndarray) -> np.ndarray:
-        return gaps < limits * (1 - 1e-12)
-
-    parcels = _along_curve(queries).agg(_listed("id", "point", "detail", F.lit(math.inf).alias("limit")))
-    homed = _descend(parcels.select("group", F.col("listed").alias("queries")), levels, is_home)
-    at_home = materialize(_search(homed, blocks, count, measure), "home-matches")
-
-    def limited(query: Column, matches: Column) -> Column:
-        return query.withField("limit", F.coalesce(F.get(matches, count - 1)["squared_distance"], query["limit"]))
-
-    leaving = at_home.select("group", "node", F.zip_with("queries", "found", limited)).toDF("group", "home", "queries")
-    away = _search(_descend(leaving, levels, is_within_reach).where("node != home"), blocks, count, measure)
-    found = at_home.unionByName(away).select(F.inline(F.arrays_zip(F.col("queries.id").alias("query"), "found")))
-    return top_rows(found.select("query", F.inline("found")), ["query"], ["squared_distance", "candidate"], count)
-
-
-def _along_curve(points: DataFrame) -> GroupedData:
-    """Group the points of each `group` into `node`s that are consecutive in Z-order."""
-
-    @F.arrow_udf("binary")
-    def interleaved_bits(batch: pa.Array) -> pa.Array:
-        cells = ((np.arctan(_matrix(batch)) / np.pi + 0.5) * 2**32).clip(0, 2**32 - 1).astype(">u4")
-        bits = np.unpackbits(cells[:, :, np.newaxis].view(np.uint8), axis=2)
-        return pa.array(map(bytes, np.packbits(bits.swapaxes(1, 2).reshape(len(cells), -1), axis=1)), pa.binary())
-
-    ordered = points.withColumn("curve", interleaved_bits("point")).orderBy("group", "curve", "id")
-    return ordered.withColumn("node", _run_id(0, BLOCK_POINTS)).groupBy("group", "node")
-
-
-def _nest(boxes: DataFrame) -> list[DataFrame]:
-    """Tables of `node` and `children`, from one root per group down to the parents of the blocks."""
-    levels, children = [], _listed("node", "low", "high", "fullest")
-    while True:
-        most, total = boxes.groupBy("group").count().agg(F.max("count"), F.sum("count")).first()
-        if (most or 0) <= FAN_OUT:
-            return [boxes.groupBy(F.xxhash64("group")).agg(children).toDF("node", "children"), *reversed(levels)]
-        order = ["group", "curve", "node"]
-        ordered = boxes.repartitionByRange(math.ceil(total / _BOXES_PER_TASK), *order).sortWithinPartitions(order)
-        runs = ordered.withColumn("parent", _run_id(len(levels) + 1, FAN_OUT)).groupBy("group", "parent")
-        parents = runs.agg(F.min("curve").alias("curve"), F.max("fullest").alias("fullest"), children)
-        parents = parents.withColumnRenamed("parent", "node").withColumns(_box("listed.low", "listed.high"))
-        boxes = materialize(parents, "search-boxes")
-        levels.append(boxes.select("node", F.col("listed").alias("children")))
-
-
-def _descend(parcels: DataFrame, levels: list[DataFrame], enters: Callable[..., np.ndarray]) -> DataFrame:
-    """Take parcels from their group's root to blocks. At each node, a parcel divides among the children."""
-
-    @F.arrow_udf("array<array<int>>")
-    def entrants(all_points: pa.Array, all_limits: pa.Array, all_children: pa.Array) -> pa.Array:
-        chosen = []
-        for points, limits, children in zip(all_points, all_limits, all_children):
-            at, lows, highs = map(_matrix, (points.values, *map(children.values.field, ("low", "high"))))
-            gaps = np.array([np.square(at - at.clip(low, high)).sum(axis=1) for low, high in zip(lows, highs)])
-            entering = enters(gaps, limits.values.to_numpy(), children.values.field("fullest").to_numpy())
-            chosen.append(_lists(entering.sum(axis=1), pa.array(entering.nonzero()[1], pa.int32())))
-        return _lists(list(map(len, chosen)), pa.concat_arrays(chosen))
-
-    def part(child: Column, places: Column) -> Column:
-        entering = F.transform(places, lambda place: F.col("queries")[place])
-        return F.struct(child["node"].alias("node"), entering.alias("queries"))
-
-    carried = [name for name in parcels.columns if name != "queries"]
-    parcels = parcels.withColumn("node", F.xxhash64("group"))
-    for level in levels:
-        parts = F.zip_with("children", entrants("queries.point", "queries.limit", "children"), part)
-        routed = parcels.join(level, "node").withColumn("parts", parts)
-        parcels = routed.select(*carried, F.inline_outer("parts")).where(F.size("queries") > 0)
-    return parcels
-
-
-def _search(parcels: DataFrame, blocks: DataFrame, count: int, measure: Measure) -> DataFrame:
-    """Add `found`: for each query of a parcel, its best matches within its limit in the parcel's block."""
-
-    @F.arrow_udf("array<array<struct<place:int,squared_distance:double>>>")
-    def best_matches(all_queries: pa.Array, all_limits: pa.Array, all_members: pa.Array) -> pa.Array:
-        found = []
-        for queries, limits, members in zip(all_queries, all_limits, all_members):
-            distances = measure(queries.values, members.values)
-            places = distances.argsort(axis=1)[:, :count].astype(np.int32)
-            best = np.take_along_axis(distances, places, axis=1)
-            within = best <= limits.values.to_numpy()[:, np.newaxis]
-            matches = pa.StructArray.from_arrays([places[within], best[within]], ["place", "squared_distance"])
-            found.append(_lists(within.sum(axis=1), matches))
-        return _lists(list(map(len, found)), pa.concat_arrays(found))
-
-    def named(match: Column) -> Column:
-        candidate = F.col("members")[match["place"]]["id"]
-        return F.struct(candidate.alias("candidate"), match["squared_distance"].alias("squared_distance"))
-
-    paired = parcels.join(blocks.select("node", "members"), "node")
-    searched = paired.withColumn("best", best_matches("queries.detail", "queries.limit", "members.detail"))
-    found = F.transform("best", lambda matches: F.transform(matches, named))
-    return searched.select("group", "node", "queries", found.alias("found"))
-
-
-def _run_id(level: int, length: int) -> Column:
-    return F.xxhash64("group", F.lit(level), F.expr(f"monotonically_increasing_id() div {length}"))
-
-
-def _listed(*columns: Column | str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*columns))).alias("listed")
-
-
-def _box(lows: str, highs: str) -> dict[str, Column]:
-    def corner(points: str, pick: Callable[..., Column]) -> Column:
-        start = F.col(points)[0].cast("array<double>")
-        return F.aggregate(points, start, lambda best, point: F.zip_with(best, point, lambda a, b: pick(a, b)))
-
-    return {"low": corner(lows, F.least), "high": corner(highs, F.greatest)}
+    keys = {"group": F.xxhash64("group"), "draw": F.xxhash64("id")}
+    cuts, axes = _fit_cells(candidates.withColumns(keys))
+    queries, candidates = (_with_cell(points.withColumns(keys), cuts) for points in (queries, candidates))
+    boxes = _boxes(candidates.where(F.col("group").isin(list(cuts))), axes) if cuts else {}
+    n_queries = queries.count()
+    at_home = materialize(_search(queries, n_queries, candidates, count, measure, boxes), "home-matches")
+
+    settled = at_home.where(F.size("reach") == 0).select("id", F.posexplode(F.sort_array("found")))
+    settled = settled.selectExpr("id AS query", "col.candidate", "col.squared_distance", "pos + 1 AS rank")
+    n_visits = at_home.agg(F.sum(F.size("reach"))).first()[0]
+    if not n_visits:
+        return settled
+
+    leaving = at_home.where(F.size("reach") > 0)
+    limit = F.get("found.squared_distance", count - 1).alias("limit")
+    visits = leaving.select("id", "luggage.*", limit, F.explode("reach").alias("cell"))
+    passes = math.ceil(n_visits / max(VISITS_PER_QUERY_AND_PASS * n_queries, MIN_VISITS_PER_PASS))
+    found = [leaving.select("id", F.inline("found"))]
+    for number in range(passes):
+        due = visits.where(F.pmod(F.col("group") % passes + F.col("cell"), F.lit(passes)) == number)
+        away = _search(due, n_visits // passes, candidates, count, measure, {})
+        found.append(materialize(away.select("id", F.inline("found")), "further-matches"))
+    matches = functools.reduce(DataFrame.union, found).selectExpr("id AS query", "candidate", "squared_distance")
+    return settled.unionByName(top_rows(matches, ["query"], ["squared_distance", "candidate"], count))
+
+
+def _fit_cells(candidates: DataFrame) -> tuple[dict[int, _Cut], int]:
+    """The cuts of the groups that are too large for one cell, and the number of axes.
+
+    They come from a sample of about `_MAX_SAMPLE` points at most, which affects the sizes of cells and no distance.
+    """
+    cell_points = BLOCK_POINTS * FAN_OUT
+    step = max(1, cell_points // _SAMPLE_PER_CELL, math.ceil(candidates.count() / _MAX_SAMPLE))
+    sample = candidates.where(F.col("draw") % step == 0).select("group", "draw", "point").toArrow().sort_by("draw")
+    if not len(sample):
+        return {}, 0
+    points, draws, cuts = _matrix(sample["point"].combine_chunks()), sample["draw"].to_numpy(), {}
+    for group, rows in _rows_by_value(sample["group"].to_numpy()):
+        if (cells := min(math.ceil(len(rows) * step / cell_points), len(rows))) > 1:
+            cuts[group] = _fit(points[rows], draws[rows], range(cells))
+    return cuts, points.shape[1]
+
+
+def _with_cell(points: DataFrame, cuts: dict[int, _Cut]) -> DataFrame:
+    @F.arrow_udf("int")
+    def cell_of(groups: pa.Array, batch: pa.Array, draws: pa.Array) -> pa.Array:
+        cells, at = np.zeros(len(groups), np.int32), _matrix(batch)
+        for group, own in _rows_by_value(groups.to_numpy()):
+            for cell, rows in _divide(cuts.get(group, 0), at, draws.to_numpy(), own):
+                cells[rows] = cell
+        return pa.array(cells)
+
+    # A join key that could be null would be computed a second time, for the filter that Spark adds.
+    return points.withColumn("cell", F.coalesce(cell_of("group", "point", "draw"), F.lit(0)) if cuts else F.lit(0))
+
+
+def _boxes(candidates: DataFrame, axes: int) -> _Boxes:
+    corners = (F.array(*(pick(F.col("point")[axis]) for axis in range(axes))) for pick in (F.min, F.max))
+    boxes = {}
+    for group, *box in candidates.groupBy("group", "cell").agg(*corners).collect():
+        boxes.setdefault(group, []).append(tuple(box))
+    return boxes
+
+
+def _search(
+    queries: DataFrame, n_queries: int, candidates: DataFrame, count: int, measure: Measure, boxes: _Boxes
+) -> DataFrame:
+    """For each query's `id`, the best matches `found` in its `cell` below its `limit`, if it has one.
+
+    `reach` lists the other cells among `boxes` that could hold better ones, and `luggage` is what the query needs
+    there. The queries of a busy cell are divided into parcels, each of which meets its own copy of the cell. Parcels
+    are about as large as cells, or smaller if `n_queries` would otherwise leave cores idle.
+    """
+    key, block_points = ["group", "cell"], BLOCK_POINTS
+    share = n_queries // (2 * queries.sparkSession.sparkContext.defaultParallelism)
+    parcel_size = min(max(share, _MIN_PARCEL), BLOCK_POINTS * FAN_OUT)
+    needed = F.greatest(F.round(F.count("*") / parcel_size).cast("long"), F.lit(1))
+    demand = broadcast_if_small(queries.groupBy(key).agg(needed.alias("parcels")))
+    parcels = queries.join(demand, key).withColumn("parcel", F.pmod("draw", "parcels"))
+    copies = candidates.join(demand, key).withColumn("parcel", F.explode(F.sequence(F.lit(0), F.col("parcels") - 1)))
+
+    carried = [name for name in ("group", "draw", "point", "detail") if name in queries.columns]
+    candidate = F.lit(None).cast(candidates.schema.toNullable()["id"].dataType)
+    match = F.struct(F.lit(0.0).alias("squared_distance"), candidate.alias("candidate"))
+    outcome = {"found": F.array(match), "reach": F.array("cell"), "luggage": F.struct(*carried)}
+    schema = queries.withColumns(outcome).select("id", *outcome).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(place: tuple[pa.Scalar, ...], asked: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(asked) or not len(members):
+            return arrow_schema.empty_table()
+        asked, members = asked.sort_by("draw"), members.sort_by("draw")
+        best, places = _best_matches(asked, members, count, measure, block_points)
+        matches = {"squared_distance": best[places >= 0], "candidate": members["id"].take(places[places >= 0])}
+
+        others = [box for box in boxes.get(place[0].as_py(), []) if box[0] != place[1].as_py()]
+        reach = _cells_within_reach(_matrix(asked["point"].combine_chunks()), best[:, -1], others)
+        if_leaving = pa.array(np.arange(len(asked)), mask=reach.value_lengths().to_numpy() == 0)
+        found = _lists((places >= 0).sum(axis=1), _structs(pa.table(matches)))
+        columns = [asked["id"], found, reach, _structs(asked.select(carried)).take(if_leaving)]
+        return pa.table(columns, arrow_schema.names).cast(arrow_schema)
+
+    # Naming the columns anew keeps the sides apart when both come from one table.
+    parcels, copies = (rows.toDF(*rows.columns).groupBy(*key, "parcel") for rows in (parcels, copies))
+    return parcels.cogroup(copies).applyInArrow(search, schema)
+
+
+def _best_matches(
+    asked: pa.Table, members: pa.Table, count: int, measure: Measure, block_points: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the ascending squared distances and the places of its `count` best members.
+
+    An unfilled slot has the place -1 and holds the query's limit. No limit is NaN, which sorts after every distance.
+    """
+    measured = "detail" if "detail" in asked.column_names else "point"
+    at, points = (_matrix(table["point"].combine_chunks()) for table in (asked, members))
+    details, member_details = (table[measured].combine_chunks() for table in (asked, members))
+    limits = asked["limit"].to_numpy() if "limit" in asked.column_names else np.full(len(at), np.nan)
+    best, places = np.repeat(limits[:, np.newaxis], count, axis=1), np.full((len(at), count), -1)
+
+    def compare(rows: np.ndarray, block: np.ndarray) -> None:
+        for start in range(0, len(rows), block_points):
+            some = rows[start : start + block_points]
+            distances = measure(details.take(some), member_details.take(block))
+            leading = distances.argpartition(min(count, len(block)) - 1, axis=1)[:, :count]
+            rivals = np.hstack([best[some], np.take_along_axis(distances, leading, axis=1)])
+            order = rivals.argsort(axis=1, kind="stable")[:, :count]
+            best[some] = np.take_along_axis(rivals, order, axis=1)
+            places[some] = np.take_along_axis(np.hstack([places[some], block[leading]]), order, axis=1)
+
+    draws = members["draw"].to_numpy()
+    cut = _fit(points, draws, range(math.ceil(len(points) / block_points)))
+    blocks, homes = dict(_divide(cut, points, draws, np.arange(len(points)))), np.full(len(at), -1)
+    for number, rows in _divide(cut, at, asked["draw"].to_numpy(), np.arange(len(at))):
+        if number in blocks:
+            homes[rows] = number
+            compare(rows, blocks[number])
+
+    in_use = at.any(axis=0) | points.any(axis=0)
+    at, points = at.compress(in_use, axis=1), points.compress(in_use, axis=1)
+    by_axis = at.T.copy()
+    # One product of these gives squared distances between points, made a little too small to allow for rounding.
+    left = np.column_stack([-2 * at, _ALMOST * np.square(at).sum(axis=1), np.ones(len(at))])
+    right = np.column_stack([points, np.ones(len(points)), _ALMOST * np.square(points).sum(axis=1)])
+    for number, block in blocks.items():
+        rows = _within_reach(by_axis, best[:, -1], points[block].min(axis=0), points[block].max(axis=0))
+        rows = rows[homes[rows] != number]
+        parts = np.array_split(rows, len(rows) // block_points + 1)
+        least = np.concatenate([(right[block] @ left[part].T).min(axis=0) for part in parts])
+        compare(rows[~(np.isfinite(least) & (least >= best[rows, -1]))], block)
+    return best, places
+
+
+def _cells_within_reach(at: np.ndarray, limits: np.ndarray, boxes: list[tuple]) -> pa.Array:
+    by_axis = at.T.copy()
+    visitors = [_within_reach(by_axis, limits, low, high) for _, low, high in boxes]
+    cells = np.array([cell for cell, _, _ in boxes], np.int32).repeat(np.fromiter(map(len, visitors), int))
+    rows = np.concatenate([np.empty(0, int), *visitors])
+    return _lists(np.bincount(rows, minlength=len(at)), pa.array(cells[rows.argsort()]))
+
+
+def _within_reach(by_axis: np.ndarray, limits: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The places of the points that have no limit, or that are nearer to a box than their limit."""
+    gaps = sum(np.square(values - values.clip(*span)) for values, *span in zip(by_axis, low, high))
+    return np.flatnonzero(~(gaps >= limits * _ALMOST))
+
+
+def _fit(points: np.ndarray, draws: np.ndarray, parts: range) -> _Cut | int:
+    """Cut points into parts of equal size, each time across the axis along which they spread most."""
+    if len(parts) == 1:
+        return parts[0]
+    axis, half = int(points.var(axis=0).argmax()), len(parts) // 2
+    below, above = np.split(np.lexsort((draws, points[:, axis])), [len(points) * half // len(parts)])
+    sides = _fit(points[below], draws[below], parts[:half]), _fit(points[above], draws[above], parts[half:])
+    return _Cut(axis, float(points[above[0], axis]), int(draws[above[0]]), *sides)
+
+
+def _divide(cut: _Cut | int, at: np.ndarray, draws: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts into which any of `rows` fall, each with those rows."""
+    if not len(rows):
+        return
+    if isinstance(cut, int):
+        yield cut, rows
+        return
+    values = at[rows, cut.axis]
+    is_below = np.where(values == cut.value, draws[rows] < cut.draw, values < cut.value)
+    yield from _divide(cut.below, at, draws, rows[is_below])
+    yield from _divide(cut.above, at, draws, rows[~is_below])
+
+
+def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = values.argsort(kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
 def _matrix(points: pa.Array) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), -1)
 
 
-def _lists(lengths: np.ndarray | list[int], values: pa.Array) -> pa.Array:
+def _structs(table: pa.Table) -> pa.Array:
+    return pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+
+
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
