@@ -59,8 +59,7 @@ def analog_harvests(readings: DataFrame, labelled: DataFrame, count: int = 5) ->
     scaled = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(CONDITIONS, scaling)]
 
     def as_points(rows: DataFrame, identity: Column) -> DataFrame:
-        points = rows.select(F.col("crop").alias("group"), identity.alias("id"), F.array(*scaled).alias("point"))
-        return points.withColumn("detail", F.col("point"))
+        return rows.select(F.col("crop").alias("group"), identity.alias("id"), F.array(*scaled).alias("point"))
 
     asked = materialize(readings.select("log_offset", "crop", *CONDITIONS).dropna(), "readings")
     found = nearest(as_points(asked, F.col("log_offset")), as_points(harvests, F.struct(*CROP_KEY, "yield")), count)
