@@ -11,11 +11,12 @@ from furrow.operators.ranking import greatest_row
 from furrow.operators.records import one_per_key
 from furrow.operators.reshape import record_identifiers, to_long
 from furrow.schemas import LONG_TABLE, RECORD_KEY
-from furrow.sources.files import writes
+from furrow.sources.files import Location, writes
 from furrow.sources.message_log import open_log
 from furrow.sources.tables import write_table
 from furrow.sources.versioned import TOMBSTONE, VersionedTable
 from furrow.streaming.runner import StreamRun
+from furrow.workspace import releasing_shuffles
 
 
 @writes("table", "quarantine")
@@ -33,12 +34,16 @@ def follow_crop_log(spark: SparkSession, *, log: str, table: str, quarantine: st
     messages = messages.withColumns({"state": state_key("state"), "payload": F.when(~names_record, F.col("payload"))})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        try:
-            unnamed = batch.persist().where(~names_record).select("log_offset", "sent_at", "payload")
+        # Parsed messages are many times the size of their files. A cache would hold them so, in one piece per core,
+        # whereas stored ones are compressed again, and read in splits and by column.
+        with Location(spark, f"{table}/batch").draft() as draft:
+            path = (draft / "messages").qualified()
+            batch.write.parquet(path)
+            parsed = batch.sparkSession.read.schema(batch.schema).parquet(path)
+            unnamed = parsed.where(~names_record).select("log_offset", "sent_at", "payload")
             write_table(unnamed, f"{quarantine}/batch={batch_id}")
-            target.merge(_newest_rows(batch.where(names_record)))
-        finally:
-            batch.unpersist()
+            with releasing_shuffles(batch.sparkSession):
+                target.merge(_newest_rows(parsed.where(names_record)))
 
     run.execute(table=messages.writeStream.foreachBatch(merge))
     return target.read()

@@ -258,3 +258,23 @@ def test_a_streamed_correction_writes_its_own_rows_whatever_the_size_of_the_tabl
     feed.add([message(size, crop_record(district="3", RICE=("2", "2", "2")))])
     assert tuples(follow_crop_log(spark, **places).groupBy("area").count()) == [(1.0, size - 1), (2.0, 1)]
     assert rows_on_disk(places["table"]) == 2 * (size + 1)
+
+
+def test_a_batch_of_crop_messages_is_merged_from_a_compact_copy_that_is_then_removed(spark, feed, monkeypatch):
+    def cached_bytes():
+        return sum(held.memSize() + held.diskSize() for held in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def measured_merge(target, changes):
+        stored = sum(path.stat().st_size for path in table.glob(".batch*/**/*.parquet"))
+        sizes.append(stored + max(cached_bytes() - cached_before, 0))
+        merge(target, changes)
+
+    crops = {f"CROP {number}": ("1", "1", "1") for number in range(20)}
+    records = [crop_record(district=str(number), **crops) for number in range(500)]
+    feed.add([message(number, record) for number, record in enumerate(records)])
+    table, sizes, cached_before, merge = feed.folder / "table", [], cached_bytes(), VersionedTable.merge
+    monkeypatch.setattr(VersionedTable, "merge", measured_merge)
+    found = follow_crop_log(spark, log=feed.log, table=str(table), quarantine=f"{feed.folder}/rejects", run=feed.run)
+    assert found.count() == len(records) * len(crops)
+    assert 0 < max(sizes) < sum(len(encode(record)) for record in records) / 10
+    assert not list(table.glob(".batch*"))
