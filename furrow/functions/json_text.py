crop_log_to_wide: parse messages straight into their columns

Symptom: Widening 123,390 messages (23 MB) took 3,664 CPU seconds a GB.
Evidence: The stage that writes the table had 64 of 81 JVM CPU seconds. Each of its 92 columns scanned the message's map for its key, and every message and cell went through a regex that only unquoted numbers need.
Fix: Parse each message with the discovered keys as its schema. Only messages with numbers, nested values or surrogate escapes are rewritten first, so cells stay exactly as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1461 -> 608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 110 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7365 -> 2392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 286 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1482 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 114 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,11 @@
 """Strict JSON objects from message payloads."""
 
 import secrets
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The type of an object whose keys are not known in advance. Spark keeps all entries of a repeated key.
 TEXT_FIELDS = "map<string,string>"
@@ -12,6 +14,9 @@ TEXT_FIELDS = "map<string,string>"
 _MARKER_KEY, _MARKER = "crop", secrets.token_hex(8)
 # From the end of the last match: everything up to the next number outside a string, and that number.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d+\-NI]++)*+)([\d+\-NI][\w.+\-]*+)'
+# The end of a key and the start of such a value. A chance match inside a string costs only time.
+_NUMBER_OR_NESTED = r'"\s*+:\s*+[^"ntf]'
+_NESTED = r'"\s*+:\s*+[\[{]'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -73,3 +78,25 @@ def fields_as_written(text: Column) -> Column:
 
     # As the argument of a function, the text is parsed once rather than once for each mention.
     return F.transform(F.array(F.from_json(marked, TEXT_FIELDS)), unmarked)[0]
+
+
+def values_as_written(text: Column, keys: Sequence[str]) -> Column:
+    """What `fields_as_written` has for each of the keys, as a struct whose fields are named "0", "1" and so on.
+
+    The parser fills a struct in one pass, whereas every lookup in a map scans its keys. It reads strings, booleans
+    and nulls as they are, so only a text that may hold other values is rewritten first.
+    """
+    # Half a surrogate pair in a key is read as "?", and finds its field only when it is spelled so.
+    has_surrogate = text.contains(r"\ud") | text.contains(r"\uD")
+    strings = (
+        F.when(~has_surrogate & ~text.rlike(_NUMBER_OR_NESTED), text)
+        .when(~has_surrogate & ~text.rlike(_NESTED), F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'))
+        .otherwise(F.to_json(fields_as_written(text)))
+    )
+    # Spark would keep a field named `_corrupt_record` for itself.
+    values = F.from_json(strings, _text_struct(keys), {"columnNameOfCorruptRecord": _MARKER})
+    return values.cast(_text_struct(map(str, range(len(keys)))))
+
+
+def _text_struct(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.execution import evaluate_once
 from furrow.functions.csv_text import quote_cell
-from furrow.functions.json_text import fields_as_written, utf8_text
+from furrow.functions.json_text import utf8_text, values_as_written
 from furrow.functions.names import AREA_UNIT, AREA_WORD, IDENTIFIER_COLUMNS, MEASURE_SUFFIXES
 from furrow.functions.numbers import to_measure, to_year
 from furrow.operators.messages import with_records
@@ -121,14 +121,16 @@ def messages_to_wide(messages: DataFrame, *carried: str) -> DataFrame:
     column's metadata has its exact key.
     """
     records = with_records(messages).where(F.col("record").isNotNull())
+    keys = header_names(records.select(F.explode(F.map_keys("record")).alias("key")), "key")
     taken, columns = {"", *(name.upper().casefold() for name in carried)}, []
-    for key in header_names(records.select(F.explode(F.map_keys("record")).alias("key")), "key"):
+    for place, key in enumerate(keys):
         name = key
         while name.upper().casefold() in taken:
             name += "_"
         taken.add(name.upper().casefold())
-        columns.append(F.col("cells")[key].alias(name, metadata={MESSAGE_KEY: key}))
-    return evaluate_once(records, {"cells": fields_as_written(utf8_text(F.col("payload")))}).select(*carried, *columns)
+        columns.append(F.col("cells")[str(place)].alias(name, metadata={MESSAGE_KEY: key}))
+    cells = values_as_written(utf8_text(F.col("payload")), keys)
+    return evaluate_once(records, {"cells": cells}).select(*carried, *columns)
 
 
 def keyed_cells(wide: DataFrame) -> DataFrame:

@@ -206,6 +206,27 @@ def test_the_wide_log_has_a_column_for_every_key_exactly_as_written(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize("last_value", ['"1.50"', "1.50"])
+def test_odd_messages_give_the_same_wide_cells_with_and_without_a_number_in_them(spark, tmp_path, last_value):
+    cases = {
+        '"a": "old", "a": null': {},
+        '"a": null, "\\u0061"\n:\t"new"': {"a": "new"},
+        '"a": true, "b": false': {"a": "true", "b": "false"},
+        '"a"\n:\t-0.10': {"a": "-0.10"},
+        '"a": { "b": [ "c", 1e3 ] }': {"a": '{"b":["c",1e3]}'},
+        r'"a": "\"b\": 1.0"': {"a": '"b": 1.0'},
+        '"_corrupt_record": "", "i": "1", "İ": "2"': {"_corrupt_record": "", "i": "1", "İ": "2"},
+        r'"\ud83c\udf3e": "whole", "\ud83c": "half"': {"\U0001f33e": "whole", "?": "half"},
+        r'"\uDF3E": "half"': {"?": "half"},
+    }
+    payloads = [*(f'{{{fields}, "z": {last_value}}}' for fields in cases), None, "", '{"lost": "1"} x', b'{"\xff": ""}']
+    log = write_rows(tmp_path / "log.parquet", [message(*sent) for sent in enumerate(payloads)] * 2, schemas.MESSAGES)
+    stored = ingestion.widen_log(spark, log=log, output=f"{tmp_path}/wide")
+    cells = [dict(sorted({**found, "z": "1.50"}.items())) for found in cases.values()]
+    expected = [(offset, 8, list(found), list(found.values())) for offset, found in enumerate(cells)]
+    assert tuples(wide.keyed_cells(stored)) == in_order(expected * 2)
+
+
 def test_every_exported_file_is_csv_with_the_whole_header_however_many_crops_there_are(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "CELLS_PER_FILE", 50_000)
     districts = ["North", "", ' Hill, "Upper" ', "Two\r\nLines", "Île"]

@@ -1,9 +1,11 @@
 """The shape of the physical plans that the library's behaviour at scale rests on."""
 
+import re
+
 import pytest
 
 from furrow.execution import is_narrow
-from furrow.operators import deliveries
+from furrow.operators import deliveries, wide
 from furrow.operators.enrich import enrich
 from furrow.operators.messages import with_records
 from furrow.operators.readings import valid_readings
@@ -31,6 +33,11 @@ def test_reshaping_scans_and_parses_once_without_a_shuffle_or_python(spark, data
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_wide_log_is_parsed_into_its_columns_without_a_map_lookup_for_each(data):
+    plan = plan_of(wide.messages_to_wide(data.crop_log()))
+    assert "from_json(StructField(" in plan and not re.search(r"cells#\d+\[", plan)
+
+
 def test_scoring_readings_runs_each_parse_once_without_a_shuffle_or_python(spark, data):
     readings = valid_readings(FolderLog(spark, data.reading_messages).stored())
     plan = plan_of(data.enriched_model().score(readings).where("prediction < 0"))
