resolve_repeated_records: get both tables from one shuffle

Symptom: Resolving 3,554,318 rows (35 MB) wrote and read 385 MB of shuffle.
Evidence: The whole table was shuffled three times: by version (106 MB), by key (159 MB), and again to find the versions of disputed keys (113 MB).
Fix: count_versions sorts each key once and adds the key's totals. Its result is stored for the run, and resolve and disputed_versions now take it as their input. Keys too large for one task are found by counting a fixed number of hash buckets, and are still grouped in steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 452 s, shuffle 4.48 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.76 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 3107 -> 2168 s, shuffle 26.71 -> 7.97 GB, spill 4.35 -> 0.00 GB, read 9.24 -> 12.83 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 940 -> 168 MB; with hot keys, at 1 GB of input CPU 678 -> 530 s, shuffle 4.54 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.79 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -13,6 +13,7 @@ Place = Callable[[Column], Column]
 # The most rows of one group that a single task is given to sort.
 MAX_SORTED_ROWS = 50_000
 
+_KEY_BUCKETS = 16_384
 _BANDS_PER_DOUBLING = 64
 _BINS_PER_PASS = 4096
 # Of a 64-bit position, 16 bits number the rows of a block, 24 the blocks of a region and the rest the regions.
@@ -34,6 +35,18 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Dat
     return top_rows(rows, keys, [F.desc(name) for name in by], 1).drop("rank")
 
 
+def may_be_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every group that is too large for one task, and for a few others.
+
+    Rows are counted in a fixed number of hash buckets, because counting the groups themselves would shuffle a row
+    for each. A bucket is crowded if it has more than `MAX_SORTED_ROWS` and more than twice its share.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(MAX_SORTED_ROWS, 2 * sum(sizes.values()) / _KEY_BUCKETS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def quantile_place(numerator: int, denominator: int) -> Place:
     """The place of a quantile among n sorted values: the ceiling of n times the fraction."""
     return lambda size: ceil_div(size * numerator, denominator)

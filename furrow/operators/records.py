@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.names import state_key
 from furrow.functions.numbers import all_of
-from furrow.operators.ranking import greatest_row
+from furrow.operators.ranking import greatest_row, may_be_crowded
 from furrow.schemas import CROP_KEY, LONG_COLUMNS, MEASURES, RECORD_KEY
 from furrow.workspace import materialize
 
@@ -32,24 +32,24 @@ def harvests(records: DataFrame) -> DataFrame:
 
 
 def count_versions(records: DataFrame) -> DataFrame:
-    """The distinct figures of each key, with their number of `copies`."""
-    return _normalised(records).groupBy(LONG_COLUMNS).agg(F.count("*").alias("copies"))
+    """The distinct figures of each key, with their number of `copies`.
 
+    Each also has its key's `key_copies` and number of `versions`, and says whether it `is_greatest` among these.
+    """
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    rows = _normalised(records).select(*CROP_KEY, *((F.col(name) + 0).alias(name) for name in MEASURES))
+    crowded = may_be_crowded(rows, CROP_KEY)
+    return _versions_by_sorting(rows.where(~crowded)).unionByName(_versions_by_grouping(rows.where(crowded)))
 
-def resolve(records: DataFrame) -> DataFrame:
-    """One row per key, with its number of `copies` and of distinct `versions`."""
-    resolved = count_versions(records).groupBy(_SORTED_KEY).agg(
-        F.max(F.struct(*MEASURES)).alias("figures"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-    )
-    return resolved.select(*CROP_KEY, "figures.*", "copies", "versions")
+
+def resolve(versions: DataFrame) -> DataFrame:
+    """One row per key of `count_versions`, with its number of `copies` and of distinct `versions`."""
+    return versions.where("is_greatest").select(*LONG_COLUMNS, F.col("key_copies").alias("copies"), "versions")
 
 
-def disputed_versions(records: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every version of the keys whose copies disagree."""
-    disputed = resolved.where(F.col("versions") > 1).select(CROP_KEY)
-    return count_versions(_normalised(records).join(disputed, CROP_KEY, "left_semi"))
+def disputed_versions(versions: DataFrame) -> DataFrame:
+    """Every version in `count_versions` of the complete keys whose copies disagree."""
+    return versions.where(F.col("versions") > 1).dropna(subset=CROP_KEY).select(*LONG_COLUMNS, "copies")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -94,6 +94,42 @@ def revision_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def _versions_by_sorting(rows: DataFrame) -> DataFrame:
+    """Takes one shuffle and one sort, but brings all rows of a key to one task."""
+    greatest_first = Window.partitionBy(_SORTED_KEY).orderBy(*map(F.desc, MEASURES))
+    whole_key = greatest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies tie in this order, so a version fills the places from its rank to the running count.
+    placed = rows.withColumns(
+        {
+            "place": F.row_number().over(greatest_first),
+            "first_place": F.rank().over(greatest_first),
+            "last_place": F.count("*").over(greatest_first),
+        }
+    )
+    return placed.where(F.col("place") == F.col("first_place")).select(
+        *LONG_COLUMNS,
+        (F.col("last_place") - F.col("first_place") + 1).alias("copies"),
+        F.max("last_place").over(whole_key).alias("key_copies"),
+        F.count("*").over(whole_key).alias("versions"),
+        (F.col("first_place") == 1).alias("is_greatest"),
+    )
+
+
+def _versions_by_grouping(rows: DataFrame) -> DataFrame:
+    """Takes several shuffles, but thins copies before them and spreads a key's versions over the tasks."""
+    key, figures = F.struct(*CROP_KEY), F.struct(*MEASURES)
+    versions = rows.groupBy(LONG_COLUMNS).agg(F.count("*").alias("copies"))
+    totals = versions.groupBy(CROP_KEY).agg(
+        F.max(figures).alias("greatest"),
+        F.sum("copies").alias("key_copies"),
+        F.count("*").alias("versions"),
+    )
+    # As structs, keys with a null part match too.
+    counted = versions.join(totals.withColumn("key", key).drop(*CROP_KEY), key == F.col("key"))
+    is_greatest = (figures == F.col("greatest")).alias("is_greatest")
+    return counted.select(*LONG_COLUMNS, "copies", "key_copies", "versions", is_greatest)
+
+
 def _version_starts_in_blocks(updates: DataFrame) -> DataFrame:
     offset, figures = F.col("log_offset"), F.col("figures")
     block = F.shiftright(offset, OFFSET_BLOCK_BITS).alias("block")

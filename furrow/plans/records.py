@@ -18,8 +18,9 @@ from furrow.workspace import materialize
 def resolve_records(spark: SparkSession, *, records: str, output: str, disputed: str) -> DataFrame:
     """Write the long table with one row per key, and set aside all versions of the keys that disagree."""
     rows = read_table(spark, records, LONG_TABLE)
-    resolved = write_table(keyed.resolve(rows), output)
-    write_table(keyed.disputed_versions(rows, resolved), disputed)
+    versions = materialize(keyed.count_versions(rows), "versions")
+    resolved = write_table(keyed.resolve(versions), output)
+    write_table(keyed.disputed_versions(versions), disputed)
     return resolved
 
 

@@ -9,6 +9,7 @@ from furrow.operators import deliveries, wide
 from furrow.operators.enrich import enrich
 from furrow.operators.messages import with_records
 from furrow.operators.readings import valid_readings
+from furrow.operators.records import count_versions, disputed_versions, resolve
 from furrow.operators.reshape import to_long
 from furrow.queries import yields
 from furrow.queries.folder import DataFolder
@@ -72,6 +73,12 @@ def test_repeated_keys_are_thinned_before_the_shuffle_and_filters_reach_the_scan
     assert plan.index("Exchange") < plan.index("Partial") < plan.index("GreaterThan(yield,0.0)")
 
 
+@pytest.mark.parametrize("outcome", [resolve, disputed_versions])
+def test_resolving_repeats_takes_only_the_shuffle_and_sort_that_count_the_versions(data, outcome):
+    plan = plan_of(outcome(count_versions(data.records())))
+    assert plan.count("Exchange") == plan.count("Sort ") == plan.count("FileScan") == 1
+
+
 def test_the_label_filter_reaches_the_scan(data):
     assert "GreaterThan(yield,0.0)" in plan_of(data.labelled())
 

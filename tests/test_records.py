@@ -1,10 +1,11 @@
 import itertools
+import math
 
 import numpy as np
 import pytest
 
 from furrow import schemas
-from furrow.operators import records
+from furrow.operators import ranking, records
 from furrow.plans.records import load_keyed_table, merge_log, resolve_records
 from furrow.small_tables import local_table
 from tests.building import crop_record, in_order, message, rows_on_disk, tuples, write_rows
@@ -31,6 +32,44 @@ def test_disputed_versions_are_set_aside_and_resolving_again_changes_nothing(spa
     assert tuples(again.select(schemas.LONG_COLUMNS)) == tuples(resolved.select(schemas.LONG_COLUMNS))
 
 
+@pytest.mark.parametrize("max_sorted_rows", [0, 3, 100])
+def test_odd_rows_are_resolved_alike_whether_or_not_their_key_is_crowded(spark, tmp_path, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(ranking, "MAX_SORTED_ROWS", max_sorted_rows)
+    unnamed = (None, "North", None, "RICE")
+    rows = [
+        *[(*unnamed, 1.0, 1.0, 1.0), (*unnamed, 2.0, None, 1.0)] * 2,
+        *[(*KEY, "OATS", math.nan, 1.0, 1.0)] * 2,
+        (*KEY, "OATS", math.inf, 1.0, 1.0),
+        (*KEY, "OATS", None, 9.0, 9.0),
+        (*KEY, "RICE", -0.0, -0.0, -1.0),
+        (*KEY, "RICE", -0.0, 0.0, -1.0),
+        *[(*KEY, "RYE", None, None, None)] * 2,
+    ]
+    stored = write_rows(tmp_path / "records.parquet", rows, schemas.LONG_TABLE)
+    resolved = resolve_records(spark, records=stored, output=f"{tmp_path}/once", disputed=f"{tmp_path}/disputed")
+
+    def spelled(rows):
+        return sorted(repr(tuple(row)) for row in rows)
+
+    assert spelled(resolved.collect()) == spelled(
+        [
+            (*unnamed, 2.0, None, 1.0, 4, 2),
+            (*KEY, "OATS", math.nan, 1.0, 1.0, 4, 3),
+            (*KEY, "RICE", 0.0, 0.0, -1.0, 2, 1),
+            (*KEY, "RYE", None, None, None, 2, 1),
+        ]
+    )
+    assert spelled(spark.read.parquet(f"{tmp_path}/disputed").collect()) == spelled(
+        (*KEY, "OATS", *version) for version in [(math.nan, 1.0, 1.0, 2), (math.inf, 1.0, 1.0, 1), (None, 9.0, 9.0, 1)]
+    )
+
+
+def test_a_key_with_too_many_rows_for_one_task_is_found(spark):
+    size = ranking.MAX_SORTED_ROWS + 1
+    rows = spark.range(size + 20).selectExpr(f"if(id < {size}, NULL, id) AS key")
+    assert tuples(rows.where(ranking.may_be_crowded(rows, ["key"])).groupBy("key").count()) == [(None, size)]
+
+
 def test_merging_a_log_twice_changes_no_measure_and_actions_belong_to_the_last_merge(spark, tmp_path):
     stored = [(*KEY, "RICE", 1.0, 1.0, 1.0), ("alpha", "North", 1980, "RICE", 7.0, 7.0, 7.0)]
     table = f"{tmp_path}/table"
